@@ -1,0 +1,69 @@
+"""One-to-many joins that stay balanced when a single key holds a large share of the rows.
+
+Adaptive execution cannot split the right side of a left join, nor a join with an aggregate, and those
+are the joins that expand a crawler's session into its views. Here hot keys are salted instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_KEYS = 100_000
+MIN_ROWS_PER_SALT = 10_000
+
+
+def join_many(
+    parents: DataFrame, key: str, children: Mapping[str, DataFrame], how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Join ``parents``, which are unique in ``key``, with each of ``children`` in turn.
+
+    Each child is listed under a column that tells its rows of one key apart, such as its id. The rows
+    of a hot key are dealt out by the hash of that column, and their partners are repeated for each
+    share. The result is that of plain joins.
+    """
+    hot = {row_id: _hot_keys(child, key, row_id) for row_id, child in children.items() if not is_small(child)}
+    salts = [f"_salt_{row_id}" for row_id in hot]
+    salt_counts = [f"_salts_{row_id}" for row_id in hot]
+
+    def salted(rows: DataFrame, own_id: str | None = None) -> DataFrame:
+        for (row_id, hot_keys), salt, salt_count in zip(hot.items(), salts, salt_counts):
+            count = F.coalesce(salt_count, F.lit(1))
+            if row_id == own_id:
+                value = F.pmod(F.xxhash64(row_id), count)
+            else:
+                value = F.explode(F.sequence(F.lit(0), count - 1))
+            rows = rows.join(F.broadcast(hot_keys), key, "left").withColumn(salt, value)
+        return rows
+
+    joined = salted(parents)
+    for row_id, child in children.items():
+        shares = salted(child, row_id).select(*child.columns, *salts, F.lit(True).alias("_matched"))
+        joined = joined.join(shares, [key, *salts], how)
+        if row_id in hot:
+            # A hot key has partners, so a copy of its parent that met none must not add a null row.
+            joined = joined.where(F.col("_matched").isNotNull() | F.col(f"_salts_{row_id}").isNull())
+        joined = joined.drop("_matched")
+    return joined.drop(*salts, *salt_counts)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The keys that need more than one salt.
+
+    Each holds over 1 / ``MAX_HOT_KEYS`` of the rows, so there are fewer than ``MAX_HOT_KEYS`` of them
+    whatever the input, and the list is safe to broadcast.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+    total = sizes.agg(F.sum("size")).scalar()
+    rows_per_salt = F.greatest(total / MAX_HOT_KEYS, F.lit(MIN_ROWS_PER_SALT))
+    salt_count = f"_salts_{row_id}"
+    return sizes.select(key, F.ceil(F.col("size") / rows_per_salt).alias(salt_count)).where(F.col(salt_count) > 1)
