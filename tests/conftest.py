@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from shoptrail.operators import joins
 from shoptrail.session import start_spark
 from tests.awkward_shop import awkward_rows
+from tests.golden_shop import golden_rows
 from tests.support import write_shop
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -51,3 +52,8 @@ def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def golden_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_shop(tmp_path_factory.mktemp("golden"), **golden_rows())

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail.catalog import Query, defining_sql
+from shoptrail.sources import stored
 from shoptrail.sources.schemas import EXPORT_LINES, ORDER_CHANGES, ORDERS, SESSIONS, VIEW_FEED, VIEWS
 
 TABLES = {
@@ -145,3 +149,22 @@ def assert_as_defined(result: DataFrame, query: Query, source: str) -> None:
         answer = database.sql(defining_sql(query))
         assert result.columns == answer.columns
         assert_rows(result, answer.fetchall())
+
+
+@contextmanager
+def stopped_before(table_name: str, version: int) -> Iterator[None]:
+    """Expect the job inside to die with the data of that version of the table written, but not published."""
+    publish = stored.publish_text
+
+    def publish_or_die(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table_name}/versions/" in path and int(Path(path).stem) == version:
+            raise OSError("stopped by the test")
+        publish(spark, path, text)
+
+    with patch.object(stored, "publish_text", publish_or_die), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def versions(folder: Path) -> set[str]:
+    """Every published version of every table in ``folder``."""
+    return {str(path.relative_to(folder)) for path in folder.glob("**/versions/*.json")}
