@@ -33,3 +33,8 @@ def money_sum(amount: Column | str) -> Column:
 def money_or_zero(amount: Column | str) -> Column:
     """An amount of money, with 0 in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)
+
+
+def drawn(one_in: int, *identity: Column | str) -> Column:
+    """True for one in ``one_in`` rows, by a hash of their ``identity``: the same in any order and after any retry."""
+    return F.xxhash64(*identity) <= -(2**63) + (2**64 - 1) // one_in

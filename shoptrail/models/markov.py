@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import ratio, sum_or_zero
-from shoptrail.operators.joins import join_many
+from shoptrail.operators.skew import join_many
 from shoptrail.sources.staging import materialize
 
 # The most states whose system is solved as a dense matrix, of 32 MB.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import midnight
 from shoptrail.functions.labels import first_match, step_number
-from shoptrail.operators.joins import join_many
-from shoptrail.operators.sequences import id_blocks, with_next
+from shoptrail.operators.skew import join_many
+from shoptrail.operators.sequences import with_next
 from shoptrail.operators.sessions import near_sessions
 from shoptrail.settings import DEVICES, FUNNEL
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
@@ -61,7 +61,7 @@ def _moves(sessions: DataFrame, views: DataFrame) -> DataFrame:
     page = first_match(((F.col("pageview_url") == url, number) for number, url in enumerate(_PAGES, 1)), 0)
     device = first_match(((F.col("device_type") == name, number) for number, name in enumerate(DEVICES, 1)), 0)
     coded = near_sessions(views, sessions).select(SESSION_ID, VIEW_ID, page.alias("page"), step_number().alias("step"))
-    moves = with_next(coded, SESSION_ID, [VIEW_ID], id_blocks(VIEW_ID), ["step"]).select(
+    moves = with_next(coded, SESSION_ID, VIEW_ID, ["step"]).select(
         SESSION_ID, VIEW_ID, "page", F.coalesce("next_step", F.lit(EXIT)).alias("actual_next")
     )
     return join_many(sessions.select(SESSION_ID, device.alias("device")), SESSION_ID, {VIEW_ID: moves}, "inner")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import midnight, month_keys, on_days, week_keys, week_start
 from shoptrail.functions.measures import money_or_zero, ratio, sum_or_zero
-from shoptrail.operators.joins import join_many
+from shoptrail.operators.skew import join_many
 from shoptrail.operators.sessions import record_count, with_week_calendar
 from shoptrail.operators.split_tests import ARMS, in_arm
 from shoptrail.settings import SplitTest

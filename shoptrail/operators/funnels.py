@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from string import ascii_lowercase
 from typing import Literal
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import midnight
 from shoptrail.functions.labels import first_match
 from shoptrail.functions.measures import flag, ratio, sum_or_zero
-from shoptrail.operators.joins import join_many
-from shoptrail.operators.sequences import concatenate
+from shoptrail.operators.skew import join_many
+from shoptrail.operators.sequences import concatenate, stretches
 from shoptrail.operators.sessions import first_views, near_sessions, record_count, with_landing_page
 from shoptrail.settings import Funnel, SplitTest
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID, VIEW_ID
@@ -113,14 +113,17 @@ def ordered_depth(views: DataFrame, funnel: Funnel) -> DataFrame:
     url = F.col("pageview_url")
     letter = first_match((url.isin(*step.pages), letter) for step, letter in zip(funnel, letters, strict=True))
     spelled = views.select(SESSION_ID, VIEW_ID, letter.alias("trail")).where(F.col("trail").isNotNull())
-    trails = concatenate(spelled, SESSION_ID, VIEW_ID, "trail", shorten)
+    parts = stretches(spelled, SESSION_ID, VIEW_ID, "trail").withColumn("trail", F.concat_ws("", "trail"))
+    trails = concatenate(parts, SESSION_ID, VIEW_ID, "trail", shorten)
     return trails.select(SESSION_ID, _letters_found(F.col("trail"), letters).alias("depth"))
 
 
 def _letters_found(trail: Column, wanted: str) -> Column:
     """How many letters from the start of ``wanted`` occur in ``trail`` in that order."""
 
-    def advance(found: Column, letter: Column) -> Column:
-        return found + flag(letter == F.substring(F.lit(wanted), found + 1, 1))
+    def find_after(position: Column, letter: str) -> Column:
+        # A search that fails gives position 0, and so does every search from there.
+        return F.position(F.lit(letter), trail, position)
 
-    return F.aggregate(F.split(trail, ""), F.lit(0), advance)
+    _, *positions = accumulate(wanted, find_after, initial=F.lit(1))
+    return sum(F.least(position, F.lit(1)) for position in positions)

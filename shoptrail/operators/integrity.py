@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import join_many
+from shoptrail.operators.skew import join_many
+from shoptrail.operators.sequences import with_next
 from shoptrail.operators.sessions import order_totals
 from shoptrail.settings import BILLING_PAGES
 from shoptrail.sources.schemas import ORDER_ID, ORDERS, SESSION_ID, SESSIONS, VIEW_ID, VIEWS, InvalidInput, Table
@@ -94,7 +95,6 @@ def _failures(rows: DataFrame, id_column: str, checks: Mapping[str, Column]) ->
 
 def _repeats(rows: DataFrame, id_column: str, check: str) -> DataFrame:
     """The rows that equal one with a lower id. Inside a struct, nulls compare as equal."""
-    contents = rows.select(F.struct(*rows.drop(id_column).columns).alias("content"), id_column)
-    groups = contents.groupBy("content").agg(F.min(id_column).alias("original"), F.count("*").alias("copies"))
-    copies = join_many(groups.where(F.col("copies") > 1), "content", {id_column: contents}, "inner")
-    return _failures(copies, id_column, {check: F.col(id_column) > F.col("original")})
+    content = F.struct(*rows.drop(id_column).columns).alias("content")
+    copies = with_next(rows.select(content, id_column), "content", id_column, [id_column])
+    return copies.select(F.lit(check).alias("check_name"), F.col(f"next_{id_column}").alias("row_id")).dropna()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import seconds_between
 from shoptrail.functions.measures import ratio
-from shoptrail.operators.joins import join_many
-from shoptrail.operators.sequences import fold_ahead, id_blocks, time_blocks, with_next
+from shoptrail.operators.skew import join_many
+from shoptrail.operators.sequences import fold_ahead, with_next
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
 from shoptrail.sources.staging import materialize
 
@@ -18,22 +18,25 @@ LONGEST_DWELL_SECONDS = 1800
 BURST_SPAN = timedelta(seconds=60)
 
 
-def linked_pages(views: DataFrame) -> DataFrame:
-    """The views that have a URL, each with the id and URL of its session's next such view."""
-    pages = views.select(SESSION_ID, VIEW_ID, "pageview_url").where(F.col("pageview_url").isNotNull())
-    return with_next(pages, SESSION_ID, [VIEW_ID], id_blocks(VIEW_ID), ["pageview_url", VIEW_ID])
+def named_pages(views: DataFrame) -> DataFrame:
+    """The session, id and URL of the views that have a URL."""
+    return views.select(SESSION_ID, VIEW_ID, "pageview_url").where(F.col("pageview_url").isNotNull())
+
+
+def _moves(views: DataFrame) -> DataFrame:
+    linked = with_next(named_pages(views), SESSION_ID, VIEW_ID, ["pageview_url"])
+    return linked.withColumnsRenamed({"pageview_url": "from_url", "next_pageview_url": "to_url"})
 
 
 def page_moves(views: DataFrame) -> DataFrame:
-    """The number of moves from each page to each next one, and of sessions making them. Null is the exit."""
-    ends = F.col("pageview_url").alias("from_url"), F.col("next_pageview_url").alias("to_url")
-    counts = F.count("*").alias("moves"), F.count_distinct(SESSION_ID).alias("sessions")
-    return linked_pages(views).groupBy(*ends).agg(*counts)
+    """The number of ``moves`` from each page to each next one. A null ``to_url`` is the exit."""
+    return _moves(views).groupBy("from_url", "to_url").agg(F.count("*").alias("moves"))
 
 
 def transitions(views: DataFrame) -> DataFrame:
-    """:func:`page_moves`, each with its ``share`` of all moves from its page."""
-    moves = materialize(page_moves(views))
+    """:func:`page_moves`, each with the sessions that make it and its ``share`` of all moves from its page."""
+    counts = F.count("*").alias("moves"), F.count_distinct(SESSION_ID).alias("sessions")
+    moves = materialize(_moves(views).groupBy("from_url", "to_url").agg(*counts))
     departures = moves.groupBy("from_url").agg(F.sum("moves").alias("departures"))
     return join_many(departures, "from_url", {"to_url": moves}, "inner").select(
         *moves.columns, ratio("moves", "departures").alias("share")
@@ -46,7 +49,7 @@ def dwell_times(views: DataFrame, longest_seconds: int = LONGEST_DWELL_SECONDS)
     Dwells are whole seconds up to ``longest_seconds``, so the percentiles come from a histogram of
     that many rows per page rather than from sorting a page's views.
     """
-    linked = with_next(views, SESSION_ID, ["created_at", VIEW_ID], time_blocks("created_at", VIEW_ID), ["created_at"])
+    linked = with_next(views, SESSION_ID, VIEW_ID, ["created_at"], time="created_at")
     dwells = linked.select("pageview_url", seconds_between("created_at", "next_created_at").alias("seconds"))
     histogram = dwells.where(F.col("seconds") <= longest_seconds).groupBy("pageview_url", "seconds").count()
 

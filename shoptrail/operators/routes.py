@@ -4,66 +4,74 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import ratio
-from shoptrail.operators.joins import MAX_HOT_KEYS, join_many
-from shoptrail.operators.navigation import linked_pages
+from shoptrail.functions.measures import ratio, sum_or_zero
+from shoptrail.operators.navigation import named_pages
+from shoptrail.operators.sequences import in_id_order, stretches, with_following
 from shoptrail.operators.sessions import with_order_totals
+from shoptrail.operators.skew import join_many
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
 from shoptrail.sources.staging import materialize
 
 SEPARATOR = " > "
-LONG_PATH_CHARACTERS = 100_000
+FIRST_HORIZON = 16
 
 
-def top_paths(
-    views: DataFrame, orders: DataFrame, top: int = 20, long_path: int = LONG_PATH_CHARACTERS
-) -> DataFrame:
-    """The ``top`` most common whole paths of buying and of other sessions, with reloads collapsed.
+class _Routes(NamedTuple):
+    """The ``urls`` that sessions viewed, whether they ``converted``, and how many ``sessions`` a row stands for.
 
-    A crawler's path is too long to build for nothing. Equal paths are equally long, so one of more
-    than ``long_path`` characters is built only if enough sessions share its length to reach the top.
-    The threshold changes the cost and never the result.
+    ``ordinary`` sessions that are alike are one row, under the id of one of them. A ``hot`` session has
+    a row for each stretch of its views; None if there is no such session.
     """
-    pages = views.select(SESSION_ID, VIEW_ID, "pageview_url").where(F.col("pageview_url").isNotNull())
-    bulky = materialize(_path_lengths(pages).where(F.col("length") > long_path))
-    largest = bulky.orderBy(F.desc("length"), SESSION_ID).limit(MAX_HOT_KEYS)
-    ordinary = pages.join(F.broadcast(largest), SESSION_ID, "anti").join(bulky, SESSION_ID, "anti")
-
-    is_reload = F.col("pageview_url").eqNullSafe(F.col("next_pageview_url"))
-    bulky_pages = materialize(linked_pages(_pages_of(bulky, pages)).where(~is_reload).select(pages.columns))
-    lengths = _path_lengths(bulky_pages)
-    is_long = F.col("length") > long_path
-    short_counts = materialize(_path_counts(ordinary.union(_pages_of(lengths.where(~is_long), bulky_pages)), orders))
-    long_sessions = with_order_totals(lengths.where(is_long), orders).select(SESSION_ID, "converted", "length")
-
-    leaders = _ranked(short_counts, top)
-    long_counts = _path_counts(_pages_of(_contenders(long_sessions, leaders, top), bulky_pages), orders)
-    everyone = short_counts.select("converted", "sessions").union(long_sessions.select("converted", F.lit(1)))
-    two_totals = everyone.groupBy("converted").agg(F.sum("sessions").alias("total"))
-    winners = _ranked(leaders.drop("position").union(long_counts), top).join(F.broadcast(two_totals), "converted")
-    return winners.select("converted", "position", "path", "sessions", ratio("sessions", "total").alias("share"))
-
-
-def _pages_of(sessions: DataFrame, pages: DataFrame) -> DataFrame:
-    return join_many(sessions.select(SESSION_ID), SESSION_ID, {VIEW_ID: pages}, "inner")
 
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    def session_counts(self) -> DataFrame:
+        columns = SESSION_ID, "converted", "sessions"
+        counts = self.ordinary.select(*columns)
+        return counts if self.hot is None else counts.union(self.hot.select(*columns).distinct())
+
+    def hot_with_following(self, pages: int) -> DataFrame:
+        return with_following(self.hot, SESSION_ID, VIEW_ID, "urls", pages)
+
+
+def _routes(views: DataFrame, orders: DataFrame) -> _Routes:
+    parts = stretches(named_pages(views).withColumnRenamed("pageview_url", "urls"), SESSION_ID, VIEW_ID, "urls")
+    alike = with_order_totals(parts.where(~F.col("hot")), orders).groupBy("urls", "converted")
+    ordinary = materialize(alike.agg(F.min(SESSION_ID).alias(SESSION_ID), F.count("*").alias("sessions")))
+    hot = materialize(parts.where("hot"))
+    if hot.isEmpty():
+        return _Routes(ordinary, None)
+    # The number of hot sessions has a fixed bound, so their outcomes can be broadcast.
+    outcomes = with_order_totals(hot.select(SESSION_ID).distinct(), orders).select(SESSION_ID, "converted")
+    return _Routes(ordinary, hot.join(F.broadcast(materialize(outcomes)), SESSION_ID).withColumn("sessions", F.lit(1)))
+
+
+def top_paths(views: DataFrame, orders: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` most common whole paths of buying and of other sessions, with reloads collapsed."""
+    routes = _routes(views, orders)
+    counts = _path_counts(routes.ordinary.withColumn("path", F.array_join(_without_reloads(F.array()), SEPARATOR)))
+    if routes.hot is not None:
+        counts = materialize(counts)
+        counts = _path_counts(counts.union(_hot_paths_that_matter(routes, counts, top)))
+    two_totals = routes.session_counts().groupBy("converted").agg(F.sum("sessions").alias("total"))
+    winners = _ranked(counts, top).join(F.broadcast(two_totals), "converted")
+    return winners.select("converted", "position", "path", "sessions", ratio("sessions", "total").alias("share"))
 
-def _path_lengths(pages: DataFrame) -> DataFrame:
-    return pages.groupBy(SESSION_ID).agg(F.sum(F.length("pageview_url") + len(SEPARATOR)).alias("length"))
 
+def _without_reloads(following: Column) -> Column:
+    """The ``urls`` that differ from the next one, which for the last is the first of ``following``."""
+    next_urls = F.slice(F.concat("urls", following), 2, F.size("urls"))
+    return F.array_compact(F.zip_with("urls", next_urls, lambda url, after: F.when(~url.eqNullSafe(after), url)))
 
-def _path_counts(pages: DataFrame, orders: DataFrame) -> DataFrame:
-    def starts_run(url: Column, index: Column) -> Column:
-        return ~url.eqNullSafe(F.get("urls", index - 1))
 
-    in_order = F.sort_array(F.collect_list(F.struct(VIEW_ID, "pageview_url"))).getField("pageview_url")
-    path = F.array_join(F.filter("urls", starts_run), SEPARATOR).alias("path")
-    paths = pages.groupBy(SESSION_ID).agg(in_order.alias("urls")).select(SESSION_ID, path)
-    return with_order_totals(paths, orders).groupBy("converted", "path").agg(F.count("*").alias("sessions"))
+def _path_counts(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("converted", "path").agg(F.sum("sessions").alias("sessions"))
 
 
 def _ranked(counts: DataFrame, top: int) -> DataFrame:
@@ -72,11 +80,29 @@ def _ranked(counts: DataFrame, top: int) -> DataFrame:
     return counts.withColumn("position", position).where(F.col("position") <= top)
 
 
-def _contenders(long_sessions: DataFrame, leaders: DataFrame, top: int) -> DataFrame:
-    two_bars = leaders.where(F.col("position") == top).select("converted", F.col("sessions").alias("bar"))
-    alike = long_sessions.groupBy("converted", "length").count().join(F.broadcast(two_bars), "converted", "left")
-    promising = alike.where(F.col("bar").isNull() | (F.col("count") >= F.col("bar")))
-    return long_sessions.join(promising, ["converted", "length"], "semi")
+def _hot_paths_that_matter(routes: _Routes, other_counts: DataFrame, top: int) -> DataFrame:
+    """The paths of those hot sessions that could be in the result; the others are too long to build for nothing.
+
+    Equal paths are equally long. So a hot session's path has at most the sessions, hot or not, whose
+    paths have its length, and it is ruled out if ``top`` other paths each have more.
+    """
+    collapsed = _without_reloads(F.col("following")).alias("urls")
+    pieces = materialize(routes.hot_with_following(1).select(SESSION_ID, VIEW_ID, "converted", collapsed))
+    characters = F.aggregate("urls", F.lit(0), lambda total, url: total + F.length(url) + len(SEPARATOR))
+    sized = pieces.groupBy(SESSION_ID, "converted").agg((F.sum(characters) - len(SEPARATOR)).alias("length"))
+    two_bars = _ranked(other_counts, top).where(F.col("position") == top).select("converted", F.col("sessions").alias("bar"))
+    promising = (
+        sized.select("converted", "length", F.lit(1).alias("sessions"))
+        .union(other_counts.select("converted", F.length("path"), "sessions"))
+        .groupBy("converted", "length")
+        .agg(F.sum("sessions").alias("at_most"))
+        .join(F.broadcast(two_bars), "converted", "left")
+        .where(F.col("bar").isNull() | (F.col("at_most") >= F.col("bar")))
+    )
+    contenders = materialize(sized.join(promising, ["converted", "length"], "semi").select(SESSION_ID))
+    path = F.array_join(F.flatten(in_id_order(VIEW_ID, "urls")), SEPARATOR).alias("path")
+    built = join_many(contenders, SESSION_ID, {VIEW_ID: pieces}, "inner").groupBy(SESSION_ID, "converted").agg(path)
+    return built.select("converted", "path", F.lit(1).alias("sessions"))
 
 
 def frequent_sequences(
@@ -84,43 +110,47 @@ def frequent_sequences(
 ) -> DataFrame:
     """The sequences of neighbouring pages, of any length, found in ``min_share`` of sessions or more.
 
-    Every part of a frequent sequence is frequent. So each pass joins the occurrences of the longest
-    ones so far to those that begin at the view where they end, which doubles the length covered. The
-    join is on view ids, and no session is ever gathered in one place.
+    Sequences are counted on the distinct routes, up to a horizon. Every part of a frequent sequence is
+    frequent, so the search is complete once none reaches the horizon; until then the horizon doubles.
+    For the same reason only sequences that begin and end with a frequent pair of pages are counted.
     """
-    linked = materialize(linked_pages(views))
-    is_last = F.col("next_pageview_url").isNull()
-    support = max(min_sessions, math.ceil(min_share * linked.where(is_last).count()))
-    moves = linked.where(~is_last).select(
-        SESSION_ID,
-        F.col(VIEW_ID).alias("begin"),
-        F.col(f"next_{VIEW_ID}").alias("end"),
-        F.array("pageview_url", "next_pageview_url").alias("urls"),
-    )
-
-    found, longest = _frequent(moves, support)
-    covered = 2
-    while longest == covered:
-        longer, longest = _frequent(materialize(_extended(found, covered)), support)
-        found, covered = found.unionByName(longer), 2 * covered - 1
-
-    holders = with_order_totals(found.select("urls", SESSION_ID).distinct(), orders)
+    routes = _routes(views, orders)
+    sessions = routes.session_counts().agg(sum_or_zero("sessions")).first()[0]
+    support = max(min_sessions, math.ceil(min_share * sessions))
+    pairs = _frequent(_outlooks(routes, 2), support).select(F.col("urls").alias("pair"))
+    horizon = FIRST_HORIZON
+    while True:
+        candidates = (
+            _outlooks(routes, horizon)
+            .join(pairs, F.slice("urls", 1, 2) == F.col("pair"), "semi")
+            .withColumn("length", F.explode(F.sequence(F.lit(2), F.size("urls"))))
+            .withColumn("urls", F.slice("urls", 1, F.col("length")))
+            .join(pairs, F.slice("urls", -2, 2) == F.col("pair"), "semi")
+        )
+        found = _frequent(candidates, support)
+        if found.where(F.size("urls") == horizon).isEmpty():
+            spelled = F.array_join("urls", SEPARATOR).alias("pages"), F.size("urls").alias("page_count")
+            return found.select(*spelled, "sessions", "converted_sessions")
+        horizon *= 2
+
+
+def _outlooks(routes: _Routes, horizon: int) -> DataFrame:
+    """For every position in every route but the last, the ``urls`` from there on, up to ``horizon`` of them."""
+    parts = routes.ordinary.withColumn("following", F.array().cast("array<string>"))
+    if routes.hot is not None:
+        parts = parts.union(routes.hot_with_following(horizon - 1).select(parts.columns))
+
+    def outlook(_: Column, index: Column) -> Column:
+        return F.slice(F.concat(F.slice("urls", index + 1, horizon), "following"), 1, horizon)
+
+    outlooks = F.explode(F.transform("urls", outlook)).alias("urls")
+    return parts.select(SESSION_ID, "converted", "sessions", outlooks).where(F.size("urls") > 1)
+
+
+def _frequent(occurrences: DataFrame, support: int) -> DataFrame:
+    holders = occurrences.select("urls", SESSION_ID, "converted", "sessions").distinct()
     counts = holders.groupBy("urls").agg(
-        F.count("*").alias("sessions"), F.count_if("converted").alias("converted_sessions")
+        F.sum("sessions").alias("sessions"),
+        sum_or_zero(F.when(F.col("converted"), F.col("sessions"))).alias("converted_sessions"),
     )
-    spelled = F.array_join("urls", SEPARATOR).alias("pages"), F.size("urls").alias("page_count")
-    return counts.select(*spelled, "sessions", "converted_sessions")
-
-
-def _frequent(occurrences: DataFrame, support: int) -> tuple[DataFrame, int | None]:
-    """The occurrences of sequences that enough sessions have, and the length of the longest of them."""
-    sessions = occurrences.groupBy("urls").agg(F.count_distinct(SESSION_ID).alias("sessions"))
-    frequent = materialize(sessions.where(F.col("sessions") >= support))
-    return occurrences.join(frequent, "urls", "semi"), frequent.agg(F.max(F.size("urls"))).first()[0]
-
-
-def _extended(found: DataFrame, length: int) -> DataFrame:
-    heads = found.where(F.size("urls") == length).withColumnRenamed("end", "joint")
-    rest = F.slice("urls", 2, length).alias("rest")
-    tails = found.select(F.col("begin").alias("joint"), "end", rest)
-    return heads.join(tails, "joint").select(SESSION_ID, "begin", "end", F.concat("urls", "rest").alias("urls"))
+    return materialize(counts.where(F.col("sessions") >= support))

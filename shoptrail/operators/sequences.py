@@ -1,108 +1,135 @@
 """Work that follows the order of a session's views or a visitor's sessions, without one task per key.
 
-A window over a whole key would put a crawler's views into a single task. Here a key's rows are cut into
-blocks that are contiguous in their order. Each block is processed by itself, and only one row per
-block goes on to the next, coarser level. An input that is small as a whole needs no cutting.
+A window over a whole key would put a crawler's views into a single task. Here the rows of a hot key are
+cut into *blocks* that are contiguous in their order. Each block is summed up before the shuffle, and
+from these summaries each block gets one extra *carried* row that stands for all that lies beyond it.
+One ordinary window then serves whole keys and blocks alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import time_slot
-from shoptrail.operators.joins import is_small
+from shoptrail.operators.skew import with_hot_flag
+from shoptrail.sources.sizes import is_small
 
-# Ids are unique, so dropping these many low bits gives blocks of at most 2**20 rows, at most 2**22 such
-# blocks in a block of the next level, and at most 2**22 of those in a key, however the ids are spread.
-ID_BLOCK_BITS = (20, 42)
+# Ids are unique, so dropping these many low bits gives blocks of at most 2**18 rows, at most 2**23 such
+# blocks in a block of the next level, and at most 2**23 of those in a key, however the ids are spread.
+ID_BLOCK_BITS = (18, 41)
 
 TIME_BLOCK = timedelta(hours=1)
 
 
-def id_blocks(id_column: str) -> list[Column]:
-    """Blocks for rows in the order of a unique 64-bit id, from fine to coarse."""
+def _id_blocks(id_column: str) -> list[Column]:
     return [F.shiftright(id_column, bits) for bits in ID_BLOCK_BITS]
 
 
-def time_blocks(time: str, id_column: str) -> list[Column]:
-    """Blocks for rows in the order of time and then id: first among simultaneous rows, then by the hour."""
-    return [F.struct(time, id_blocks(id_column)[0]), time_slot(time, TIME_BLOCK)]
+def _with_carried(rows: DataFrame, block: Column, carried: DataFrame) -> DataFrame:
+    carried = carried.withColumn("_carried", F.lit(True))
+    return rows.withColumns({"_block": block, "_carried": F.lit(False)}).unionByName(carried, allowMissingColumns=True)
 
 
-def with_next(
-    rows: DataFrame, key: str, order: Sequence[str], blocks: Sequence[Column], columns: Sequence[str]
-) -> DataFrame:
+def _without_carried(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_carried")).drop("_block", "_carried")
+
+
+def in_id_order(id_column: str, column: str) -> Column:
+    """An aggregate: the values of ``column`` as an array in the order of ``id_column``. For bounded groups only."""
+    return F.sort_array(F.collect_list(F.struct(id_column, column))).getField(column)
+
+
+def with_next(rows: DataFrame, key: str, id_column: str, columns: Sequence[str], time: str | None = None) -> DataFrame:
     """Add ``next_<column>``: its value in the following row of the same ``key``, null for the last.
 
-    This is ``lead`` over the key. ``blocks`` go from fine to coarse, and the first of ``columns`` must
-    have no nulls. The last row of each block takes the block's first values up one level, where it
-    finds those of the block after it.
+    Rows follow each other by their unique ``id_column`` or, given a ``time`` column, by that first.
+    """
+    order, blocks = [id_column], _id_blocks(id_column)
+    if time:
+        order, blocks = [time, id_column], [F.struct(time, blocks[0].alias("ids")), time_slot(time, TIME_BLOCK)]
+
+    def leads(window: WindowSpec) -> dict[str, Column]:
+        return {f"next_{column}": F.lead(column).over(window) for column in columns}
+
+    def linked(level: DataFrame, is_cut: Column, remaining: Sequence[Column]) -> DataFrame:
+        if not remaining:
+            return level.withColumns(leads(Window.partitionBy(key).orderBy(*order)))
+        block, *coarser = remaining
+        first_row = F.min(F.struct(*dict.fromkeys([*order, *columns]))).alias("first")
+        firsts = level.where(is_cut).groupBy(key, block).agg(first_row).select(key, "first.*")
+        successors = (F.col(f"next_{column}").alias(column) for column in columns)
+        carried = linked(firsts, F.lit(True), coarser).select(key, block.alias("_block"), *successors)
+        in_block = Window.partitionBy(key, "_block").orderBy("_carried", *order)
+        return _without_carried(_with_carried(level, F.when(is_cut, block), carried).withColumns(leads(in_block)))
+
+    return linked(with_hot_flag(rows, key, id_column), F.col("hot"), [] if is_small(rows) else blocks).drop("hot")
+
+
+def stretches(rows: DataFrame, key: str, id_column: str, column: str) -> DataFrame:
+    """The values of ``column`` as arrays in id order: one for each key, or one per block if it is ``hot``.
+
+    ``id_column`` holds the first id of each stretch.
     """
-    first_values = {column: F.col(column) for column in columns}
-    found = F.col(f"next_{columns[0]}").isNotNull()
-    pending, finished = rows, []
-    for block in [] if is_small(rows) else blocks:
-        in_block = _in_order(order, key, "_block")
-        linked = pending.withColumn("_block", block).withColumns(
-            {f"next_{column}": F.lead(value).over(in_block) for column, value in first_values.items()}
-            | {f"_first_{column}": F.first(value).over(_so_far(in_block)) for column, value in first_values.items()}
-        )
-        finished.append(linked.where(found))
-        pending = linked.where(~found)
-        first_values = {column: F.col(f"_first_{column}") for column in columns}
-    across_blocks = {
-        f"next_{column}": F.lead(value).over(_in_order(order, key)) for column, value in first_values.items()
-    }
-    finished.append(pending.withColumns(across_blocks))
-    return reduce(DataFrame.union, (part.select(*rows.columns, *across_blocks) for part in finished))
-
-
-def concatenate(
-    rows: DataFrame, key: str, id_column: str, piece: str, shorten: Callable[[Column], Column] | None = None
-) -> DataFrame:
-    """One row per ``key``, with the texts in column ``piece`` joined in the order of ``id_column``.
-
-    ``shorten`` may replace the text of a block by a shorter one with the same meaning, which keeps
-    every level small however many rows a key has.
+    block = F.when(F.col("hot"), _id_blocks(id_column)[0]).alias("_block")
+    cut = with_hot_flag(rows, key, id_column).groupBy(key, "hot", block)
+    return cut.agg(F.min(id_column).alias(id_column), in_id_order(id_column, column).alias(column)).drop("_block")
+
+
+def with_following(parts: DataFrame, key: str, id_column: str, column: str, count: int) -> DataFrame:
+    """Add to :func:`stretches` the array ``following``: the key's next ``count`` values after the stretch."""
+
+    def following(window: WindowSpec) -> Column:
+        later_stretches = F.collect_list(F.slice(column, 1, count)).over(window.rowsBetween(1, count))
+        return F.slice(F.flatten(later_stretches), 1, count)
+
+    block = _id_blocks(id_column)[1]
+    rank = F.row_number().over(Window.partitionBy(key, block).orderBy(id_column))
+    openings = (
+        parts.select(key, id_column, F.slice(column, 1, count).alias(column), rank.alias("rank"))
+        .where(F.col("rank") <= count)
+        .groupBy(key, block.alias("_block"))
+        .agg(F.flatten(in_id_order(id_column, column)).alias(column))
+    )
+    carried = openings.withColumn(column, following(Window.partitionBy(key).orderBy("_block")))
+    in_block = Window.partitionBy(key, "_block").orderBy("_carried", id_column)
+    beginnings = parts.select(key, id_column, F.slice(column, 1, count).alias(column))
+    sequels = _without_carried(_with_carried(beginnings, block, carried).withColumn("following", following(in_block)))
+    return parts.join(sequels.select(id_column, "following"), id_column)
+
+
+def concatenate(parts: DataFrame, key: str, id_column: str, column: str, shorten: Callable[[Column], Column]) -> DataFrame:
+    """One row per ``key``, with the texts of its :func:`stretches` joined in order.
+
+    ``shorten`` must turn any text into one of bounded length with the same meaning.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(id_column, piece))).getField(piece)
-    joined = F.concat_ws("", in_order).alias(piece)
-    for block in [] if is_small(rows) else id_blocks(id_column):
-        rows = rows.groupBy(key, block.alias("_block")).agg(F.min(id_column).alias(id_column), joined)
-        if shorten:
-            rows = rows.withColumn(piece, shorten(F.col(piece)))
-    return rows.groupBy(key).agg(joined)
+    joined = F.concat_ws("", in_id_order(id_column, column)).alias(column)
+    shortened = shorten(F.col(column))
+    cut = parts.where("hot")
+    for group in ([key, _id_blocks(id_column)[1]], [key]):
+        cut = cut.withColumn(column, shortened).groupBy(*group).agg(F.min(id_column).alias(id_column), joined)
+    return parts.where(~F.col("hot")).select(key, column).union(cut.select(key, column))
 
 
 def fold_ahead(events: DataFrame, key: str, time: str, folds: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """One row per ``key`` and ``time``, with each column folded over the events at that time or later.
 
     ``folds`` maps columns to aggregates that can be applied to their own results, such as ``F.sum``
-    and ``F.min``. Simultaneous events are folded before the shuffle. Each block then gets one extra
-    row, without a time, that carries in the result of all later blocks.
+    and ``F.min``. Simultaneous events are folded before the shuffle.
     """
     folded = [fold(column).alias(column) for column, fold in folds.items()]
 
-    def folded_over(frame: WindowSpec) -> list[Column]:
+    def folded_over(window: WindowSpec, last_row: int = Window.currentRow) -> list[Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
         return [fold(column).over(frame).alias(column) for column, fold in folds.items()]
 
-    instants = events.groupBy(key, time).agg(*folded).withColumn("_block", time_slot(time, TIME_BLOCK))
-    later_blocks = _in_order([F.desc("_block")], key).rowsBetween(Window.unboundedPreceding, -1)
-    carried = instants.groupBy(key, "_block").agg(*folded).select(key, "_block", *folded_over(later_blocks))
-    carried = carried.dropna(how="all", subset=list(folds))
-    from_the_end = _so_far(_in_order([F.desc_nulls_first(time)], key, "_block"))
-    timeline = instants.unionByName(carried, allowMissingColumns=True)
-    return timeline.select(key, time, *folded_over(from_the_end)).where(F.col(time).isNotNull())
-
-
-def _in_order(order: Sequence[Column | str], *partition: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = with_hot_flag(events, key, time)
+    block = time_slot(time, TIME_BLOCK)
+    block_totals = flagged.where("hot").groupBy(key, block.alias("_block")).agg(*folded)
+    carried = block_totals.select(key, "_block", *folded_over(Window.partitionBy(key).orderBy(F.desc("_block")), -1))
+    timeline = _with_carried(flagged.groupBy(key, time, "hot").agg(*folded), F.when(F.col("hot"), block), carried)
+    backwards = Window.partitionBy(key, "_block").orderBy(F.desc("_carried"), F.desc(time))
+    return _without_carried(timeline.select(key, time, "_carried", *folded_over(backwards)))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import midnight, seconds_between, week_keys
 from shoptrail.functions.labels import channel, in_segment, step_number
 from shoptrail.functions.measures import flag, money_or_zero
-from shoptrail.operators.joins import is_small, join_many
+from shoptrail.operators.skew import join_many
 from shoptrail.settings import ALL_TRAFFIC, Segment
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID, VIEW_ID
+from shoptrail.sources.sizes import is_small
 
 
 def in_scope(before: date, segment: Segment = ALL_TRAFFIC) -> Column:
@@ -52,16 +53,17 @@ def record_count() -> Column:
     return F.greatest("orders", F.lit(1))
 
 
-def near_sessions(views: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Skip views that cannot belong to ``sessions``, as their session id lies outside its range.
+def near_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Thin out, without a shuffle, views or orders that cannot belong to ``sessions``. Some may remain.
 
     A session's views may come at any time, so its period says nothing about theirs. But ids tend to
-    grow with time, and this filter lets the scan of a large table pass over most row groups.
+    grow with time, and a filter on the range of session ids lets the scan pass over most row groups.
     """
-    if is_small(views):
-        return views
-    lowest, highest = (sessions.agg(bound(SESSION_ID)).scalar() for bound in (F.min, F.max))
-    return views.where(F.col(SESSION_ID).between(lowest, highest))
+    ids = sessions.select(SESSION_ID)
+    if is_small(ids):
+        return rows.join(F.broadcast(ids), SESSION_ID, "semi")
+    lowest, highest = (ids.agg(bound(SESSION_ID)).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col(SESSION_ID).between(lowest, highest))
 
 
 def first_views(views: DataFrame, *more: Column) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import month_start, week_start
 from shoptrail.functions.labels import channel
-from shoptrail.operators.joins import join_many
+from shoptrail.functions.measures import drawn
+from shoptrail.operators.skew import join_many
 from shoptrail.operators.sessions import view_profiles
 from shoptrail.settings import FUNNEL
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
@@ -126,8 +127,7 @@ def weighted_sample(totals: DataFrame, views: DataFrame, one_in: int = 10, seed:
 
     The draw is a hash of the session id, so it is the same in any row order and after any retry.
     """
-    drawn = F.xxhash64(SESSION_ID, F.lit(seed)) < -(2**63) + (2**64 - 1) // one_in
     weight = F.when(F.col("converted"), 1).otherwise(one_in).alias("weight")
-    kept = totals.where(F.col("converted") | drawn).select(SESSION_ID, weight)
+    kept = totals.where(F.col("converted") | drawn(one_in, SESSION_ID, F.lit(seed))).select(SESSION_ID, weight)
     pages = views.select(SESSION_ID, VIEW_ID, "pageview_url")
     return join_many(kept, SESSION_ID, {VIEW_ID: pages}).select(*pages.columns, "weight")

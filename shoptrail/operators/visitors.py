@@ -16,8 +16,8 @@ from pyspark.sql.types import DecimalType
 from shoptrail.functions.dates import month_ordinal, month_start
 from shoptrail.functions.labels import channel, first_match
 from shoptrail.functions.measures import money_or_zero, ratio
-from shoptrail.operators.joins import join_many
-from shoptrail.operators.sequences import fold_ahead, time_blocks, with_next
+from shoptrail.operators.skew import join_many
+from shoptrail.operators.sequences import fold_ahead, with_next
 from shoptrail.operators.sessions import order_totals
 from shoptrail.settings import FUNNEL
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID
@@ -175,8 +175,7 @@ def journey_moves(totals: DataFrame) -> DataFrame:
     ``wins`` counts the former. A session without a visitor is a journey by itself.
     """
     visits = totals.select(SESSION_ID, "created_at", channel(), "converted", _journey_owner().alias("owner"))
-    blocks = time_blocks("created_at", SESSION_ID)
-    linked = with_next(visits, "owner", ["created_at", SESSION_ID], blocks, ["channel"])
+    linked = with_next(visits, "owner", SESSION_ID, ["channel"], time="created_at")
     onward = F.when(~F.col("converted"), F.col("next_channel")).alias("next_channel")
     return linked.groupBy("channel", onward).agg(F.count("*").alias("moves"), F.count_if("converted").alias("wins"))
 

@@ -12,7 +12,7 @@ from shoptrail.functions.labels import in_segment
 from shoptrail.functions.measures import flag, money_or_zero, money_sum, ratio
 from shoptrail.operators import billing_pages, landing_pages
 from shoptrail.operators.funnels import in_funnel_window
-from shoptrail.operators.joins import join_many
+from shoptrail.operators.skew import join_many
 from shoptrail.operators.sessions import (
     in_scope,
     order_records,

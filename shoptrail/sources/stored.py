@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.dates import month_start
 from shoptrail.sources.files import last_match, publish_text, read_text
+from shoptrail.sources.sizes import is_small
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -87,11 +88,13 @@ class StoredTable:
     def merge(self, rows: DataFrame, combine: Combine, **notes: object) -> None:
         """Rewrite the files that hold a key of ``rows`` as ``combine(their rows, rows)``.
 
-        The result is written in key order. Changes mostly concern recent keys, so they touch few files.
+        A large result is written in key order. Changes mostly concern recent keys, so they touch few files.
         """
         touched = self._files_holding(rows)
         stored = self._scan(sorted(touched)) if touched else rows.limit(0)
-        merged = combine(stored, rows).orderBy(*self.key)
+        merged = combine(stored, rows)
+        if not (is_small(stored) and is_small(rows)):
+            merged = merged.orderBy(*self.key)
         self._publish(merged, [file for file in self.files if file not in touched], notes)
 
     def _scan(self, files: Sequence[str]) -> DataFrame:
@@ -102,6 +105,8 @@ class StoredTable:
 
     def _near(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
         """A range filter on the leading key column, by which the scan skips most row groups."""
+        if is_small(stored):
+            return stored
         leading = F.col(self.key[0])
         lowest, highest = (wanted.agg(bound(leading)).scalar() for bound in (F.min, F.max))
         return stored.where(leading.between(lowest, highest) | leading.isNull())
@@ -114,7 +119,7 @@ class StoredTable:
         return rows.join(keys, [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in self.key], how)
 
     def _files_holding(self, wanted: DataFrame) -> set[str]:
-        if len(self.files) <= 1:
+        if len(self.files) <= 1 or is_small(self.read()):
             return set(self.files)
         located = self.read().select(*self.key, "_metadata.file_name")
         names = {row.file_name for row in self._matching(located, wanted).select("file_name").distinct().collect()}

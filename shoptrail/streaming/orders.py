@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import month_keys, seconds_between
 from shoptrail.functions.measures import money_or_zero, sum_or_zero
 from shoptrail.operators import changes
-from shoptrail.operators.joins import join_many
+from shoptrail.operators.skew import join_many
 from shoptrail.operators.sessions import in_scope
 from shoptrail.operators.traffic import with_conversion_percentage
 from shoptrail.settings import STUDY, Study

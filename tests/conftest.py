@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shoptrail.operators import joins
+from shoptrail.operators import skew
 from shoptrail.session import start_spark
 from tests.awkward_shop import awkward_rows
 from tests.golden_shop import golden_rows
@@ -26,8 +26,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the plans of large ones: no automatic broadcast, and salt for any busy key."""
-    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 15)
+    """Make small tables take the plans of large ones: no automatic broadcast, and any busy key is hot."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 15)
     spark.conf.set(BROADCAST_LIMIT, "-1")
     yield
     spark.conf.unset(BROADCAST_LIMIT)

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from shoptrail.operators import skew
 from shoptrail.operators.routes import frequent_sequences, top_paths
 from shoptrail.plans.behaviour import frequent_page_sequences, top_session_paths
 from shoptrail.sources.shop import Shop
@@ -56,10 +57,9 @@ def test_no_views_have_no_sequences(spark, empty_shop):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("long_path", [40, 400])
-def test_setting_long_paths_aside_does_not_change_the_top(spark, awkward_shop, long_path):
-    shop = Shop(spark, awkward_shop)
-    assert_as_defined(top_paths(shop.views, shop.orders, long_path=long_path), top_session_paths, awkward_shop)
+def test_setting_many_sessions_aside_as_hot_does_not_change_the_top(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    assert_as_defined(top_session_paths(spark, awkward_shop), top_session_paths, awkward_shop)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -67,4 +67,4 @@ def test_long_paths_are_returned_whole_and_reloads_join_the_short_ones(spark, tm
     tour = [f"/page{number}" for number in range(30)]
     shop = Shop(spark, write_shop(tmp_path, views=walks(tour, tour, tour[1:], ["/a"] * 50, ["/a"], ["/a"], ["/b"])))
     expected = [(False, 1, "/a", 3, 3 / 7), (False, 2, " > ".join(tour), 2, 2 / 7)]
-    assert_rows(top_paths(shop.views, shop.orders, top=2, long_path=20), expected)
+    assert_rows(top_paths(shop.views, shop.orders, top=2), expected)

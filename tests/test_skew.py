@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import is_small, join_many
-from shoptrail.operators.sequences import concatenate, fold_ahead, id_blocks, time_blocks, with_next
+from shoptrail.operators import skew
+from shoptrail.operators.sequences import concatenate, fold_ahead, stretches, with_following, with_next
+from shoptrail.operators.skew import hot_keys, join_many
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID, VIEW_ID
 from shoptrail.sources.shop import Shop
-from tests.support import assert_rows, rows_of
+from shoptrail.sources.sizes import is_small
+from tests.support import ShopRows, assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -47,18 +49,30 @@ def test_join_with_a_key_that_is_hot_in_two_children(shop, how):
     assert_rows(salted, rows_of(plain))
 
 
-@pytest.mark.parametrize("order", [[VIEW_ID], ["created_at", VIEW_ID]])
-def test_next_row_is_found_across_blocks(shop, order):
-    blocks = time_blocks(*order) if len(order) == 2 else id_blocks(*order)
-    whole_session = Window.partitionBy(SESSION_ID).orderBy(*order)
+@pytest.mark.parametrize("time", [None, "created_at"])
+def test_next_row_is_found_across_blocks(shop, time):
+    whole_session = Window.partitionBy(SESSION_ID).orderBy(time or VIEW_ID, VIEW_ID)
     plain = shop.views.select("*", F.lead(VIEW_ID).over(whole_session), F.lead("pageview_url").over(whole_session))
-    assert_rows(with_next(shop.views, SESSION_ID, order, blocks, [VIEW_ID, "pageview_url"]), rows_of(plain))
+    assert_rows(with_next(shop.views, SESSION_ID, VIEW_ID, [VIEW_ID, "pageview_url"], time), rows_of(plain))
+
+
+def test_stretches_cover_each_session_and_see_what_follows(shop, awkward_shop):
+    parts = stretches(shop.views.withColumn("ids", F.col(VIEW_ID)), SESSION_ID, VIEW_ID, "ids")
+    followed = with_following(parts, SESSION_ID, VIEW_ID, "ids", 40).orderBy(VIEW_ID).collect()
+    remaining = {session: [view.id for view in views] for session, views in ShopRows(awkward_shop).trails.items()}
+    assert len(followed) > len(remaining)
+    for part in followed:
+        trail = remaining[part[SESSION_ID]]
+        assert part.ids + part.following == trail[: len(part.ids) + 40]
+        del trail[: len(part.ids)]
+    assert not any(remaining.values())
 
 
 def test_concatenation_keeps_the_order_across_blocks(shop):
-    views = shop.views.dropna()
-    plain = views.groupBy(SESSION_ID).agg(F.expr(f"listagg(pageview_url) WITHIN GROUP (ORDER BY {VIEW_ID})"))
-    assert_rows(concatenate(views, SESSION_ID, VIEW_ID, "pageview_url"), rows_of(plain))
+    views = shop.views.dropna().withColumnRenamed("pageview_url", "text")
+    plain = views.groupBy(SESSION_ID).agg(F.expr(f"listagg(text) WITHIN GROUP (ORDER BY {VIEW_ID})"))
+    parts = stretches(views, SESSION_ID, VIEW_ID, "text").withColumn("text", F.concat_ws("", "text"))
+    assert_rows(concatenate(parts, SESSION_ID, VIEW_ID, "text", lambda text: text), rows_of(plain))
 
 
 def test_folds_carry_across_blocks(shop):
@@ -69,6 +83,19 @@ def test_folds_carry_across_blocks(shop):
     assert_rows(folded, rows_of(plain.distinct()))
 
 
+def test_hot_keys_are_found_from_a_fraction_of_the_rows(crawled, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    assert rows_of(hot_keys(crawled, SESSION_ID, VIEW_ID)) == [(-1, pytest.approx(10, abs=2))]
+
+
+def test_keys_beyond_the_list_of_hot_ones_lose_no_rows(shop, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    sessions, views = shop.sessions.select(SESSION_ID), shop.views
+    assert hot_keys(views, SESSION_ID, VIEW_ID).count() == 5
+    assert_rows(join_many(sessions, SESSION_ID, {VIEW_ID: views}), rows_of(sessions.join(views, SESSION_ID, "left")))
+
+
 def test_join_spreads_a_hot_key(crawled):
     sessions = crawled.select(SESSION_ID).distinct()
     assert largest_task_share(sessions.join(crawled, SESSION_ID, "left")) > 1 / 3
@@ -76,7 +103,7 @@ def test_join_spreads_a_hot_key(crawled):
 
 
 def test_sequences_spread_a_hot_key(crawled):
-    linked = with_next(crawled, SESSION_ID, [VIEW_ID], id_blocks(VIEW_ID), [VIEW_ID]).dropna()
+    linked = with_next(crawled, SESSION_ID, VIEW_ID, [VIEW_ID]).dropna()
     assert largest_task_share(linked) < 1 / 7
     folded = fold_ahead(crawled, SESSION_ID, "created_at", {VIEW_ID: F.sum}).dropna()
     assert largest_task_share(folded) < 1 / 10
