@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -35,6 +37,11 @@ def money_or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dict as one literal. ``F.lit`` would make a call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def drawn(one_in: int, *identity: Column | str) -> Column:
     """True for one in ``one_in`` rows, by a hash of their ``identity``: the same in any order and after any retry."""
     return F.xxhash64(*identity) <= -(2**63) + (2**64 - 1) // one_in

@@ -15,7 +15,7 @@ from shoptrail.operators import billing_pages, funnels, landing_pages, traffic
 from shoptrail.operators.sessions import in_scope, week_calendar, with_order_totals
 from shoptrail.plans.funnels import funnel_step_counts
 from shoptrail.session import run_together
-from shoptrail.settings import CAMPAIGNS, DEVICES, LANDING_TEST_FUNNEL, STUDY, Study
+from shoptrail.settings import CAMPAIGNS, DEVICES, LANDING_TEST_FUNNEL, SEARCH_ENGINES, STUDY, Study
 from shoptrail.sources.shop import Shop, SourceLike
 from shoptrail.sources.staging import scratch_folder
 from shoptrail.sources.stored import StoredTable
@@ -59,7 +59,7 @@ def board_report_run(
     run = _Run(spark, output or scratch_folder(spark, "board"), repr((shop.source, study, revision)))
     shared = run.store(
         {
-            "staging/session_tallies": lambda: _session_tallies(sessions, views, orders, study),
+            "staging/daily_tallies": lambda: _daily_tallies(sessions, views, orders, study),
             "staging/week_calendar": lambda: week_calendar(sessions, "first_day_of_week"),
             "funnel_step_counts": lambda: funnel_step_counts(spark, source, study),
         }
@@ -70,11 +70,22 @@ def board_report_run(
     return reduce(DataFrame.union, (_figures(name, report) for name, report in reports.items()))
 
 
-def _session_tallies(sessions: DataFrame, views: DataFrame, orders: DataFrame, study: Study) -> DataFrame:
-    """The one narrow row per session from which ten of the reports are summed, without another join."""
+def _daily_tallies(sessions: DataFrame, views: DataFrame, orders: DataFrame, study: Study) -> DataFrame:
+    """All that ten of the reports need, summed by day and tags, so that they share one pass over the tables.
+
+    The instant of midnight is kept apart from the rest of its day, as it can belong to another phase.
+    """
     totals = with_order_totals(traffic.with_referrer_flags(sessions.where(in_scope(study.cutoff))), orders)
     shown = billing_pages.billing_views(views, study.cutoff, study.billing_test)
-    return billing_pages.with_billing_tallies(totals, shown, study.billing_test).drop("http_referer", "user_id")
+    day = F.to_date("created_at")
+    period = day.alias("day"), (F.col("created_at") == day.cast("timestamp_ntz")).alias("at_midnight")
+    tags = "utm_source", "utm_campaign", "device_type", *(f"{engine}_session1" for engine in SEARCH_ENGINES)
+    amounts = "sessions", "records", "orders", "units", "revenue", "cogs", *billing_pages.TALLIES
+    return (
+        billing_pages.with_billing_tallies(totals, shown, study.billing_test)
+        .groupBy(*period, *tags)
+        .agg(F.min("created_at").alias("created_at"), *(F.sum(amount).alias(amount) for amount in amounts))
+    )
 
 
 def _report_builders(tallies: DataFrame, calendar: DataFrame, step_counts: DataFrame, study: Study) -> Builders:

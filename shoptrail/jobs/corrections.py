@@ -17,6 +17,7 @@ from shoptrail.session import run_together
 from shoptrail.settings import STUDY, Study
 from shoptrail.sources.schemas import ORDER_CHANGES, ORDER_ID, SESSION_ID, VIEW_FEED, VIEW_ID
 from shoptrail.sources.shop import Shop, SourceLike
+from shoptrail.sources.sizes import narrowed
 from shoptrail.sources.staging import materialize, scratch_folder
 from shoptrail.sources.stored import StoredTable
 
@@ -39,7 +40,8 @@ def restate_monthly_revenue(
 ) -> DataFrame:
     """Keep the main source's monthly orders and revenue, as first reported and after the change log.
 
-    Only the orders that the log names are looked at again, and only months whose figures move are replaced.
+    The log must be the whole log so far. Only the orders that it names are looked at again, and only
+    the months whose figures move are replaced.
     """
     shop = Shop(spark, source, check=True)
     orders = shop.orders
@@ -104,8 +106,9 @@ def refresh_landing_pages(spark: SparkSession, source: SourceLike, output: str |
     if not landings.exists:
         landings.upsert(first_views(views))
 
-    delivered = changes.first_deliveries(changes.accepted_deliveries(shop.read(VIEW_FEED)))
-    offered = materialize(first_views(delivered.join(views, VIEW_ID, "anti")))
+    feed = changes.accepted_deliveries(shop.read(VIEW_FEED))
+    new_views = changes.first_deliveries(feed).join(narrowed(views, feed, VIEW_ID), VIEW_ID, "anti")
+    offered = materialize(first_views(new_views))
     old_id, new_id = F.col("old_pageview_id"), F.col("new_pageview_id")
     action = F.when(old_id.isNull(), "insert").when(new_id < old_id, "update").alias("action")
     changed = materialize(

@@ -55,7 +55,9 @@ def session_fact_table(spark: SparkSession, source: SourceLike, output: str | No
     """Store one wide row per session, with its channel, first and last page, funnel depth and order totals."""
     sessions, views, orders = Shop(spark, source, check=True).base_tables()
     facts = StoredTable(spark, f"{output or scratch_folder(spark, 'facts')}/session_facts", month_of="created_at")
-    facts.overwrite(session_facts(with_order_totals(sessions, orders), views))
+    rows = session_facts(with_order_totals(sessions, orders), views).withColumn("month", month_start("created_at"))
+    # Left as the joins spread them, the rows would make a small file for every task and month.
+    facts.overwrite(rows.hint("rebalance", "month").drop("month"))
     return facts.read()
 
 
@@ -76,7 +78,8 @@ def backfill_daily_traffic(
     """
     shop = Shop(spark, source, check=True)
     sessions, orders = shop.sessions, shop.orders
-    summary = StoredTable(spark, f"{output or scratch_folder(spark, 'backfill')}/daily_traffic", month_of="session_date")
+    output = output or scratch_folder(spark, "backfill")
+    summary = StoredTable(spark, f"{output}/daily_traffic", month_of="session_date")
     complete = {date.fromisoformat(month) for month in summary.notes.get("complete_months", [])}
     with_traffic = {row[0] for row in sessions.select(month_start("created_at")).distinct().collect()}
     candidates = with_traffic | complete if redo else with_traffic - complete

@@ -24,13 +24,15 @@ def lift_interval(arms: DataFrame, confidence: float = 0.95, replicates: int = 2
     deals the arm out to the buckets, and each bucket's task deals its part out to its revenues.
     """
     cents = (money_or_zero("revenue") * 100).cast("long").alias("cents")
-    histogram = materialize(arms.groupBy(flag(F.col("variant")).alias("arm"), cents).agg(F.count("*").alias("sessions")))
+    alike = arms.groupBy(flag(F.col("variant")).alias("arm"), cents)
+    histogram = materialize(alike.agg(F.count("*").alias("sessions")))
     # With the square root of their number, neither the list of buckets nor any one bucket grows large.
     bucket_count = max(1, math.isqrt(histogram.count()) // 8)
     buckets = histogram.withColumn("bucket", F.pmod(F.xxhash64("cents"), F.lit(bucket_count))).groupBy("arm", "bucket")
 
     sizes, earnings = np.zeros((2, bucket_count), dtype=np.int64), [0, 0]
-    for arm, bucket, size, earned in buckets.agg(F.sum("sessions"), F.sum(F.col("cents") * F.col("sessions"))).collect():
+    bucket_totals = buckets.agg(F.sum("sessions"), F.sum(F.col("cents") * F.col("sessions")))
+    for arm, bucket, size, earned in bucket_totals.collect():
         sizes[arm, bucket] = size
         earnings[arm] += earned
     control, variant = sizes.sum(axis=1).tolist()
@@ -62,8 +64,9 @@ def _redrawer(sizes: np.ndarray, replicates: int, seed: int) -> Callable[[pa.Tab
         # Every bucket of an arm repeats this first draw from the same seed, so their parts add up.
         arm_size = sizes[arm].sum()
         parts = np.random.default_rng([seed, arm]).multinomial(arm_size, sizes[arm] / arm_size, replicates)
-        drawn = np.random.default_rng([seed, arm, bucket + 1]).multinomial(parts[:, bucket], sessions / sessions.sum())
+        random, chances = np.random.default_rng([seed, arm, bucket + 1]), sessions / sessions.sum()
+        earned = [random.multinomial(part, chances) @ cents for part in parts[:, bucket]]
         arms = np.full(replicates, arm, dtype=np.int32)
-        return pa.table({"arm": arms, "replicate": np.arange(replicates), "cents": drawn @ cents})
+        return pa.table({"arm": arms, "replicate": np.arange(replicates), "cents": earned})
 
     return redraw

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import ratio, sum_or_zero
+from shoptrail.functions.measures import constant, ratio, sum_or_zero
 from shoptrail.operators.skew import join_many
 from shoptrail.sources.staging import materialize
 
@@ -20,7 +20,7 @@ DENSE_STATES = 2048
 
 TOLERANCE = 1e-11
 MAX_SWEEPS = 1000
-SWEEPS_BEFORE_SHORTCUTS = 8
+SWEEPS_BEFORE_SHORTCUTS = 12
 
 
 def page_values(moves: DataFrame, goal: str, dense_states: int = DENSE_STATES) -> DataFrame:
@@ -56,63 +56,58 @@ def page_values(moves: DataFrame, goal: str, dense_states: int = DENSE_STATES) -
 
 def _solve(edges: DataFrame, core_pages: list[str]) -> DataFrame:
     """Block Gauss-Seidel sweeps. Values rise from 0, so a page with no route to the goal keeps exactly 0."""
-    spark = edges.sparkSession
     from_core, to_core = F.col("row").isNotNull(), F.col("column").isNotNull()
     visits = _dense_visits(edges.where(from_core & to_core), len(core_pages))
     into_tail = edges.where(from_core & ~to_core).select("row", "target", "chance")
-    from_tail = edges.where(~from_core).select("source", "target", "chance", to_core.alias("to_core"))
+    from_tail = edges.where(~from_core).select("source", "target", "column", "chance")
 
     inflow = np.zeros(len(core_pages))
     inflow[0] = 1.0
     tail = from_tail.select("source", F.lit(0.0).alias("value")).limit(0)
-    for sweep in range(MAX_SWEEPS):
-        core = spark.createDataFrame(pa.table({"source": core_pages, "value": visits @ inflow}))
-        if sweep >= SWEEPS_BEFORE_SHORTCUTS:
+    sweeps, settled = 0, from_tail.isEmpty()
+    while not settled:
+        sweeps += 1
+        if sweeps > MAX_SWEEPS:
+            raise ArithmeticError(f"the page values did not settle in {MAX_SWEEPS} sweeps")
+        if sweeps > SWEEPS_BEFORE_SHORTCUTS:
             from_tail = materialize(_skip_corridors(from_tail))
-        tail = materialize(_updated_tail(from_tail, core, tail))
+        updated = materialize(_updated_tail(from_tail, visits @ inflow, tail))
+        tail, settled = updated.drop("unsettled"), updated.where("unsettled").isEmpty()
+        for row, gain in _via_tail(into_tail, tail).groupBy("row").agg(F.sum("gain")).collect():
+            inflow[row] = gain
+    return edges.sparkSession.createDataFrame(pa.table({"source": core_pages, "value": visits @ inflow})).union(tail)
 
-        gains = into_tail.join(_by_target(tail), "target").select("row", _gain().alias("amount"))
-        unsettled = tail.where("unsettled").select(F.lit(None).alias("row"), F.lit(1.0).alias("amount"))
-        amounts = dict(gains.union(unsettled).groupBy("row").agg(F.sum("amount")).collect())
-        if amounts.pop(None, 0) == 0:
-            return core.union(tail.select("source", "value"))
-        inflow[list(amounts)] = list(amounts.values())
-    raise ArithmeticError(f"the page values did not settle in {MAX_SWEEPS} sweeps")
 
+def _via_tail(edges: DataFrame, tail: DataFrame) -> DataFrame:
+    """The busy targets are all in the core, so this join has no hot key."""
+    return edges.join(tail.toDF("target", "value"), "target").withColumn("gain", F.col("chance") * F.col("value"))
 
-def _by_target(values: DataFrame) -> DataFrame:
-    return values.select(F.col("source").alias("target"), "value")
 
-
-def _gain() -> Column:
-    return F.col("chance") * F.col("value")
-
-
-def _updated_tail(from_tail: DataFrame, core: DataFrame, tail: DataFrame) -> DataFrame:
-    """The busy targets are all in the broadcast core, so the join with the tail has no hot key."""
-    via_core = from_tail.where("to_core").join(F.broadcast(_by_target(core)), "target")
-    via_tail = from_tail.where(~F.col("to_core")).join(_by_target(tail), "target")
-    terms = via_core.union(via_tail).select("source", _gain().alias("gain"))
-    value, before = sum_or_zero("gain"), sum_or_zero("value")
-    unsettled = (value - before > TOLERANCE) | ((before == 0) & (value > 0))
-    return (
-        terms.unionByName(tail.select("source", "value"), allowMissingColumns=True)
+def _updated_tail(from_tail: DataFrame, core_values: np.ndarray, tail: DataFrame) -> DataFrame:
+    to_core = F.col("column").isNotNull()
+    core_value = constant(core_values.tolist(), "array<double>")[F.col("column")]
+    via_core = from_tail.where(to_core).select("source", (F.col("chance") * core_value).alias("gain"))
+    gains = via_core.union(_via_tail(from_tail.where(~to_core), tail).select("source", "gain"))
+    compared = (
+        gains.unionByName(tail, allowMissingColumns=True)
         .groupBy("source")
-        .agg(value.alias("value"), unsettled.alias("unsettled"))
+        .agg(sum_or_zero("value").alias("before"), sum_or_zero("gain").alias("value"))
     )
+    before, value = F.col("before"), F.col("value")
+    unsettled = (value - before > TOLERANCE) | ((before == 0) & (value > 0))
+    return compared.select("source", "value", unsettled.alias("unsettled"))
 
 
 def _skip_corridors(edges: DataFrame) -> DataFrame:
     """Lead edges past pages with a single way on. This halves the long chains that a crawler leaves."""
-    only_way = F.first(F.struct("target", "chance", "to_core")).alias("way")
+    only_way = F.first(F.struct("target", "column", "chance")).alias("way")
     ways = edges.groupBy("source").agg(only_way, F.count("*").alias("ways"))
     corridors = ways.where(F.col("ways") == 1).select(F.col("source").alias("target"), "way")
-    return edges.join(corridors, "target", "left").select(
-        "source",
-        F.coalesce("way.target", "target").alias("target"),
-        (F.col("chance") * F.coalesce("way.chance", F.lit(1.0))).alias("chance"),
-        F.coalesce("way.to_core", "to_core").alias("to_core"),
-    )
+    to_core = F.col("column").isNotNull()
+    within_tail = edges.where(~to_core).join(corridors, "target", "left")
+    chance = F.col("chance") * F.coalesce("way.chance", F.lit(1.0))
+    shortened = within_tail.select("source", F.coalesce("way.target", "target"), "way.column", chance)
+    return edges.where(to_core).union(shortened)
 
 
 def _dense_visits(indexed_edges: DataFrame, size: int) -> np.ndarray:

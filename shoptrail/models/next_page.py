@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import midnight
 from shoptrail.functions.labels import first_match, step_number
-from shoptrail.operators.skew import join_many
+from shoptrail.functions.measures import constant
 from shoptrail.operators.sequences import with_next
 from shoptrail.operators.sessions import near_sessions
+from shoptrail.operators.skew import join_many
 from shoptrail.settings import DEVICES, FUNNEL
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
 
@@ -32,7 +33,7 @@ def predict_next_steps(sessions: DataFrame, views: DataFrame, cutoff: date) -> D
     """Learn from the sessions before ``cutoff``, and predict the next step at every view of the others."""
     training = F.col("created_at") < midnight(cutoff)
     counts = _moves(sessions.where(training), views).groupBy("page", "device", "actual_next").count()
-    choices = F.lit(choose_moves(counts.collect()))
+    choices = constant(choose_moves(counts.collect()), "array<array<int>>")
     return _moves(sessions.where(~training), views).select(
         VIEW_ID, SESSION_ID, "actual_next", choices[F.col("page")][F.col("device")].alias("predicted_next")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import is_weekend, midnight
 from shoptrail.functions.labels import channel
-from shoptrail.functions.measures import ratio, sum_or_zero
+from shoptrail.functions.measures import constant, ratio, sum_or_zero
 from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.staging import materialize
 
@@ -38,10 +38,9 @@ class PropensityModel:
     weights: dict[str, float]
 
     def probability(self, traits: Column) -> Column:
-        log_odds = F.lit(self.intercept)
-        if self.weights:
-            weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-            log_odds = F.aggregate(traits, log_odds, lambda total, trait: total + F.coalesce(weights[trait], F.lit(0.0)))
+        weights = constant(self.weights, "map<string, double>")
+        known = F.array_compact(F.transform(traits, lambda trait: weights[trait]))
+        log_odds = F.aggregate(known, F.lit(self.intercept), lambda total, weight: total + weight)
         chance = 1 / (1 + F.exp(-log_odds))
         return F.least(F.greatest(chance, F.lit(SMALLEST_CHANCE)), F.lit(1 - SMALLEST_CHANCE))
 
@@ -73,20 +72,35 @@ def score_sessions(landed: DataFrame, cutoff: date) -> DataFrame:
 
 
 def fit_propensity(cells: DataFrame) -> PropensityModel:
-    """A ridge logistic regression on the commonest traits, from rows of ``traits``, ``sessions`` and ``conversions``."""
+    """A ridge logistic regression, from rows of ``traits`` with their ``sessions`` and ``conversions``."""
     sessions, conversions = cells.agg(sum_or_zero("sessions"), sum_or_zero("conversions")).first()
     rate = (conversions + 1) / (sessions + 2)
-    support = cells.select(F.explode("traits").alias("trait"), "sessions").groupBy("trait").agg(F.sum("sessions").alias("n"))
-    telling = support.where(F.col("n").between(MIN_TRAIT_SESSIONS, sessions - 1))
-    known = [row.trait for row in telling.orderBy(F.desc("n"), "trait").take(MAX_TRAITS)]
+    known = _commonest_traits(cells, sessions)
     if not known or conversions in (0, sessions):
         return PropensityModel(math.log(rate / (1 - rate)), {})
 
-    indicators = F.transform(F.lit(known), lambda trait: F.array_contains("traits", trait).cast("double"))
-    examples = cells.select(
-        array_to_vector(indicators).alias("features"), ratio("conversions", "sessions").alias("label"), "sessions"
-    )
     # The solver scales the penalty by the total of its working weights, which this undoes.
     penalty = 1 / (PRIOR_DEVIATION**2 * sessions * rate * (1 - rate))
-    fitted = GeneralizedLinearRegression(family="binomial", weightCol="sessions", regParam=penalty, tol=1e-3).fit(examples)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
+    examples = _examples(cells, known).persist()
+    try:
+        fitted = regression.fit(examples)
+    finally:
+        examples.unpersist()
     return PropensityModel(fitted.intercept, dict(zip(known, fitted.coefficients.toArray().tolist())))
+
+
+def _commonest_traits(cells: DataFrame, sessions: int) -> list[str]:
+    support = cells.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("sessions").alias("sessions"))
+    telling = support.where(F.col("sessions").between(MIN_TRAIT_SESSIONS, sessions - 1))
+    return [row.trait for row in telling.orderBy(F.desc("sessions"), "trait").take(MAX_TRAITS)]
+
+
+def _examples(cells: DataFrame, known: list[str]) -> DataFrame:
+    vocabulary = constant(known, "array<string>")
+    indicators = F.transform(vocabulary, lambda trait: F.array_contains("traits", trait).cast("double"))
+    return (
+        cells.groupBy(F.array_intersect("traits", vocabulary).alias("traits"))
+        .agg(F.sum("sessions").alias("weight"), ratio(F.sum("conversions"), F.sum("sessions")).alias("label"))
+        .withColumn("features", array_to_vector(indicators))
+    )

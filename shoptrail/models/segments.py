@@ -13,13 +13,12 @@ from shoptrail.sources.staging import materialize
 
 MEASURES = ("pageviews", "distinct_pages", "duration_seconds")
 
-SEED_POINTS = 4096
-SEED_GRID = 0.1
-RESTARTS = 10
+SEEDING_SESSIONS = 4096
+RESTARTS = 8
 MAX_PASSES = 100
 
 # The clustering has settled when no more than this share of sessions changes segment in a pass.
-SETTLED_SHARE = 0.005
+SETTLED_SHARE = 0.01
 
 
 def engagement(views: DataFrame) -> DataFrame:
@@ -34,75 +33,78 @@ def engagement(views: DataFrame) -> DataFrame:
 def segment_sessions(views: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """:func:`engagement` with a ``segment``: its k-means cluster on the logarithms of the measures.
 
-    Sessions with equal measures are one weighted point. Lloyd's passes run over all points in Spark.
-    They start from the best of several fits to a coarse summary, so one or two usually suffice.
+    Sessions with equal measures are one weighted point, and Lloyd's passes run over all points in
+    Spark. Only the starting centres come from a few thousand sessions, which saves most of the passes.
+    The same sessions give the same segments in any row order.
     """
     sessions = materialize(engagement(views))
-    points = materialize(sessions.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
-    cells = points.groupBy(*(F.floor(axis / SEED_GRID) for axis in _axes())).agg(*_weighted_mean())
-    summary = cells.orderBy(F.desc("weight"), "mean").select("weight", "mean").take(SEED_POINTS)
-    if not summary:
+    drawn = sessions.orderBy(F.xxhash64(SESSION_ID, F.lit(seed))).take(SEEDING_SESSIONS)
+    if not drawn:
         return sessions.withColumn("segment", F.lit(0))
+    drawn.sort(key=lambda session: (session.duration_seconds, session[SESSION_ID]))
+    centres = _starting_centres(np.log1p([session[1:] for session in drawn]), segments, np.random.default_rng(seed))
 
-    weights, means = (np.array(column, dtype=float) for column in zip(*summary))
-    centres = _lloyd(points, _starting_centres(means, weights, segments, np.random.default_rng(seed)))
-    return sessions.withColumn("segment", _nearest(centres))
-
+    points = materialize(sessions.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
+    if len(centres) < segments:
+        rarest = points.orderBy("weight", *MEASURES).drop("weight").take(segments - len(centres))
+        unmet = [point for point in np.log1p(rarest) if not np.isclose(centres, point).all(axis=1).any()]
+        centres = np.vstack([centres, *unmet])
+    return sessions.withColumn("segment", _nearest(_settle(points, centres)))
 
-def _axes() -> list[Column]:
-    return [F.log1p(measure) for measure in MEASURES]
 
+def _nearest(centres: np.ndarray) -> Column:
+    axes = [F.log1p(measure) for measure in MEASURES]
 
-def _weighted_mean() -> list[Column]:
-    weight = F.sum("weight")
-    mean = F.array(*(F.sum(axis * F.col("weight")) / weight for axis in _axes()))
-    return [weight.alias("weight"), mean.alias("mean")]
+    def closeness(centre: np.ndarray) -> Column:
+        # Minus half the squared distance, leaving out the point's own length, which all centres share.
+        return sum(axis * value for axis, value in zip(axes, centre.tolist())) - float(centre @ centre) / 2
 
+    scores = F.array(*map(closeness, centres))
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The nearest centre maximises a linear function, as the point's own length is common to all."""
-    axes = _axes()
-    closeness = F.array(
-        *(sum((axis * float(c) for axis, c in zip(axes, centre)), F.lit(-float(centre @ centre) / 2)) for centre in centres)
-    )
-    return (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int")
 
+def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The first centres whose segments hardly change when each centre moves to its segment's mean."""
+    weight = F.col("weight")
+    mean = F.array(*(F.sum(F.log1p(measure) * weight) / F.sum(weight) for measure in MEASURES))
+    moved = sum_or_zero(F.when(F.col("segment") != F.col("before"), weight))
+    summary = F.sum(weight).alias("sessions"), mean.alias("mean"), moved.alias("moved")
 
-def _lloyd(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to their segments' means until doing so reassigns hardly any session."""
-    segment = _nearest(centres)
-    before = F.lit(-1)
-    settled = centres
+    previous, before = centres, F.lit(-1)
     for _ in range(MAX_PASSES):
-        moved = sum_or_zero(F.when(F.col("segment") != F.col("before"), F.col("weight"))).alias("moved")
-        assigned = points.withColumns({"segment": segment, "before": before})
-        clusters = assigned.groupBy("segment").agg(*_weighted_mean(), moved).collect()
-        if sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * sum(cluster.weight for cluster in clusters):
-            break
-        settled, centres = centres, centres.copy()
+        segment = _nearest(centres)
+        clusters = points.withColumns({"segment": segment, "before": before}).groupBy("segment").agg(*summary).collect()
+        if sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * sum(cluster.sessions for cluster in clusters):
+            return previous
+        previous, before, centres = centres, segment, centres.copy()
         for cluster in clusters:
             centres[cluster.segment] = cluster.mean
-        before, segment = segment, _nearest(centres)
-    return settled
+    raise ArithmeticError(f"the segments did not settle in {MAX_PASSES} passes")
 
 
-def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ fits to the summary, ordered from the shortest visits to the longest."""
+def _starting_centres(by_duration: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """The best fit from equal bands of duration and from several k-means++ starts, shortest visits first."""
+    points, weights = np.unique(by_duration, axis=0, return_counts=True)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    def fit() -> np.ndarray:
-        centres, odds = np.empty((0, points.shape[1])), weights
+    def scattered() -> np.ndarray:
+        centres, odds = points[:0], weights
         while len(centres) < count and odds.any():
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
+        return centres
+
+    def fitted(centres: np.ndarray) -> np.ndarray:
         for _ in range(MAX_PASSES):
             nearest, previous = distances(centres).argmin(axis=1), centres
-            centres = np.array([np.average(points, axis=0, weights=weights * (nearest == n)) for n in np.unique(nearest)])
+            centres = np.array([np.average(points, 0, weights * (nearest == used)) for used in np.unique(nearest)])
             if np.array_equal(centres, previous):
                 break
         return centres
 
-    best = min((fit() for _ in range(RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    bands = np.array([band.mean(axis=0) for band in np.array_split(by_duration, count) if len(band)])
+    fits = map(fitted, [bands, *(scattered() for _ in range(RESTARTS))])
+    best = min(fits, key=lambda centres: weights @ distances(centres).min(axis=1))
     return best[np.lexsort(best.T)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.labels import first_match
-from shoptrail.functions.measures import money_or_zero
+from shoptrail.functions.measures import constant, money_or_zero
 from shoptrail.operators.split_tests import ARMS, arm_sizes, in_arm
 from shoptrail.settings import CAMPAIGNS, DEVICES, SplitTest
 from shoptrail.sources.schemas import SESSION_ID
@@ -48,10 +48,11 @@ def measure_audiences(arms: DataFrame) -> dict[str, Estimate]:
     sessions = sum(row.control_sessions + row.variant_sessions for row in audiences)
     # A small audience's own variance is too noisy to weigh it by, so all share the pooled one.
     pooled = max(sum(row.squares for row in audiences) / max(sessions - len(audiences), 1), _SMALLEST_VARIANCE)
-    return {
-        row.audience: Estimate(row.variant - row.control, pooled * (1 / row.control_sessions + 1 / row.variant_sessions))
-        for row in sorted(audiences)
-    }
+    measured = {}
+    for row in sorted(audiences):
+        variance = pooled / row.control_sessions + pooled / row.variant_sessions
+        measured[row.audience] = Estimate(row.variant - row.control, variance)
+    return measured
 
 
 def shrink(measured: Mapping[str, Estimate]) -> tuple[dict[str, Estimate], Estimate]:
@@ -63,7 +64,8 @@ def shrink(measured: Mapping[str, Estimate]) -> tuple[dict[str, Estimate], Estim
 
     def combined(spread: float) -> Estimate:
         precision = sum(1 / (raw.variance + spread) for raw in measured.values())
-        return Estimate(sum(raw.uplift / (raw.variance + spread) for raw in measured.values()) / precision, 1 / precision)
+        weighted = sum(raw.uplift / (raw.variance + spread) for raw in measured.values())
+        return Estimate(weighted / precision, 1 / precision)
 
     spread = 0.0
     if len(measured) > 1:
@@ -87,14 +89,15 @@ def choose_pages(arms: DataFrame, later_sessions: DataFrame, test: SplitTest) ->
     Without a test to learn from, the uplift is null and everyone keeps the control page.
     """
 
-    def literal(estimate: Estimate) -> Column:
-        return F.lit([estimate.uplift, estimate.variance**0.5])
+    def figures(estimate: Estimate) -> list[float]:
+        return [estimate.uplift, estimate.variance**0.5]
 
     predicted = F.lit(None).cast("array<double>")
     if measured := measure_audiences(arms):
         estimates, unmeasured = shrink(measured)
-        by_audience = F.map_from_arrays(F.lit(list(estimates)), F.array(*map(literal, estimates.values())))
-        predicted = F.coalesce(by_audience[F.col("audience")], literal(unmeasured))
+        known = {name: figures(estimate) for name, estimate in estimates.items()}
+        by_audience = constant(known, "map<string, array<double>>")
+        predicted = F.coalesce(by_audience[F.col("audience")], F.lit(figures(unmeasured)))
     return later_sessions.select(SESSION_ID, audience()).withColumns(
         {
             "predicted_uplift": predicted[0],

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import midnight, month_keys, on_days, week_keys, week_start
 from shoptrail.functions.measures import money_or_zero, ratio, sum_or_zero
+from shoptrail.operators.sessions import with_week_calendar
 from shoptrail.operators.skew import join_many
-from shoptrail.operators.sessions import record_count, with_week_calendar
 from shoptrail.operators.split_tests import ARMS, in_arm
 from shoptrail.settings import SplitTest
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID, VIEW_ID
 
+TALLIES = ("records_1", "records_2", "viewed_records", "revenue_1", "revenue_2", "record_revenue")
+
 _VERSIONS = (1, 2)
 
 
@@ -65,9 +67,9 @@ def with_billing_tallies(totals: DataFrame, shown: DataFrame, test: SplitTest) -
     )
     views = {n: F.coalesce(f"views_{n}", F.lit(0)) for n in _VERSIONS}
     tallies = {
-        **{f"records_{n}": views[n] * record_count() for n in _VERSIONS},
+        **{f"records_{n}": views[n] * F.col("records") for n in _VERSIONS},
         **{f"revenue_{n}": F.when(views[n] > 0, F.col("revenue") * views[n]) for n in _VERSIONS},
-        "viewed_records": (views[1] + views[2]) * record_count(),
+        "viewed_records": (views[1] + views[2]) * F.col("records"),
         "record_revenue": F.col("revenue") * F.greatest(views[1] + views[2], F.lit(1)),
     }
     return totals.join(counts, SESSION_ID, "left").withColumns(tallies).drop("views_1", "views_2")
@@ -129,7 +131,7 @@ def reconciliation(tallies: DataFrame) -> DataFrame:
     """By month, true sessions and revenue beside the figures that counting records reports."""
     return tallies.groupBy(*month_keys()).agg(
         F.count("*").alias("sessions"),
-        F.sum(record_count()).alias("reported_sessions"),
+        F.sum("records").alias("reported_sessions"),
         F.count_if(F.col("viewed_records") > 0).alias("billing_sessions"),
         F.sum("viewed_records").alias("reported_billing_sessions"),
         money_or_zero(F.sum("revenue")).alias("revenue"),

@@ -21,7 +21,7 @@ def newest(rows: DataFrame, key: str, version: str) -> DataFrame:
 
 def stored_versions(orders: DataFrame) -> DataFrame:
     """Orders as *versions*: rows with the ``last_change_id`` that made them and whether it ``deleted`` them."""
-    return orders.select(*ORDERS.schema.names, F.lit(None).cast("long").alias("last_change_id"), F.lit(False).alias("deleted"))
+    return orders.withColumns({"last_change_id": F.lit(None).cast("long"), "deleted": F.lit(False)})
 
 
 def changed_versions(changes: DataFrame) -> DataFrame:

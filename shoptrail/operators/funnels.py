@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import midnight
 from shoptrail.functions.labels import first_match
 from shoptrail.functions.measures import flag, ratio, sum_or_zero
-from shoptrail.operators.skew import join_many
 from shoptrail.operators.sequences import concatenate, stretches
-from shoptrail.operators.sessions import first_views, near_sessions, record_count, with_landing_page
+from shoptrail.operators.sessions import first_views, near_sessions, with_landing_page
+from shoptrail.operators.skew import join_many
 from shoptrail.settings import Funnel, SplitTest
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID, VIEW_ID
 
@@ -55,7 +55,7 @@ def step_counts(tallied: DataFrame, funnel: Funnel, unit: Literal["view", "sessi
         raise ValueError(f"unit must be 'view' or 'session', not {unit!r}")
 
     def size(views: Column) -> Column:
-        return sum_or_zero(views * record_count()) if unit == "view" else F.count_if(views > 0)
+        return sum_or_zero(views * F.col("records")) if unit == "view" else F.count_if(views > 0)
 
     sizes = (size(F.col(f"{step.name}_views")).alias(step.count_column) for step in funnel)
     return tallied.groupBy("first_page_seen").agg(*sizes)

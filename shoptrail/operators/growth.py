@@ -70,28 +70,30 @@ def traffic_cube(totals: DataFrame) -> DataFrame:
     they are already partitioned by visitor, their duplicates are removed without a shuffle.
     """
     additive = [F.sum(measure).alias(measure) for measure in ("sessions", "orders", "revenue")]
-    visits = totals.groupBy("user_id", _month(), channel(), "utm_campaign", "device_type").agg(
-        F.count("*").alias("sessions"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
-    )
-    visits = visits.withColumn("cells", F.count("user_id").over(Window.partitionBy("user_id")))
-    cells = visits.groupBy(*CUBE_DIMENSIONS).agg(*additive, F.count_if(F.col("cells") == 1).alias("visitors"))
-    roaming = _rolled_up(visits.where(F.col("cells") > 1).select("user_id", *CUBE_DIMENSIONS)).distinct()
-    parts = _rolled_up(cells).unionByName(roaming.withColumn("visitors", F.lit(1)), allowMissingColumns=True)
-    return parts.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(
-        *(F.sum(count).alias(count) for count in ("sessions", "visitors", "orders")),
-        money_or_zero(F.sum("revenue")).alias("revenue"),
-        ratio(F.sum("orders"), F.sum("sessions")).alias("conversion_rate"),
+    visits = totals.groupBy("user_id", _month(), channel(), "utm_campaign", "device_type").agg(*additive)
+    visits = visits.withColumn("roaming", F.count("user_id").over(Window.partitionBy("user_id")) > 1)
+    cell = "roaming", "rolled_up", *CUBE_DIMENSIONS
+    by_visitor = _rolled_up(visits.withColumn("rolled_up", F.lit(0)), F.col("roaming")).groupBy("user_id", *cell)
+    cells = by_visitor.agg(*additive).groupBy(*cell).agg(*additive, F.count("user_id").alias("visitors"))
+    return (
+        _rolled_up(cells, ~F.col("roaming"))
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(
+            *(F.sum(count).alias(count) for count in ("sessions", "visitors", "orders")),
+            money_or_zero(F.sum("revenue")).alias("revenue"),
+            ratio(F.sum("orders"), F.sum("sessions")).alias("conversion_rate"),
+        )
     )
 
 
-def _rolled_up(cells: DataFrame) -> DataFrame:
-    """Repeat each row for every subset of the dimensions; ``rolled_up`` has a bit for each one left out."""
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
+def _rolled_up(cells: DataFrame, chosen: Column) -> DataFrame:
+    """Repeat each ``chosen`` row for every subset of the dimensions; ``rolled_up`` has a bit for each one left out."""
+    subsets = F.when(chosen, F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))).otherwise(F.array("rolled_up"))
     kept = {
         dimension: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(dimension))
         for bit, dimension in enumerate(reversed(CUBE_DIMENSIONS))
     }
-    return cells.withColumn("rolled_up", subsets).withColumns(kept)
+    return cells.withColumn("rolled_up", F.explode(subsets)).withColumns(kept)
 
 
 def daily_traffic(totals: DataFrame) -> DataFrame:

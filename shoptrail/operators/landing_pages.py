@@ -57,7 +57,7 @@ def analysis_table(landed_records: DataFrame, calendar: DataFrame, test: SplitTe
 
 def phase_summary(totals: DataFrame, test: SplitTest) -> DataFrame:
     """Conversion and revenue before, during and after ``test``, by descending phase label."""
-    sessions, orders, revenue = F.count("*"), F.sum("orders"), money_sum("revenue")
+    sessions, orders, revenue = F.sum("sessions"), F.sum("orders"), money_sum("revenue")
     phases = totals.groupBy(phase(test)).agg(
         sessions.alias("sessions_total"),
         orders.alias("orders_total"),

@@ -48,8 +48,8 @@ def _routes(views: DataFrame, orders: DataFrame) -> _Routes:
     if hot.isEmpty():
         return _Routes(ordinary, None)
     # The number of hot sessions has a fixed bound, so their outcomes can be broadcast.
-    outcomes = with_order_totals(hot.select(SESSION_ID).distinct(), orders).select(SESSION_ID, "converted")
-    return _Routes(ordinary, hot.join(F.broadcast(materialize(outcomes)), SESSION_ID).withColumn("sessions", F.lit(1)))
+    outcomes = with_order_totals(hot.select(SESSION_ID).distinct(), orders).select(SESSION_ID, "converted", "sessions")
+    return _Routes(ordinary, hot.join(F.broadcast(materialize(outcomes)), SESSION_ID))
 
 
 def top_paths(views: DataFrame, orders: DataFrame, top: int = 20) -> DataFrame:
@@ -90,7 +90,8 @@ def _hot_paths_that_matter(routes: _Routes, other_counts: DataFrame, top: int) -
     pieces = materialize(routes.hot_with_following(1).select(SESSION_ID, VIEW_ID, "converted", collapsed))
     characters = F.aggregate("urls", F.lit(0), lambda total, url: total + F.length(url) + len(SEPARATOR))
     sized = pieces.groupBy(SESSION_ID, "converted").agg((F.sum(characters) - len(SEPARATOR)).alias("length"))
-    two_bars = _ranked(other_counts, top).where(F.col("position") == top).select("converted", F.col("sessions").alias("bar"))
+    last_places = _ranked(other_counts, top).where(F.col("position") == top)
+    two_bars = last_places.select("converted", F.col("sessions").alias("bar"))
     promising = (
         sized.select("converted", "length", F.lit(1).alias("sessions"))
         .union(other_counts.select("converted", F.length("path"), "sessions"))

@@ -101,7 +101,9 @@ def with_following(parts: DataFrame, key: str, id_column: str, column: str, coun
     return parts.join(sequels.select(id_column, "following"), id_column)
 
 
-def concatenate(parts: DataFrame, key: str, id_column: str, column: str, shorten: Callable[[Column], Column]) -> DataFrame:
+def concatenate(
+    parts: DataFrame, key: str, id_column: str, column: str, shorten: Callable[[Column], Column]
+) -> DataFrame:
     """One row per ``key``, with the texts of its :func:`stretches` joined in order.
 
     ``shorten`` must turn any text into one of bounded length with the same meaning.

@@ -13,7 +13,7 @@ from shoptrail.functions.measures import flag, money_or_zero
 from shoptrail.operators.skew import join_many
 from shoptrail.settings import ALL_TRAFFIC, Segment
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID, VIEW_ID
-from shoptrail.sources.sizes import is_small
+from shoptrail.sources.sizes import narrowed
 
 
 def in_scope(before: date, segment: Segment = ALL_TRAFFIC) -> Column:
@@ -34,36 +34,33 @@ def order_totals(orders: DataFrame) -> DataFrame:
 def with_order_totals(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Add :func:`order_totals` and ``converted``. Without orders the count is 0 and the sums are null.
 
-    Orders are summed before the join, so it is one to one: it cannot be skewed, and reports count
-    sessions and orders without a distinct.
+    Orders are summed before the join, so it is one to one: it cannot be skewed, and reports need no
+    distinct count. They sum ``sessions``, which is 1, or ``records``, the session's number of rows in
+    :func:`order_records`, and so work just as well on totals that were rolled up beforehand.
     """
     return sessions.join(order_totals(orders), SESSION_ID, "left").withColumns(
-        {"orders": F.coalesce("orders", F.lit(0)), "converted": F.col("orders").isNotNull()}
+        {
+            "orders": F.coalesce("orders", F.lit(0)),
+            "converted": F.col("orders").isNotNull(),
+            "sessions": F.lit(1),
+            "records": F.coalesce("orders", F.lit(1)),
+        }
     )
 
 
 def order_records(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per session and order, or one with a null order. ``orders`` is 1 or 0 accordingly."""
-    records = join_many(sessions, SESSION_ID, {ORDER_ID: orders.drop("created_at")})
-    return records.withColumns({"month_nr": F.month("created_at"), "orders": flag(F.col(ORDER_ID).isNotNull())})
-
-
-def record_count() -> Column:
-    """How many rows of :func:`order_records` a row with an ``orders`` count stands for."""
-    return F.greatest("orders", F.lit(1))
+    return join_many(sessions, SESSION_ID, {ORDER_ID: orders.drop("created_at")}).withColumns(
+        {"month_nr": F.month("created_at"), "orders": flag(F.col(ORDER_ID).isNotNull()), "records": F.lit(1)}
+    )
 
 
 def near_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Thin out, without a shuffle, views or orders that cannot belong to ``sessions``. Some may remain.
+    """Skip most of the views or orders that do not belong to ``sessions``.
 
-    A session's views may come at any time, so its period says nothing about theirs. But ids tend to
-    grow with time, and a filter on the range of session ids lets the scan pass over most row groups.
+    They may come at any time after their session, so they are picked by session id and never by date.
     """
-    ids = sessions.select(SESSION_ID)
-    if is_small(ids):
-        return rows.join(F.broadcast(ids), SESSION_ID, "semi")
-    lowest, highest = (ids.agg(bound(SESSION_ID)).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col(SESSION_ID).between(lowest, highest))
+    return narrowed(rows, sessions, SESSION_ID)
 
 
 def first_views(views: DataFrame, *more: Column) -> DataFrame:

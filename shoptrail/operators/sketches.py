@@ -6,7 +6,6 @@ A sketch is built in each task before the shuffle, so no visitor, session or ref
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import month_start, week_start
 from shoptrail.functions.labels import channel
 from shoptrail.functions.measures import drawn
-from shoptrail.operators.skew import join_many
 from shoptrail.operators.sessions import view_profiles
+from shoptrail.operators.skew import join_many
 from shoptrail.settings import FUNNEL
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
 from shoptrail.sources.staging import materialize
@@ -105,17 +104,18 @@ def channel_overlap(sessions: DataFrame) -> DataFrame:
     Only the channels' names are paired. Each pair then looks up one sketch per channel.
     """
     identified = sessions.where(F.col("user_id").isNotNull())
-    audiences = materialize(identified.groupBy(channel()).agg(F.theta_sketch_agg("user_id", THETA_BITS).alias("sketch")))
+    sketch = F.theta_sketch_agg("user_id", THETA_BITS).alias("sketch")
+    audiences = materialize(identified.groupBy(channel()).agg(sketch))
     later_names = F.collect_list("channel").over(
         Window.orderBy(F.desc("channel")).rowsBetween(Window.unboundedPreceding, -1)
     )
     pairs = audiences.select(F.col("channel").alias("channel_a"), later_names.alias("later")).select(
         "channel_a", F.explode("later").alias("channel_b")
     )
-    sketched = reduce(
-        lambda rows, side: rows.join(audiences.toDF(f"channel_{side}", side), f"channel_{side}"),
-        "ab",
-        pairs.repartition("channel_a", "channel_b"),
+    sketched = (
+        pairs.repartition("channel_a", "channel_b")
+        .join(audiences.toDF("channel_a", "a"), "channel_a")
+        .join(audiences.toDF("channel_b", "b"), "channel_b")
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_BITS))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)

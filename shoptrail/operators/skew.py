@@ -57,7 +57,8 @@ def join_many(
     of a hot key are dealt out by the hash of that column, and their partners are repeated for each share.
     """
     if how == "inner" and len(children) == 1 and is_small(parents):
-        return F.broadcast(parents).join(*children.values(), key)
+        [child] = children.values()
+        return child.join(F.broadcast(parents), key, "semi" if parents.columns == [key] else "inner")
 
     hot = {
         row_id: hot_keys(child, key, row_id).toDF(key, f"_shares_{row_id}")

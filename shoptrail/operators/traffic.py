@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import month_keys
 from shoptrail.functions.labels import channel, folded_tag
 from shoptrail.functions.measures import flag, money_sum, ratio
-from shoptrail.operators.sessions import record_count
 from shoptrail.settings import CAMPAIGNS, DEVICES, SEARCH_ENGINES, SOURCES
 
 
 def _volume() -> list[Column]:
-    return [F.count("*").alias("number_of_sessions"), F.sum("orders").alias("number_of_orders")]
+    return [F.sum("sessions").alias("number_of_sessions"), F.sum("orders").alias("number_of_orders")]
 
 
 def revenue_trend(totals: DataFrame, by_year: bool = False) -> DataFrame:
@@ -61,7 +60,7 @@ def with_conversion_percentage(volumes: DataFrame) -> DataFrame:
 def channel_trend(totals: DataFrame, by_year: bool = False) -> DataFrame:
     """Sessions and orders by month and channel, with each session in exactly one channel."""
     return totals.groupBy(*month_keys(by_year=by_year), channel()).agg(
-        F.count("*").alias("sessions"), F.sum("orders").alias("orders")
+        F.sum("sessions").alias("sessions"), F.sum("orders").alias("orders")
     )
 
 
@@ -121,7 +120,7 @@ def channel_pivot(flagged: DataFrame, sources: Sequence[str] = SOURCES, by_year:
 
 
 def _records_and_orders(condition: Column) -> tuple[Column, Column]:
-    return flag(condition) * record_count(), flag(condition) * F.col("orders")
+    return flag(condition) * F.col("records"), flag(condition) * F.col("orders")
 
 
 def _flag_sums(values: Sequence[str], **suffixes: str) -> list[Column]:

@@ -16,9 +16,9 @@ from pyspark.sql.types import DecimalType
 from shoptrail.functions.dates import month_ordinal, month_start
 from shoptrail.functions.labels import channel, first_match
 from shoptrail.functions.measures import money_or_zero, ratio
-from shoptrail.operators.skew import join_many
 from shoptrail.operators.sequences import fold_ahead, with_next
 from shoptrail.operators.sessions import order_totals
+from shoptrail.operators.skew import join_many
 from shoptrail.settings import FUNNEL
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID
 from shoptrail.sources.staging import materialize
@@ -190,6 +190,7 @@ def with_returning(sessions: DataFrame, all_sessions: DataFrame) -> DataFrame:
     The join is with each visitor's first session, by session id, so a busy visitor cannot skew it.
     """
     first = F.min(F.struct("created_at", SESSION_ID)).getField(SESSION_ID).alias(SESSION_ID)
-    first_sessions = _identified(all_sessions).groupBy("user_id").agg(first, F.lit(True).alias("_first")).drop("user_id")
+    first_sessions = _identified(all_sessions).groupBy("user_id").agg(first, F.lit(True).alias("_first"))
     returning = F.col("user_id").isNotNull() & F.col("_first").isNull()
-    return sessions.join(first_sessions, SESSION_ID, "left").withColumn("returning", returning).drop("_first")
+    marked = sessions.join(first_sessions.drop("user_id"), SESSION_ID, "left")
+    return marked.withColumn("returning", returning).drop("_first")

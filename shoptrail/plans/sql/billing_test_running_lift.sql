@@ -21,7 +21,8 @@ SELECT
     count(*) FILTER (variant) AS variant_sessions,
     avg(revenue) FILTER (variant) - avg(revenue) FILTER (NOT variant) AS lift,
     sqrt(
-        var_samp(revenue) FILTER (variant) / variant_sessions + var_samp(revenue) FILTER (NOT variant) / control_sessions
+        var_samp(revenue) FILTER (variant) / variant_sessions
+        + var_samp(revenue) FILTER (NOT variant) / control_sessions
     ) AS std_error
 FROM days LEFT JOIN arms ON began <= test_date
 GROUP BY test_date

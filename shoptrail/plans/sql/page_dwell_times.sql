@@ -1,5 +1,7 @@
 WITH linked AS (
-    SELECT *, lead(created_at) OVER (PARTITION BY website_session_id ORDER BY created_at, website_pageview_id) AS left_at
+    SELECT
+        *,
+        lead(created_at) OVER (PARTITION BY website_session_id ORDER BY created_at, website_pageview_id) AS left_at
     FROM website_pageviews
 ),
 dwells AS (

@@ -2,7 +2,8 @@ WITH counted AS (
     SELECT
         *,
         count(*) OVER (
-            PARTITION BY website_session_id ORDER BY epoch_us(created_at) RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING
+            PARTITION BY website_session_id ORDER BY epoch_us(created_at)
+            RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING
         ) AS in_minute
     FROM website_pageviews
 )

@@ -20,6 +20,13 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and sweeps repeat more generated classes than the default cache of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_SINGLE_MACHINE_DEFAULTS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
@@ -30,7 +37,8 @@ def start_spark(local_cores: int | None = None, settings: Mapping[str, str] | No
     """
     builder = SparkSession.builder.appName("shoptrail").config(map=_DEFAULTS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(map=_SINGLE_MACHINE_DEFAULTS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

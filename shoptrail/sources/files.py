@@ -14,6 +14,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    storage, located = _locate(spark, path)
+    return storage.isFile(located)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The name of the file that sorts last among those matching a glob pattern."""
     storage, located = _locate(spark, pattern)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.labels import lower_case
 from shoptrail.session import run_together
+from shoptrail.sources.files import is_file
 from shoptrail.sources.schemas import BASE_TABLES, ORDERS, SESSIONS, VIEWS, Table
 
 
@@ -61,34 +63,31 @@ class Shop:
 
     def read(self, table: Table) -> DataFrame:
         """The declared columns of ``table``."""
-        reader = self.spark.read.format(self.source.file_format)
-        path = f"{self.source.location}/{self._file_name(table)}"
         if self.source.in_catalog:
             rows = self.spark.table(f"{self.source.location}.{table.name}")
-        elif self.check:
-            rows = reader.load(path)
         else:
-            return self._folded(reader.schema(table.schema).load(path, recursiveFileLookup=True))
-        table.check_columns(rows.schema)
-        return self._folded(rows.select(table.schema.names))
+            schema = None if self.check else table.schema
+            rows = self.spark.read.load(self._path(table), self.source.file_format, schema)
+        return self._as_declared(rows, table)
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """The declared columns of ``table``, as a stream of the files that arrive in it."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if self.source.in_catalog:
-            rows = reader.table(f"{self.source.location}.{table.name}")
-        else:
+            return self._as_declared(reader.table(f"{self.source.location}.{table.name}"), table)
+        path = self._path(table)
+        if is_file(self.spark, path):
             # A file stream rejects the path of a single file, but accepts a pattern that matches it.
-            pattern = f"{self.source.location}/{{{self._file_name(table)}}}"
-            rows = reader.load(pattern, self.source.file_format, table.schema, recursiveFileLookup=True)
-        if self.check:
-            self.read(table)
-        return self._folded(rows.select(table.schema.names))
+            path = f"{dirname(path)}/{{{basename(path)}}}"
+        return self._as_declared(reader.load(path, self.source.file_format, table.schema), table)
 
-    def _file_name(self, table: Table) -> str:
-        return f"{table.name}.{self.source.file_format}"
+    def _path(self, table: Table) -> str:
+        return f"{self.source.location}/{table.name}.{self.source.file_format}"
 
-    def _folded(self, rows: DataFrame) -> DataFrame:
+    def _as_declared(self, rows: DataFrame, table: Table) -> DataFrame:
+        table.check_columns(rows.schema)
+        declared = rows.select(table.schema.names)
         if not self.source.fold_case:
-            return rows
-        return rows.withColumns({name: lower_case(F.col(name)) for name, kind in rows.dtypes if kind == "string"})
+            return declared
+        texts = (name for name, kind in declared.dtypes if kind == "string")
+        return declared.withColumns({name: lower_case(F.col(name)) for name in texts})

@@ -1,14 +1,28 @@
-"""Telling small inputs from large ones before any job runs."""
+"""Telling small inputs from large ones before any job runs, and reading less of the large ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit.
-
-    The estimate comes from file sizes, ignores filters and multiplies across joins, so it errs towards large.
-    """
+    """Whether ``rows`` are within the session's broadcast limit, by the estimate that Spark itself goes by."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Thin out, without a shuffle, the ``rows`` whose ``column`` cannot match one of ``wanted``. Some may remain.
+
+    Ids tend to grow with time, so a filter on the wanted range lets the scan pass over most row groups.
+    If few values are wanted, they are also broadcast and matched exactly.
+    """
+    if is_small(rows):
+        return rows
+    value, values = F.col(column), wanted.select(F.col(column).alias("_wanted"))
+    lowest, highest = (values.agg(bound("_wanted")).scalar() for bound in (F.min, F.max))
+    in_range = rows.where(value.between(lowest, highest) | value.isNull())
+    if not is_small(values):
+        return in_range
+    return in_range.join(F.broadcast(values), value.eqNullSafe(F.col("_wanted")), "semi")

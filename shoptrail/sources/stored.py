@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.dates import month_start
 from shoptrail.sources.files import last_match, publish_text, read_text
-from shoptrail.sources.sizes import is_small
+from shoptrail.sources.sizes import is_small, narrowed
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -63,7 +63,7 @@ class StoredTable:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        return self._key_join(rows, self._near(self.read(), rows), "anti") if self.files else rows
+        return self._key_join(rows, self.lookup(rows), "anti") if self.files else rows
 
     def overwrite(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the table's whole content."""
@@ -94,25 +94,25 @@ class StoredTable:
         stored = self._scan(sorted(touched)) if touched else rows.limit(0)
         merged = combine(stored, rows)
         if not (is_small(stored) and is_small(rows)):
-            merged = merged.orderBy(*self.key)
+            merged = self._in_key_order(merged)
         self._publish(merged, [file for file in self.files if file not in touched], notes)
 
+    def compact(self) -> None:
+        """Rewrite the table in key order, after many small changes have left many small files."""
+        self.overwrite(self._in_key_order(self.read()))
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        # The hash lets the rows of one very common key spread over several tasks and files.
+        return rows.orderBy(*self.key, F.xxhash64(*rows.columns))
+
     def _scan(self, files: Sequence[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]))
         return reader.parquet(*(f"{self.path}/{file}" for file in files))
 
-    def _near(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        """A range filter on the leading key column, by which the scan skips most row groups."""
-        if is_small(stored):
-            return stored
-        leading = F.col(self.key[0])
-        lowest, highest = (wanted.agg(bound(leading)).scalar() for bound in (F.min, F.max))
-        return stored.where(leading.between(lowest, highest) | leading.isNull())
-
     def _matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        return self._key_join(self._near(stored, wanted), wanted, "semi")
+        return self._key_join(narrowed(stored, wanted, self.key[0]), wanted, "semi")
 
     def _key_join(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(*(F.col(column).alias(f"_{column}") for column in self.key)).distinct()

@@ -6,7 +6,8 @@ WITH paused AS (
     FROM website_pageviews
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY website_session_id ORDER BY created_at) AS spell FROM paused
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY website_session_id ORDER BY created_at) AS spell
+    FROM paused
 )
 SELECT
     website_session_id,

@@ -1,5 +1,7 @@
 WITH windowed AS (
-    SELECT pageview_url, time_bucket(INTERVAL 15 MINUTE, created_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT
+        pageview_url,
+        time_bucket(INTERVAL 15 MINUTE, created_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM website_pageviews
     WHERE pageview_url IN ('/billing', '/billing-2', '/thank-you-for-your-order')
 )

@@ -56,7 +56,8 @@ def stream_billing_test_monitor(
     scoreboard = job.table("scoreboard", "billing_page_version", "device_type")
     counted = job.table("counted_sessions", SESSION_ID, "billing_page_version")
     tested = job.shop.sessions.where(on_days("created_at", test.first_day, test.last_day) & in_segment(test.segment))
-    totals = materialize(with_order_totals(tested, job.shop.orders).select(SESSION_ID, "device_type", "orders", "revenue"))
+    totals = with_order_totals(tested, job.shop.orders)
+    totals = materialize(totals.select(SESSION_ID, "device_type", "orders", "revenue"))
 
     def exposures(views: DataFrame) -> DataFrame:
         seen = views.groupBy(counted.key).agg(F.count("*").alias("views"))

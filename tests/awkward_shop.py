@@ -171,6 +171,6 @@ def _feed(random: Random, views: list[View], sessions: list[Session]) -> list[tu
 
 
 def _lines(random: Random) -> list[tuple]:
-    sound = [f"{random.randint(1, 30)},2012-06-19 08:30:{second:02},gsearch,c{second},,,{second}" for second in range(60)]
+    sound = [f"{random.randint(1, 30)},2012-06-19 08:30:{n:02},gsearch,c{n},,,{n}" for n in range(60)]
     texts = random.sample(sound + _ODD_LINES, len(sound) + len(_ODD_LINES)) + _ODD_LINES
     return [(line_id, random.choice("abc") + ".csv", text) for line_id, text in enumerate(texts, -20)]

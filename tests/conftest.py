@@ -6,31 +6,31 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shoptrail.operators import skew
 from shoptrail.session import start_spark
 from tests.awkward_shop import awkward_rows
 from tests.golden_shop import golden_rows
-from tests.support import write_shop
-
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+from tests.support import planned_as_large, write_shop
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving exposes any expression that treats wall-clock times as instants.
-    session = start_spark(4, {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.crossJoin.enabled": "false",
+        # A zone with daylight saving exposes any expression that treats wall-clock times as instants.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = start_spark(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the plans of large ones: no automatic broadcast, and any busy key is hot."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 15)
-    spark.conf.set(BROADCAST_LIMIT, "-1")
-    yield
-    spark.conf.unset(BROADCAST_LIMIT)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with planned_as_large(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail.catalog import Query, defining_sql
+from shoptrail.operators import skew
 from shoptrail.sources import stored
 from shoptrail.sources.schemas import EXPORT_LINES, ORDER_CHANGES, ORDERS, SESSIONS, VIEW_FEED, VIEWS
 
@@ -151,6 +152,19 @@ def assert_as_defined(result: DataFrame, query: Query, source: str) -> None:
         assert_rows(result, answer.fetchall())
 
 
+@contextmanager
+def planned_as_large(*sessions: SparkSession) -> Iterator[None]:
+    """Make small tables take the plans of large ones: nothing is small enough to broadcast, and any busy key is hot."""
+    for session in sessions:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch.object(skew, "HOT_KEY_ROWS", 15):
+            yield
+    finally:
+        for session in sessions:
+            session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @contextmanager
 def stopped_before(table_name: str, version: int) -> Iterator[None]:
     """Expect the job inside to die with the data of that version of the table written, but not published."""

@@ -1,23 +1,35 @@
 """Every query that SQL can state gives the rows of its definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from shoptrail.catalog import all_queries, defining_sql
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, planned_as_large
 
 DEFINED = {name: query for name, query in all_queries().items() if defining_sql(query)}
 
-pytestmark = pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
-
 
-def test_on_sample_tables(spark, sample_shop, query):
-    assert_as_defined(query(spark, sample_shop), query, sample_shop)
+@pytest.fixture(
+    scope="module",
+    params=[("sample_shop", False), ("awkward_shop", False), ("awkward_shop", True), ("empty_shop", False)],
+    ids=["sample", "awkward", "awkward_as_large", "empty"],
+)
+def comparisons(request, spark):
+    """The finished comparison of each selected query. Small queries mostly wait on planning, so they run together."""
+    shop, as_large = request.param
+    source = request.getfixturevalue(shop)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    sessions = {case["name"]: spark.newSession() for case in selected if case["comparisons"] == request.param}
 
+    def compare(name):
+        assert_as_defined(DEFINED[name](sessions[name], source), DEFINED[name], source)
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_shop, query):
-    assert_as_defined(query(spark, awkward_shop), query, awkward_shop)
+    with planned_as_large(*sessions.values()) if as_large else nullcontext(), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in sessions}
 
 
-def test_on_empty_tables(spark, empty_shop, query):
-    assert_as_defined(query(spark, empty_shop), query, empty_shop)
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_gives_its_defined_rows(comparisons, name):
+    comparisons[name].result()

@@ -9,11 +9,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from shoptrail.models import segments as segments_model
 from shoptrail.plans.behaviour import conversion_propensity, next_page_prediction, session_segments
 from shoptrail.plans.experiments import adjusted_lander_effect, billing_lift_interval, billing_uplift_targeting
 from shoptrail.plans.growth import daily_sessions_forecast
 from shoptrail.settings import BILLING_PAGES, FUNNEL, LANDING_PAGES
-from tests.support import Order, Session, ShopRows, View, assert_rows, group, rows_of, walks, write_shop
+from tests.support import NOON, Order, Session, ShopRows, View, assert_rows, group, rows_of, walks, write_shop
 
 CUTOFF = datetime(2012, 11, 27)
 IN_BILLING_TEST = datetime(2012, 10, 1)
@@ -222,3 +223,15 @@ def test_segments_are_settled_and_tighter_than_bands_of_duration(spark, source):
 def test_fewer_kinds_of_session_than_segments(spark, tmp_path):
     shop = write_shop(tmp_path, views=walks(["/a"], ["/b"], ["/a", None, "/b"]))
     assert_rows(session_segments(spark, shop), [(0, 1, 1, 0, 0), (1, 1, 1, 0, 0), (2, 3, 2, 120, 1)])
+
+
+def test_nearly_equal_sessions_are_still_told_apart(spark, tmp_path):
+    ends = [View(100 + n, n, NOON + timedelta(seconds=1000 + n)) for n in range(5)]
+    shop = write_shop(tmp_path, views=[View(n, n) for n in range(5)] + ends)
+    assert_rows(session_segments(spark, shop), [(n, 2, 1, 1000 + n, n) for n in range(5)])
+
+
+def test_rare_kind_of_session_gets_a_spare_segment(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments_model, "SEEDING_SESSIONS", 3)
+    shop = write_shop(tmp_path, views=walks(["/a", "/b"], *[["/a"]] * 200))
+    assert_rows(session_segments(spark, shop).groupBy("segment").count(), [(0, 200), (1, 1)])

@@ -13,6 +13,7 @@ from shoptrail.sources.schemas import BASE_TABLES, SESSIONS, InvalidInput
 from shoptrail.sources.shop import Shop, Source
 from shoptrail.sources.staging import materialize, shared_folder
 from shoptrail.sources.stored import StoredTable
+from shoptrail.streaming.traffic import stream_hourly_traffic
 from tests.support import Session, assert_rows, rows_of, stopped_before, write_shop
 
 
@@ -24,6 +25,13 @@ def test_other_file_formats(spark, golden_shop, tmp_path, file_format):
     assert_rows(report, rows_of(monthly_source_trend(spark, golden_shop)))
 
 
+def test_table_partitioned_by_one_of_its_columns(spark, golden_shop, tmp_path):
+    sessions = Shop(spark, golden_shop).sessions
+    sessions.write.partitionBy("utm_source").parquet(f"{tmp_path}/{SESSIONS.name}.parquet")
+    assert_rows(Shop(spark, str(tmp_path)).sessions, rows_of(sessions))
+    assert_rows(stream_hourly_traffic(spark, str(tmp_path)), rows_of(stream_hourly_traffic(spark, golden_shop)))
+
+
 def test_catalog_schema(spark, golden_shop):
     for table in BASE_TABLES:
         Shop(spark, golden_shop).read(table).withColumn("extra", F.lit(1)).createOrReplaceGlobalTempView(table.name)
@@ -91,6 +99,14 @@ def test_lookup_and_unseen_divide_the_keys(spark, table):
     assert_rows(table.unseen(asked), [(99, "new"), (None, "new")])
 
 
+def test_compaction_keeps_rows_and_notes(spark, table):
+    table.append(new_rows(spark, 99), batch=7)
+    rows = rows_of(table.read())
+    table.compact()
+    assert len(table.files) == 1 and table.notes == {"batch": 7}
+    assert_rows(table.read(), rows)
+
+
 def test_stopped_change_is_invisible(spark, table):
     with stopped_before("numbers", 2):
         table.append(new_rows(spark, 99), step="appended")
