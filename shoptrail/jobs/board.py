@@ -13,7 +13,6 @@ from pyspark.sql.types import NumericType
 from shoptrail.functions.labels import in_segment
 from shoptrail.operators import billing_pages, funnels, landing_pages, traffic
 from shoptrail.operators.sessions import in_scope, week_calendar, with_order_totals
-from shoptrail.plans.funnels import funnel_step_counts
 from shoptrail.session import run_together
 from shoptrail.settings import CAMPAIGNS, DEVICES, LANDING_TEST_FUNNEL, SEARCH_ENGINES, STUDY, Study
 from shoptrail.sources.shop import Shop, SourceLike
@@ -61,7 +60,7 @@ def board_report_run(
         {
             "staging/daily_tallies": lambda: _daily_tallies(sessions, views, orders, study),
             "staging/week_calendar": lambda: week_calendar(sessions, "first_day_of_week"),
-            "funnel_step_counts": lambda: funnel_step_counts(spark, source, study),
+            "funnel_step_counts": lambda: _step_counts(sessions, views, orders, study),
         }
     )
     tallies, calendar, step_counts = shared.values()
@@ -88,6 +87,12 @@ def _daily_tallies(sessions: DataFrame, views: DataFrame, orders: DataFrame, stu
     )
 
 
+def _step_counts(sessions: DataFrame, views: DataFrame, orders: DataFrame, study: Study) -> DataFrame:
+    in_window = sessions.where(funnels.in_funnel_window(study.landing_test))
+    tallied = with_order_totals(funnels.with_step_tallies(in_window, views, LANDING_TEST_FUNNEL), orders)
+    return funnels.step_counts(tallied, LANDING_TEST_FUNNEL)
+
+
 def _report_builders(tallies: DataFrame, calendar: DataFrame, step_counts: DataFrame, study: Study) -> Builders:
     main_source = tallies.where(in_segment(study.main_source))
     main_campaign = tallies.where(in_segment(study.main_campaign))

@@ -14,7 +14,7 @@ from shoptrail.functions.dates import month_start, on_days
 from shoptrail.functions.measures import MONEY_TOTAL, money_sum
 from shoptrail.operators.growth import daily_traffic
 from shoptrail.operators.integrity import require_unique_ids
-from shoptrail.operators.sessions import near_sessions, session_facts, with_order_totals
+from shoptrail.operators.sessions import channel_totals, near_sessions, session_facts, with_order_totals
 from shoptrail.session import run_together
 from shoptrail.sources.schemas import BASE_TABLES, ORDERS, SESSION_ID, Table
 from shoptrail.sources.shop import Shop, SourceLike
@@ -55,7 +55,7 @@ def session_fact_table(spark: SparkSession, source: SourceLike, output: str | No
     """Store one wide row per session, with its channel, first and last page, funnel depth and order totals."""
     sessions, views, orders = Shop(spark, source, check=True).base_tables()
     facts = StoredTable(spark, f"{output or scratch_folder(spark, 'facts')}/session_facts", month_of="created_at")
-    rows = session_facts(with_order_totals(sessions, orders), views).withColumn("month", month_start("created_at"))
+    rows = session_facts(channel_totals(sessions, orders), views).withColumn("month", month_start("created_at"))
     # Left as the joins spread them, the rows would make a small file for every task and month.
     facts.overwrite(rows.hint("rebalance", "month").drop("month"))
     return facts.read()

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import is_weekend, midnight
-from shoptrail.functions.labels import channel
 from shoptrail.functions.measures import constant, ratio, sum_or_zero
 from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.staging import materialize
@@ -48,11 +47,11 @@ class PropensityModel:
 def score_sessions(landed: DataFrame, cutoff: date) -> DataFrame:
     """Train on the sessions before ``cutoff`` and score the others.
 
-    ``landed`` are session totals with ``first_page_seen`` and ``returning``.
+    ``landed`` are session totals with ``channel``, ``first_page_seen`` and ``returning``.
     """
     features = {
         "device": F.col("device_type"),
-        "channel": channel(),
+        "channel": F.col("channel"),
         "campaign": F.col("utm_campaign"),
         "page": F.col("first_page_seen"),
         "returning": F.col("returning"),
@@ -82,11 +81,7 @@ def fit_propensity(cells: DataFrame) -> PropensityModel:
     # The solver scales the penalty by the total of its working weights, which this undoes.
     penalty = 1 / (PRIOR_DEVIATION**2 * sessions * rate * (1 - rate))
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
-    examples = _examples(cells, known).persist()
-    try:
-        fitted = regression.fit(examples)
-    finally:
-        examples.unpersist()
+    fitted = regression.fit(_examples(cells, known))
     return PropensityModel(fitted.intercept, dict(zip(known, fitted.coefficients.toArray().tolist())))
 
 
@@ -99,8 +94,8 @@ def _commonest_traits(cells: DataFrame, sessions: int) -> list[str]:
 def _examples(cells: DataFrame, known: list[str]) -> DataFrame:
     vocabulary = constant(known, "array<string>")
     indicators = F.transform(vocabulary, lambda trait: F.array_contains("traits", trait).cast("double"))
-    return (
-        cells.groupBy(F.array_intersect("traits", vocabulary).alias("traits"))
-        .agg(F.sum("sessions").alias("weight"), ratio(F.sum("conversions"), F.sum("sessions")).alias("label"))
-        .withColumn("features", array_to_vector(indicators))
+    alike = cells.groupBy(F.array_intersect("traits", vocabulary).alias("traits")).agg(
+        F.sum("sessions").alias("weight"), ratio(F.sum("conversions"), F.sum("sessions")).alias("label")
     )
+    examples = materialize(alike.select("weight", "label", indicators.alias("features")))
+    return examples.withColumn("features", array_to_vector("features"))

@@ -2,5 +2,6 @@
 
 Arguments are named for their grain. ``sessions``, ``views`` and ``orders`` are rows of the input
 tables, possibly filtered or with more columns. ``totals`` are sessions with the columns added by
-:func:`shoptrail.operators.sessions.with_order_totals`. ``records`` have one row per session and order.
+:func:`~shoptrail.operators.sessions.with_order_totals`; operators that speak of channels need those of
+:func:`~shoptrail.operators.sessions.channel_totals`. ``records`` have one row per session and order.
 """

@@ -40,13 +40,15 @@ def flagged_records(sessions: DataFrame, views: DataFrame, orders: DataFrame, fu
     return with_step_flags(records.select(*columns), funnel)
 
 
-def step_tallies(flagged_views: DataFrame, funnel: Funnel) -> DataFrame:
-    """One row per session: its first view and, as ``<step>_views``, its number of views of each step."""
-    return first_views(flagged_views, *(F.sum(f"{step.name}_view").alias(f"{step.name}_views") for step in funnel))
+def with_step_tallies(sessions: DataFrame, views: DataFrame, funnel: Funnel) -> DataFrame:
+    """Add each session's first view and, as ``<step>_views``, its views of each step; null without views."""
+    flagged = with_step_flags(near_sessions(views, sessions), funnel)
+    tallies = first_views(flagged, *(F.sum(f"{step.name}_view").alias(f"{step.name}_views") for step in funnel))
+    return sessions.join(tallies, SESSION_ID, "left")
 
 
 def step_counts(tallied: DataFrame, funnel: Funnel, unit: Literal["view", "session"] = "view") -> DataFrame:
-    """The size of each step by landing page, from session totals with their :func:`step_tallies`.
+    """The size of each step by landing page, from session totals :func:`with_step_tallies`.
 
     By ``unit`` 'view', every view counts once per record of its session. By 'session', a session
     counts once in each step that it viewed.

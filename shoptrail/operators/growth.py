@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import month_ordinal, month_start
 from shoptrail.functions.labels import channel, referrer_host
 from shoptrail.functions.measures import money_or_zero, ratio, sum_or_zero
+from shoptrail.operators.sessions import with_order_totals
 
 CUBE_DIMENSIONS = ("month_start", "channel", "utm_campaign", "device_type")
 BASELINE_WEEKS = 4
@@ -50,7 +51,7 @@ def monthly_growth(totals: DataFrame) -> DataFrame:
 def source_dependence(totals: DataFrame, source: str) -> DataFrame:
     """By month, the shares of ``source``, and brand, organic and direct traffic relative to nonbrand."""
     from_source = F.col("utm_source") == source
-    tagged, referred = F.col("utm_source").isNotNull(), F.col("http_referer").isNotNull()
+    tagged, referred = F.col("utm_source").isNotNull(), F.col("channel") == "organic"
     nonbrand = F.count_if(tagged & (F.col("utm_campaign") == "nonbrand"))
     return totals.groupBy(_month()).agg(
         ratio(F.count_if(from_source), F.count("*")).alias(f"{source}_session_share"),
@@ -70,7 +71,7 @@ def traffic_cube(totals: DataFrame) -> DataFrame:
     they are already partitioned by visitor, their duplicates are removed without a shuffle.
     """
     additive = [F.sum(measure).alias(measure) for measure in ("sessions", "orders", "revenue")]
-    visits = totals.groupBy("user_id", _month(), channel(), "utm_campaign", "device_type").agg(*additive)
+    visits = totals.groupBy("user_id", _month(), "channel", "utm_campaign", "device_type").agg(*additive)
     visits = visits.withColumn("roaming", F.count("user_id").over(Window.partitionBy("user_id")) > 1)
     cell = "roaming", "rolled_up", *CUBE_DIMENSIONS
     by_visitor = _rolled_up(visits.withColumn("rolled_up", F.lit(0)), F.col("roaming")).groupBy("user_id", *cell)
@@ -115,7 +116,7 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
 
 def rolling_conversion(totals: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each channel's orders per session over the last ``spans`` calendar days, for each day with traffic."""
-    days = totals.groupBy(channel(), _day()).agg(F.count("*").alias("sessions"), F.sum("orders").alias("orders"))
+    days = totals.groupBy("channel", _day()).agg(F.count("*").alias("sessions"), F.sum("orders").alias("orders"))
     history = Window.partitionBy("channel").orderBy(F.unix_date("session_date"))
     rates = {}
     for span in spans:
@@ -150,14 +151,15 @@ def traffic_anomalies(sessions: DataFrame, factor: float = 2, deviations: float
     return compared.withColumn("kind", kind).where(F.col("kind").isNotNull() & beyond_noise)
 
 
-def top_referrer_hosts(totals: DataFrame, top: int = 10) -> DataFrame:
+def top_referrer_hosts(sessions: DataFrame, orders: DataFrame, top: int = 10) -> DataFrame:
     """Each month's ``top`` referring hosts by sessions.
 
     Spark applies the limit on the rank in each task before the shuffle, so a month's hosts never meet
     in one place.
     """
-    referred = totals.withColumn("host", referrer_host("http_referer")).where(F.col("host") != "")
-    hosts = referred.groupBy(_month(), "host").agg(F.count("*").alias("sessions"), F.sum("orders").alias("orders"))
+    referred = sessions.withColumn("host", referrer_host("http_referer")).where(F.col("host") != "")
+    totals = with_order_totals(referred, orders)
+    hosts = totals.groupBy(_month(), "host").agg(F.count("*").alias("sessions"), F.sum("orders").alias("orders"))
     position = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("sessions"), "host"))
     ranked = hosts.select("month_start", "host", position.alias("position"), "sessions", "orders")
     return ranked.where(F.col("position") <= top)

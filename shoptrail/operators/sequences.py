@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import time_slot
-from shoptrail.operators.skew import with_hot_flag
-from shoptrail.sources.sizes import is_small
+from shoptrail.operators.skew import may_have_hot_keys, with_hot_flag
 
 # Ids are unique, so dropping these many low bits gives blocks of at most 2**18 rows, at most 2**23 such
 # blocks in a block of the next level, and at most 2**23 of those in a key, however the ids are spread.
@@ -66,7 +65,8 @@ def with_next(rows: DataFrame, key: str, id_column: str, columns: Sequence[str],
         in_block = Window.partitionBy(key, "_block").orderBy("_carried", *order)
         return _without_carried(_with_carried(level, F.when(is_cut, block), carried).withColumns(leads(in_block)))
 
-    return linked(with_hot_flag(rows, key, id_column), F.col("hot"), [] if is_small(rows) else blocks).drop("hot")
+    flagged = with_hot_flag(rows, key, id_column)
+    return linked(flagged, F.col("hot"), blocks if may_have_hot_keys(rows) else []).drop("hot")
 
 
 def stretches(rows: DataFrame, key: str, id_column: str, column: str) -> DataFrame:

@@ -48,6 +48,11 @@ def with_order_totals(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def channel_totals(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """:func:`with_order_totals` with each session's ``channel``, named before the join to spare it the referrers."""
+    return with_order_totals(sessions.withColumn("channel", channel()), orders)
+
+
 def order_records(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per session and order, or one with a null order. ``orders`` is 1 or 0 accordingly."""
     return join_many(sessions, SESSION_ID, {ORDER_ID: orders.drop("created_at")}).withColumns(
@@ -87,12 +92,12 @@ def view_profiles(views: DataFrame) -> DataFrame:
 
 
 def session_facts(totals: DataFrame, views: DataFrame) -> DataFrame:
-    """One wide row per session, in which each of its views and orders counts once."""
+    """One wide row for each of :func:`channel_totals`, in which each of its views and orders counts once."""
     return totals.join(view_profiles(views), SESSION_ID, "left").select(
         SESSION_ID,
         "created_at",
         "device_type",
-        channel(),
+        "channel",
         "landing_page",
         "exit_page",
         F.coalesce("pageviews", F.lit(0)).alias("pageviews"),

@@ -37,7 +37,7 @@ def _distinct_estimate(values: Column) -> Column:
 def monthly_visitors(totals: DataFrame) -> DataFrame:
     """Exact sessions and estimated distinct visitors and buyers, by month and channel."""
     visitor = F.col("user_id")
-    return totals.groupBy(month_start("created_at").alias("month_start"), channel()).agg(
+    return totals.groupBy(month_start("created_at").alias("month_start"), "channel").agg(
         F.count("*").alias("sessions"),
         _distinct_estimate(visitor).alias("visitors"),
         _distinct_estimate(F.when(F.col("converted"), visitor)).alias("buyers"),

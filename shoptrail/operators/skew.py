@@ -36,9 +36,14 @@ def hot_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     return largest.select(key, F.least(F.ceil(F.col("size") / HOT_KEY_ROWS), F.lit(MAX_SHARES)).alias("shares"))
 
 
+def may_have_hot_keys(rows: DataFrame) -> bool:
+    """False for an input so small, by default a megabyte, that looking for hot keys would cost more than they do."""
+    return not is_small(rows, fraction=0.1)
+
+
 def with_hot_flag(rows: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Add ``hot``: whether the row's key is among the :func:`hot_keys`. A small input has none."""
-    if is_small(rows):
+    """Add ``hot``: whether the row's key is among the :func:`hot_keys`."""
+    if not may_have_hot_keys(rows):
         return rows.withColumn("hot", F.lit(False))
     hashed = rows.withColumn("_key_hash", F.xxhash64(key))
     flagged = hashed.join(F.broadcast(hot_keys(hashed, "_key_hash", row_id)), "_key_hash", "left")

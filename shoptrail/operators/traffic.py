@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import month_keys
-from shoptrail.functions.labels import channel, folded_tag
+from shoptrail.functions.labels import folded_tag
 from shoptrail.functions.measures import flag, money_sum, ratio
 from shoptrail.settings import CAMPAIGNS, DEVICES, SEARCH_ENGINES, SOURCES
 
@@ -59,7 +59,7 @@ def with_conversion_percentage(volumes: DataFrame) -> DataFrame:
 
 def channel_trend(totals: DataFrame, by_year: bool = False) -> DataFrame:
     """Sessions and orders by month and channel, with each session in exactly one channel."""
-    return totals.groupBy(*month_keys(by_year=by_year), channel()).agg(
+    return totals.groupBy(*month_keys(by_year=by_year), "channel").agg(
         F.sum("sessions").alias("sessions"), F.sum("orders").alias("orders")
     )
 

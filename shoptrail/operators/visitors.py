@@ -48,7 +48,7 @@ def cohorts(totals: DataFrame) -> DataFrame:
     active_months = (
         _identified(totals)
         .groupBy("user_id", month_ordinal("created_at").alias("month"))
-        .agg(F.min(F.struct("created_at", SESSION_ID, channel())).alias("first"), F.sum("revenue").alias("revenue"))
+        .agg(F.min(F.struct("created_at", SESSION_ID, "channel")).alias("first"), F.sum("revenue").alias("revenue"))
         .withColumn("first", F.min("first").over(Window.partitionBy("user_id")))
     )
     activity = active_months.groupBy(
@@ -174,7 +174,7 @@ def journey_moves(totals: DataFrame) -> DataFrame:
     A journey ends with an order or with the visitor's last session; ``next_channel`` is then null and
     ``wins`` counts the former. A session without a visitor is a journey by itself.
     """
-    visits = totals.select(SESSION_ID, "created_at", channel(), "converted", _journey_owner().alias("owner"))
+    visits = totals.select(SESSION_ID, "created_at", "channel", "converted", _journey_owner().alias("owner"))
     linked = with_next(visits, "owner", SESSION_ID, ["channel"], time="created_at")
     onward = F.when(~F.col("converted"), F.col("next_channel")).alias("next_channel")
     return linked.groupBy("channel", onward).agg(F.count("*").alias("moves"), F.count_if("converted").alias("wins"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.models import markov, next_page, propensity, segments
 from shoptrail.operators import navigation, routes, visitors
-from shoptrail.operators.sessions import first_views, with_order_totals
+from shoptrail.operators.sessions import channel_totals, first_views
 from shoptrail.settings import CONFIRMATION_PAGE, STUDY, Study
 from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.shop import Shop, SourceLike
@@ -65,5 +65,5 @@ def conversion_propensity(spark: SparkSession, source: SourceLike, study: Study
     """Each session since the cutoff with its chance of ordering, learnt from the sessions before it."""
     shop = Shop(spark, source)
     sessions = shop.sessions
-    landed = visitors.with_returning(sessions, sessions).join(first_views(shop.views), SESSION_ID, "left")
-    return propensity.score_sessions(with_order_totals(landed, shop.orders), study.cutoff)
+    totals = visitors.with_returning(channel_totals(sessions, shop.orders), sessions)
+    return propensity.score_sessions(totals.join(first_views(shop.views), SESSION_ID, "left"), study.cutoff)

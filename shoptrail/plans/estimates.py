@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import sketches
-from shoptrail.operators.sessions import with_order_totals
+from shoptrail.operators.sessions import channel_totals, with_order_totals
 from shoptrail.sources.shop import Shop, SourceLike
 from shoptrail.sources.staging import scratch_folder
 from shoptrail.sources.stored import StoredTable
@@ -14,7 +14,7 @@ from shoptrail.sources.stored import StoredTable
 def approx_monthly_visitors(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The estimated distinct visitors and buyers of every channel and month."""
     shop = Shop(spark, source)
-    return sketches.monthly_visitors(with_order_totals(shop.sessions, shop.orders))
+    return sketches.monthly_visitors(channel_totals(shop.sessions, shop.orders))
 
 
 def approx_page_reach(spark: SparkSession, source: SourceLike, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import funnels, landing_pages
-from shoptrail.operators.sessions import near_sessions, with_landing_page, with_order_totals
+from shoptrail.operators.sessions import with_landing_page, with_order_totals
 from shoptrail.settings import FUNNEL, LANDING_TEST_FUNNEL, STUDY, Funnel, Study
 from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.shop import Shop, SourceLike
@@ -24,11 +24,8 @@ def _window_sessions(shop: Shop, study: Study) -> DataFrame:
 
 
 def _staged_tallies(shop: Shop, study: Study, funnel: Funnel) -> DataFrame:
-    sessions = _window_sessions(shop, study)
-    flagged = stage(funnels.with_step_flags(near_sessions(shop.views, sessions), funnel), "funnel_flagged_views")
-    first_views = stage(funnels.step_tallies(flagged, funnel), "funnel_first_views")
-    landed = stage(sessions.join(first_views, SESSION_ID, "left"), "funnel_landing_pages")
-    return with_order_totals(landed, shop.orders)
+    landed = funnels.with_step_tallies(_window_sessions(shop, study), shop.views, funnel)
+    return with_order_totals(stage(landed, "funnel_landing_pages"), shop.orders)
 
 
 def landing_page(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
@@ -58,9 +55,12 @@ def funnel_step_counts(
 ) -> DataFrame:
     """The views of each funnel step by landing page, in the funnel window.
 
-    Stages its steps as ``funnel_flagged_views``, ``funnel_first_views`` and ``funnel_landing_pages``.
+    Stages the sessions that it sums, with their views of each step, as ``funnel_landing_pages``. For
+    drill-down it also stages ``funnel_first_views`` and the single views as ``funnel_step_flags``.
     """
     tallied = _staged_tallies(Shop(spark, source), study, LANDING_TEST_FUNNEL)
+    stage(tallied.select(SESSION_ID, "first_pageview_id"), "funnel_first_views")
+    funnel_step_flags(spark, source, study)
     return funnels.step_counts(tallied, LANDING_TEST_FUNNEL, unit)
 
 
@@ -68,7 +68,8 @@ def funnel_click_through(
     spark: SparkSession, source: SourceLike, study: Study = STUDY, *, unit: Literal["view", "session"] = "view"
 ) -> DataFrame:
     """The click-through rate from each funnel step to the next by landing page, in the funnel window."""
-    return funnels.click_through(funnel_step_counts(spark, source, study, unit=unit), LANDING_TEST_FUNNEL)
+    tallied = _staged_tallies(Shop(spark, source), study, LANDING_TEST_FUNNEL)
+    return funnels.click_through(funnels.step_counts(tallied, LANDING_TEST_FUNNEL, unit), LANDING_TEST_FUNNEL)
 
 
 def session_funnel(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:

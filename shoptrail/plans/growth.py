@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.models import forecast, markov
 from shoptrail.operators import growth, visitors
-from shoptrail.operators.sessions import in_scope, with_order_totals
+from shoptrail.operators.sessions import channel_totals, in_scope
 from shoptrail.settings import STUDY, Study
 from shoptrail.sources.shop import Shop, SourceLike
 
 
 def _totals(spark: SparkSession, source: SourceLike) -> DataFrame:
     shop = Shop(spark, source)
-    return with_order_totals(shop.sessions, shop.orders)
+    return channel_totals(shop.sessions, shop.orders)
 
 
 def monthly_growth(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -49,7 +49,8 @@ def daily_sessions_forecast(spark: SparkSession, source: SourceLike, study: Stud
 
 def top_referrer_hosts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The ten sites that sent the most untagged traffic in each month, with its orders."""
-    return growth.top_referrer_hosts(_totals(spark, source).where(F.col("utm_source").isNull()))
+    shop = Shop(spark, source)
+    return growth.top_referrer_hosts(shop.sessions.where(F.col("utm_source").isNull()), shop.orders)
 
 
 def visitor_cohorts(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import traffic
-from shoptrail.operators.sessions import in_scope, order_records, with_order_totals
+from shoptrail.operators.sessions import channel_totals, in_scope, order_records, with_order_totals
 from shoptrail.settings import ALL_TRAFFIC, CAMPAIGNS, DEVICES, SEARCH_ENGINES, SOURCES, STUDY, Segment, Study
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID
 from shoptrail.sources.shop import Shop, SourceLike
@@ -53,7 +53,8 @@ def paid_organic_direct_mix(
     spark: SparkSession, source: SourceLike, study: Study = STUDY, *, by_year: bool = False
 ) -> DataFrame:
     """Monthly sessions and orders of each paid source, with organic and direct visits kept apart."""
-    return traffic.channel_trend(_totals(Shop(spark, source), study), by_year)
+    shop = Shop(spark, source)
+    return traffic.channel_trend(channel_totals(shop.sessions.where(in_scope(study.cutoff)), shop.orders), by_year)
 
 
 def folded_campaign_trend(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:

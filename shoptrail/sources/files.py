@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -49,3 +50,15 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     storage.mkdirs(located)
     storage.deleteOnExit(located)
     return path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a :func:`temporary_folder`, and remove that same folder as soon as the ``with`` block ends."""
+    path = temporary_folder(spark, parent, label)
+    storage, made_here = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        storage.delete(made_here, True)
+        storage.cancelDeleteOnExit(made_here)

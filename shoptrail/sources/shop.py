@@ -67,7 +67,7 @@ class Shop:
             rows = self.spark.table(f"{self.source.location}.{table.name}")
         else:
             schema = None if self.check else table.schema
-            rows = self.spark.read.load(self._path(table), self.source.file_format, schema)
+            rows = self.spark.read.load(self.path(table), self.source.file_format, schema)
         return self._as_declared(rows, table)
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
@@ -75,13 +75,14 @@ class Shop:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if self.source.in_catalog:
             return self._as_declared(reader.table(f"{self.source.location}.{table.name}"), table)
-        path = self._path(table)
+        path = self.path(table)
         if is_file(self.spark, path):
             # A file stream rejects the path of a single file, but accepts a pattern that matches it.
             path = f"{dirname(path)}/{{{basename(path)}}}"
         return self._as_declared(reader.load(path, self.source.file_format, table.schema), table)
 
-    def _path(self, table: Table) -> str:
+    def path(self, table: Table) -> str:
+        """Where the files of ``table`` are."""
         return f"{self.source.location}/{table.name}.{self.source.file_format}"
 
     def _as_declared(self, rows: DataFrame, table: Table) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's broadcast limit, by the estimate that Spark itself goes by."""
+def is_small(rows: DataFrame, fraction: float = 1) -> bool:
+    """Whether ``rows`` are within ``fraction`` of the session's broadcast limit, by Spark's own estimate."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= fraction * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

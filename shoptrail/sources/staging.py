@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.files import temporary_folder
+from shoptrail.sources.files import short_lived_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,10 +28,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Being Parquet, the copy also gives later joins its true size instead of an estimate.
     """
+    return _copy(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a ``with`` block, so that an endless job leaves nothing behind."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with short_lived_folder(spark, shared_folder(spark), "shoptrail-batch") as folder:
+        yield _copy(rows, folder)
+
+
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -7,6 +7,7 @@ stream with one checkpoint, and whichever side comes first waits in a stored tab
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from shoptrail.operators.traffic import with_conversion_percentage
 from shoptrail.settings import STUDY, Study
 from shoptrail.sources.schemas import ORDER_CHANGES, ORDER_ID, ORDERS, SESSION_ID, SESSIONS
 from shoptrail.sources.shop import SourceLike
-from shoptrail.sources.staging import materialize
+from shoptrail.sources.stored import StoredTable
 from shoptrail.streaming.runner import CATCH_UP, Pace, StreamJob, Update, regrouping, summing
 
 ORDER_WINDOW = timedelta(hours=1)
@@ -57,7 +58,7 @@ def stream_monthly_conversion(
     orders = job.read(ORDERS).select(SESSION_ID, F.lit(1).cast("long").alias("orders"))
     updates = [
         Update(report, increments, summing(report)),
-        Update(ledger, lambda arrived: arrived, regrouping(_ledger_entries)),
+        Update(ledger, combine=regrouping(_ledger_entries)),
     ]
     job.run(sessions.unionByName(orders, allowMissingColumns=True), updates)
     return with_conversion_percentage(report.read())
@@ -76,46 +77,53 @@ def stream_session_conversions(
     """
     job = StreamJob(spark, source, output, pace)
     conversions, waiting = job.table("session_conversions", SESSION_ID), job.table("early_orders", SESSION_ID)
+    sessions = job.read(SESSIONS).withColumnRenamed("created_at", "session_at").select(_SESSION_COLUMNS)
+    orders = job.read(ORDERS).withColumnRenamed("created_at", "ordered_at").select(_ORDER_COLUMNS)
+    # A batch's own early orders have no session in it, so the second update cannot meet them again.
+    updates = [
+        Update(waiting, partial(_early_orders, conversions)),
+        Update(conversions, partial(_new_conversions, conversions, waiting), _replacing_placeholders, costly=True),
+    ]
+    job.run(sessions.unionByName(orders, allowMissingColumns=True), updates)
+    return conversions.read()
 
-    def arrived_sessions(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col(ORDER_ID).isNull()).select(_SESSION_COLUMNS)
 
-    def arrived_orders(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col(ORDER_ID).isNotNull()).select(_ORDER_COLUMNS)
+def _sessions_in(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col(ORDER_ID).isNull()).select(_SESSION_COLUMNS)
 
-    def known_sessions(batch: DataFrame) -> DataFrame:
-        sessions = arrived_sessions(batch)
-        if not conversions.exists:
-            return sessions
-        return sessions.union(conversions.lookup(arrived_orders(batch)).select(_SESSION_COLUMNS).distinct())
 
-    def early_orders(batch: DataFrame) -> DataFrame:
-        return arrived_orders(batch).join(known_sessions(batch), SESSION_ID, "anti")
+def _orders_in(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col(ORDER_ID).isNotNull()).select(_ORDER_COLUMNS)
 
-    def new_rows(batch: DataFrame) -> DataFrame:
-        sessions = arrived_sessions(batch)
-        matches = _matches(known_sessions(batch), arrived_orders(batch).union(waiting.lookup(sessions)))
-        return materialize(matches).unionByName(sessions, allowMissingColumns=True)
 
-    sessions = job.read(SESSIONS).withColumnRenamed("created_at", "session_at").select(_SESSION_COLUMNS)
-    orders = job.read(ORDERS).withColumnRenamed("created_at", "ordered_at").select(_ORDER_COLUMNS)
-    # A batch's own early orders have no session in it, so the second update cannot meet them again.
-    updates = [Update(waiting, early_orders), Update(conversions, new_rows, regrouping(_without_stale_placeholders))]
-    job.run(sessions.unionByName(orders, allowMissingColumns=True), updates)
-    return conversions.read()
+def _known_sessions(conversions: StoredTable, batch: DataFrame) -> DataFrame:
+    """The sessions of the batch, and the stored ones that its orders name."""
+    if not conversions.exists:
+        return _sessions_in(batch)
+    return _sessions_in(batch).union(conversions.lookup(_orders_in(batch)).select(_SESSION_COLUMNS).distinct())
 
 
-def _matches(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def _early_orders(conversions: StoredTable, batch: DataFrame) -> DataFrame:
+    return _orders_in(batch).join(_known_sessions(conversions, batch), SESSION_ID, "anti")
+
+
+def _new_conversions(conversions: StoredTable, waiting: StoredTable, batch: DataFrame) -> DataFrame:
+    """The matches that the batch completes, and a row with a null order for its sessions that have none."""
+    orders = _orders_in(batch).union(waiting.lookup(_sessions_in(batch)))
+    paired = join_many(_known_sessions(conversions, batch), SESSION_ID, {ORDER_ID: orders}, "inner")
     in_time = F.col("ordered_at").between(F.col("session_at"), F.col("session_at") + ORDER_WINDOW)
     delay = seconds_between("session_at", "ordered_at").alias("seconds_to_order")
-    paired = join_many(sessions, SESSION_ID, {ORDER_ID: orders}, "inner")
-    return paired.where(in_time).select(*_SESSION_COLUMNS, ORDER_ID, "price_usd", delay)
+    matches = paired.where(in_time).select(*_SESSION_COLUMNS, ORDER_ID, "price_usd", delay)
+    return matches.unionByName(_not_among(_sessions_in(batch), matches), allowMissingColumns=True)
+
+
+def _replacing_placeholders(stored: DataFrame, new: DataFrame) -> DataFrame:
+    matched = F.col(ORDER_ID).isNotNull()
+    return new.unionByName(stored.where(matched)).unionByName(_not_among(stored.where(~matched), new))
 
 
-def _without_stale_placeholders(rows: DataFrame) -> DataFrame:
-    matched = rows.where(F.col(ORDER_ID).isNotNull())
-    placeholders = rows.where(F.col(ORDER_ID).isNull())
-    return matched.unionByName(placeholders.join(matched.select(SESSION_ID).distinct(), SESSION_ID, "anti"))
+def _not_among(sessions: DataFrame, others: DataFrame) -> DataFrame:
+    return sessions.join(others.select(SESSION_ID).distinct(), SESSION_ID, "anti")
 
 
 def stream_net_revenue(
@@ -137,7 +145,7 @@ def stream_net_revenue(
 
     updates = [
         Update(days, increments, days_with_orders),
-        Update(orders, lambda changed: changed, changes.latest_versions),
+        Update(orders, combine=changes.latest_versions),
     ]
     job.run(changes.changed_versions(job.read(ORDER_CHANGES)), updates)
     return days.read()

@@ -146,5 +146,5 @@ def stream_checkout_health(
         )
     )
     windows = job.table("checkout_health", "window_start")
-    job.run(changed_windows, [Update(windows, lambda changed: changed, windows.replacing)], aggregated=True)
+    job.run(changed_windows, [Update(windows, combine=windows.replacing)], aggregated=True)
     return windows.read()

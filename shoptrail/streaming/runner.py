@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.sources.schemas import Table
 from shoptrail.sources.shop import Shop, SourceLike
-from shoptrail.sources.staging import materialize, scratch_folder
+from shoptrail.sources.staging import materialized, scratch_folder
 from shoptrail.sources.stored import Combine, StoredTable
 
+STATE_PARTITIONS = 8
+
+_BEFORE_FIRST_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,20 +37,26 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class Update:
-    """What a micro-batch does to a table: its ``rows`` are merged in with ``combine``, or else appended."""
+    """What a micro-batch does to a table.
+
+    ``rows`` derives the table's new rows from the batch. They are merged in with ``combine``, or else
+    appended. A merge reads them several times, so ``costly`` ones are computed once beforehand.
+    """
 
     table: StoredTable
-    rows: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
     combine: Combine | None = None
+    costly: bool = False
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """The batch id is published with the change, so a batch that is replayed after a stop is skipped."""
-        if self.table.exists and self.table.notes.get("batch", -1) >= batch_id:
+        if self.table.exists and self.table.notes.get("batch", _BEFORE_FIRST_BATCH) >= batch_id:
             return
-        if self.combine:
-            self.table.merge(self.rows(batch), self.combine, batch=batch_id)
-        else:
-            self.table.append(self.rows(batch), batch=batch_id)
+        with (materialized if self.costly else nullcontext)(self.rows(batch)) as rows:
+            if self.combine:
+                self.table.merge(rows, self.combine, batch=batch_id)
+            else:
+                self.table.append(rows, batch=batch_id)
 
 
 class StreamJob:
@@ -72,24 +84,30 @@ class StreamJob:
         """
 
         def apply_updates(batch: DataFrame, batch_id: int) -> None:
-            rows = materialize(batch) if aggregated else batch
-            for update in updates:
-                update.apply(rows, batch_id)
+            with (materialized if aggregated else nullcontext)(batch) as rows:
+                for update in updates:
+                    update.apply(rows, batch_id)
 
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        query = (
-            stream.writeStream.foreachBatch(apply_updates)
-            .outputMode("update" if aggregated else "append")
-            .option("checkpointLocation", f"{self.output}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.foreachBatch(apply_updates).trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
+        query = self._start_with_small_state(writer.outputMode("update")) if aggregated else writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if not all(update.table.exists for update in updates):
-            apply_updates(self.spark.createDataFrame([], stream.schema), -1)
+            apply_updates(self.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+
+    def _start_with_small_state(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A stream keeps a state store for every shuffle partition set at its start; thousands would be waste."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, min(int(usual), STATE_PARTITIONS))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(setting, usual)
 
 
 def summing(table: StoredTable) -> Combine:

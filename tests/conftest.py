@@ -13,10 +13,11 @@ from tests.support import planned_as_large, write_shop
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving exposes any expression that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -8,7 +8,7 @@ import pytest
 
 from shoptrail.models.markov import page_values, removal_attribution
 from shoptrail.operators.navigation import page_moves
-from shoptrail.operators.sessions import with_order_totals
+from shoptrail.operators.sessions import channel_totals
 from shoptrail.operators.visitors import journey_moves
 from shoptrail.plans.behaviour import page_order_probability
 from shoptrail.plans.growth import channel_removal_attribution
@@ -88,7 +88,7 @@ def test_removal_effects_of_the_sample(spark, sample_shop):
 @pytest.mark.usefixtures("as_if_large")
 def test_removal_effects_of_too_many_channels_for_a_dense_matrix(spark, awkward_shop):
     shop = Shop(spark, awkward_shop)
-    moves = journey_moves(with_order_totals(shop.sessions, shop.orders))
+    moves = journey_moves(channel_totals(shop.sessions, shop.orders))
     assert_rows(removal_attribution(moves, dense_states=3), attribution_by_brute_force(awkward_shop))
 
 

@@ -5,15 +5,18 @@ import re
 import pytest
 
 from shoptrail.catalog import all_queries
-from tests.test_board_reports import ANSWERS
+from shoptrail.sources.bucketing import bucket_sessions
+from shoptrail.sources.shop import Shop
+from tests.golden_shop import ANSWERS
+from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
 def plan_of(spark, golden_shop, capsys):
-    def explain(name):
-        all_queries()[name](spark, golden_shop).explain("formatted")
+    def explain(name, source=golden_shop):
+        all_queries()[name](spark, source).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -40,6 +43,12 @@ def test_billing_report_shuffles_each_table_once(plan_of):
     assert shuffle_keys(plan)[:-1] == ["website_session_id"] * 3
 
 
+def test_bucketed_sessions_are_not_shuffled(spark, golden_shop, plan_of, tmp_path):
+    bucketed = bucket_sessions(Shop(spark, golden_shop), "bucketed_shop", str(tmp_path), buckets=4)
+    assert shuffle_keys(plan_of("monthly_billing_sessions", bucketed))[:-1] == ["website_session_id"] * 2
+    assert_rows(all_queries()["monthly_billing_sessions"](spark, bucketed), ANSWERS["monthly_billing_sessions"])
+
+
 def test_funnel_sums_views_by_session_before_any_join(plan_of):
     assert shuffle_keys(plan_of("funnel_step_counts")) == ["website_session_id"] * 3 + ["first_page_seen"]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.plans.traffic import monthly_source_trend
 from shoptrail.sources.schemas import BASE_TABLES, SESSIONS, InvalidInput
 from shoptrail.sources.shop import Shop, Source
-from shoptrail.sources.staging import materialize, shared_folder
+from shoptrail.sources.staging import materialize, materialized, shared_folder
 from shoptrail.sources.stored import StoredTable
 from shoptrail.streaming.traffic import stream_hourly_traffic
 from tests.support import Session, assert_rows, rows_of, stopped_before, write_shop
@@ -58,6 +58,13 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in copy.inputFiles())
 
 
+def test_copy_for_a_block_is_gone_after_it(spark):
+    with materialized(spark.range(5)) as copy:
+        files = [Path(file.removeprefix("file://")) for file in copy.inputFiles()]
+        assert copy.count() == 5 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_cluster_uses_its_own_checkpoint_folder_and_never_a_local_one():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
