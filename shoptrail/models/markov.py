@@ -1,7 +1,8 @@
 """Absorbing Markov chains over pages and over channels.
 
 Both chains are counted from walks that end, so every state can reach an exit and the linear systems
-have exactly one solution. An ``edges`` table has the columns ``source``, ``target`` and ``chance``.
+have exactly one solution. An ``edges`` table has the columns ``source``, ``target`` and ``chance``;
+``row`` and ``column`` are the places of its two ends in a dense matrix, null for a state outside it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ DENSE_STATES = 2048
 
 TOLERANCE = 1e-11
 MAX_SWEEPS = 1000
-SWEEPS_BEFORE_SHORTCUTS = 12
+
+# After this many sweeps, pages with over this chance of staying in the tail take double steps. Only
+# those with few edges do, which bounds the new edges; the others go on by single steps.
+PLAIN_SWEEPS = 12
+SLOW_PAGE_CHANCE = 0.1
+SLOW_PAGE_EDGES = 32
 
 
 def page_values(moves: DataFrame, goal: str, dense_states: int = DENSE_STATES) -> DataFrame:
@@ -69,8 +75,8 @@ def _solve(edges: DataFrame, core_pages: list[str]) -> DataFrame:
         sweeps += 1
         if sweeps > MAX_SWEEPS:
             raise ArithmeticError(f"the page values did not settle in {MAX_SWEEPS} sweeps")
-        if sweeps > SWEEPS_BEFORE_SHORTCUTS:
-            from_tail = materialize(_skip_corridors(from_tail))
+        if sweeps > PLAIN_SWEEPS:
+            from_tail = materialize(_with_double_steps(from_tail))
         updated = materialize(_updated_tail(from_tail, visits @ inflow, tail))
         tail, settled = updated.drop("unsettled"), updated.where("unsettled").isEmpty()
         for row, gain in _via_tail(into_tail, tail).groupBy("row").agg(F.sum("gain")).collect():
@@ -98,16 +104,21 @@ def _updated_tail(from_tail: DataFrame, core_values: np.ndarray, tail: DataFrame
     return compared.select("source", "value", unsettled.alias("unsettled"))
 
 
-def _skip_corridors(edges: DataFrame) -> DataFrame:
-    """Lead edges past pages with a single way on. This halves the long chains that a crawler leaves."""
-    only_way = F.first(F.struct("target", "column", "chance")).alias("way")
-    ways = edges.groupBy("source").agg(only_way, F.count("*").alias("ways"))
-    corridors = ways.where(F.col("ways") == 1).select(F.col("source").alias("target"), "way")
-    to_core = F.col("column").isNotNull()
-    within_tail = edges.where(~to_core).join(corridors, "target", "left")
-    chance = F.col("chance") * F.coalesce("way.chance", F.lit(1.0))
-    shortened = within_tail.select("source", F.coalesce("way.target", "target"), "way.column", chance)
-    return edges.where(to_core).union(shortened)
+def _with_double_steps(edges: DataFrame) -> DataFrame:
+    """Let the pages that keep a walk in the tail take two steps at once, which leaves all values as they are.
+
+    Repeating this crosses a crawler's long chain, or escapes a bot's tight loop, in logarithmic time.
+    """
+    to_tail = F.col("column").isNull()
+    is_slow = (F.count("*") <= SLOW_PAGE_EDGES) & (F.sum(F.when(to_tail, F.col("chance"))) > SLOW_PAGE_CHANCE)
+    slow_pages = edges.groupBy("source").agg(is_slow.alias("slow")).where("slow")
+    steps = edges.join(slow_pages, "source", "semi")
+    second_steps = steps.select(F.col("source").alias("target"), F.struct("target", "column", "chance").alias("then"))
+    chained = steps.where(to_tail).join(second_steps, "target", "left")
+    chance = F.col("chance") * F.coalesce("then.chance", F.lit(1.0))
+    doubled = chained.select("source", F.coalesce("then.target", "target"), "then.column", chance)
+    merged = steps.where(~to_tail).union(doubled).groupBy("source", "target", "column").agg(F.sum("chance"))
+    return edges.join(slow_pages, "source", "anti").union(merged)
 
 
 def _dense_visits(indexed_edges: DataFrame, size: int) -> np.ndarray:

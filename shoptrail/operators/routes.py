@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from shoptrail.operators.navigation import named_pages
 from shoptrail.operators.sequences import in_id_order, stretches, with_following
 from shoptrail.operators.sessions import with_order_totals
 from shoptrail.operators.skew import join_many
+from shoptrail.session import run_together
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
 from shoptrail.sources.staging import materialize
 
@@ -43,8 +45,8 @@ class _Routes(NamedTuple):
 def _routes(views: DataFrame, orders: DataFrame) -> _Routes:
     parts = stretches(named_pages(views).withColumnRenamed("pageview_url", "urls"), SESSION_ID, VIEW_ID, "urls")
     alike = with_order_totals(parts.where(~F.col("hot")), orders).groupBy("urls", "converted")
-    ordinary = materialize(alike.agg(F.min(SESSION_ID).alias(SESSION_ID), F.count("*").alias("sessions")))
-    hot = materialize(parts.where("hot"))
+    tables = alike.agg(F.min(SESSION_ID).alias(SESSION_ID), F.count("*").alias("sessions")), parts.where("hot")
+    ordinary, hot = run_together(views.sparkSession, (partial(materialize, rows, long_rows=True) for rows in tables))
     if hot.isEmpty():
         return _Routes(ordinary, None)
     # The number of hot sessions has a fixed bound, so their outcomes can be broadcast.
@@ -59,8 +61,9 @@ def top_paths(views: DataFrame, orders: DataFrame, top: int = 20) -> DataFrame:
     if routes.hot is not None:
         counts = materialize(counts)
         counts = _path_counts(counts.union(_hot_paths_that_matter(routes, counts, top)))
-    two_totals = routes.session_counts().groupBy("converted").agg(F.sum("sessions").alias("total"))
-    winners = _ranked(counts, top).join(F.broadcast(two_totals), "converted")
+    # One row for each value of ``converted``, and so safe to broadcast.
+    totals = routes.session_counts().groupBy("converted").agg(F.sum("sessions").alias("total"))
+    winners = _ranked(counts, top).join(F.broadcast(totals), "converted")
     return winners.select("converted", "position", "path", "sessions", ratio("sessions", "total").alias("share"))
 
 
@@ -87,17 +90,18 @@ def _hot_paths_that_matter(routes: _Routes, other_counts: DataFrame, top: int) -
     paths have its length, and it is ruled out if ``top`` other paths each have more.
     """
     collapsed = _without_reloads(F.col("following")).alias("urls")
-    pieces = materialize(routes.hot_with_following(1).select(SESSION_ID, VIEW_ID, "converted", collapsed))
+    pieces = routes.hot_with_following(1).select(SESSION_ID, VIEW_ID, "converted", collapsed)
+    pieces = materialize(pieces, long_rows=True)
     characters = F.aggregate("urls", F.lit(0), lambda total, url: total + F.length(url) + len(SEPARATOR))
     sized = pieces.groupBy(SESSION_ID, "converted").agg((F.sum(characters) - len(SEPARATOR)).alias("length"))
     last_places = _ranked(other_counts, top).where(F.col("position") == top)
-    two_bars = last_places.select("converted", F.col("sessions").alias("bar"))
+    bars = last_places.select("converted", F.col("sessions").alias("bar"))
     promising = (
         sized.select("converted", "length", F.lit(1).alias("sessions"))
         .union(other_counts.select("converted", F.length("path"), "sessions"))
         .groupBy("converted", "length")
         .agg(F.sum("sessions").alias("at_most"))
-        .join(F.broadcast(two_bars), "converted", "left")
+        .join(F.broadcast(bars), "converted", "left")
         .where(F.col("bar").isNull() | (F.col("at_most") >= F.col("bar")))
     )
     contenders = materialize(sized.join(promising, ["converted", "length"], "semi").select(SESSION_ID))

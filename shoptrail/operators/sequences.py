@@ -17,15 +17,23 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import time_slot
 from shoptrail.operators.skew import may_have_hot_keys, with_hot_flag
 
-# Ids are unique, so dropping these many low bits gives blocks of at most 2**18 rows, at most 2**23 such
-# blocks in a block of the next level, and at most 2**23 of those in a key, however the ids are spread.
-ID_BLOCK_BITS = (18, 41)
+# Ids are unique, so dropping these many low bits gives blocks of at most 2**18 rows, at most 2**21 such
+# blocks in a coarse block, and at most 2**25 of those in a key, however the ids are spread.
+FINE_BLOCK_BITS = 18
+COARSE_BLOCK_BITS = 39
+
+# A task builds up to 128 arrays at once and cannot spill them, so the blocks for arrays are smaller.
+STRETCH_BITS = 14
 
 TIME_BLOCK = timedelta(hours=1)
 
 
-def _id_blocks(id_column: str) -> list[Column]:
-    return [F.shiftright(id_column, bits) for bits in ID_BLOCK_BITS]
+def _fine_block(id_column: str) -> Column:
+    return F.shiftright(id_column, FINE_BLOCK_BITS)
+
+
+def _coarse_block(id_column: str) -> Column:
+    return F.shiftright(id_column, COARSE_BLOCK_BITS)
 
 
 def _with_carried(rows: DataFrame, block: Column, carried: DataFrame) -> DataFrame:
@@ -47,26 +55,30 @@ def with_next(rows: DataFrame, key: str, id_column: str, columns: Sequence[str],
 
     Rows follow each other by their unique ``id_column`` or, given a ``time`` column, by that first.
     """
-    order, blocks = [id_column], _id_blocks(id_column)
     if time:
-        order, blocks = [time, id_column], [F.struct(time, blocks[0].alias("ids")), time_slot(time, TIME_BLOCK)]
-
-    def leads(window: WindowSpec) -> dict[str, Column]:
-        return {f"next_{column}": F.lead(column).over(window) for column in columns}
-
-    def linked(level: DataFrame, is_cut: Column, remaining: Sequence[Column]) -> DataFrame:
-        if not remaining:
-            return level.withColumns(leads(Window.partitionBy(key).orderBy(*order)))
-        block, *coarser = remaining
-        first_row = F.min(F.struct(*dict.fromkeys([*order, *columns]))).alias("first")
-        firsts = level.where(is_cut).groupBy(key, block).agg(first_row).select(key, "first.*")
-        successors = (F.col(f"next_{column}").alias(column) for column in columns)
-        carried = linked(firsts, F.lit(True), coarser).select(key, block.alias("_block"), *successors)
-        in_block = Window.partitionBy(key, "_block").orderBy("_carried", *order)
-        return _without_carried(_with_carried(level, F.when(is_cut, block), carried).withColumns(leads(in_block)))
-
+        order, blocks = [time, id_column], [F.struct(time, _fine_block(id_column)), time_slot(time, TIME_BLOCK)]
+    else:
+        order, blocks = [id_column], [_fine_block(id_column), _coarse_block(id_column)]
     flagged = with_hot_flag(rows, key, id_column)
-    return linked(flagged, F.col("hot"), blocks if may_have_hot_keys(rows) else []).drop("hot")
+    return _linked(flagged, key, order, columns, blocks if may_have_hot_keys(rows) else []).drop("hot")
+
+
+def _linked(rows: DataFrame, key: str, order: list[str], columns: Sequence[str], blocks: list[Column]) -> DataFrame:
+    """A block's carried row is the first row of the next block, found by linking the blocks' first rows in turn."""
+
+    def with_leads(table: DataFrame, window: WindowSpec) -> DataFrame:
+        return table.withColumns({f"next_{column}": F.lead(column).over(window) for column in columns})
+
+    if not blocks:
+        return with_leads(rows, Window.partitionBy(key).orderBy(*order))
+
+    block, *coarser = blocks
+    first_row = F.min(F.struct(*dict.fromkeys([*order, *columns]))).alias("first")
+    firsts = rows.where("hot").groupBy(key, "hot", block).agg(first_row).select(key, "hot", "first.*")
+    successors = (F.col(f"next_{column}").alias(column) for column in columns)
+    carried = _linked(firsts, key, order, columns, coarser).select(key, block.alias("_block"), *successors)
+    in_block = Window.partitionBy(key, "_block").orderBy("_carried", *order)
+    return _without_carried(with_leads(_with_carried(rows, F.when(F.col("hot"), block), carried), in_block))
 
 
 def stretches(rows: DataFrame, key: str, id_column: str, column: str) -> DataFrame:
@@ -74,29 +86,32 @@ def stretches(rows: DataFrame, key: str, id_column: str, column: str) -> DataFra
 
     ``id_column`` holds the first id of each stretch.
     """
-    block = F.when(F.col("hot"), _id_blocks(id_column)[0]).alias("_block")
+    block = F.when(F.col("hot"), F.shiftright(id_column, STRETCH_BITS)).alias("_block")
     cut = with_hot_flag(rows, key, id_column).groupBy(key, "hot", block)
     return cut.agg(F.min(id_column).alias(id_column), in_id_order(id_column, column).alias(column)).drop("_block")
 
 
 def with_following(parts: DataFrame, key: str, id_column: str, column: str, count: int) -> DataFrame:
-    """Add to :func:`stretches` the array ``following``: the key's next ``count`` values after the stretch."""
+    """Add to :func:`stretches` the array ``following``: the key's next ``count`` values after the stretch.
+
+    No stretch is empty, so those values are always within the next ``count`` stretches.
+    """
 
     def following(window: WindowSpec) -> Column:
         later_stretches = F.collect_list(F.slice(column, 1, count)).over(window.rowsBetween(1, count))
         return F.slice(F.flatten(later_stretches), 1, count)
 
-    block = _id_blocks(id_column)[1]
+    block = _coarse_block(id_column)
+    beginnings = parts.select(key, id_column, F.slice(column, 1, count).alias(column))
     rank = F.row_number().over(Window.partitionBy(key, block).orderBy(id_column))
     openings = (
-        parts.select(key, id_column, F.slice(column, 1, count).alias(column), rank.alias("rank"))
+        beginnings.withColumn("rank", rank)
         .where(F.col("rank") <= count)
         .groupBy(key, block.alias("_block"))
         .agg(F.flatten(in_id_order(id_column, column)).alias(column))
     )
     carried = openings.withColumn(column, following(Window.partitionBy(key).orderBy("_block")))
     in_block = Window.partitionBy(key, "_block").orderBy("_carried", id_column)
-    beginnings = parts.select(key, id_column, F.slice(column, 1, count).alias(column))
     sequels = _without_carried(_with_carried(beginnings, block, carried).withColumn("following", following(in_block)))
     return parts.join(sequels.select(id_column, "following"), id_column)
 
@@ -111,7 +126,7 @@ def concatenate(
     joined = F.concat_ws("", in_id_order(id_column, column)).alias(column)
     shortened = shorten(F.col(column))
     cut = parts.where("hot")
-    for group in ([key, _id_blocks(id_column)[1]], [key]):
+    for group in ([key, _coarse_block(id_column)], [key]):
         cut = cut.withColumn(column, shortened).groupBy(*group).agg(F.min(id_column).alias(id_column), joined)
     return parts.where(~F.col("hot")).select(key, column).union(cut.select(key, column))
 

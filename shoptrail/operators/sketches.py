@@ -101,7 +101,8 @@ def frequent_referrers(sessions: DataFrame, min_share: float = 0.001) -> DataFra
 def channel_overlap(sessions: DataFrame) -> DataFrame:
     """For each two channels, estimates of the visitors that either has and that both have.
 
-    Only the channels' names are paired. Each pair then looks up one sketch per channel.
+    Only the channels' names are paired. Each pair then looks up one sketch per channel. The error of
+    both estimates is relative to the first, so a tiny overlap with a large channel may come out as 0.
     """
     identified = sessions.where(F.col("user_id").isNotNull())
     sketch = F.theta_sketch_agg("user_id", THETA_BITS).alias("sketch")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.sources.files import short_lived_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_ROW_GROUP_BYTES = 2**20
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -23,12 +24,14 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor, and read them back.
 
-    Being Parquet, the copy also gives later joins its true size instead of an estimate.
+    Being Parquet, the copy also gives later joins its true size instead of an estimate. A scan decodes
+    thousands of rows of a row group at once, so ``long_rows`` are written in small row groups.
     """
-    return _copy(rows, scratch_folder(rows.sparkSession, "rows"))
+    options = {"parquet.block.size": SMALL_ROW_GROUP_BYTES} if long_rows else {}
+    return _copy(rows, scratch_folder(rows.sparkSession, "rows"), **options)
 
 
 @contextmanager
@@ -39,8 +42,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy(rows, folder)
 
 
-def _copy(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/data")
+def _copy(rows: DataFrame, folder: str, **options: int) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/data")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
 
 

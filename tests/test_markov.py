@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from shoptrail.models import markov
 from shoptrail.models.markov import page_values, removal_attribution
 from shoptrail.operators.navigation import page_moves
 from shoptrail.operators.sessions import channel_totals
@@ -77,6 +78,14 @@ def test_page_values_along_a_long_chain_a_tight_loop_and_a_dead_end(spark, tmp_p
     assert {url for url, _, value in values if value == 0} == {"/after", "/x", "/y"}
 
 
+def test_page_values_settle_when_a_bot_circles_among_rare_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(markov, "MAX_SWEEPS", 40)
+    circling = ["/a", "/b", "/c", "/b", "/a", "/c"] * 100
+    bots = [[*circling, page, "/home"] for page in ("/a", "/b", "/c")]
+    shop = write_shop(tmp_path, views=walks(*bots, *[["/home", CONFIRMATION_PAGE]] * 700))
+    assert_rows(values_with_small_core(spark, shop, 2), page_values_by_brute_force(shop))
+
+
 def test_no_views_have_no_page_values(spark, empty_shop):
     assert_rows(page_order_probability(spark, empty_shop), [])
 
