@@ -77,8 +77,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser, queries = _parser(), all_queries()
     options = parser.parse_args(argv)
     if options.query is None:
-        for name, query in queries.items():
-            print(f"{name:32}{purpose(query)}")
+        print("\n".join(f"{name:32}{purpose(queries[name])}" for name in sorted(queries)))
         return
     if options.query not in queries:
         parser.error(f"there is no query {options.query}; run without arguments for the list")

@@ -145,10 +145,11 @@ def _outlooks(routes: _Routes, horizon: int) -> DataFrame:
     if routes.hot is not None:
         parts = parts.union(routes.hot_with_following(horizon - 1).select(parts.columns))
 
-    def outlook(_: Column, index: Column) -> Column:
-        return F.slice(F.concat(F.slice("urls", index + 1, horizon), "following"), 1, horizon)
+    def cut_up(continued: Column) -> Column:
+        return F.transform("urls", lambda _, index: F.slice(continued, index + 1, horizon))
 
-    outlooks = F.explode(F.transform("urls", outlook)).alias("urls")
+    # As the argument of a lambda, the concatenation is made once per route and not once per position.
+    outlooks = F.explode(F.transform(F.array(F.concat("urls", "following")), cut_up)[0]).alias("urls")
     return parts.select(SESSION_ID, "converted", "sessions", outlooks).where(F.size("urls") > 1)
 
 

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.plans.traffic import monthly_source_trend
+from shoptrail.sources.bucketing import bucket_sessions
 from shoptrail.sources.schemas import BASE_TABLES, SESSIONS, InvalidInput
 from shoptrail.sources.shop import Shop, Source
 from shoptrail.sources.staging import materialize, materialized, shared_folder
 from shoptrail.sources.stored import StoredTable
 from shoptrail.streaming.traffic import stream_hourly_traffic
-from tests.support import Session, assert_rows, rows_of, stopped_before, write_shop
+from tests.support import Session, assert_as_defined, assert_rows, rows_of, stopped_before, write_shop
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json"])
@@ -29,7 +30,7 @@ def test_table_partitioned_by_one_of_its_columns(spark, golden_shop, tmp_path):
     sessions = Shop(spark, golden_shop).sessions
     sessions.write.partitionBy("utm_source").parquet(f"{tmp_path}/{SESSIONS.name}.parquet")
     assert_rows(Shop(spark, str(tmp_path)).sessions, rows_of(sessions))
-    assert_rows(stream_hourly_traffic(spark, str(tmp_path)), rows_of(stream_hourly_traffic(spark, golden_shop)))
+    assert_as_defined(stream_hourly_traffic(spark, str(tmp_path)), stream_hourly_traffic, golden_shop)
 
 
 def test_catalog_schema(spark, golden_shop):
@@ -39,6 +40,11 @@ def test_catalog_schema(spark, golden_shop):
     assert_rows(report, rows_of(monthly_source_trend(spark, golden_shop)))
 
 
+def test_catalog_table_as_a_stream(spark, golden_shop, tmp_path):
+    catalogued = bucket_sessions(Shop(spark, golden_shop), "streamed_shop", str(tmp_path), buckets=2)
+    assert_as_defined(stream_hourly_traffic(spark, catalogued), stream_hourly_traffic, golden_shop)
+
+
 def test_text_is_compared_exactly_unless_folded(spark, tmp_path):
     shop = write_shop(tmp_path, sessions=[Session(1), Session(2, source="GSearch")])
     assert monthly_source_trend(spark, shop).first().number_of_sessions == 1
@@ -65,14 +71,22 @@ def test_copy_for_a_block_is_gone_after_it(spark):
     assert not any(file.exists() for file in files)
 
 
-def test_cluster_uses_its_own_checkpoint_folder_and_never_a_local_one():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def session_on(master, settings):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
 
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+def test_cluster_uses_its_own_checkpoint_folder_and_never_a_local_one():
+    assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(session_on("yarn", {}))
+
+
+def test_single_machine_without_a_checkpoint_folder_is_given_one():
+    session = session_on("local[2]", {})
+    folder = shared_folder(session)
+    assert Path(folder).is_dir() and shared_folder(session) == folder
 
 
 @pytest.fixture
