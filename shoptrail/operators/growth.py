@@ -67,8 +67,8 @@ def traffic_cube(totals: DataFrame) -> DataFrame:
     """Sessions, exact visitors, orders and revenue for every subset of ``CUBE_DIMENSIONS``.
 
     A plain cube with a distinct count would shuffle every visitor sixteen times. But a visitor seen in
-    just one cell adds up like any other measure. Only the others are rolled up one by one, and as
-    they are already partitioned by visitor, their duplicates are removed without a shuffle.
+    just one cell adds up like any other measure. Only the others, who *roam*, are rolled up one by
+    one; as they are already partitioned by visitor, their duplicates are removed without a shuffle.
     """
     additive = [F.sum(measure).alias(measure) for measure in ("sessions", "orders", "revenue")]
     visits = totals.groupBy("user_id", _month(), "channel", "utm_campaign", "device_type").agg(*additive)
@@ -89,7 +89,8 @@ def traffic_cube(totals: DataFrame) -> DataFrame:
 
 def _rolled_up(cells: DataFrame, chosen: Column) -> DataFrame:
     """Repeat each ``chosen`` row for every subset of the dimensions; ``rolled_up`` has a bit for each one left out."""
-    subsets = F.when(chosen, F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))).otherwise(F.array("rolled_up"))
+    every_subset = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
+    subsets = F.when(chosen, every_subset).otherwise(F.array("rolled_up"))
     kept = {
         dimension: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(dimension))
         for bit, dimension in enumerate(reversed(CUBE_DIMENSIONS))

@@ -20,6 +20,12 @@ def _staged_views(shop: Shop, study: Study) -> DataFrame:
     return stage(billing_pages.billing_views(shop.views, study.cutoff, study.billing_test), "billing_views")
 
 
+def _staged_records(shop: Shop, study: Study) -> DataFrame:
+    sessions = shop.sessions.where(in_scope(study.cutoff))
+    records = billing_pages.billing_records(sessions, shop.orders, _staged_views(shop, study), study.billing_test)
+    return stage(records, "billing_test_sessions")
+
+
 def _staged_tallies(shop: Shop, study: Study) -> DataFrame:
     totals = with_order_totals(shop.sessions.where(in_scope(study.cutoff)), shop.orders)
     tallies = billing_pages.with_billing_tallies(totals, _staged_views(shop, study), study.billing_test)
@@ -36,10 +42,7 @@ def billing_test_sessions(spark: SparkSession, source: SourceLike, study: Study
 
     The views are staged as ``billing_views`` and the result under this query's name.
     """
-    shop = Shop(spark, source)
-    sessions = shop.sessions.where(in_scope(study.cutoff))
-    records = billing_pages.billing_records(sessions, shop.orders, _staged_views(shop, study), study.billing_test)
-    return stage(records, "billing_test_sessions")
+    return _staged_records(Shop(spark, source), study)
 
 
 def weekly_billing_revenue(
@@ -57,7 +60,7 @@ def weekly_billing_revenue(
     for drill-down.
     """
     shop = Shop(spark, source)
-    billing_test_sessions(spark, source, study)
+    _staged_records(shop, study)
     calendar = stage(week_calendar(shop.sessions, "first_day_of_week", by_year), "billing_week_calendar")
     return billing_pages.weekly_revenue(_staged_tallies(shop, study), calendar, by_year, null_safe_total)
 

@@ -23,6 +23,11 @@ def _window_sessions(shop: Shop, study: Study) -> DataFrame:
     return shop.sessions.where(funnels.in_funnel_window(study.landing_test))
 
 
+def _staged_flags(shop: Shop, study: Study) -> DataFrame:
+    records = funnels.flagged_records(_window_sessions(shop, study), shop.views, shop.orders, LANDING_TEST_FUNNEL)
+    return stage(records, "funnel_step_flags")
+
+
 def _staged_tallies(shop: Shop, study: Study, funnel: Funnel) -> DataFrame:
     landed = funnels.with_step_tallies(_window_sessions(shop, study), shop.views, funnel)
     return with_order_totals(stage(landed, "funnel_landing_pages"), shop.orders)
@@ -45,9 +50,7 @@ def funnel_step_flags(spark: SparkSession, source: SourceLike, study: Study = ST
 
     The result is staged under this query's name.
     """
-    shop = Shop(spark, source)
-    records = funnels.flagged_records(_window_sessions(shop, study), shop.views, shop.orders, LANDING_TEST_FUNNEL)
-    return stage(records, "funnel_step_flags")
+    return _staged_flags(Shop(spark, source), study)
 
 
 def funnel_step_counts(
@@ -58,9 +61,10 @@ def funnel_step_counts(
     Stages the sessions that it sums, with their views of each step, as ``funnel_landing_pages``. For
     drill-down it also stages ``funnel_first_views`` and the single views as ``funnel_step_flags``.
     """
-    tallied = _staged_tallies(Shop(spark, source), study, LANDING_TEST_FUNNEL)
+    shop = Shop(spark, source)
+    tallied = _staged_tallies(shop, study, LANDING_TEST_FUNNEL)
     stage(tallied.select(SESSION_ID, "first_pageview_id"), "funnel_first_views")
-    funnel_step_flags(spark, source, study)
+    _staged_flags(shop, study)
     return funnels.step_counts(tallied, LANDING_TEST_FUNNEL, unit)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,8 @@ class Shop:
     """Reads the tables of a source, of which a plain path stands for a folder of Parquet tables.
 
     With ``check``, each table's stored schema is compared with the declared one first. Jobs that
-    publish data ask for it; without it no Spark job runs until the result is used.
+    publish data ask for it; without it no Spark job runs until the result is used. The files of
+    ``sessions``, ``views`` and ``orders`` are listed once, so all uses in a query see the same rows.
     """
 
     def __init__(self, spark: SparkSession, source: SourceLike, *, check: bool = False) -> None:
@@ -45,15 +46,15 @@ class Shop:
         self.source = source if isinstance(source, Source) else Source(str(source))
         self.check = check
 
-    @property
+    @cached_property
     def sessions(self) -> DataFrame:
         return self.read(SESSIONS)
 
-    @property
+    @cached_property
     def views(self) -> DataFrame:
         return self.read(VIEWS)
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return self.read(ORDERS)
 

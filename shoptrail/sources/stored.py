@@ -70,6 +70,7 @@ class StoredTable:
         self._publish(rows, [], notes)
 
     def append(self, rows: DataFrame, **notes: object) -> None:
+        """Add ``rows`` without looking at the stored ones."""
         self._publish(rows, self.files, notes)
 
     def replace_months(self, rows: DataFrame, months: Collection[date], **notes: object) -> None:

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
@@ -154,15 +155,16 @@ def assert_as_defined(result: DataFrame, query: Query, source: str) -> None:
 
 @contextmanager
 def planned_as_large(*sessions: SparkSession) -> Iterator[None]:
-    """Make small tables take the plans of large ones: nothing is small enough to broadcast, and any busy key is hot."""
-    for session in sessions:
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Treat small tables as large: none is broadcast, all stay spread over tasks and files, and any busy key is hot."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for session, name in product(sessions, settings):
+        session.conf.set(name, settings[name])
     try:
         with patch.object(skew, "HOT_KEY_ROWS", 15):
             yield
     finally:
-        for session in sessions:
-            session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for session, name in product(sessions, settings):
+            session.conf.unset(name)
 
 
 @contextmanager
