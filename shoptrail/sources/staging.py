@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.sources.files import short_lived_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_ROW_GROUP_BYTES = 2**20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BROADCAST_ROWS = 500_000
+
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**20, "parquet.page.size.row.check.min": 1}
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -30,8 +35,7 @@ def materialize(rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
     Being Parquet, the copy also gives later joins its true size instead of an estimate. A scan decodes
     thousands of rows of a row group at once, so ``long_rows`` are written in small row groups.
     """
-    options = {"parquet.block.size": SMALL_ROW_GROUP_BYTES} if long_rows else {}
-    return _copy(rows, scratch_folder(rows.sparkSession, "rows"), **options)
+    return _copy(rows, scratch_folder(rows.sparkSession, "rows"), long_rows)
 
 
 @contextmanager
@@ -42,8 +46,63 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy(rows, folder)
 
 
-def _copy(rows: DataFrame, folder: str, **options: int) -> DataFrame:
-    rows.write.options(**options).parquet(f"{folder}/data")
+class Workspace:
+    """The intermediate tables of a computation with many steps, kept on shared storage until its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, ExitStack] = {}
+        self._row_counts: dict[DataFrame, int] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, *, long_rows: bool = False) -> DataFrame:
+        """Like :func:`materialize`. The shuffle files that led to the table are freed as soon as it is written."""
+        spark, written = self._spark, Observation()
+        with ExitStack() as cleanup, shuffles_freed(spark):
+            folder = cleanup.enter_context(short_lived_folder(spark, shared_folder(spark), "shoptrail-step"))
+            table = _copy(rows.observe(written, F.count("*").alias("rows")), folder, long_rows)
+            self._folders[table], self._row_counts[table] = cleanup.pop_all(), written.get["rows"]
+        return table
+
+    def row_count(self, table: DataFrame) -> int:
+        """The number of rows of a table stored here, without a job."""
+        return self._row_counts[table]
+
+    def lookup(self, table: DataFrame, *columns: str) -> DataFrame:
+        """Some narrow ``columns`` of a table stored here, by default all, to be joined to rows that may have hot keys.
+
+        Up to ``MAX_BROADCAST_ROWS`` they are broadcast, unless the session forbids broadcasts. Beyond that both
+        sides of the join are plain shuffles, which is the form whose hot keys adaptive execution splits.
+        """
+        narrow = table.select(*(columns or table.columns))
+        allowed = self._spark._jconf.autoBroadcastJoinThreshold() > 0
+        return F.broadcast(narrow) if allowed and self.row_count(table) <= MAX_BROADCAST_ROWS else narrow
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables stored here that no later step reads."""
+        for table in tables:
+            del self._row_counts[table]
+            self._folders.pop(table).close()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _copy(rows: DataFrame, folder: str, long_rows: bool = False) -> DataFrame:
+    rows.write.options(**(_SMALL_ROW_GROUPS if long_rows else {})).parquet(f"{folder}/data", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
@@ -60,5 +119,5 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
+    context.setCheckpointDir(temporary_folder(spark, f"file://{tempfile.gettempdir()}", "shoptrail"))
     return context.getCheckpointDir()
