@@ -2,17 +2,19 @@
 
 Texts and lexicon are folded to one spelling, so that look-alike letters, digits for letters and invisible characters
 hide nothing. One Aho-Corasick automaton finds all terms and exception phrases in a single pass. The weight of the
-terms found, divided by the length of the text, gives the score.
+terms found, normalised by the length of the text, gives the score.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,8 +76,9 @@ _LOOKALIKES = {mimic: letter for table in (HOMOGLYPHS, SUBSTITUTES) for letter i
 _AT_IN_WORD = re.compile(r"@(?<=\w@)(?=\w)")
 _DOLLAR_IN_WORD = re.compile(r"\$(?=\$?[^\W\d])")
 _ASSESSMENT = "score double, density double, n_matches int"
-_STEEPNESS = 3
-_TYPICAL_TOXIC_SCORE = 0.98
+_STEEPNESS = 4
+# The score that toxic examples are fitted to. Below 1, so that examples without an error still give a finite fit.
+_TOXIC_TARGET = 0.98
 
 
 def _skeleton(character: str) -> str:
@@ -93,13 +96,14 @@ def unmasked(texts: Iterable[str]) -> list[str]:
 class Lexicon:
     """Weighted ``terms``, which are words, phrases or stems ending in ``*``, and ``exceptions`` that excuse them.
 
-    A text's density is the weight of its matches over its number of words plus ``LENGTH_PRIOR``. The score rises
-    with the density from 0 towards 1, and is one half at ``half_density``.
+    A text's density is the weight of its matches over the square root of its number of words plus ``LENGTH_PRIOR``:
+    stray matches fade in a long text, but padding does not easily wash out abuse. The score rises with the density
+    from 0 towards 1, and is one half at ``half_density``.
     """
 
     terms: Mapping[str, float]
     exceptions: tuple[str, ...] = EXCEPTION_PHRASES
-    half_density: float = 0.005
+    half_density: float = 0.08
 
     def assess(self, text: Column | str) -> Column:
         """A struct of ``score``, ``density`` and ``n_matches``; all are 0 for a null or empty text.
@@ -137,7 +141,7 @@ class Lexicon:
         rows = []
         for text in unmasked(strings(texts)):
             weights = self._matched_weights(text)
-            density = sum(weights) / (text.count(" ") - 1 + LENGTH_PRIOR)
+            density = sum(weights) / math.sqrt(text.count(" ") - 1 + LENGTH_PRIOR)
             odds = (density / self.half_density) ** _STEEPNESS
             rows.append((odds / (1 + odds), density, len(weights)))
         return pa.array(rows, pa.struct({"score": pa.float64(), "density": pa.float64(), "n_matches": pa.int32()}))
@@ -167,9 +171,8 @@ def fit_lexicon(
         if not learned:
             return base
         lexicon = replace(base, terms={**learned, **base.terms})
-        [[typical]] = examples.where("label = 1").agg(F.median(lexicon.assess("text")["density"])).collect()
-    typical_odds = _TYPICAL_TOXIC_SCORE / (1 - _TYPICAL_TOXIC_SCORE)
-    return replace(lexicon, half_density=typical / typical_odds ** (1 / _STEEPNESS) or base.half_density)
+        assessed = examples.select("label", lexicon.assess("text")["density"].alias("density")).toArrow()
+    return replace(lexicon, half_density=_half_density(assessed["density"].to_numpy(), assessed["label"].to_numpy()))
 
 
 def keep_civil(docs: DataFrame, lexicon: Lexicon, threshold: float) -> DataFrame:
@@ -186,7 +189,11 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 
 
 def _marked_terms(work: Workspace, examples: DataFrame, min_mentions: int, min_ratio: float) -> dict[str, float]:
-    """Weigh each term by the share of its toxic mentions that the clean rate does not explain, less for rare terms."""
+    """A term weighs the cube of the share of its mentions that are toxic, counting one more clean mention.
+
+    A stem is kept only where toxic words branch off it. If most go on with the same letter, the longer term says as
+    much and matches fewer harmless words.
+    """
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
     listed = examples.select("label", text_function(_distinct_words, "array<string>")("text").alias("words"))
@@ -195,8 +202,18 @@ def _marked_terms(work: Workspace, examples: DataFrame, min_mentions: int, min_r
     [[all_toxic, all_clean]] = words.agg(*sums).collect()
     if not all_toxic or not all_clean:
         return {}
-    stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in STEM_LENGTHS)
-    terms = words.select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), toxic, clean)
+    cut = words.withColumn("size", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.length(word) >= F.col("size"))
+    stem = F.concat(F.left(word, F.col("size")), F.lit("*")).alias("word")
+    branches = cut.groupBy(stem, F.left(word, F.col("size") + 1)).agg(*sums)
+    stems = branches.groupBy("word").agg(*sums, F.max(toxic).alias("largest")).where(2 * F.col("largest") <= toxic)
     by_chance = (clean + 1) * (all_toxic / all_clean)
-    marked = terms.groupBy("term").agg(*sums).where((toxic >= min_mentions) & (toxic >= min_ratio * by_chance))
-    return dict(marked.select("term", (toxic - by_chance) / (toxic + min_mentions)).collect())
+    marked = words.union(stems.drop("largest")).where((toxic >= min_mentions) & (toxic >= min_ratio * by_chance))
+    return dict(marked.select(word, (toxic / (toxic + clean + 1)) ** 3).collect())
+
+
+def _half_density(densities: np.ndarray, labels: np.ndarray) -> float:
+    """The half-way density under which the scores of the examples with a match have the lowest log loss."""
+    choices = np.geomspace(0.005, 1, 200)
+    logits = _STEEPNESS * np.log(densities[densities > 0] / choices[:, None])
+    losses = np.logaddexp(0, logits) - _TOXIC_TARGET * labels[densities > 0] * logits
+    return float(choices[losses.sum(axis=1).argmin()])
