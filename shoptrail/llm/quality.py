@@ -7,9 +7,9 @@ temperature fitted on rows that the network never saw turns the logit into a cal
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,10 @@ from shoptrail.llm.text import WHITESPACE, Words, slices, split_runs, text_funct
 # Tokens share word vectors by hash, which bounds the table whatever the vocabulary.
 VOCABULARY_BITS = 15
 DIMENSIONS = 64
-POOLED_SIZE = DIMENSIONS + 4
+POOLED_SIZE = DIMENSIONS + 6
 
 _ENTRIES_PER_SIDE = 3
 _TABLE_PARTS = 64
-_POOLING_BLOCK = 4096
 
 
 def _byte_class(byte: int) -> int:
@@ -101,7 +100,7 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def _table_rows(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - VOCABULARY_BITS)).astype(np.intp)
+    return (hashes >> (64 - VOCABULARY_BITS)).astype(np.int32)
 
 
 def _add_neighbours(table: np.ndarray, words: Words) -> None:
@@ -121,20 +120,18 @@ def _add_neighbours(table: np.ndarray, words: Words) -> None:
 
 
 def pooled(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean word vector, its length, the mean cosine of neighbours, and two measures of size.
+    """Per text: its mean word vector and that vector's length, how repetitive its vectors are, and how many.
 
-    Repetition shows in the length of the mean and in the likeness of neighbours, whatever word is repeated.
+    A mean hides repetition, so the pooling also gives the shares of vectors that are distinct, that equal the one
+    before, and that equal the last but one.
     """
     hashes, offsets = split_runs(texts, _TOKEN_BYTES)
-    rows = _table_rows(hashes)
-    sums, likeness = np.zeros((len(texts), DIMENSIONS)), np.zeros(len(texts))
-    for text, (start, stop) in enumerate(pairwise(offsets.tolist())):
-        for block in range(start, stop, _POOLING_BLOCK):
-            vectors = word_vectors.take(rows[block : min(block + _POOLING_BLOCK + 1, stop)], axis=0)
-            sums[text] += vectors[:_POOLING_BLOCK].sum(axis=0)
-            likeness[text] += np.vdot(vectors[:-1], vectors[1:])
-    counts = np.diff(offsets)
-    shares = (counts > 0) / np.maximum(counts, 1)
-    means = sums * shares[:, None]
-    columns = [means, np.linalg.norm(means, axis=1), likeness * shares, np.log1p(counts), np.sqrt(shares)]
-    return np.column_stack(columns).astype(np.float32)
+    poolings = np.zeros((len(texts), POOLED_SIZE), np.float32)
+    for pooling, rows in zip(poolings, np.split(_table_rows(hashes), offsets[1:-1])):
+        if size := len(rows):
+            distinct, counts = np.unique(rows, return_counts=True)
+            mean = counts.astype(np.float32) @ word_vectors.take(distinct, axis=0) / size
+            echoes = (np.count_nonzero(rows[lag:] == rows[:-lag]) / size for lag in (1, 2))
+            pooling[:DIMENSIONS] = mean
+            pooling[DIMENSIONS:] = math.sqrt(mean @ mean), len(distinct) / size, *echoes, math.log1p(size), size**-0.5
+    return poolings
