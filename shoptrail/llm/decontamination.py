@@ -11,9 +11,11 @@ Case, punctuation and invisible characters are ignored. The index travels to the
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import as_lists
 from shoptrail.llm.shingles import SHINGLE_WORDS
-from shoptrail.llm.simhash import HammingIndex, fingerprints, running_votes
+from shoptrail.llm.simhash import HammingIndex, fingerprint, sliding_fingerprints
 from shoptrail.llm.text import Words, fold_texts, letters_and_digits, ngram_hashes, split_words, strings, text_function
 from shoptrail.sources.staging import Workspace, materialize
 
@@ -32,7 +34,7 @@ MAX_INDEX_WORDS = 500_000
 
 # An edited word changes only two pairs, so fingerprints stay near while shingle similarity is still falling.
 FEATURE_WORDS = 2
-_WINDOWS_AT_ONCE = 2**17
+_WINDOWS_AT_ONCE = 2**16
 _LEAK_FIELDS = {"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()}
 _LEAKS = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 
@@ -65,46 +67,45 @@ class LeakFinder:
         return text_function(self._leaks, _LEAKS)(text)
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[np.ndarray, HammingIndex]]:
-        """By length in words: the numbers of the items, and the index of their fingerprints."""
-        by_length = defaultdict(list)
+    def _indexes(self) -> dict[int, tuple[list[int], HammingIndex]]:
+        """By rising number of features: the numbers of the items with so many, and the index of their fingerprints."""
+        by_size = defaultdict(list)
         for number, item in enumerate(self._items):
-            by_length[len(item.words)].append(number)
+            by_size[len(item.words) - FEATURE_WORDS + 1].append(number)
         return {
-            length: (
-                np.array(numbers),
-                HammingIndex(np.concatenate([_fingerprint(self._items[at].words) for at in numbers]), self._radius),
-            )
-            for length, numbers in by_length.items()
+            size: (numbers, HammingIndex(_fingerprints(self._items[number].words for number in numbers), self._radius))
+            for size, numbers in sorted(by_size.items())
         }
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, start, stop and item of every window whose fingerprint is within the radius of the item's."""
-        features, offsets = ngram_hashes(words.hashes, FEATURE_WORDS), words.offsets
-        longest, sizes = max(self._indexes, default=0), np.diff(offsets)
+    def _near_windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The text, start, stop and item of every item-sized window whose fingerprint is near the item's."""
+        features, longest = ngram_hashes(words.hashes, FEATURE_WORDS), max(self._indexes, default=0)
+        offsets = words.offsets.tolist()
         for first in range(0, len(features), _WINDOWS_AT_ONCE):
-            votes = running_votes(features[first : first + _WINDOWS_AT_ONCE + longest], longest)
-            for length, (numbers, index) in self._indexes.items():
-                after = votes[length - FEATURE_WORDS + 1 :][:_WINDOWS_AT_ONCE]
-                starts, found = index.search(fingerprints(votes[: len(after)], after))
-                for start, number in zip((first + starts).tolist(), numbers[found].tolist()):
-                    text = int(offsets.searchsorted(start, "right")) - 1
-                    if start + length <= offsets[text + 1]:
-                        yield text, start, start + length, number
-
-        short = np.flatnonzero((sizes >= SHINGLE_WORDS) & (sizes < longest))
-        if len(short):
-            whole = np.concatenate([_fingerprint(words.hashes[offsets[text] : offsets[text + 1]]) for text in short])
-            for length, (numbers, index) in self._indexes.items():
-                if (shorter := sizes[short] < length).any():
-                    places, found = index.search(whole[shorter])
-                    for text, number in zip(short[shorter][places].tolist(), numbers[found].tolist()):
-                        yield text, int(offsets[text]), int(offsets[text + 1]), number
+            stretch = features[first : first + _WINDOWS_AT_ONCE + longest]
+            for size, windows in sliding_fingerprints(stretch, self._indexes):
+                numbers, index = self._indexes[size]
+                for place, found in index.search(windows[:_WINDOWS_AT_ONCE]):
+                    start, stop = first + place, first + place + size + FEATURE_WORDS - 1
+                    text = bisect_right(offsets, start) - 1
+                    if stop <= offsets[text + 1]:
+                        yield text, start, stop, numbers[found]
+
+    def _near_short_texts(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The same for whole texts and the items that are longer than they are."""
+        lengths, offsets = np.diff(words.offsets), words.offsets.tolist()
+        sizes = lengths - FEATURE_WORDS + 1
+        short = np.flatnonzero((lengths >= SHINGLE_WORDS) & (sizes < max(self._indexes, default=0))).tolist()
+        whole = _fingerprints(words.hashes[offsets[text] : offsets[text + 1]] for text in short)
+        for size, (numbers, index) in self._indexes.items() if short else ():
+            for place, found in index.search(whole):
+                if sizes[text := short[place]] < size:
+                    yield text, offsets[text], offsets[text + 1], numbers[found]
 
     def _leaks(self, texts: pa.Array) -> pa.Array:
         words = _plain_words(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for text, start, stop, number in self._candidates(words):
+        for text, start, stop, number in chain(self._near_windows(words), self._near_short_texts(words)):
             item = self._items[number]
             so_far = best[text][number][-1] if number in best[text] else 0.0
             similarity = item.similarity(words.hashes[start:stop]) if so_far < 1 else 0.0
@@ -144,9 +145,8 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return ngram_hashes(words, SHINGLE_WORDS).view(np.int64)
 
 
-def _fingerprint(words: np.ndarray) -> np.ndarray:
-    votes = running_votes(ngram_hashes(words, FEATURE_WORDS), len(words))
-    return fingerprints(votes[:1], votes[-1:])
+def _fingerprints(texts: Iterable[np.ndarray]) -> np.ndarray:
+    return np.array([fingerprint(ngram_hashes(words, FEATURE_WORDS)) for words in texts], np.uint64)
 
 
 def _hashed_items(texts: pa.Array) -> pa.Array:

@@ -1,29 +1,78 @@
-"""SimHash fingerprints of sliding windows (Charikar, 2002), and multi-index search among them (Norouzi et al., 2012)."""
+"""SimHash fingerprints of sliding windows (Charikar, 2002), and multi-index search among them (Norouzi et al., 2012).
+
+A fingerprint has each bit that most of a window's feature hashes have. The 64 counts behind it are kept as *planes*:
+plane ``k`` is one 64-bit word per window with binary digit ``k`` of every count, so adding takes a few bitwise
+operations for all 64 at once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 from shoptrail.llm.arrays import ranges
 
 BLOCKS = 4
 _BLOCK_VALUES = 2 ** (64 // BLOCKS)
+_BLOCK_STARTS = np.arange(BLOCKS) * _BLOCK_VALUES
+
+Planes = list[np.ndarray]
+
+
+def fingerprint(features: np.ndarray) -> np.uint64:
+    """The fingerprint of all these feature hashes together."""
+    counts = np.unpackbits(features.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+    return np.packbits(counts > len(features) // 2).view(np.uint64)[0]
 
 
-def running_votes(features: np.ndarray, longest_window: int) -> np.ndarray:
-    """Row ``i`` sums, for each of the 64 bits, the votes of +1 or -1 of the first ``i`` feature hashes.
+def sliding_fingerprints(features: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the rising ``sizes`` that fits, the fingerprints of all windows of that many features.
 
-    The sums wrap around in the narrowest type that still gets their differences over a window right.
+    The counts of one size are extended to the next, so many close sizes cost little more each than a single step.
     """
-    votes = np.zeros((len(features) + 1, 64), np.min_scalar_type(-longest_window - 1))
-    bits = np.unpackbits(np.ascontiguousarray(features).view(np.uint8)).view(np.int8).reshape(-1, 64)
-    np.cumsum(2 * bits - 1, axis=0, dtype=votes.dtype, out=votes[1:])
-    return votes
+    counts: Planes = []
+    reached = 0
+    for size in sizes:
+        if size > len(features):
+            return
+        counts = _joined(counts, _window_counts(features[reached:], size - reached), size)
+        reached = size
+        yield size, _exceeds(counts, size // 2)
 
 
-def fingerprints(votes_before: np.ndarray, votes_after: np.ndarray) -> np.ndarray:
-    """The fingerprints of the windows between rows of :func:`running_votes`: each bit by the majority."""
-    return np.packbits(votes_after - votes_before > 0).view(np.uint64)
+def _window_counts(features: np.ndarray, size: int) -> Planes:
+    if size == 1:
+        return [features]
+    half = _window_counts(features, size // 2)
+    counts = _joined(half, [plane[size // 2 :] for plane in half], size)
+    return _joined(counts, [features[size - 1 :]], size) if size % 2 else counts
+
+
+def _joined(front: Planes, back: Planes, size: int) -> Planes:
+    """The counts of windows of ``size`` features from those of their two parts, by a ripple-carry adder."""
+    front, total, carry = [plane[: len(back[0])] for plane in front], [], []
+    for digit in range(size.bit_length()):
+        match [*front[digit : digit + 1], *back[digit : digit + 1], *carry]:
+            case [one]:
+                total.append(one)
+                carry = []
+            case [one, two]:
+                total.append(one ^ two)
+                carry = [one & two]
+            case [one, two, three]:
+                either = one ^ two
+                total.append(either ^ three)
+                carry = [one & two | either & three]
+    return total
+
+
+def _exceeds(counts: Planes, limit: int) -> np.ndarray:
+    """The bits whose count is above ``limit``, comparing from the lowest digit up."""
+    above = np.zeros_like(counts[0])
+    for digit, plane in enumerate(counts):
+        (np.bitwise_and if limit >> digit & 1 else np.bitwise_or)(above, plane, out=above)
+    return above
 
 
 class HammingIndex:
@@ -37,22 +86,21 @@ class HammingIndex:
         self._indexed, self._radius = indexed, radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // BLOCKS]
-        self._tables = []
-        for block in indexed.view(np.uint16).reshape(-1, BLOCKS).T:
-            keys = (block[:, None] ^ flips).ravel()
-            order, occupied = np.argsort(keys), np.zeros(_BLOCK_VALUES, bool)
-            occupied[keys] = True
-            self._tables.append((occupied, keys[order], (order // len(flips)).astype(np.int32)))
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the query and of the indexed fingerprint, once for each pair within the radius."""
-        pairs = []
-        for block, (occupied, keys, owners) in zip(queries.view(np.uint16).reshape(-1, BLOCKS).T, self._tables):
-            asking = np.flatnonzero(occupied.take(block))
-            values = block[asking]
-            starts = keys.searchsorted(values)
-            counts = keys.searchsorted(values, "right") - starts
-            asking, found = np.repeat(asking, counts), owners[ranges(starts, counts)]
-            near = np.bitwise_count(queries[asking] ^ self._indexed[found]) <= self._radius
-            pairs.append(asking[near] * len(self._indexed) + found[near])
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self._indexed))
+        keys = ((indexed.view(np.uint16).reshape(-1, 1, BLOCKS) ^ flips[:, None]) + _BLOCK_STARTS).ravel()
+        self._owners = (np.argsort(keys) // (len(flips) * BLOCKS)).astype(np.int32)
+        self._keys, self._counts = np.unique(keys, return_counts=True)
+        self._starts = np.cumsum(self._counts) - self._counts
+        self._occupied = np.zeros((BLOCKS, _BLOCK_VALUES), bool)
+        self._occupied.flat[self._keys] = True
+
+    def search(self, queries: np.ndarray) -> list[tuple[int, int]]:
+        """The places of the query and of the indexed fingerprint, for each pair within the radius, in order."""
+        blocks, filed = queries.view(np.uint16).reshape(-1, BLOCKS).T, np.empty((BLOCKS, len(queries)), bool)
+        for occupied, values, out in zip(self._occupied, blocks, filed):
+            occupied.take(values, out=out, mode="clip")
+        block, asking = np.divmod(np.flatnonzero(filed), len(queries))
+        entries = self._keys.searchsorted(blocks[block, asking] + block * _BLOCK_VALUES)
+        counts = self._counts[entries]
+        asking, found = asking.repeat(counts), self._owners[ranges(self._starts[entries], counts)]
+        near = np.bitwise_count(queries[asking] ^ self._indexed[found]) <= self._radius
+        return sorted(set(zip(asking[near].tolist(), found[near].tolist())))
