@@ -131,13 +131,13 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """
     by_id = groups.where("doc_id is not null").groupBy("doc_id", "kept").count()
     special = materialize(by_id.where("not kept or count > 1"))
-    single = docs.join(special.select("doc_id"), "doc_id", "anti")
-    repeated = special.where("kept").select("doc_id")
-    if not repeated.isEmpty():
-        rows = docs.join(repeated, "doc_id", "semi").select("doc_id", F.struct("*").alias("row"))
-        chosen = F.max_by("row", F.coalesce("row.text", F.lit("")))
-        single = single.unionByName(rows.groupBy("doc_id").agg(chosen.alias("row")).select("row.*"))
-    return single.select(*(single[single.columns.index(name)] for name in docs.columns))
+    listed, repeated = docs["doc_id"] == special["doc_id"], special.where("kept")
+    single = docs.join(special, listed, "anti")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(repeated, listed, "semi").select("doc_id", F.struct("*").alias("row"))
+    chosen = F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
+    return single.union(rows.groupBy("doc_id").agg(chosen).select("row.*"))
 
 
 def _candidates(work: Workspace, originals: DataFrame) -> DataFrame:

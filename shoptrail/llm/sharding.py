@@ -34,10 +34,10 @@ def write_shards(docs: DataFrame, path: str, shards: int, *, stratum: str = "sou
     spark, rows = docs.sparkSession, docs.drop("shard", "slot")
     total = rows.count()
     buckets = min(4 * math.isqrt(total) + 1, MAX_BUCKETS)
-    keyed = docs.select(
+    keyed = rows.select(
         F.xxhash64(F.lit(seed), F.lit("stratum"), stratum).alias("stratum"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        F.struct(*(docs[docs.columns.index(name)] for name in rows.columns)).alias("row"),
+        F.struct("*").alias("row"),
     )
     with Workspace(spark) as work, shuffles_freed(spark):
         ordered = _with_position(work.store(_with_fraction(keyed, buckets)), buckets)
