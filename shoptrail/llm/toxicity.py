@@ -89,7 +89,7 @@ def _skeleton(character: str) -> str:
 
 def unmasked(texts: Iterable[str]) -> list[str]:
     """The texts in the one spelling in which they are matched: folded words with a space on either side."""
-    return fold_texts([_DOLLAR_IN_WORD.sub("s", _AT_IN_WORD.sub("a", text)) for text in texts], _skeleton)
+    return fold_texts([_AT_IN_WORD.sub("a", _DOLLAR_IN_WORD.sub("s", text)) for text in texts], _skeleton)
 
 
 @dataclass(frozen=True)
