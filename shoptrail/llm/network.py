@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from shoptrail.llm.arrays import sigmoid
 
@@ -43,13 +44,18 @@ class Network:
         return sigmoid(self.logits(inputs) / self.temperature)
 
 
-def fit_network(inputs: np.ndarray, labels: np.ndarray, *, units: int = 32, steps: int = 1500, seed: int = 0) -> Network:
-    """Train by Adam on most examples and calibrate on the rest. Without examples, every probability is one half."""
+def fit_network(
+    inputs: np.ndarray, labels: np.ndarray, scales: ArrayLike = 1, *, units: int = 32, steps: int = 1500, seed: int = 0
+) -> Network:
+    """Train by Adam on most examples and calibrate on the rest. Without examples, every probability is one half.
+
+    Inputs are standardised to these ``scales``. Under weight decay, a smaller one needs more evidence to count.
+    """
     random, width = np.random.default_rng(seed), inputs.shape[1]
     layers = random.normal(0, width**-0.5, (width, units)), np.zeros(units), np.zeros(units), np.zeros(1)
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), *layers)
-    network = Network(inputs.mean(axis=0, dtype=float), inputs.std(axis=0, dtype=float) + 1e-6, *layers)
+    network = Network(inputs.mean(axis=0, dtype=float), (inputs.std(axis=0, dtype=float) + 1e-6) / scales, *layers)
     calibrating, training = np.split(random.permutation(len(labels)), [len(labels) // CALIBRATION_ONE_IN])
     _train(network, network.standardised(inputs[training]), labels[training], steps, random)
     return replace(network, temperature=fit_temperature(network.logits(inputs[calibrating]), labels[calibrating]))

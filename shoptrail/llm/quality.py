@@ -27,6 +27,8 @@ POOLED_SIZE = DIMENSIONS + 6
 
 _ENTRIES_PER_SIDE = 3
 _TABLE_PARTS = 64
+# The many coordinates of the mean must not drown the few other poolings.
+_INPUT_SCALES = np.where(np.arange(POOLED_SIZE) < DIMENSIONS, 0.25, 1)
 
 
 def _byte_class(byte: int) -> int:
@@ -69,7 +71,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, max_labelled_rows:
     examples = sample.select("doc_id", "label", text_function(features, "binary")("text").alias("features"))
     gathered = examples.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     inputs = unpacked(gathered["features"], np.float32)[0].reshape(-1, POOLED_SIZE)
-    return QualityModel(vectors, fit_network(inputs, gathered["label"].to_numpy()))
+    return QualityModel(vectors, fit_network(inputs, gathered["label"].to_numpy(), _INPUT_SCALES))
 
 
 def fit_word_vectors(docs: DataFrame) -> np.ndarray:
