@@ -47,7 +47,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class Workspace:
-    """The intermediate tables of a computation with many steps, kept on shared storage until its ``with`` block ends."""
+    """The intermediate tables of a computation, kept on shared storage until its ``with`` block ends."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
@@ -92,7 +92,7 @@ class Workspace:
 
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later garbage collection."""
+    """Have Spark drop the shuffle files of each write in the block when it ends, not at a later garbage collection."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
