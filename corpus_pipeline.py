@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. The filters
 return their input's columns, whatever other columns it has, and an empty table passes through all stages.
+
+Run it as ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.llm.decontamination import keep_uncontaminated
@@ -13,6 +17,7 @@ from shoptrail.llm.language import fit_language_model, keep_identified
 from shoptrail.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from shoptrail.llm.queries import TOXIC_FROM, production_tokenizer, read_labels, read_table, round_trip
 from shoptrail.llm.toxicity import fit_lexicon, keep_civil
+from shoptrail.session import start_spark
 from shoptrail.sources.staging import Workspace, materialize
 
 
@@ -62,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 work.release(docs)
             docs = kept
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("source", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(start_spark(), options.source).write.parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()

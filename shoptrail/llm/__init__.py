@@ -2,10 +2,3 @@
 
 Each operator has a module of its own, and :mod:`shoptrail.llm.queries` applies them to a folder of tables.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code they run, so executors need the third-party libraries but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

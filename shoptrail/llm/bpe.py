@@ -43,7 +43,8 @@ class BytePairTokenizer:
     """A byte-level BPE vocabulary, with or without a mark for word ends.
 
     Results are those of the ``tokenizers`` library without added special tokens, truncation or padding. A file that
-    asks for a step which is not implemented here is refused with ``ValueError``.
+    asks for a step which is not implemented here is refused with ``ValueError``. Encoding and decoding are column
+    functions, so repeated rows get equal results, and neither other columns nor an empty table matter.
     """
 
     def __init__(self, definition: dict) -> None:

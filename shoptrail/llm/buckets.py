@@ -42,7 +42,7 @@ def remaining_links(
     if not work.row_count(suspects):
         return None
     still_unsettled = _in_mixed_buckets(work, unsettled.join(work.lookup(suspects, "node"), "node", "semi"))
-    placed = _in_blocks(work, work.store(suspects.join(still_unsettled, ["node", "component"])))
+    placed = _in_blocks(work, work.store(suspects.join(still_unsettled, ["node", "component"]), long_rows=True))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _joining_links(tile, min_percent)
@@ -81,7 +81,7 @@ def _suspects(work: Workspace, texts: DataFrame, min_percent: int, shingle_words
     sharing = occurrences.join(work.lookup(shared, "shingle"), "shingle", "semi")
     gathered = sharing.groupBy(*owners).agg(F.array_distinct(F.collect_list("shingle")).alias("shared"))
     enough = 100 * F.size("shared").cast("long") >= min_percent * F.col("n_shingles").cast("long")
-    return work.store(gathered.where(enough).drop("variant"))
+    return work.store(gathered.where(enough).drop("variant"), long_rows=True)
 
 
 def _in_blocks(work: Workspace, suspects: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from shoptrail.sources.staging import Workspace
 def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     """Store ``node`` and ``component``, the smallest node reachable, for each node that is not itself that smallest.
 
-    ``links`` has two columns of nodes, in either direction. In each round every node takes its smallest neighbour
+    ``links`` has two columns of nodes, in either direction. In each pass every node takes its smallest neighbour
     as parent; its edge to the parent moves to the grandparent, and its other edges move to the parents of their
     ends (Liu and Tarjan, 2019). Paths halve and edges never multiply, until only stars remain. A node's edges meet
     only in a partial aggregate and a splittable join, so no task gathers a hub's neighbours.

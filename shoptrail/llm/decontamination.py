@@ -122,7 +122,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, *, radius: int = 11, min_s
     equals, and its ``similarity``. A verbatim copy is always found; an edited one if its fingerprint is within
     ``radius`` bits. A text shorter than an item is one window. Texts of any length are searched whole. Null texts
     and texts or items of fewer words than a shingle match nothing. Every row of ``docs`` is kept and judged on its
-    own, repeated items count once, and an item may lack an id.
+    own, repeated items count once, an item may lack an id, and either table may be empty.
     """
     finders = _finders(benchmark, radius, min_similarity)
     docs = docs.withColumn("leaks", next(finders).leaks("text"))
@@ -151,7 +151,8 @@ def _fingerprints(texts: Iterable[np.ndarray]) -> np.ndarray:
 
 def _hashed_items(texts: pa.Array) -> pa.Array:
     hashes, offsets = _plain_words(texts)
-    shingles = pa.array([np.unique(_shingles(words)) for words in np.split(hashes, offsets[1:-1])], pa.list_(pa.int64()))
+    distinct = [np.unique(_shingles(words)) for words in np.split(hashes, offsets[1:-1])]
+    shingles = pa.array(distinct, pa.list_(pa.int64()))
     return pa.StructArray.from_arrays([as_lists(hashes.view(np.int64), offsets), shingles], ["words", "shingles"])
 
 

@@ -70,7 +70,7 @@ def similar_vector_groups(vectors: DataFrame, *, min_cosine: float = 0.9) -> Dat
     equal vectors always are. The component is named after its smallest integer ``vec_id``, and that row is kept.
     Vectors that are null, empty or zero or hold a null or non-finite value link with nothing, nor do vectors of
     different lengths, nor does a row without an id, whose component is null. Rows that repeat an id are one vector,
-    the one that sorts last. Other columns are ignored.
+    the one that sorts last. Other columns are ignored, and an empty table has no groups.
     """
     given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

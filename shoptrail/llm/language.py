@@ -75,6 +75,7 @@ def fit_language_model(
     Document frequencies and rejection limits cover all rows, repeated ones as often as they occur. Only the
     clustering sees a sample, of at most ``sample_per_language`` distinct texts. A text will be rejected if its
     cosine is below ``tolerance`` times the mean cosine of training texts of its size and predicted language.
+    An empty table gives a model without languages.
     """
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("lang is not null")
     sizes = dict(labelled.groupBy("lang").count().collect())

@@ -27,6 +27,8 @@ EM_PASSES = 40
 # For fitting, estimates are rounded to this many levels per factor of two, which bounds the number of distinct cases.
 _LEVELS_PER_OCTAVE = 2
 _ZERO_LEVEL = 255
+# A case is one 64-bit number, with a byte for the level of each order.
+MAX_ORDER = 6
 _SCORES = "doc_id long, trained_on boolean, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -46,10 +48,10 @@ def score_corpus(docs: DataFrame, train_on: Column, *, order: int = 3, deleted_o
     that a null or empty text has. Each row, also one that repeats another or has no id, counts and gets ``doc_id``,
     ``trained_on``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the log10 probability of its whole
     text) and ``unigram_score`` (the same by add-one unigrams). Unknown words share one place in the vocabulary, so
-    without training rows both scores are 0. Other columns are ignored.
+    without training rows both scores are 0. Other columns are ignored, and an empty table has no scores.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
     deleted = F.pmod(F.xxhash64("doc_id"), F.lit(deleted_one_in)) == 0
     role = F.when(train_on & deleted, DELETED).when(train_on, RETAINED).otherwise(UNCOUNTED)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), role.alias("role"))
@@ -149,7 +151,8 @@ def _fit_weights(chunks: DataFrame, answers: DataFrame, retained: _Counted) -> n
         return pa.table({"bucket": [bucket], "weights": [fitted]})
 
     asked = answers.drop("counts").where(F.length("retained.small") > 0)
-    cases = _per_chunk(chunks.where(F.col("role") == DELETED), asked, count_cases, "bucket long, levels long, tokens long")
+    deleted = chunks.where(F.col("role") == DELETED)
+    cases = _per_chunk(deleted, asked, count_cases, "bucket long, levels long, tokens long")
     summed = cases.groupBy("bucket", "levels").agg(F.sum("tokens").alias("tokens"))
     fitted = dict(summed.groupBy("bucket").applyInArrow(fit_bucket, "bucket long, weights array<double>").collect())
 

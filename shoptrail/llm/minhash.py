@@ -92,7 +92,7 @@ def near_duplicate_groups(
     threshold included. The component is named after its smallest integer ``doc_id``, and that document is kept.
     Texts of any length are compared whole. A null or blank text links with nothing, and so does a row without an id,
     whose component is null. Rows that repeat an id are one document with the links of all its texts. Other columns
-    are ignored.
+    are ignored, and an empty table has no groups.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
@@ -106,7 +106,7 @@ def near_duplicate_groups(
         copies = comparable.join(copied, "digest").select("node", "original")
 
         candidates = _candidates(work, originals)
-        texts = work.store(docs.join(work.lookup(candidates, "node"), "node", "semi"))
+        texts = work.store(docs.join(work.lookup(candidates, "node"), "node", "semi"), long_rows=True)
         links = _links_to_centres(work, candidates, texts, min_percent, minhash.shingle_words)
         components = connected_components(work, copies.union(links))
 

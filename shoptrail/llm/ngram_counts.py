@@ -142,7 +142,8 @@ def counts_by_token(chunk: Chunk, answers: pa.Table, size: int, column: str) ->
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Most counts fit one byte. The byte 255 stands for the next of the large ones, which are kept apart."""
     large = np.flatnonzero(counts >= 255)
-    cells = packed(np.minimum(counts, 255).astype(np.uint8), offsets), packed(counts[large], large.searchsorted(offsets))
+    small = np.minimum(counts, 255).astype(np.uint8)
+    cells = packed(small, offsets), packed(counts[large], large.searchsorted(offsets))
     return pa.StructArray.from_arrays(cells, ["small", "large"])
 
 

@@ -54,7 +54,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
     found = fit_language_model(docs.where(~held_out)).predict("text")
     predicted = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+    language = F.col("found.lang").alias("lang_pred")
+    return predicted.select("doc_id", "held_out", language, "found.score", "found.rejected")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

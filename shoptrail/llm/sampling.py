@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.measures import drawn
+
 
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves ``remainder``. A null id is in no fold."""
@@ -18,5 +20,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     counts as 1. The ids are drawn first and broadcast, so no text is shuffled.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    drawn = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    thinned = known.where(drawn(max(known.count() // (2 * max_rows), 1), "doc_id"))
+    chosen = thinned.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -9,7 +9,7 @@ WITH RECURSIVE split AS (
 shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[place:place + 4], ' ') FOR place IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split
     WHERE len(words) > 0
 ),

@@ -161,7 +161,8 @@ def fit_lexicon(
     ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and ``label`` (1: toxic). At most
     ``max_labelled_rows`` labelled documents are used, with copies and most near copies counting once. Every term is
     kept that toxic texts mention at least ``min_mentions`` times and at ``min_ratio`` times the rate of clean ones.
-    Without examples of both labels, ``base`` is returned.
+    Null labels and other columns are ignored. Without examples of both labels, as from an empty table, ``base`` is
+    returned.
     """
     with Workspace(docs.sparkSession) as work:
         sample = labelled_sample(docs, labels, max_labelled_rows)

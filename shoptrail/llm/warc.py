@@ -49,6 +49,7 @@ def archive_pages(
     least ``min_revisit_bytes``, the one with the largest id is the response, and the others are revisits of it.
     A null URL becomes ``about:blank``, and control characters in a URL are escaped. A page without an id has no id
     field and sorts lowest. Rows that are equal in all three columns make one record; other columns are ignored.
+    An empty table makes an archive without records.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     bodies = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"))
@@ -84,7 +85,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     address = F.col("address")
     damage = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex(address)))
     verified = F.when(_address("payload") == address, F.col("payload")).otherwise(damage)
-    filled = heads.where(address.isNotNull()).join(payloads, "address", "left").select("head", verified.alias("payload"))
+    joined = heads.where(address.isNotNull()).join(payloads, "address", "left")
+    filled = joined.select("head", verified.alias("payload"))
     bare = heads.where(address.isNull()).select("head", F.lit(b"").alias("payload"))
     return filled.unionByName(bare).withColumn("record", F.concat("head", "payload", F.lit(RECORD_END)))
 
@@ -153,7 +155,7 @@ def _address(payload: str) -> Column:
 
 
 def _write(heads: DataFrame, payloads: DataFrame, path: str) -> None:
-    """Payloads go first, so that no head is ever without its payload. Each task drops its repeats before the shuffle."""
+    """Payloads go first, so that no head is ever without its payload. Tasks drop their repeats before the shuffle."""
     distinct = payloads.select(_address("payload").alias("address"), "payload").dropDuplicates(["address"])
     with shuffles_freed(heads.sparkSession):
         distinct.write.parquet(f"{path}/payloads", compression="zstd")

@@ -19,7 +19,7 @@ SYLLABLES = {
 INSULTS = ("grumbak", "snivvet", "blorfa", "blorfo", "blorfin", "blorfus")
 
 LONG_WORD = "x" * 100_000
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "123 456 !?", "\0", "️́", "word", "a\0b \U0001f600 Σ İ", LONG_WORD]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "123 456 !?", "\0", "\ufe0f\u0301", "word", "a\0b \U0001f600 Σ İ", LONG_WORD]
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (

@@ -36,7 +36,7 @@ def test_links_on_either_side_of_the_threshold_across_tiles(spark, monkeypatch):
 
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]
+    usable = [(20, [1e300, 1e300]), *[(21, [1e-300, 1e-300])] * 2, (22, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]
     found = similar_vector_groups(with_clashing_columns(table(spark, VECTORS, [*enumerate(unusable), *usable])))
     alone = [(number, 0, number, True) for number in (*range(12), 22, None)]
     assert_rows(found, [*alone, (20, 1, 20, True), (21, 1, 20, False), (21, 1, 20, False)])
@@ -46,5 +46,6 @@ def test_odd_vectors_and_ids(spark):
 def test_bounds_are_never_below_the_cosine_and_not_far_above(dimensions):
     random = np.random.default_rng(dimensions)
     vectors = np.vstack([random.normal(size=(150, dimensions)), random.standard_cauchy((150, dimensions))])
-    slack = Quantised.of(vectors).cosine_bounds(np.arange(300), np.arange(300)) - unit_rows(vectors) @ unit_rows(vectors).T
+    cosines = unit_rows(vectors) @ unit_rows(vectors).T
+    slack = Quantised.of(vectors).cosine_bounds(np.arange(300), np.arange(300)) - cosines
     assert slack.min() >= 0 and slack[:150, :150].max() < 0.03

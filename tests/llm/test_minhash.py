@@ -18,7 +18,8 @@ def by_brute_force(texts):
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()} for words in split]
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
     links = [(a, b) for a, b, common in overlaps if common and 4 * common >= 3 * (len(sets[a]) + len(sets[b]) - common)]
-    return [(doc, len(sets[doc]), root, doc == root) for doc, root in smallest_reachable(range(len(sets)), links).items()]
+    roots = smallest_reachable(range(len(sets)), links)
+    return [(doc, len(sets[doc]), root, doc == root) for doc, root in roots.items()]
 
 
 def hard_corpus():
@@ -43,7 +44,7 @@ def test_groups_of_copies_boilerplate_chains_and_odd_texts(spark, monkeypatch):
 
 
 def test_repeated_and_missing_ids(spark):
-    rows = [(2, prose(1)), (2, prose(1)), (3, edited(prose(1), 0)), (3, prose(1)), (None, prose(1)), (4, None), (4, "b")]
+    rows = [*[(2, prose(1))] * 2, (3, edited(prose(1), 0)), (3, prose(1)), (None, prose(1)), (4, None), (4, "b")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", rows).select("text", "doc_id"))
     groups = near_duplicate_groups(docs)
     expected = [(2, 2, True)] * 2 + [(3, 2, False)] * 2 + [(None, None, True)] + [(4, 4, True)] * 2

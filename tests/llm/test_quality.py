@@ -57,4 +57,5 @@ def test_network_learns_what_no_line_separates_and_is_calibrated():
 def test_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     logits = random.normal(0, 2, 20_000)
-    assert fit_temperature(3 * logits, (random.random(20_000) < sigmoid(logits)).astype(int)) == pytest.approx(3, rel=0.06)
+    labels = (random.random(20_000) < sigmoid(logits)).astype(int)
+    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.06)

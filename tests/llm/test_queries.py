@@ -18,16 +18,23 @@ TOKENS = "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string"
 COLUMNS = {
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double,rejected:boolean",
     queries.document_toxicity: CLASSIFIED,
-    queries.archived_pages: "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint",
+    queries.archived_pages: (
+        "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint"
+    ),
     queries.document_quality: CLASSIFIED,
     queries.document_tokens: TOKENS,
     queries.duplicate_documents: "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
     queries.document_likelihoods: (
-        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,base_score:double,score:double"
+        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
+        "base_score:double,score:double"
+    ),
+    queries.document_shards: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
     ),
-    queries.document_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
     queries.duplicate_vectors: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
-    queries.benchmark_leaks: "doc_id:bigint,contaminated:boolean,n_items:bigint,item_ids:array<bigint>,similarity:double",
+    queries.benchmark_leaks: (
+        "doc_id:bigint,contaminated:boolean,n_items:bigint,item_ids:array<bigint>,similarity:double"
+    ),
 }
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string",
@@ -51,11 +58,12 @@ def small_tables():
     languages = list(SYLLABLES) * 60
     texts = [prose(number, 80, language) for number, language in enumerate(languages)]
     texts = [text if number in CLEAN else insulting(text, number) for number, text in enumerate(texts)]
-    texts += [edited(texts[1], 3), f"{prose(900)} {ITEM}", "широкая электрификация южных губерний даст толчок", *ODD_TEXTS]
+    texts += [edited(texts[1], 3), f"{prose(900)} {ITEM}", "широкая электрификация южных губерний даст толчок"]
+    texts += ODD_TEXTS
     vectors = [[1.0, 0.0], [2.0, 0.5], [1.0, 0.6], None, [0.0, 0.0], [1.0, None], [-1.0, 0.0]]
     return {
         "documents": [(n, text, *((languages[n], "web") if n < 180 else (None, None))) for n, text in enumerate(texts)],
-        "labels": [(number, int(number in CLEAN), int(number not in CLEAN)) for number in range(180)] + [(183, None, None)],
+        "labels": [(n, int(n in CLEAN), int(n not in CLEAN)) for n in range(180)] + [(183, None, None)],
         "benchmark": [(1, ITEM), (2, None)],
         "pages": [(number, None, text) for number, text in enumerate(texts[:20] * 2 + texts[40:])],
         "embeddings": [(number, vectors[number % 7]) for number in range(len(texts))],
@@ -64,7 +72,8 @@ def small_tables():
 
 def write_tables(spark, folder, rows):
     for name, schema in TABLES.items():
-        pq.write_table(with_clashing_columns(table(spark, schema, rows.get(name, []))).toArrow(), folder / f"{name}.parquet")
+        padded = with_clashing_columns(table(spark, schema, rows.get(name, [])))
+        pq.write_table(padded.toArrow(), folder / f"{name}.parquet")
     return str(folder)
 
 

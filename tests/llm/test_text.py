@@ -30,13 +30,14 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(batch):
 @settings(deadline=None, database=None)
 @given(BATCHES)
 def test_shingle_sets_overlap_as_the_plain_ones_do(batch):
-    plain = [{tuple(words[at : at + 3]) for at in range(max(len(words) - 2, 1))} - {()} for words in map(plain_words, batch)]
+    split = map(plain_words, batch)
+    plain = [{tuple(words[at : at + 3]) for at in range(max(len(words) - 2, 1))} - {()} for words in split]
     hashed = [set(found) for found in shingle_sets(pa.array(batch, pa.string()), 3)]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
 
 
 def test_folding_ignores_case_width_punctuation_and_invisible_characters():
-    folded = fold_texts(["Straße,  STRASSE!", "ｗｉ​de\0x", "", "?!"], letters_and_digits)
+    folded = fold_texts(["Straße,  STRASSE!", "ｗｉ\u200bde\0x", "", "?!"], letters_and_digits)
     assert folded == [" strasse strasse ", " wide x ", " ", " "]
 
 
@@ -48,4 +49,4 @@ def test_slices_cover_a_batch_in_bounded_parts(monkeypatch):
 
 
 def test_bytes_that_are_not_utf8_do_not_stop_a_task():
-    assert strings(pa.array([b"a\xffb", None]).view(pa.string())) == ["a�b", ""]
+    assert strings(pa.array([b"a\xffb", None]).view(pa.string())) == ["a\ufffdb", ""]

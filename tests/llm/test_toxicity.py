@@ -17,7 +17,7 @@ def assessed(spark, lexicon, texts):
 
 
 def test_disguises_are_seen_through(spark):
-    disguised = ["IDIOT!", "1d10t", "іdіοt", "ｉｄｉｏｔ", "id​iot", "1053r", "LOSER$$$", "$cumbag", "tr@$h", "@idiot"]
+    disguised = ["IDIOT!", "1d10t", "іdіοt", "ｉｄｉｏｔ", "id\u200biot", "1053r", "LOSER$$$", "$cumbag", "tr@$h", "@idiot"]
     assert [found.n_matches for found in assessed(spark, LEXICON, disguised)] == [1] * len(disguised)
 
 

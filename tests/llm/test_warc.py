@@ -75,10 +75,12 @@ def test_warc_files_hold_the_same_records(spark, archive, tmp_path, compression)
 
 def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     def record(kind, block):
-        return b"WARC/1.0\r\nX-Odd:  kept \xff\r\ncontent-type:%b\r\ncontent-length:%d\r\n\r\n%b\r\n\r\n" % (kind, len(block), block)
+        header = b"WARC/1.0\r\nX-Odd:  kept \xff\r\ncontent-type:%b\r\ncontent-length:%d" % (kind, len(block))
+        return header + b"\r\n\r\n" + block + b"\r\n\r\n"
 
     image = bytes(range(256))
-    originals = [record(b"image/png", image), record(b"application/http", b"HTTP/1.0 200\r\n\r\n" + image), record(b"x", b"")]
+    blocks = {b"image/png": image, b"application/http": b"HTTP/1.0 200\r\n\r\n" + image, b"text/plain": b""}
+    originals = [record(*block) for block in blocks.items()]
     (tmp_path / "crawl.warc").write_bytes(b"".join(originals))
     archive_records(read_warc_files(spark, f"{tmp_path}/crawl.warc"), f"{tmp_path}/archive")
     restored = read_archive(spark, f"{tmp_path}/archive")
@@ -106,5 +108,5 @@ def test_a_damaged_or_missing_payload_is_an_error(spark, archive, tmp_path, payl
 def test_payloads_below_the_limit_are_all_responses(spark, tmp_path):
     pages = table(spark, PAGES, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")])
     archive_pages(pages, f"{tmp_path}/archive", min_revisit_bytes=3)
-    captures = page_captures(read_archive(spark, f"{tmp_path}/archive")).select("page_id", "record_type", "payload_bytes")
+    captures = page_captures(read_archive(spark, f"{tmp_path}/archive")).drop("response_id", "sha1")
     assert_rows(captures, [(1, "response", 2), (2, "response", 2), (3, "revisit", 0), (4, "response", 3)])
