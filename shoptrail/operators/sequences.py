@@ -1,7 +1,7 @@
 """Work that follows the order of a session's views or a visitor's sessions, without one task per key.
 
 A window over a whole key would put a crawler's views into a single task. Here the rows of a hot key are
-cut into *blocks* that are contiguous in their order. Each block is summed up before the shuffle, and
+cut into *blocks* of consecutive rows. Each block is summed up before the shuffle, and
 from these summaries each block gets one extra *carried* row that stands for all that lies beyond it.
 One ordinary window then serves whole keys and blocks alike.
 """
@@ -9,27 +9,22 @@ One ordinary window then serves whole keys and blocks alike.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.dates import time_slot
-from shoptrail.operators.skew import may_have_hot_keys, with_hot_flag
+from shoptrail.functions.measures import constant
+from shoptrail.operators.skew import with_blocks, with_hot_flag
+from shoptrail.sources.staging import materialize
 
-# Ids are unique, so dropping these many low bits gives blocks of at most 2**18 rows, at most 2**21 such
-# blocks in a coarse block, and at most 2**25 of those in a key, however the ids are spread.
-FINE_BLOCK_BITS = 18
-COARSE_BLOCK_BITS = 39
-
-# A task builds up to 128 arrays at once and cannot spill them, so the blocks for arrays are smaller.
+# Arrays cannot spill, so they need a hard bound. Ids are unique, so dropping these many low bits gives stretches
+# of at most 2**14 rows, at most 2**25 of them in a coarse block, and at most 2**25 of those in a key.
 STRETCH_BITS = 14
+COARSE_BLOCK_BITS = 39
 
-TIME_BLOCK = timedelta(hours=1)
-
-
-def _fine_block(id_column: str) -> Column:
-    return F.shiftright(id_column, FINE_BLOCK_BITS)
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
+_ROW_BITS = 33
 
 
 def _coarse_block(id_column: str) -> Column:
@@ -55,30 +50,30 @@ def with_next(rows: DataFrame, key: str, id_column: str, columns: Sequence[str],
 
     Rows follow each other by their unique ``id_column`` or, given a ``time`` column, by that first.
     """
-    if time:
-        order, blocks = [time, id_column], [F.struct(time, _fine_block(id_column)), time_slot(time, TIME_BLOCK)]
-    else:
-        order, blocks = [id_column], [_fine_block(id_column), _coarse_block(id_column)]
-    flagged = with_hot_flag(rows, key, id_column)
-    return _linked(flagged, key, order, columns, blocks if may_have_hot_keys(rows) else []).drop("hot")
-
-
-def _linked(rows: DataFrame, key: str, order: list[str], columns: Sequence[str], blocks: list[Column]) -> DataFrame:
-    """A block's carried row is the first row of the next block, found by linking the blocks' first rows in turn."""
+    order = [time, id_column] if time else [id_column]
 
     def with_leads(table: DataFrame, window: WindowSpec) -> DataFrame:
         return table.withColumns({f"next_{column}": F.lead(column).over(window) for column in columns})
 
-    if not blocks:
+    cut = with_blocks(rows, key, order)
+    if cut is None:
         return with_leads(rows, Window.partitionBy(key).orderBy(*order))
-
-    block, *coarser = blocks
+    # A block's carried row is the first row of the next block.
     first_row = F.min(F.struct(*dict.fromkeys([*order, *columns]))).alias("first")
-    firsts = rows.where("hot").groupBy(key, "hot", block).agg(first_row).select(key, "hot", "first.*")
-    successors = (F.col(f"next_{column}").alias(column) for column in columns)
-    carried = _linked(firsts, key, order, columns, coarser).select(key, block.alias("_block"), *successors)
+    firsts = cut.where("_hot").groupBy(key, "_block").agg(first_row)
+    successor = F.lead("first").over(Window.partitionBy(key).orderBy("_block"))
+    carried = firsts.select(key, "_block", *(successor[column].alias(column) for column in columns))
     in_block = Window.partitionBy(key, "_block").orderBy("_carried", *order)
-    return _without_carried(with_leads(_with_carried(rows, F.when(F.col("hot"), block), carried), in_block))
+    return _without_carried(with_leads(_with_carried(cut.drop("_hot"), F.col("_block"), carried), in_block))
+
+
+def numbered(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
+    """Add each row's ``number`` from 0 in the ``order`` of all rows, by a parallel sort. Also gives their count."""
+    ordered = materialize(rows.orderBy(*order).withColumn("number", F.monotonically_increasing_id()))
+    task, in_task = F.shiftright("number", _ROW_BITS).cast("int"), F.col("number") % 2**_ROW_BITS
+    sizes = dict(ordered.groupBy(task).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    return ordered.withColumn("number", constant(starts, "array<long>")[task] + in_task), starts[-1]
 
 
 def stretches(rows: DataFrame, key: str, id_column: str, column: str) -> DataFrame:
@@ -143,10 +138,12 @@ def fold_ahead(events: DataFrame, key: str, time: str, folds: Mapping[str, Calla
         frame = window.rowsBetween(Window.unboundedPreceding, last_row)
         return [fold(column).over(frame).alias(column) for column, fold in folds.items()]
 
-    flagged = with_hot_flag(events, key, time)
-    block = time_slot(time, TIME_BLOCK)
-    block_totals = flagged.where("hot").groupBy(key, block.alias("_block")).agg(*folded)
+    cut = with_blocks(events, key, [time])
+    if cut is None:
+        moments = events.groupBy(key, time).agg(*folded)
+        return moments.select(key, time, *folded_over(Window.partitionBy(key).orderBy(F.desc(time))))
+    block_totals = cut.where("_hot").groupBy(key, "_block").agg(*folded)
     carried = block_totals.select(key, "_block", *folded_over(Window.partitionBy(key).orderBy(F.desc("_block")), -1))
-    timeline = _with_carried(flagged.groupBy(key, time, "hot").agg(*folded), F.when(F.col("hot"), block), carried)
+    timeline = _with_carried(cut.groupBy(key, time, "_block").agg(*folded), F.col("_block"), carried)
     backwards = Window.partitionBy(key, "_block").orderBy(F.desc("_carried"), F.desc(time))
     return _without_carried(timeline.select(key, time, "_carried", *folded_over(backwards)))

@@ -6,7 +6,8 @@ result depends on it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import drawn
 from shoptrail.sources.sizes import is_small
+from shoptrail.sources.staging import materialize
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 100_000
 MAX_SHARES = 20_000
+MAX_CUTS = 200_000
 
 # Key sizes are estimated from a draw that finds this many rows of a key with ``HOT_KEY_ROWS``.
 _ROWS_TO_NOTICE = 50
+# A key with ``HOT_KEY_ROWS`` is cut about this often, and a key that draws under a third of that stays whole.
+_CUTS_PER_HOT_KEY = 10
 
 
 def hot_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -50,6 +55,34 @@ def with_hot_flag(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     return flagged.select(*rows.columns, F.col("shares").isNotNull().alias("hot"))
 
 
+def with_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame | None:
+    """Add ``_hot``, and ``_block``, which numbers runs of a hot key's rows in ``order``; ``None`` if no key is hot.
+
+    The cuts are a draw of the rows themselves, so blocks have about equally many rows however these bunch together.
+    The draw is thinned to about ``MAX_CUTS``, which makes it safe to broadcast. Other keys get a null block.
+    """
+    if not may_have_hot_keys(rows):
+        return None
+    place, hashed = F.struct(*order), rows.withColumn("_key_hash", F.xxhash64(key))
+    chosen = hashed.where(drawn(math.ceil(HOT_KEY_ROWS / _CUTS_PER_HOT_KEY), key, *order))
+    sample = materialize(chosen.select("_key_hash", place.alias("cut")).distinct())
+    sizes = sample.groupBy("_key_hash").count().where(F.col("count") > _CUTS_PER_HOT_KEY / 3)
+    total, most = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not total:
+        return None
+    thinned = sample.where(drawn(math.ceil(total / MAX_CUTS), "cut", "_key_hash")).join(sizes, "_key_hash", "semi")
+    cuts = thinned.groupBy("_key_hash").agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+
+    # A binary search for the number of cuts up to the row, spelled out so that it stays in generated code.
+    # Filter on ``_hot``: to push down a filter on ``_block``, Spark would inline every step into the next.
+    found = hashed.join(F.broadcast(cuts), "_key_hash", "left").withColumn("_block", F.array_size("_cuts") * 0)
+    for bit in reversed(range(min(most, 2 * MAX_CUTS).bit_length())):
+        further = F.col("_block") + 2**bit
+        passed = F.get("_cuts", further - 1) <= place
+        found = found.withColumn("_block", F.when(passed, further).otherwise(F.col("_block")))
+    return found.select(*rows.columns, F.col("_cuts").isNotNull().alias("_hot"), "_block")
+
+
 def join_many(
     parents: DataFrame, key: str, children: Mapping[str, DataFrame], how: Literal["left", "inner"] = "left"
 ) -> DataFrame:

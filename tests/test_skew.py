@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators import skew
-from shoptrail.operators.sequences import concatenate, fold_ahead, stretches, with_following, with_next
+from shoptrail.operators.sequences import concatenate, fold_ahead, numbered, stretches, with_following, with_next
 from shoptrail.operators.skew import hot_keys, join_many
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID, VIEW_ID
 from shoptrail.sources.shop import Shop
@@ -22,7 +22,7 @@ def shop(spark, awkward_shop):
 
 @pytest.fixture
 def crawled(spark):
-    """30,000 views a minute apart, of which every third belongs to session -1, shuffled into 16 tasks."""
+    """30,000 views within fifty minutes, of which every third belongs to session -1, shuffled into 16 tasks."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
@@ -30,7 +30,7 @@ def crawled(spark):
     return session.range(30_000).selectExpr(
         f"id * 10000 AS {VIEW_ID}",
         f"if(id % 3 = 0, -1, id div 4) AS {SESSION_ID}",
-        "timestamp_ntz'2012-01-01' + make_dt_interval(0, 0, int(id)) AS created_at",
+        "timestamp_ntz'2012-01-01' + make_dt_interval(0, 0, 0, id / 10) AS created_at",
     )
 
 
@@ -102,8 +102,24 @@ def test_join_spreads_a_hot_key(crawled):
     assert largest_task_share(join_many(sessions, SESSION_ID, {VIEW_ID: crawled})) < 1 / 10
 
 
-def test_sequences_spread_a_hot_key(crawled):
-    linked = with_next(crawled, SESSION_ID, VIEW_ID, [VIEW_ID]).dropna()
-    assert largest_task_share(linked) < 1 / 7
-    folded = fold_ahead(crawled, SESSION_ID, "created_at", {VIEW_ID: F.sum}).dropna()
-    assert largest_task_share(folded) < 1 / 10
+@pytest.mark.parametrize("time", [None, "created_at"])
+def test_linking_spreads_a_key_that_is_hot_within_one_hour(crawled, monkeypatch, time):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2000)
+    assert largest_task_share(with_next(crawled, SESSION_ID, VIEW_ID, [VIEW_ID], time).dropna()) < 1 / 7
+
+
+def test_folding_spreads_a_key_that_is_hot_within_one_hour(crawled, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    assert largest_task_share(fold_ahead(crawled, SESSION_ID, "created_at", {VIEW_ID: F.sum}).dropna()) < 1 / 10
+
+
+def test_cuts_beyond_the_broadcast_bound_are_thinned_and_lose_no_rows(crawled, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_CUTS", 40)
+    cut = skew.with_blocks(crawled, SESSION_ID, [VIEW_ID])
+    blocks = [row[-1] for row in sorted(rows_of(cut.where(F.col(SESSION_ID) == -1)))]
+    assert cut.count() == 30_000 and blocks == sorted(blocks) and 10 < len(set(blocks)) < 80
+
+
+def test_rows_are_numbered_in_order_across_tasks(crawled):
+    rows, total = numbered(crawled, VIEW_ID)
+    assert total == 30_000 and rows.where(F.col("number") * 10_000 != F.col(VIEW_ID)).isEmpty()
