@@ -1,208 +1,109 @@
 """Absorbing Markov chains over pages and over channels.
 
 Both chains are counted from walks that end, so every state can reach an exit and the linear systems
-have exactly one solution. An ``edges`` table has the columns ``source``, ``target`` and ``chance``;
-``row`` and ``column`` are the places of its two ends in a dense matrix, null for a state outside it.
+have exactly one solution. An ``edges`` table has the columns ``source``, ``target`` and ``chance``.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import constant, ratio, sum_or_zero
+from shoptrail.functions.measures import ratio, sum_or_zero
+from shoptrail.models.elimination import visits_back
+from shoptrail.models.krylov import solve
 from shoptrail.operators.skew import join_many
-from shoptrail.sources.staging import materialize
+from shoptrail.sources.staging import Workspace, materialize
 
-# The most states whose system is solved as a dense matrix, of 32 MB.
-DENSE_STATES = 2048
+# Channels are free text, so their states carry a prefix that this one lacks.
+_WON = "won"
+_CHANNEL_PREFIX = ">"
 
-TOLERANCE = 1e-11
-MAX_SWEEPS = 1000
 
-# After this many sweeps, pages with over this chance of staying in the tail take double steps. Only
-# those with few edges do, which bounds the new edges; the others go on by single steps.
-PLAIN_SWEEPS = 12
-SLOW_PAGE_CHANCE = 0.1
-SLOW_PAGE_EDGES = 32
-
-
-def page_values(moves: DataFrame, goal: str, dense_states: int = DENSE_STATES) -> DataFrame:
+def page_values(moves: DataFrame, goal: str) -> DataFrame:
     """For each page, its views and the chance that a walk along ``moves`` from it ever reaches ``goal``.
 
-    A few pages carry nearly all traffic, and the tail of other pages has no bound. The busiest
-    ``dense_states`` pages, the core, are solved exactly given the tail's values; the tail is updated
-    by a join given the core's. As walks seldom stay in the tail, few such sweeps are needed.
-    """
-    moves = materialize(moves.select(F.col("from_url").alias("source"), F.col("to_url").alias("target"), "moves"))
-    # A reload only delays a walk, so it is left out and the other moves share its chance.
-    leaves = ~F.col("source").eqNullSafe(F.col("target"))
-    pages = moves.groupBy("source").agg(
-        F.sum("moves").alias("views"), F.sum(F.when(leaves, F.col("moves"))).alias("departures")
-    )
-    busiest = pages.where(F.col("source") != goal).orderBy(F.desc("views"), "source").limit(dense_states - 1)
-    core_pages = [goal, *(page.source for page in busiest.collect())]
-    core = moves.sparkSession.createDataFrame(pa.table({"page": core_pages, "index": range(len(core_pages))}))
-
-    onward = moves.where(leaves & F.col("target").isNotNull() & (F.col("source") != goal))
-    edges = join_many(pages, "source", {"target": onward}, "inner")
-    for end, index in (("source", "row"), ("target", "column")):
-        edges = edges.join(F.broadcast(core.toDF(end, index)), end, "left")
-    edges = materialize(edges.select("source", "target", "row", "column", ratio("moves", "departures").alias("chance")))
-
-    values = _solve(edges, core_pages)
-    return pages.join(values, "source", "left").select(
-        F.col("source").alias("pageview_url"),
-        "views",
-        F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0)).alias("order_probability"),
-    )
-
-
-def _solve(edges: DataFrame, core_pages: list[str]) -> DataFrame:
-    """Block Gauss-Seidel sweeps. Values rise from 0, so a page with no route to the goal keeps exactly 0."""
-    from_core, to_core = F.col("row").isNotNull(), F.col("column").isNotNull()
-    visits = _dense_visits(edges.where(from_core & to_core), len(core_pages))
-    into_tail = edges.where(from_core & ~to_core).select("row", "target", "chance")
-    from_tail = edges.where(~from_core).select("source", "target", "column", "chance")
-
-    inflow = np.zeros(len(core_pages))
-    inflow[0] = 1.0
-    tail = from_tail.select("source", F.lit(0.0).alias("value")).limit(0)
-    sweeps, settled = 0, from_tail.isEmpty()
-    while not settled:
-        sweeps += 1
-        if sweeps > MAX_SWEEPS:
-            raise ArithmeticError(f"the page values did not settle in {MAX_SWEEPS} sweeps")
-        if sweeps > PLAIN_SWEEPS:
-            from_tail = materialize(_with_double_steps(from_tail))
-        updated = materialize(_updated_tail(from_tail, visits @ inflow, tail))
-        tail, settled = updated.drop("unsettled"), updated.where("unsettled").isEmpty()
-        for row, gain in _via_tail(into_tail, tail).groupBy("row").agg(F.sum("gain")).collect():
-            inflow[row] = gain
-    return edges.sparkSession.createDataFrame(pa.table({"source": core_pages, "value": visits @ inflow})).union(tail)
-
-
-def _via_tail(edges: DataFrame, tail: DataFrame) -> DataFrame:
-    """The busy targets are all in the core, so this join has no hot key."""
-    return edges.join(tail.toDF("target", "value"), "target").withColumn("gain", F.col("chance") * F.col("value"))
-
-
-def _updated_tail(from_tail: DataFrame, core_values: np.ndarray, tail: DataFrame) -> DataFrame:
-    to_core = F.col("column").isNotNull()
-    core_value = constant(core_values.tolist(), "array<double>")[F.col("column")]
-    via_core = from_tail.where(to_core).select("source", (F.col("chance") * core_value).alias("gain"))
-    gains = via_core.union(_via_tail(from_tail.where(~to_core), tail).select("source", "gain"))
-    compared = (
-        gains.unionByName(tail, allowMissingColumns=True)
-        .groupBy("source")
-        .agg(sum_or_zero("value").alias("before"), sum_or_zero("gain").alias("value"))
-    )
-    before, value = F.col("before"), F.col("value")
-    unsettled = (value - before > TOLERANCE) | ((before == 0) & (value > 0))
-    return compared.select("source", "value", unsettled.alias("unsettled"))
-
-
-def _with_double_steps(edges: DataFrame) -> DataFrame:
-    """Let the pages that keep a walk in the tail take two steps at once, which leaves all values as they are.
-
-    Repeating this crosses a crawler's long chain, or escapes a bot's tight loop, in logarithmic time.
+    Pages with a single way onward are bypassed first, because a crawler can string any number of them together and
+    the solver advances one edge per step. The system of the remaining pages is then solved in Spark.
     """
-    to_tail = F.col("column").isNull()
-    is_slow = (F.count("*") <= SLOW_PAGE_EDGES) & (F.sum(F.when(to_tail, F.col("chance"))) > SLOW_PAGE_CHANCE)
-    slow_pages = edges.groupBy("source").agg(is_slow.alias("slow")).where("slow")
-    steps = edges.join(slow_pages, "source", "semi")
-    second_steps = steps.select(F.col("source").alias("target"), F.struct("target", "column", "chance").alias("then"))
-    chained = steps.where(to_tail).join(second_steps, "target", "left")
-    chance = F.col("chance") * F.coalesce("then.chance", F.lit(1.0))
-    doubled = chained.select("source", F.coalesce("then.target", "target"), "then.column", chance)
-    merged = steps.where(~to_tail).union(doubled).groupBy("source", "target", "column").agg(F.sum("chance"))
-    return edges.join(slow_pages, "source", "anti").union(merged)
-
-
-def _dense_visits(indexed_edges: DataFrame, size: int) -> np.ndarray:
-    """The expected visits to each of ``size`` states from each, given edges with ``row`` and ``column``."""
-    rows, columns, chances = (
-        column.to_numpy() for column in indexed_edges.select("row", "column", "chance").toArrow().columns
-    )
-    steps = np.zeros((size, size))
-    steps[rows, columns] = chances
-    return _closure(steps)
-
-
-def _closure(steps: np.ndarray) -> np.ndarray:
-    """The inverse of ``1 - steps``, by halves.
-
-    Unlike a general solver this only adds and multiplies blocks of non-negative numbers, so an entry
-    is exactly 0 where no route exists.
+    source, target = F.col("source"), F.col("target")
+    with Workspace(moves.sparkSession) as work:
+        moves = work.store(moves.select(F.col("from_url").alias("source"), F.col("to_url").alias("target"), "moves"))
+        # A reload only delays a walk, so it is left out and the other moves share its chance.
+        leaves = ~source.eqNullSafe(target)
+        goes_on = leaves & target.isNotNull() & (source != goal)
+        counts = F.sum("moves"), F.sum(F.when(leaves, F.col("moves"))), F.count_if(goes_on) == 1
+        pages = work.store(moves.groupBy("source").agg(*counts).toDF("source", "views", "departures", "one_way"))
+        onward = join_many(pages, "source", {"target": moves.where(goes_on)}, "inner")
+        edges = onward.select("source", "target", ratio("moves", "departures").alias("chance"), "one_way")
+
+        forks = pages.where("not one_way")
+        reached = _chain_ends(work, edges.where("one_way").drop("one_way"), forks)
+        between = _followed(edges.where("not one_way"), reached).groupBy("source", "target")
+        constants = forks.select("source", (source == goal).cast("double").alias("constant"))
+        solved = solve(work, work.store(between.agg(F.sum("chance").alias("chance"))), constants)
+
+        valued = join_many(solved.toDF("target", "value"), "target", {"source": reached}, "inner")
+        probability = F.least(F.greatest(F.col("chance") * F.col("value"), F.lit(0.0)), F.lit(1.0))
+        columns = source.alias("pageview_url"), "views", probability.alias("order_probability")
+        return materialize(pages.join(valued, "source", "left").select(*columns))
+
+
+def _followed(edges: DataFrame, steps: DataFrame) -> DataFrame:
+    """``edges``, each extended by the one of ``steps`` that leaves its target."""
+    renamed = steps.withColumnsRenamed({"source": "via", "chance": "then"})
+    arriving = edges.select("source", F.col("target").alias("via"), "chance")
+    joined = join_many(renamed, "via", {"source": arriving}, "inner")
+    return joined.withColumn("chance", F.col("chance") * F.col("then")).select(steps.columns)
+
+
+def _chain_ends(work: Workspace, links: DataFrame, forks: DataFrame) -> DataFrame:
+    """An edge from each page to the first of ``forks`` along ``links``, which for a fork is itself.
+
+    Each pass doubles the length covered. Pages whose links only lead into a loop never get there and are left out.
     """
-    if len(steps) <= 1:
-        return 1 / (1 - steps)
-    half = len(steps) // 2
-    first = _closure(steps[:half, :half])
-    there, back = first @ steps[:half, half:], steps[half:, :half] @ first
-    second = _closure(steps[half:, half:] + steps[half:, :half] @ there)
-    return np.block([[first + there @ (second @ back), there @ second], [second @ back, second]])
+    staying = forks.selectExpr("source", "source AS target", "double(1) AS chance", "true AS done")
+    steps, unfinished = work.store(staying.union(links.withColumn("done", F.lit(False)))), None
+    while (left := steps.where("not done").count()) not in (0, unfinished):
+        doubled = work.store(_followed(steps, steps))
+        work.release(steps)
+        steps, unfinished = doubled, left
+    return steps.where("done").drop("done")
 
 
-def removal_attribution(moves: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def removal_attribution(moves: DataFrame) -> DataFrame:
     """Each channel's removal effect, and the won journeys shared out in proportion to it.
 
     The wins lost with a channel are those of the walks that reach it. A channel with ``n`` sessions, to
-    which a walk that is there pays ``g`` visits in all, is reached by ``n / g`` walks. So the expected
-    visits of the one chain give every effect, and no chain has to be solved for each removal.
+    which a walk that is there pays ``g`` visits in all, is reached by ``n / g`` walks. So two figures per
+    channel from the one chain give every effect, and no chain has to be solved for each removal.
     """
-    moves = materialize(moves.withColumnsRenamed({"channel": "source", "next_channel": "target"}))
-    channels = moves.groupBy("source").agg(F.sum("moves").alias("sessions"), F.sum("wins").alias("wins"))
-    onward = moves.where(F.col("target").isNotNull()).select("source", "target", "moves")
-    edges = onward.join(channels, "source").select("source", "target", ratio("moves", "sessions").alias("chance"))
-
-    at_home = F.col("source") == F.col("target")
-    walks = F.max(F.when(at_home, ratio("sessions", "visits")))
-    chance_to_win = F.sum(F.col("visits") * ratio("wins", "sessions"))
-    losses = (
-        _expected_visits(channels.select("source"), edges, dense_states)
-        .join(channels.withColumnRenamed("source", "target"), "target")
-        .groupBy(F.col("source").alias("channel"))
-        .agg((walks * chance_to_win).alias("lost_wins"))
-    )
-    wins, all_losses = moves.agg(F.sum("wins")).scalar(), losses.agg(F.sum("lost_wins")).scalar()
+    source, target, won, nothing = F.col("source"), F.col("target"), F.lit(_WON), F.lit(0.0)
+    with Workspace(moves.sparkSession) as work:
+        states = (F.concat(F.lit(_CHANNEL_PREFIX), name) for name in ("channel", "next_channel"))
+        moves = work.store(moves.select(*states, "moves", "wins").toDF("source", "target", "moves", "wins"))
+        totals = F.sum("moves").alias("sessions"), F.sum("wins").alias("wins")
+        channels = work.store(moves.groupBy("source").agg(*totals))
+        onward = join_many(channels, "source", {"target": moves.drop("wins").dropna()}, "inner")
+        # Besides its chance to win, each channel gets edges that ask for its visits to itself and to the win.
+        extra = (source, won, ratio("wins", "sessions")), (source, source, nothing), (won, source, nothing)
+        stacked = F.stack(F.lit(4), *(part for edge in extra for part in edge), won, won, nothing)
+        edges = onward.select("source", "target", ratio("moves", "sessions").alias("chance"))
+        visits = visits_back(work, edges.union(channels.select(stacked)))
+
+        figures = visits.groupBy(target.alias("channel")).agg(
+            F.sum(F.when(source == target, F.col("visits"))).alias("own_visits"),
+            sum_or_zero(F.when(source == won, F.col("visits"))).alias("chance_to_win"),
+        )
+        losses = figures.join(channels.withColumnRenamed("source", "channel"), "channel").select(
+            F.substr("channel", F.lit(len(_CHANNEL_PREFIX) + 1)).alias("channel"),
+            (ratio("sessions", "own_visits") * F.col("chance_to_win")).alias("lost_wins"),
+            "wins",
+        )
+        losses = materialize(losses)
+    wins, all_losses = (losses.agg(F.sum(column)).scalar() for column in ("wins", "lost_wins"))
     return losses.select(
         "channel",
         ratio("lost_wins", wins).alias("removal_effect"),
         (ratio("lost_wins", all_losses) * wins).alias("attributed_conversions"),
     )
-
-
-def _expected_visits(states: DataFrame, edges: DataFrame, dense_states: int) -> DataFrame:
-    """How often a walk from ``source`` stands on ``target``, for the pairs where it can."""
-    spark = states.sparkSession
-    names = pa.array(sorted(state.source for state in states.take(dense_states + 1)), pa.string())
-    if len(names) > dense_states:
-        return _visits_by_doubling(states, edges)
-    numbered = spark.createDataFrame(pa.table({"name": names, "index": np.arange(len(names))}))
-    for end, index in (("source", "row"), ("target", "column")):
-        edges = edges.join(F.broadcast(numbered.toDF(end, index)), end)
-    visits = _dense_visits(edges, len(names))
-    rows, columns = np.nonzero(visits)
-    return spark.createDataFrame(
-        pa.table({"source": names.take(rows), "target": names.take(columns), "visits": visits[rows, columns]})
-    )
-
-
-def _visits_by_doubling(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """Sum the powers of the transition matrix with joins, doubling the number of steps in each pass."""
-
-    def product(first: DataFrame, second: DataFrame) -> DataFrame:
-        joined = first.toDF("source", "via", "a").join(second.toDF("via", "target", "b"), "via")
-        return joined.select("source", "target", (F.col("a") * F.col("b")).alias("chance"))
-
-    def summed(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("source", "target").agg(F.sum("chance").alias("chance")))
-
-    visits = states.select("source", F.col("source").alias("target"), F.lit(1.0).alias("chance"))
-    leap = materialize(edges)
-    while leap.agg(sum_or_zero("chance")).first()[0] > TOLERANCE:
-        visits, leap = summed(visits.union(product(leap, visits))), summed(product(leap, leap))
-    return visits.withColumnRenamed("chance", "visits")

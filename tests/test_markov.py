@@ -4,17 +4,16 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shoptrail.models import markov
+from shoptrail.models import elimination
 from shoptrail.models.markov import page_values, removal_attribution
 from shoptrail.operators.navigation import page_moves
-from shoptrail.operators.sessions import channel_totals
-from shoptrail.operators.visitors import journey_moves
 from shoptrail.plans.behaviour import page_order_probability
 from shoptrail.plans.growth import channel_removal_attribution
 from shoptrail.settings import CONFIRMATION_PAGE
-from shoptrail.sources.shop import Shop
+from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
 from tests.support import Order, Session, ShopRows, assert_rows, group, rows_of, walks, write_shop
 
 START, WON, LOST = object(), object(), object()
@@ -55,17 +54,12 @@ def attribution_by_brute_force(source):
     return [(channel, effect, wins * effect / sum(effects.values())) for channel, effect in effects.items()]
 
 
-def values_with_small_core(spark, source, core):
-    return page_values(page_moves(Shop(spark, source).views), CONFIRMATION_PAGE, dense_states=core)
-
-
 def test_page_values_of_awkward_rows(spark, awkward_shop):
     assert_rows(page_order_probability(spark, awkward_shop), page_values_by_brute_force(awkward_shop))
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_page_values_with_a_tail_outside_the_core(spark, sample_shop):
-    assert_rows(values_with_small_core(spark, sample_shop, 300), page_values_by_brute_force(sample_shop))
+def test_page_values_of_the_sample(spark, sample_shop):
+    assert_rows(page_order_probability(spark, sample_shop), page_values_by_brute_force(sample_shop))
 
 
 def test_page_values_along_a_long_chain_a_tight_loop_and_a_dead_end(spark, tmp_path):
@@ -73,17 +67,26 @@ def test_page_values_along_a_long_chain_a_tight_loop_and_a_dead_end(spark, tmp_p
     loop = ["/a", "/b"] * 500 + ["/a"]
     views = walks([*chain, CONFIRMATION_PAGE, "/after"], [*loop, chain[0]], loop, ["/x", "/x", "/y", "/x"])
     shop = write_shop(tmp_path, views=views)
-    values = rows_of(values_with_small_core(spark, shop, 4))
+    values = rows_of(page_order_probability(spark, shop))
     assert_rows(values, page_values_by_brute_force(shop))
     assert {url for url, _, value in values if value == 0} == {"/after", "/x", "/y"}
 
 
-def test_page_values_settle_when_a_bot_circles_among_rare_pages(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(markov, "MAX_SWEEPS", 40)
+@pytest.mark.usefixtures("as_if_large")
+def test_page_values_settle_when_a_bot_circles_among_rare_pages(spark, tmp_path):
     circling = ["/a", "/b", "/c", "/b", "/a", "/c"] * 100
     bots = [[*circling, page, "/home"] for page in ("/a", "/b", "/c")]
     shop = write_shop(tmp_path, views=walks(*bots, *[["/home", CONFIRMATION_PAGE]] * 700))
-    assert_rows(values_with_small_core(spark, shop, 2), page_values_by_brute_force(shop))
+    assert_rows(page_order_probability(spark, shop), page_values_by_brute_force(shop))
+
+
+def test_a_crawler_that_wanders_long_before_it_orders_makes_all_its_pages_certain(spark):
+    url = f"""CASE WHEN id > 150000 THEN concat('/dead', id % 7) WHEN id = 150000 THEN '{CONFIRMATION_PAGE}'
+        ELSE concat('/page', pmod(xxhash64(id), 3000)) END"""
+    columns = f"id AS {VIEW_ID}", f"bigint(id > 150000) AS {SESSION_ID}", f"{url} AS pageview_url"
+    values = rows_of(page_values(page_moves(spark.range(150_100).selectExpr(*columns)), CONFIRMATION_PAGE))
+    assert [value for url, _, value in values if url.startswith("/dead")] == [0] * 7
+    assert [value for url, _, value in values if not url.startswith("/dead")] == pytest.approx([1] * 3001, abs=1e-9)
 
 
 def test_no_views_have_no_page_values(spark, empty_shop):
@@ -95,10 +98,22 @@ def test_removal_effects_of_the_sample(spark, sample_shop):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_removal_effects_of_too_many_channels_for_a_dense_matrix(spark, awkward_shop):
-    shop = Shop(spark, awkward_shop)
-    moves = journey_moves(channel_totals(shop.sessions, shop.orders))
-    assert_rows(removal_attribution(moves, dense_states=3), attribution_by_brute_force(awkward_shop))
+def test_removal_effects_over_several_passes_of_elimination(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(elimination, "BLOCK_STATES", 5)
+    assert_rows(channel_removal_attribution(spark, awkward_shop), attribution_by_brute_force(awkward_shop))
+
+
+def test_removal_effects_of_thousands_of_channels_around_one_hub(spark):
+    """Each journey goes from the hub to a spoke of its own and back, and is won there."""
+    spokes = [f"spoke{number}" for number in range(3000)]
+    moves = [(*ends, 1, 0) for spoke in spokes for ends in (("hub", spoke), (spoke, "hub"))]
+    moves.append(("hub", None, 3000, 3000))
+    table = pa.table(list(zip(*moves)), ["channel", "next_channel", "moves", "wins"])
+    # From the hub, a given spoke has one chance against the win's 3,000.
+    spoke_effect, all_effects = 1 / 3001, 1 + 3000 / 3001
+    effects = {"hub": 1.0} | dict.fromkeys(spokes, spoke_effect)
+    expected = [(channel, effect, 3000 * effect / all_effects) for channel, effect in effects.items()]
+    assert_rows(removal_attribution(spark.createDataFrame(table)), expected)
 
 
 def test_channel_that_cannot_lead_to_an_order_has_no_effect(spark, tmp_path):
