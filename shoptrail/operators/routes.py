@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,15 +13,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import ratio, sum_or_zero
 from shoptrail.operators.navigation import named_pages
-from shoptrail.operators.sequences import in_id_order, stretches, with_following
+from shoptrail.operators.sequences import fold_ahead, in_id_order, stretches, with_following
 from shoptrail.operators.sessions import with_order_totals
 from shoptrail.operators.skew import join_many
 from shoptrail.session import run_together
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
-from shoptrail.sources.staging import materialize
+from shoptrail.sources.staging import Workspace, materialize
 
 SEPARATOR = " > "
 FIRST_HORIZON = 16
+# The paths of hot sessions are compared in sections of this many characters.
+SECTION_CHARACTERS = 2**18
 
 
 class _Routes(NamedTuple):
@@ -59,8 +62,7 @@ def top_paths(views: DataFrame, orders: DataFrame, top: int = 20) -> DataFrame:
     routes = _routes(views, orders)
     counts = _path_counts(routes.ordinary.withColumn("path", F.array_join(_without_reloads(F.array()), SEPARATOR)))
     if routes.hot is not None:
-        counts = materialize(counts)
-        counts = _path_counts(counts.union(_hot_paths_that_matter(routes, counts, top)))
+        counts = _with_hot_winners(routes, materialize(counts), top)
     # One row for each value of ``converted``, and so safe to broadcast.
     totals = routes.session_counts().groupBy("converted").agg(F.sum("sessions").alias("total"))
     winners = _ranked(counts, top).join(F.broadcast(totals), "converted")
@@ -74,7 +76,8 @@ def _without_reloads(following: Column) -> Column:
 
 
 def _path_counts(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("converted", "path").agg(F.sum("sessions").alias("sessions"))
+    example = F.min(SESSION_ID).alias(SESSION_ID)
+    return paths.groupBy("converted", "path").agg(F.sum("sessions").alias("sessions"), example)
 
 
 def _ranked(counts: DataFrame, top: int) -> DataFrame:
@@ -83,17 +86,34 @@ def _ranked(counts: DataFrame, top: int) -> DataFrame:
     return counts.withColumn("position", position).where(F.col("position") <= top)
 
 
-def _hot_paths_that_matter(routes: _Routes, other_counts: DataFrame, top: int) -> DataFrame:
-    """The paths of those hot sessions that could be in the result; the others are too long to build for nothing.
+def _with_hot_winners(routes: _Routes, counts: DataFrame, top: int) -> DataFrame:
+    """Path counts that include the ``top`` ones of all sessions, given the ``counts`` of the ordinary ones.
+
+    A hot session's path stays in pieces, each a stretch's pages with a separator before every one, unless it wins.
+    """
+    text = F.concat_ws(SEPARATOR, F.lit(""), _without_reloads(F.col("following"))).alias("text")
+    with Workspace(counts.sparkSession) as work:
+        pieces = routes.hot_with_following(1).select(SESSION_ID, VIEW_ID, "converted", "sessions", text)
+        pieces = work.store(pieces, long_rows=True)
+        contenders = work.store(_contenders(pieces, counts, top))
+        if not work.row_count(contenders):
+            return counts
+        as_long = counts.withColumn("length", F.length("path")).join(contenders, ["converted", "length"], "semi")
+        rivals = _ranked(counts, top).drop("position").union(as_long.select(counts.columns)).distinct()
+        whole = rivals.withColumns({VIEW_ID: F.lit(0), "text": F.concat(F.lit(SEPARATOR), "path")})
+        hot = join_many(contenders.select(SESSION_ID), SESSION_ID, {VIEW_ID: pieces}, "inner")
+        field = work.store(hot.unionByName(whole.select(pieces.columns)), long_rows=True)
+        sections = work.store(_sections(field), long_rows=True)
+        return materialize(_whole_paths(_winners(work, sections, top), sections), long_rows=True)
+
+
+def _contenders(pieces: DataFrame, other_counts: DataFrame, top: int) -> DataFrame:
+    """The hot sessions whose path could be among the ``top`` for all that its ``length`` tells.
 
     Equal paths are equally long. So a hot session's path has at most the sessions, hot or not, whose
     paths have its length, and it is ruled out if ``top`` other paths each have more.
     """
-    collapsed = _without_reloads(F.col("following")).alias("urls")
-    pieces = routes.hot_with_following(1).select(SESSION_ID, VIEW_ID, "converted", collapsed)
-    pieces = materialize(pieces, long_rows=True)
-    characters = F.aggregate("urls", F.lit(0), lambda total, url: total + F.length(url) + len(SEPARATOR))
-    sized = pieces.groupBy(SESSION_ID, "converted").agg((F.sum(characters) - len(SEPARATOR)).alias("length"))
+    sized = pieces.groupBy(SESSION_ID, "converted").agg((F.sum(F.length("text")) - len(SEPARATOR)).alias("length"))
     last_places = _ranked(other_counts, top).where(F.col("position") == top)
     bars = last_places.select("converted", F.col("sessions").alias("bar"))
     promising = (
@@ -104,10 +124,47 @@ def _hot_paths_that_matter(routes: _Routes, other_counts: DataFrame, top: int) -
         .join(F.broadcast(bars), "converted", "left")
         .where(F.col("bar").isNull() | (F.col("at_most") >= F.col("bar")))
     )
-    contenders = materialize(sized.join(promising, ["converted", "length"], "semi").select(SESSION_ID))
-    path = F.array_join(F.flatten(in_id_order(VIEW_ID, "urls")), SEPARATOR).alias("path")
-    built = join_many(contenders, SESSION_ID, {VIEW_ID: pieces}, "inner").groupBy(SESSION_ID, "converted").agg(path)
-    return built.select("converted", "path", F.lit(1).alias("sessions"))
+    return sized.join(promising, ["converted", "length"], "semi")
+
+
+def _sections(pieces: DataFrame) -> DataFrame:
+    """Cut the paths anew at fixed numbers of characters, so that equal paths have equal numbered sections."""
+    lengths = pieces.select(SESSION_ID, VIEW_ID, F.length("text").alias("ahead"))
+    totals = lengths.groupBy(SESSION_ID).agg(F.sum("ahead").alias("total"))
+    ahead = fold_ahead(lengths, SESSION_ID, VIEW_ID, {"ahead": F.sum})
+    placed = pieces.join(join_many(totals, SESSION_ID, {VIEW_ID: ahead}, "inner"), [SESSION_ID, VIEW_ID])
+    # The separator before the first page falls before section 0.
+    start, section = F.col("total") - F.col("ahead") - len(SEPARATOR), F.col("section")
+    spanned = F.sequence(*(F.floor(place / SECTION_CHARACTERS) for place in (start, start + F.length("text"))))
+    skipped = F.greatest(section * SECTION_CHARACTERS - start, F.lit(0))
+    taken = (section + 1) * SECTION_CHARACTERS - start - skipped
+    cut = placed.withColumn("section", F.explode(spanned)).where(section >= 0)
+    parts = cut.withColumn("text", F.substr("text", (skipped + 1).cast("int"), taken.cast("int")))
+    joined = F.concat_ws("", in_id_order(VIEW_ID, "text")).alias("text")
+    return parts.groupBy(SESSION_ID, "converted", "sessions", "section").agg(joined)
+
+
+def _winners(work: Workspace, sections: DataFrame, top: int) -> DataFrame:
+    """One session for each of the ``top`` paths, with the path's ``sessions``.
+
+    Paths are told apart by 128 bits of hash. A tie for the last place is settled one section at a time.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "section", "text")) for seed in range(2))
+    digested = sections.groupBy(SESSION_ID, "converted", "sessions").agg(F.array(*halves).alias("path"))
+    field = _path_counts(digested).withColumn("place", -F.col("sessions")).drop("path")
+    place = F.rank().over(Window.partitionBy("converted").orderBy("place", "text"))
+    for section in count():
+        texts = sections.where(F.col("section") == section).select(SESSION_ID, "text")
+        ranked = field.join(texts, SESSION_ID, "left").withColumn("place", place)
+        field = work.store(ranked.where(F.col("place") <= top).drop("text"))
+        if field.groupBy("converted").count().where(F.col("count") > top).isEmpty():
+            return field
+
+
+def _whole_paths(winners: DataFrame, sections: DataFrame) -> DataFrame:
+    chosen = sections.select(SESSION_ID, "section", "text").join(F.broadcast(winners), SESSION_ID)
+    path = F.concat_ws("", in_id_order("section", "text")).alias("path")
+    return chosen.groupBy(SESSION_ID, "converted", "sessions").agg(path)
 
 
 def frequent_sequences(

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import month_start, week_start
 from shoptrail.functions.labels import channel
 from shoptrail.functions.measures import drawn
+from shoptrail.operators.sequences import numbered
 from shoptrail.operators.sessions import view_profiles
 from shoptrail.operators.skew import join_many
 from shoptrail.settings import FUNNEL
@@ -101,28 +102,28 @@ def frequent_referrers(sessions: DataFrame, min_share: float = 0.001) -> DataFra
 def channel_overlap(sessions: DataFrame) -> DataFrame:
     """For each two channels, estimates of the visitors that either has and that both have.
 
-    Only the channels' names are paired. Each pair then looks up one sketch per channel. The error of
+    Only the channels' numbers are paired. Each pair then looks up one sketch per channel. The error of
     both estimates is relative to the first, so a tiny overlap with a large channel may come out as 0.
     """
     identified = sessions.where(F.col("user_id").isNotNull())
     sketch = F.theta_sketch_agg("user_id", THETA_BITS).alias("sketch")
-    audiences = materialize(identified.groupBy(channel()).agg(sketch))
-    later_names = F.collect_list("channel").over(
-        Window.orderBy(F.desc("channel")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    pairs = audiences.select(F.col("channel").alias("channel_a"), later_names.alias("later")).select(
-        "channel_a", F.explode("later").alias("channel_b")
-    )
+    audiences, channels = numbered(materialize(identified.groupBy(channel()).agg(sketch)), "channel")
     sketched = (
-        pairs.repartition("channel_a", "channel_b")
-        .join(audiences.toDF("channel_a", "a"), "channel_a")
-        .join(audiences.toDF("channel_b", "b"), "channel_b")
+        number_pairs(sessions.sparkSession, channels)
+        .join(audiences.toDF("channel_a", "a", "lower"), "lower")
+        .join(audiences.toDF("channel_b", "b", "higher"), "higher")
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_BITS))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return sketched.select("channel_a", "channel_b", either.alias("either_visitors"), shared.alias("shared_visitors"))
 
 
+def number_pairs(spark: SparkSession, count: int) -> DataFrame:
+    """Every ``lower`` and ``higher`` of the numbers below ``count``. Each task pairs only its share of them."""
+    numbers = spark.range(1, max(count, 1)).toDF("higher").repartition(spark.sparkContext.defaultParallelism)
+    return numbers.select(F.explode(F.sequence(F.lit(0), F.col("higher") - 1)).alias("lower"), "higher")
+
+
 def weighted_sample(totals: DataFrame, views: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """The views of all buying sessions and of one in ``one_in`` of the others, weighted to stand for all.
 

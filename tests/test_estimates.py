@@ -91,13 +91,19 @@ def test_frequent_referrers_among_more_than_a_sketch_can_hold(spark):
 def test_channel_overlap(spark, source):
     identified = (session for session in ShopRows(source).sessions if session.user is not None)
     users = {name: {s.user for s in some} for name, some in group(identified, lambda s: s.channel).items()}
-    expected = {
-        (a, b): (about(len(users[a] | users[b])), about(len(users[a] & users[b])))
-        for a, b in combinations(sorted(users), 2)
-    }
+    expected = {}
+    for a, b in combinations(sorted(users), 2):
+        either, shared = len(users[a] | users[b]), len(users[a] & users[b])
+        expected[a, b] = pytest.approx((either, shared), abs=max(0.03 * either, 3))
     assert by_key(estimates.approx_channel_overlap(spark, source), 2) == expected
 
 
+def test_pairs_of_channels_are_made_in_many_tasks(spark):
+    pairs = rows_of(sketches.number_pairs(spark, 200).selectExpr("*", "spark_partition_id()"))
+    assert sorted(pair[:2] for pair in pairs) == list(combinations(range(200), 2))
+    assert max(Counter(task for _, _, task in pairs).values()) < len(pairs) / 4
+
+
 def test_overlap_of_audiences_larger_than_a_sketch(spark):
     sessions = spark.range(900_000).selectExpr(
         "if(id < 500000, 'a', 'b') AS utm_source", "string(NULL) AS http_referer", "id % 700000 AS user_id"

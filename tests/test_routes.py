@@ -5,9 +5,11 @@ from fractions import Fraction
 
 import pytest
 
+from shoptrail.operators import routes as route_operators
 from shoptrail.operators import skew
 from shoptrail.operators.routes import frequent_sequences, top_paths
 from shoptrail.plans.behaviour import frequent_page_sequences, top_session_paths
+from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.shop import Shop
 from tests.support import Order, ShopRows, assert_as_defined, assert_rows, walks, write_shop
 
@@ -68,3 +70,20 @@ def test_long_paths_are_returned_whole_and_reloads_join_the_short_ones(spark, tm
     shop = Shop(spark, write_shop(tmp_path, views=walks(tour, tour, tour[1:], ["/a"] * 50, ["/a"], ["/a"], ["/b"])))
     expected = [(False, 1, "/a", 3, 3 / 7), (False, 2, " > ".join(tour), 2, 2 / 7)]
     assert_rows(top_paths(shop.views, shop.orders, top=2), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_crawlers_that_lose_a_tie_never_have_their_path_built(spark, tmp_path, monkeypatch):
+    tour = [f"/page{number}" for number in range(30)]
+    views = walks([*tour, "/z"], [*tour, "/a", "/b"], [*tour, "/a"], ["/a"], ["/zebra"])
+    shop, build, built = Shop(spark, write_shop(tmp_path, views=views)), route_operators._whole_paths, []
+
+    def recording(winners, sections):
+        built.extend(row[SESSION_ID] for row in winners.collect())
+        return build(winners, sections)
+
+    monkeypatch.setattr(route_operators, "SECTION_CHARACTERS", 110)
+    monkeypatch.setattr(route_operators, "_whole_paths", recording)
+    expected = [(False, 1, "/a", 1, 0.2), (False, 2, " > ".join([*tour, "/a"]), 1, 0.2)]
+    assert_rows(top_paths(shop.views, shop.orders, top=2), expected)
+    assert sorted(built) == [2, 3]
