@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import is_weekend, midnight
-from shoptrail.functions.measures import constant, ratio, sum_or_zero
+from shoptrail.functions.measures import sum_or_zero
 from shoptrail.sources.schemas import SESSION_ID
-from shoptrail.sources.staging import materialize
+from shoptrail.sources.staging import materialize, materialized
 
-MAX_TRAITS = 100
-MIN_TRAIT_SESSIONS = 20
+# Every value of a feature, however rare, is hashed to one of this many weights.
+WEIGHTS = 2**16
 
-# The ridge penalty, as the standard deviation of a normal prior on each trait's log-odds.
+# The ridge penalty, as the standard deviation of a normal prior on each weight.
 PRIOR_DEVIATION = 0.4
 
 # Conversion drifts as the site improves. This last stretch of training gets a level of its own, which
@@ -29,21 +28,6 @@ RECENT = timedelta(days=75)
 SMALLEST_CHANCE = 1e-6
 
 
-@dataclass(frozen=True)
-class PropensityModel:
-    """Log-odds that add up over a session's traits. A trait without a weight adds nothing."""
-
-    intercept: float
-    weights: dict[str, float]
-
-    def probability(self, traits: Column) -> Column:
-        weights = constant(self.weights, "map<string, double>")
-        known = F.array_compact(F.transform(traits, lambda trait: weights[trait]))
-        log_odds = F.aggregate(known, F.lit(self.intercept), lambda total, weight: total + weight)
-        chance = 1 / (1 + F.exp(-log_odds))
-        return F.least(F.greatest(chance, F.lit(SMALLEST_CHANCE)), F.lit(1 - SMALLEST_CHANCE))
-
-
 def score_sessions(landed: DataFrame, cutoff: date) -> DataFrame:
     """Train on the sessions before ``cutoff`` and score the others.
 
@@ -59,43 +43,26 @@ def score_sessions(landed: DataFrame, cutoff: date) -> DataFrame:
         "recent": F.col("created_at") >= midnight(cutoff - RECENT),
     }
     training = F.col("created_at") < midnight(cutoff)
+    traits = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features))
     columns = (value.alias(name) for name, value in features.items())
     described = materialize(landed.select(SESSION_ID, "converted", training.alias("training"), *columns))
-    traits = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features))
-
-    counts = F.count("*").alias("sessions"), F.count_if("converted").alias("conversions")
-    cells = described.where("training").groupBy(*features).agg(*counts)
-    model = fit_propensity(materialize(cells.select(traits.alias("traits"), "sessions", "conversions")))
-    scored = described.where(~F.col("training"))
-    return scored.select(SESSION_ID, "converted", model.probability(traits).alias("probability"))
-
-
-def fit_propensity(cells: DataFrame) -> PropensityModel:
-    """A ridge logistic regression, from rows of ``traits`` with their ``sessions`` and ``conversions``."""
-    sessions, conversions = cells.agg(sum_or_zero("sessions"), sum_or_zero("conversions")).first()
-    rate = (conversions + 1) / (sessions + 2)
-    known = _commonest_traits(cells, sessions)
-    if not known or conversions in (0, sessions):
-        return PropensityModel(math.log(rate / (1 - rate)), {})
-
-    # The solver scales the penalty by the total of its working weights, which this undoes.
-    penalty = 1 / (PRIOR_DEVIATION**2 * sessions * rate * (1 - rate))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
-    fitted = regression.fit(_examples(cells, known))
-    return PropensityModel(fitted.intercept, dict(zip(known, fitted.coefficients.toArray().tolist())))
-
-
-def _commonest_traits(cells: DataFrame, sessions: int) -> list[str]:
-    support = cells.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("sessions").alias("sessions"))
-    telling = support.where(F.col("sessions").between(MIN_TRAIT_SESSIONS, sessions - 1))
-    return [row.trait for row in telling.orderBy(F.desc("sessions"), "trait").take(MAX_TRAITS)]
-
-
-def _examples(cells: DataFrame, known: list[str]) -> DataFrame:
-    vocabulary = constant(known, "array<string>")
-    indicators = F.transform(vocabulary, lambda trait: F.array_contains("traits", trait).cast("double"))
-    alike = cells.groupBy(F.array_intersect("traits", vocabulary).alias("traits")).agg(
-        F.sum("sessions").alias("weight"), ratio(F.sum("conversions"), F.sum("sessions")).alias("label")
-    )
-    examples = materialize(alike.select("weight", "label", indicators.alias("features")))
-    return examples.withColumn("features", array_to_vector("features"))
+    alike = described.where("training").groupBy(*features, "converted").agg(F.count("*").alias("sessions"))
+    with materialized(alike.select(traits.alias("traits"), "converted", "sessions")) as cells:
+        scored = _with_chance(described.where(~F.col("training")).withColumn("traits", traits), cells)
+    probability = F.least(F.greatest("chance", F.lit(SMALLEST_CHANCE)), F.lit(1 - SMALLEST_CHANCE))
+    return scored.select(SESSION_ID, "converted", probability.alias("probability"))
+
+
+def _with_chance(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Score by a ridge logistic regression on sparse ``traits``, fitted to ``cells`` weighted by their ``sessions``."""
+    buying = F.when(F.col("converted"), F.col("sessions"))
+    sessions, conversions = cells.agg(sum_or_zero("sessions"), sum_or_zero(buying)).first()
+    if conversions in (0, sessions):
+        return rows.withColumn("chance", F.lit((conversions + 1) / (sessions + 2)))
+
+    hashing = HashingTF(numFeatures=WEIGHTS, inputCol="traits", outputCol="features")
+    # The solver averages the loss over the sessions, so the prior is scaled to match.
+    penalty = 1 / (PRIOR_DEVIATION**2 * sessions)
+    regression = LogisticRegression(weightCol="sessions", regParam=penalty, standardization=False, tol=1e-4)
+    fitted = regression.fit(hashing.transform(cells).withColumn("label", F.col("converted").cast("double")))
+    return fitted.transform(hashing.transform(rows)).withColumn("chance", vector_to_array("probability")[1])

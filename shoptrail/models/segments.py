@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import seconds_between
 from shoptrail.functions.measures import sum_or_zero
+from shoptrail.operators.sequences import numbered
 from shoptrail.sources.schemas import SESSION_ID
-from shoptrail.sources.staging import materialize
+from shoptrail.sources.staging import materialized
 
 MEASURES = ("pageviews", "distinct_pages", "duration_seconds")
 
-SEEDING_SESSIONS = 4096
-RESTARTS = 8
-MAX_PASSES = 100
-
 # The clustering has settled when no more than this share of sessions changes segment in a pass.
 SETTLED_SHARE = 0.01
+# Squared distances below this are rounding noise.
+_SAME_POINT = 1e-20
 
 
 def engagement(views: DataFrame) -> DataFrame:
@@ -30,81 +29,66 @@ def engagement(views: DataFrame) -> DataFrame:
     )
 
 
-def segment_sessions(views: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_sessions(views: DataFrame, segments: int = 5) -> DataFrame:
     """:func:`engagement` with a ``segment``: its k-means cluster on the logarithms of the measures.
 
-    Sessions with equal measures are one weighted point, and Lloyd's passes run over all points in
-    Spark. Only the starting centres come from a few thousand sessions, which saves most of the passes.
-    The same sessions give the same segments in any row order.
+    Lloyd's passes start from equal bands of duration over all sessions and can only lower the summed squared
+    distance, so the segments are never looser than those bands. Sessions with equal measures are one weighted
+    point. Segments are numbered from the shortest visits up, whatever the order of the rows.
     """
-    sessions = materialize(engagement(views))
-    drawn = sessions.orderBy(F.xxhash64(SESSION_ID, F.lit(seed))).take(SEEDING_SESSIONS)
-    if not drawn:
-        return sessions.withColumn("segment", F.lit(0))
-    drawn.sort(key=lambda session: (session.duration_seconds, session[SESSION_ID]))
-    centres = _starting_centres(np.log1p([session[1:] for session in drawn]), segments, np.random.default_rng(seed))
+    sessions, total = numbered(engagement(views), "duration_seconds", SESSION_ID)
+    if not total:
+        return sessions.drop("number").withColumn("segment", F.lit(0))
+    size, larger = divmod(total, segments)
+    starts = (band * size + min(band, larger) for band in range(segments))
+    band = sum((F.col("number") >= start).cast("int") for start in starts).alias("band")
+    with materialized(sessions.groupBy(*MEASURES, band).agg(F.count("*").alias("weight"))) as points:
+        bands = sorted(points.groupBy("band").agg(_mean()).collect())
+        centres = _settle(points, np.array([row.mean for row in bands]))
+    return sessions.drop("number").withColumn("segment", _nearest(centres[np.lexsort(centres.T)]))
+
+
+def _mean() -> Column:
+    weight = F.col("weight")
+    return F.array(*(F.sum(F.log1p(measure) * weight) / F.sum(weight) for measure in MEASURES)).alias("mean")
 
-    points = materialize(sessions.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
-    if len(centres) < segments:
-        rarest = points.orderBy("weight", *MEASURES).drop("weight").take(segments - len(centres))
-        unmet = [point for point in np.log1p(rarest) if not np.isclose(centres, point).all(axis=1).any()]
-        centres = np.vstack([centres, *unmet])
-    return sessions.withColumn("segment", _nearest(_settle(points, centres)))
 
+def _distances(centres: np.ndarray) -> Column:
+    def squared(centre: list[float]) -> str:
+        return " + ".join(f"pow(log1p({measure}) - {value:.17e}, 2)" for measure, value in zip(MEASURES, centre))
 
-def _nearest(centres: np.ndarray) -> Column:
-    axes = [F.log1p(measure) for measure in MEASURES]
+    return F.array(*(F.expr(squared(centre)) for centre in centres.tolist()))
 
-    def closeness(centre: np.ndarray) -> Column:
-        # Minus half the squared distance, leaving out the point's own length, which all centres share.
-        return sum(axis * value for axis, value in zip(axes, centre.tolist())) - float(centre @ centre) / 2
 
-    scores = F.array(*map(closeness, centres))
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The first centres whose segments hardly change when each centre moves to its segment's mean."""
-    weight = F.col("weight")
-    mean = F.array(*(F.sum(F.log1p(measure) * weight) / F.sum(weight) for measure in MEASURES))
+    """The first centres whose segments hardly change when each centre moves to its segment's mean.
+
+    A centre without sessions moves to the point that adds most to the summed squared distance. Every pass but the
+    last lowers that sum, so the passes end.
+    """
+    weight, point = F.col("weight"), F.array(*map(F.log1p, MEASURES))
     moved = sum_or_zero(F.when(F.col("segment") != F.col("before"), weight))
-    summary = F.sum(weight).alias("sessions"), mean.alias("mean"), moved.alias("moved")
+    worst = F.max(F.when(F.col("distance") > _SAME_POINT, F.struct(weight * F.col("distance"), point)))
+    summary = F.sum(weight).alias("sessions"), _mean(), moved.alias("moved"), worst.alias("worst")
 
     previous, before = centres, F.lit(-1)
-    for _ in range(MAX_PASSES):
+    while True:
         segment = _nearest(centres)
-        clusters = points.withColumns({"segment": segment, "before": before}).groupBy("segment").agg(*summary).collect()
-        if sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * sum(cluster.sessions for cluster in clusters):
+        assigned = {"segment": segment, "before": before, "distance": F.array_min(_distances(centres))}
+        clusters = points.withColumns(assigned).groupBy("segment").agg(*summary).collect()
+        used = sorted(cluster.segment for cluster in clusters)
+        spare = (number for number in range(len(centres)) if number not in used)
+        reseeded = dict(zip(spare, sorted((cluster.worst for cluster in clusters if cluster.worst), reverse=True)))
+        moves, sessions = (sum(cluster[name] for cluster in clusters) for name in ("moved", "sessions"))
+        if moves <= SETTLED_SHARE * sessions and not reseeded and len(previous) == len(used):
             return previous
-        previous, before, centres = centres, segment, centres.copy()
+        previous, before, centres = centres[used], segment, centres.copy()
         for cluster in clusters:
             centres[cluster.segment] = cluster.mean
-    raise ArithmeticError(f"the segments did not settle in {MAX_PASSES} passes")
-
-
-def _starting_centres(by_duration: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best fit from equal bands of duration and from several k-means++ starts, shortest visits first."""
-    points, weights = np.unique(by_duration, axis=0, return_counts=True)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def scattered() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < count and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        return centres
-
-    def fitted(centres: np.ndarray) -> np.ndarray:
-        for _ in range(MAX_PASSES):
-            nearest, previous = distances(centres).argmin(axis=1), centres
-            centres = np.array([np.average(points, 0, weights * (nearest == used)) for used in np.unique(nearest)])
-            if np.array_equal(centres, previous):
-                break
-        return centres
-
-    bands = np.array([band.mean(axis=0) for band in np.array_split(by_duration, count) if len(band)])
-    fits = map(fitted, [bands, *(scattered() for _ in range(RESTARTS))])
-    best = min(fits, key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[np.lexsort(best.T)]
+        for number, (_, farthest) in reseeded.items():
+            centres[number] = farthest

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.labels import first_match
-from shoptrail.functions.measures import constant, money_or_zero
+from shoptrail.functions.measures import constant, money_or_zero, ratio
 from shoptrail.operators.split_tests import ARMS, arm_sizes, in_arm
 from shoptrail.settings import CAMPAIGNS, DEVICES, SplitTest
 from shoptrail.sources.schemas import SESSION_ID
+from shoptrail.sources.staging import materialize
 
 # Keeps the weights finite when every session of the test earned the same.
 _SMALLEST_VARIANCE = 1e-12
@@ -83,25 +84,53 @@ def shrink(measured: Mapping[str, Estimate]) -> tuple[dict[str, Estimate], Estim
     return {name: shrunk(raw) for name, raw in measured.items()}, Estimate(common.uplift, common.variance + spread)
 
 
+def _prediction(arms: DataFrame) -> Column:
+    """The uplift of a session's audience and its standard error, as learned from ``arms``; null without any."""
+
+    def figures(estimate: Estimate) -> list[float]:
+        return [estimate.uplift, estimate.variance**0.5]
+
+    measured = measure_audiences(arms)
+    if not measured:
+        return F.lit(None).cast("array<double>")
+    estimates, unmeasured = shrink(measured)
+    known = constant({name: figures(estimate) for name, estimate in estimates.items()}, "map<string, array<double>>")
+    return F.coalesce(known[audience()], F.lit(figures(unmeasured)))
+
+
 def choose_pages(arms: DataFrame, later_sessions: DataFrame, test: SplitTest) -> DataFrame:
     """For each later session, the revenue it should gain from the variant if it reaches billing, and its page.
 
     Without a test to learn from, the uplift is null and everyone keeps the control page.
     """
+    predicted = _prediction(arms)
+    return later_sessions.select(
+        SESSION_ID,
+        audience(),
+        predicted[0].alias("predicted_uplift"),
+        predicted[1].alias("std_error"),
+        F.when(predicted[0] > 0, test.variant_page).otherwise(test.control_page).alias("billing_page"),
+    )
 
-    def figures(estimate: Estimate) -> list[float]:
-        return [estimate.uplift, estimate.variance**0.5]
 
-    predicted = F.lit(None).cast("array<double>")
-    if measured := measure_audiences(arms):
-        estimates, unmeasured = shrink(measured)
-        known = {name: figures(estimate) for name, estimate in estimates.items()}
-        by_audience = constant(known, "map<string, array<double>>")
-        predicted = F.coalesce(by_audience[F.col("audience")], F.lit(figures(unmeasured)))
-    return later_sessions.select(SESSION_ID, audience()).withColumns(
-        {
-            "predicted_uplift": predicted[0],
-            "std_error": predicted[1],
-            "billing_page": F.when(predicted[0] > 0, test.variant_page).otherwise(test.control_page),
-        }
+def held_out_value(arms: DataFrame, folds: int = 3) -> DataFrame:
+    """The revenue per billing session of each ``policy``: always the control, always the variant, or targeted.
+
+    Each session's page is chosen by a model fitted to the other folds. The test dealt pages at random, so a policy
+    is worth the revenue of the sessions that happened to get its choice, weighted by the odds against that.
+    """
+    arms, fold = materialize(arms), F.pmod(F.xxhash64(SESSION_ID), F.lit(folds))
+    uplift = first_match((fold == number, _prediction(arms.where(fold != number))[0]) for number in range(folds))
+    policies = {"control": F.lit(False), "variant": F.lit(True), "targeted": F.coalesce(uplift > 0, F.lit(False))}
+    choices = F.map_from_arrays(F.lit(list(policies)), F.array(*policies.values()))
+    variant, choice = F.col("variant"), F.col("choice")
+    dealt = arms.agg(F.avg(variant.cast("int"))).scalar()
+    weighted = ratio(money_or_zero("revenue"), F.when(variant, dealt).otherwise(1 - dealt))
+    chosen = arms.withColumn("weighted", weighted).select("*", F.explode(choices).alias("policy", "choice"))
+    earned = F.when(variant == choice, F.col("weighted")).otherwise(0)
+    return chosen.groupBy("policy").agg(
+        F.count("*").alias("sessions"),
+        F.avg(choice.cast("int")).alias("variant_share"),
+        F.avg(earned).alias("revenue_per_session"),
+        ratio(F.stddev(earned), F.sqrt(F.count("*"))).alias("std_error"),
     )

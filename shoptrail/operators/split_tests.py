@@ -5,6 +5,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,33 +29,48 @@ def in_arm(arm: str) -> Column:
     return F.col("variant") == (arm == "variant")
 
 
-def with_arms(sessions: DataFrame, views: DataFrame, test: SplitTest) -> DataFrame:
-    """Add ``variant``, which is null for a session in neither arm, and ``mixed``: it saw both pages."""
+def _decides(test: SplitTest) -> Column:
+    return F.lit(True) if test.on_landing else F.col("pageview_url").isin(*test.pages)
+
+
+def _arm(test: SplitTest) -> list[Column]:
+    """Aggregates over a session's views: ``variant`` and ``mixed``."""
     url = F.col("pageview_url")
-    deciding = near_sessions(views, sessions)
-    if not test.on_landing:
-        deciding = deciding.where(url.isin(*test.pages))
     is_variant = first_match([(url == test.control_page, False), (url == test.variant_page, True)])
-    arms = deciding.groupBy(SESSION_ID).agg(
-        F.min_by(is_variant, VIEW_ID).alias("variant"), (F.min(is_variant) != F.max(is_variant)).alias("mixed")
-    )
+    variant = F.min_by(is_variant, F.when(_decides(test), F.col(VIEW_ID)))
+    return [variant.alias("variant"), (F.min(is_variant) != F.max(is_variant)).alias("mixed")]
+
+
+def _is_eligible(test: SplitTest) -> Column:
+    return on_days("created_at", test.first_day, test.last_day) & in_segment(test.segment)
+
+
+def with_arms(sessions: DataFrame, views: DataFrame, test: SplitTest) -> DataFrame:
+    """Add ``variant``, which is null for a session in neither arm, and ``mixed``: it saw both pages."""
+    arms = near_sessions(views, sessions).where(_decides(test)).groupBy(SESSION_ID).agg(*_arm(test))
     return sessions.join(arms, SESSION_ID, "left")
 
 
-def participants(sessions: DataFrame, views: DataFrame, test: SplitTest) -> DataFrame:
-    """The sessions that took part in ``test``, with their arms."""
-    eligible = sessions.where(on_days("created_at", test.first_day, test.last_day) & in_segment(test.segment))
-    return with_arms(eligible, views, test).where(F.col("variant").isNotNull())
+def participants(sessions: DataFrame, views: DataFrame, *tests: SplitTest) -> DataFrame:
+    """A row for each of ``tests`` that a session took part in, with its ``test_name`` and arm, from one pass."""
+    eligible = sessions.where(reduce(Column.__or__, map(_is_eligible, tests)))
+    deciding = near_sessions(views, eligible).where(reduce(Column.__or__, map(_decides, tests)))
+    arms = F.array(*(F.struct(F.lit(test.name).alias("test_name"), *_arm(test)) for test in tests))
+    entered = (F.when(_is_eligible(test), F.col("_arms")[number]) for number, test in enumerate(tests))
+    joined = eligible.join(deciding.groupBy(SESSION_ID).agg(arms.alias("_arms")), SESSION_ID)
+    return joined.select(*sessions.columns, F.inline(F.array(*entered))).where(F.col("variant").isNotNull())
 
 
 def arm_sizes() -> list[Column]:
     return [F.count_if(in_arm(arm)).alias(f"{arm}_sessions") for arm in ARMS]
 
 
-def significance(arms: DataFrame) -> DataFrame:
-    """One row: the pooled two-proportion z-test of the arms' shares of ``converted`` sessions."""
+def significance(arms: DataFrame, tests: Sequence[SplitTest]) -> DataFrame:
+    """One row per test: the pooled two-proportion z-test of the arms' shares of ``converted`` sessions."""
     converted = F.col("converted").cast("int")
-    rates = arms.agg(
+    every_test = arms.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([test.name for test in tests])))
+    by_test = arms.unionByName(every_test.toDF("test_name"), allowMissingColumns=True).groupBy("test_name")
+    rates = by_test.agg(
         *arm_sizes(),
         *(F.avg(F.when(in_arm(arm), converted)).alias(f"{arm}_rate") for arm in ARMS),
         F.avg(converted).alias("pooled_rate"),
@@ -65,8 +83,8 @@ def significance(arms: DataFrame) -> DataFrame:
 
 
 def balance(arms: DataFrame, by: str = "device_type") -> DataFrame:
-    """A chi-square test of an even split for each value of ``by``."""
-    sizes = arms.groupBy(by).agg(*arm_sizes(), F.count_if("mixed").alias("mixed_sessions"))
+    """A chi-square test of an even split for each test and value of ``by``."""
+    sizes = arms.groupBy("test_name", by).agg(*arm_sizes(), F.count_if("mixed").alias("mixed_sessions"))
     control, variant = F.col("control_sessions"), F.col("variant_sessions")
     chi_square = ratio(F.pow(control - variant, 2), control + variant)
     return sizes.withColumns({"chi_square": chi_square, "uneven": chi_square > CHI_SQUARE_CRITICAL})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,27 +14,21 @@ from shoptrail.settings import STUDY, SplitTest, Study
 from shoptrail.sources.shop import Shop, SourceLike
 
 
-def _outcomes(shop: Shop, test: SplitTest) -> DataFrame:
-    return with_order_totals(split_tests.participants(shop.sessions, shop.views, test), shop.orders)
-
-
-def _for_both_tests(study: Study, analyse: Callable[[SplitTest], DataFrame]) -> DataFrame:
-    tests = study.landing_test, study.billing_test
-    landing, billing = (analyse(test).select(F.lit(test.name).alias("test_name"), "*") for test in tests)
-    return landing.union(billing)
+def _outcomes(shop: Shop, *tests: SplitTest) -> DataFrame:
+    return with_order_totals(split_tests.participants(shop.sessions, shop.views, *tests), shop.orders)
 
 
 def split_test_significance(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """Whether the conversion gain in each test is more than chance."""
-    shop = Shop(spark, source)
-    return _for_both_tests(study, lambda test: split_tests.significance(_outcomes(shop, test)))
+    tests = study.landing_test, study.billing_test
+    return split_tests.significance(_outcomes(Shop(spark, source), *tests), tests)
 
 
 def split_test_balance(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """By device, whether each test split its traffic evenly, and how many sessions saw both versions."""
     shop = Shop(spark, source)
-    sessions, views = shop.sessions, shop.views
-    return _for_both_tests(study, lambda test: split_tests.balance(split_tests.participants(sessions, views, test)))
+    tests = study.landing_test, study.billing_test
+    return split_tests.balance(split_tests.participants(shop.sessions, shop.views, *tests))
 
 
 def billing_test_running_lift(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
@@ -60,3 +52,9 @@ def billing_uplift_targeting(spark: SparkSession, source: SourceLike, study: Stu
     sessions = shop.sessions
     later = sessions.where(F.col("created_at") >= midnight(test.day_after))
     return uplift.choose_pages(with_returning(_outcomes(shop, test), sessions), with_returning(later, sessions), test)
+
+
+def billing_targeting_value(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
+    """What choosing the billing page by audience earns on held-out sessions, against one page for everyone."""
+    shop = Shop(spark, source)
+    return uplift.held_out_value(with_returning(_outcomes(shop, study.billing_test), shop.sessions))

@@ -9,9 +9,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from shoptrail.models import segments as segments_model
 from shoptrail.plans.behaviour import conversion_propensity, next_page_prediction, session_segments
-from shoptrail.plans.experiments import adjusted_lander_effect, billing_lift_interval, billing_uplift_targeting
+from shoptrail.plans.experiments import (
+    adjusted_lander_effect,
+    billing_lift_interval,
+    billing_targeting_value,
+    billing_uplift_targeting,
+)
 from shoptrail.plans.growth import daily_sessions_forecast
 from shoptrail.settings import BILLING_PAGES, FUNNEL, LANDING_PAGES
 from tests.support import NOON, Order, Session, ShopRows, View, assert_rows, group, rows_of, walks, write_shop
@@ -132,6 +136,13 @@ def test_targeting_finds_who_gains_and_who_loses(spark, tmp_path):
     assert unseen.predicted_uplift == pytest.approx(10, abs=6) and unseen.std_error > 20
 
 
+def test_targeting_earns_more_on_held_out_sessions_where_audiences_differ(spark, tmp_path):
+    earnings = {("desktop", 0): 30, ("desktop", 1): 70, ("mobile", 0): 50, ("mobile", 1): 30}
+    shop = write_shop(tmp_path, **billing_test_rows([(*cell, earnings[cell]) for cell in earnings for _ in range(100)]))
+    expected = [("control", 400, 0.0, 40.0), ("variant", 400, 1.0, 50.0), ("targeted", 400, 0.5, 60.0)]
+    assert_rows(billing_targeting_value(spark, shop).drop("std_error"), expected)
+
+
 def test_targeting_does_not_chase_noise_in_a_small_audience(spark, tmp_path):
     large = [("desktop", arm, 100 * (number < 400 + 200 * arm)) for arm in (0, 1) for number in range(1000)]
     unlucky = [("mobile", 0, 100), ("mobile", 0, 0), ("mobile", 1, 100), ("mobile", 1, 0), ("mobile", 1, 0)]
@@ -170,6 +181,16 @@ def test_propensity_ignores_what_happens_after_landing(spark, awkward_shop, tmp_
     assert_rows(conversion_propensity(spark, censored).drop("converted"), chances)
 
 
+def test_propensity_learns_from_the_150th_commonest_campaign(spark, tmp_path):
+    campaigns = [f"campaign{rank}" for rank in range(1, 151) for _ in range(180 - rank)]
+    sessions = [Session(number, campaign=campaign) for number, campaign in enumerate(campaigns)]
+    orders = [Order(s.id, s.id) for s in sessions if s.campaign == "campaign150" or s.id % 10 == 0]
+    later = [Session(-rank, CUTOFF, campaign=f"campaign{rank}") for rank in (149, 150)]
+    shop = write_shop(tmp_path, sessions=sessions + later, orders=orders)
+    rare, usual = sorted(rows_of(conversion_propensity(spark, shop)))
+    assert rare[2] > 0.4 and usual[2] == pytest.approx(0.1, abs=0.03)
+
+
 def test_propensity_without_any_order_to_learn_from(spark, tmp_path):
     shop = write_shop(tmp_path, sessions=[Session(1), Session(2), Session(3, CUTOFF, None, None, None)])
     assert_rows(conversion_propensity(spark, shop), [(3, False, 1 / 4)])
@@ -231,7 +252,6 @@ def test_nearly_equal_sessions_are_still_told_apart(spark, tmp_path):
     assert_rows(session_segments(spark, shop), [(n, 2, 1, 1000 + n, n) for n in range(5)])
 
 
-def test_rare_kind_of_session_gets_a_spare_segment(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(segments_model, "SEEDING_SESSIONS", 3)
+def test_rare_kind_of_session_gets_a_spare_segment(spark, tmp_path):
     shop = write_shop(tmp_path, views=walks(["/a", "/b"], *[["/a"]] * 200))
     assert_rows(session_segments(spark, shop).groupBy("segment").count(), [(0, 200), (1, 1)])
