@@ -18,10 +18,20 @@ from shoptrail.settings import STUDY, Study
 from shoptrail.sources.schemas import ORDER_CHANGES, ORDER_ID, SESSION_ID, VIEW_FEED, VIEW_ID
 from shoptrail.sources.shop import Shop, SourceLike
 from shoptrail.sources.sizes import narrowed
-from shoptrail.sources.staging import materialize, scratch_folder
+from shoptrail.sources.staging import materialize, materialized, scratch_folder
 from shoptrail.sources.stored import StoredTable
 
 
+def merge_newest(table: StoredTable, rows: DataFrame, version: str) -> None:
+    """Keep the highest ``version`` of each key. Rows that bring nothing new are dropped first, and rewrite no file."""
+    [key] = table.key
+    if not table.files:
+        table.upsert(changes.newest(rows, key, version))
+        return
+    with materialized(changes.newer_than(rows, table.lookup(rows), key, version)) as news:
+        table.upsert(news)
+
+
 def merge_order_changes(spark: SparkSession, source: SourceLike, output: str | None = None) -> DataFrame:
     """Apply the change log to the stored orders, and return those that remain.
 
@@ -30,8 +40,8 @@ def merge_order_changes(spark: SparkSession, source: SourceLike, output: str | N
     shop = Shop(spark, source, check=True)
     orders = StoredTable(spark, f"{output or scratch_folder(spark, 'orders')}/orders", key=[ORDER_ID])
     if not orders.exists:
-        orders.overwrite(changes.stored_versions(shop.orders))
-    orders.merge(changes.changed_versions(shop.read(ORDER_CHANGES)), changes.latest_versions)
+        orders.upsert(changes.stored_versions(shop.orders))
+    merge_newest(orders, changes.changed_versions(shop.read(ORDER_CHANGES)), "last_change_id")
     return changes.live_orders(orders.read())
 
 
@@ -62,8 +72,7 @@ def restate_monthly_revenue(
         .withColumns({"orders_after": orders_after, "revenue_after": revenue_after})
         .select(stored.columns)
     )
-    if not restated.isEmpty():
-        figures.upsert(restated)
+    figures.upsert(restated)
     differs = (F.col("orders_before") != F.col("orders_after")) | (F.col("revenue_before") != F.col("revenue_after"))
     return figures.read().withColumn("restated", differs)
 
@@ -81,7 +90,7 @@ def _monthly_corrections(sessions: DataFrame, orders: DataFrame, log: DataFrame)
 def merge_pageview_feed(spark: SparkSession, source: SourceLike, output: str | None = None) -> DataFrame:
     """Add the feed's new views to the stored ones exactly once, and return them all.
 
-    No stored file is rewritten. Deliveries without a session or a time go to the table ``quarantine``.
+    Views are only appended. Deliveries without a session or a time go to the table ``quarantine``.
     """
     shop = Shop(spark, source, check=True)
     output = output or scratch_folder(spark, "pageviews")
@@ -94,15 +103,20 @@ def merge_pageview_feed(spark: SparkSession, source: SourceLike, output: str | N
             views.overwrite(shop.views.withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
         views.append(views.unseen(changes.first_deliveries(changes.accepted_deliveries(feed))).drop("deliveries"))
 
-    run_together(spark, [add_views, lambda: quarantine.upsert(changes.rejected_deliveries(feed).distinct())])
+    rejected = changes.rejected_deliveries(feed).distinct()
+    run_together(spark, [add_views, lambda: quarantine.append(quarantine.unseen(rejected))])
     return views.read()
 
 
 def refresh_landing_pages(spark: SparkSession, source: SourceLike, output: str | None = None) -> DataFrame:
-    """Update the stored landing page of sessions that late views affect, and return what this run changed."""
+    """Update the stored landing page of sessions that late views affect, and return what this run changed.
+
+    Changes are first added to the table ``landing_changes``, so a run that stops on the way loses none of them.
+    """
     shop = Shop(spark, source, check=True)
-    views = shop.views
-    landings = StoredTable(spark, f"{output or scratch_folder(spark, 'landings')}/landing_pages", key=[SESSION_ID])
+    views, output = shop.views, output or scratch_folder(spark, "landings")
+    landings = StoredTable(spark, f"{output}/landing_pages", key=[SESSION_ID])
+    history = StoredTable(spark, f"{output}/landing_changes", key=[SESSION_ID, "new_pageview_id"])
     if not landings.exists:
         landings.upsert(first_views(views))
 
@@ -117,6 +131,6 @@ def refresh_landing_pages(spark: SparkSession, source: SourceLike, output: str |
         .select(SESSION_ID, action, old_id, "old_url", new_id, "new_url")
         .dropna(subset="action")
     )
-    if not changed.isEmpty():
-        landings.upsert(changed.select(SESSION_ID, new_id, "new_url").toDF(*offered.columns))
+    history.append(history.unseen(changed))
+    landings.upsert(changed.select(SESSION_ID, new_id, "new_url").toDF(*offered.columns))
     return changed

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.jobs.corrections import merge_newest
 from shoptrail.operators import integrity
-from shoptrail.operators.changes import newest
 from shoptrail.operators.exports import line_outcomes, parse_session_lines
 from shoptrail.session import run_together
 from shoptrail.sources.schemas import BASE_TABLES, EXPORT_LINES, SESSION_ID, SESSIONS
@@ -30,11 +30,8 @@ def load_session_export(spark: SparkSession, source: SourceLike, output: str | N
     parsed = materialize(parse_session_lines(lines).withColumn("raw_line", F.when(faulty, F.col("raw_line"))))
     sound = parsed.where(~faulty).select(*SESSIONS.schema.names, "line_id")
     rejected = parsed.where(faulty).select("file_name", "line_id", F.col("fault").alias("reason"), "raw_line")
-
-    def newest_lines(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-        return newest(stored.unionByName(loaded), SESSION_ID, "line_id")
-
-    run_together(spark, [lambda: quarantine.upsert(rejected), lambda: sessions.merge(sound, newest_lines)])
+    loads = lambda: quarantine.append(quarantine.unseen(rejected)), lambda: merge_newest(sessions, sound, "line_id")
+    run_together(spark, loads)
     return sessions.read()
 
 

@@ -19,6 +19,13 @@ def newest(rows: DataFrame, key: str, version: str) -> DataFrame:
     return latest.select(key, "_row.*").select(rows.columns)
 
 
+def newer_than(rows: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
+    """The :func:`newest` of ``rows`` that are newer than the one of ``stored`` with their key, if there is one."""
+    known = stored.select(F.col(key).alias("_key"), F.col(version).alias("_version"))
+    outdated = (F.col(key) == F.col("_key")) & (F.col(version) <= F.col("_version"))
+    return newest(rows, key, version).join(known, outdated, "anti")
+
+
 def stored_versions(orders: DataFrame) -> DataFrame:
     """Orders as *versions*: rows with the ``last_change_id`` that made them and whether it ``deleted`` them."""
     return orders.withColumns({"last_change_id": F.lit(None).cast("long"), "deleted": F.lit(False)})

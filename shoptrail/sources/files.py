@@ -43,6 +43,37 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each Parquet file below ``folder``, by its path from there."""
+    storage, located = _locate(spark, folder)
+    sizes = {}
+    for status in storage.listStatus(located):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            sizes |= {f"{name}/{file}": size for file, size in data_file_sizes(spark, f"{folder}/{name}").items()}
+        elif name.endswith(".parquet"):
+            sizes[name] = status.getLen()
+    return sizes
+
+
+class OwnPaths:
+    """The files and folders that one writer has made in this run, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def add(self, *paths: str) -> None:
+        self._made.update(paths)
+
+    def remove(self, *paths: str) -> None:
+        """Delete those of ``paths`` that were made here, and leave all others alone."""
+        for path in self._made.intersection(paths):
+            storage, made_here = _locate(self._spark, path)
+            storage.delete(made_here, True)
+            self._made.remove(path)
+
+
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new, unique name in ``parent``. It is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

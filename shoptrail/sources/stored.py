@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import json
+import math
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from posixpath import basename
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.dates import month_start
-from shoptrail.sources.files import last_match, publish_text, read_text
+from shoptrail.sources.files import OwnPaths, data_file_sizes, last_match, publish_text, read_text
 from shoptrail.sources.sizes import is_small, narrowed
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Once more than so many files are smaller than this, they are rewritten as files of about four times the size.
+MAX_SMALL_FILES = 16
+SMALL_FILE_BYTES = 2**25
+KEPT_VERSIONS = 10
+
 _MONTH_FOLDER = "stored_month"
 
 
@@ -26,8 +32,11 @@ class StoredTable:
     """A table made of Parquet files and numbered versions that list them.
 
     A change writes new files and then publishes the next version, so a reader sees all of it or none.
-    No file is ever altered or removed: a DataFrame read earlier stays valid, and the leftovers of a
-    stopped job are in no version. A table has one writer at a time.
+    The leftovers of a stopped job are in no version, and a change without rows writes no data. Small files are
+    compacted as they pile up, so the list follows the size of the data and not the number of changes.
+
+    A table has one writer at a time. It keeps the last ``KEPT_VERSIONS`` versions readable, and removes the older
+    versions and files that it wrote itself. What earlier runs wrote is never removed.
 
     ``key`` names the columns by which rows are looked up and merged. ``month_of`` names a time column
     by whose month the files are divided. Each change also takes ``notes``, which are published with it
@@ -36,9 +45,10 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), month_of: str | None = None) -> None:
         self.spark, self.path, self.key, self.month_of = spark, path.rstrip("/"), list(key), month_of
-        self._state = {"version": 0, "schema": None, "files": [], "notes": {}}
+        self._state = {"version": 0, "schema": None, "files": [], "small_files": {}, "notes": {}}
         if latest := last_match(spark, f"{self.path}/versions/*.json"):
-            self._state = json.loads(read_text(spark, f"{self.path}/versions/{latest}"))
+            self._state |= json.loads(read_text(spark, f"{self.path}/versions/{latest}"))
+        self._own, self._readable = OwnPaths(spark), deque[dict]()
 
     @property
     def exists(self) -> bool:
@@ -72,6 +82,7 @@ class StoredTable:
     def append(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows`` without looking at the stored ones."""
         self._publish(rows, self.files, notes)
+        self._compact_small_files()
 
     def replace_months(self, rows: DataFrame, months: Collection[date], **notes: object) -> None:
         """Put ``rows`` in place of the given months, named by their first days."""
@@ -91,20 +102,32 @@ class StoredTable:
 
         A large result is written in key order. Changes mostly concern recent keys, so they touch few files.
         """
+        if self.files and rows.isEmpty():
+            self._commit(self._state | {"notes": self.notes | notes})
+            return
         touched = self._files_holding(rows)
         stored = self._scan(sorted(touched)) if touched else rows.limit(0)
         merged = combine(stored, rows)
         if not (is_small(stored) and is_small(rows)):
-            merged = self._in_key_order(merged)
+            merged = merged.orderBy(self._order(merged))
         self._publish(merged, [file for file in self.files if file not in touched], notes)
+        self._compact_small_files()
 
     def compact(self) -> None:
-        """Rewrite the table in key order, after many small changes have left many small files."""
-        self.overwrite(self._in_key_order(self.read()))
-
-    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        """Rewrite the whole table in key order, so that later changes touch few files."""
+        rows = self.read()
+        self.overwrite(rows.orderBy(self._order(rows)))
+
+    def _compact_small_files(self) -> None:
+        small = self._state["small_files"]
+        if len(small) > MAX_SMALL_FILES and not self.month_of:
+            rows, parts = self._scan(sorted(small)), math.ceil(sum(small.values()) / (4 * SMALL_FILE_BYTES))
+            ordered = rows.repartitionByRange(parts, *self._order(rows)).sortWithinPartitions(self._order(rows))
+            self._publish(ordered, [file for file in self.files if file not in small], {})
+
+    def _order(self, rows: DataFrame) -> list[Column]:
         # The hash lets the rows of one very common key spread over several tasks and files.
-        return rows.orderBy(*self.key, F.xxhash64(*rows.columns))
+        return [*map(F.col, self.key), F.xxhash64(*rows.columns)]
 
     def _scan(self, files: Sequence[str]) -> DataFrame:
         if not self.exists:
@@ -127,17 +150,47 @@ class StoredTable:
         return {file for file in self.files if basename(file) in names}
 
     def _publish(self, rows: DataFrame, kept: Sequence[str], notes: dict) -> None:
-        folder = f"data/{uuid4().hex}"
+        written, small = self._write(rows), self._state["small_files"]
+        sizes = {file: small[file] for file in kept if file in small} | written
+        changes = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "files": [*kept, *sorted(written)],
+            "small_files": {file: size for file, size in sizes.items() if size < SMALL_FILE_BYTES},
+            "notes": self.notes | notes,
+        }
+        self._commit(self._state | changes)
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write ``rows`` to a new folder, and return the size of each file. Without rows, nothing is left."""
+        folder, seen = f"data/{uuid4().hex}", Observation()
+        location, rows = f"{self.path}/{folder}", rows.observe(seen, F.count("*").alias("rows"))
         writer = rows.write
         if self.month_of:
             writer = rows.withColumn(_MONTH_FOLDER, month_start(self.month_of)).write.partitionBy(_MONTH_FOLDER)
-        writer.parquet(f"{self.path}/{folder}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}").inputFiles()
-        state = {
-            "version": self._state["version"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "files": [*kept, *sorted(folder + unquote(uri.rpartition(folder)[2]) for uri in written)],
-            "notes": self.notes | notes,
-        }
-        publish_text(self.spark, f"{self.path}/versions/{state['version']:012}.json", json.dumps(state))
+        writer.parquet(location)
+        self._own.add(location)
+        if not seen.get["rows"]:
+            self._own.remove(location)
+            return {}
+        sizes = data_file_sizes(self.spark, location)
+        self._own.add(*(f"{location}/{file}" for file in sizes))
+        return {f"{folder}/{file}": size for file, size in sizes.items()}
+
+    def _commit(self, state: dict) -> None:
+        if self.exists and state == self._state:
+            return
+        state = state | {"version": self._state["version"] + 1}
+        publish_text(self.spark, self._version_path(state), json.dumps(state))
         self._state = state
+        self._own.add(self._version_path(state))
+        self._readable.append(state)
+        if len(self._readable) > KEPT_VERSIONS:
+            expired = self._readable.popleft()
+            self._own.remove(*(self._paths_of(expired) - self._paths_of(self._readable[0])))
+
+    def _version_path(self, state: dict) -> str:
+        return f"{self.path}/versions/{state['version']:012}.json"
+
+    def _paths_of(self, state: dict) -> set[str]:
+        folders = ("/".join(file.split("/")[:2]) for file in state["files"])
+        return {self._version_path(state), *(f"{self.path}/{path}" for path in (*state["files"], *folders))}

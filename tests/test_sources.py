@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.plans.traffic import monthly_source_trend
+from shoptrail.sources import staging
+from shoptrail.sources import stored as stored_tables
 from shoptrail.sources.bucketing import bucket_sessions
 from shoptrail.sources.schemas import BASE_TABLES, SESSIONS, InvalidInput
 from shoptrail.sources.shop import Shop, Source
-from shoptrail.sources.staging import materialize, materialized, shared_folder
+from shoptrail.sources.staging import Workspace, materialize, materialized, shared_folder
 from shoptrail.sources.stored import StoredTable
 from shoptrail.streaming.traffic import stream_hourly_traffic
-from tests.support import Session, assert_as_defined, assert_rows, rows_of, stopped_before, write_shop
+from tests.support import Session, assert_as_defined, assert_rows, rows_of, stopped_before, versions, write_shop
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json"])
@@ -71,10 +73,28 @@ def test_copy_for_a_block_is_gone_after_it(spark):
     assert not any(file.exists() for file in files)
 
 
-def session_on(master, settings):
+def test_workspace_removes_each_table_when_released_and_the_rest_at_its_end(spark):
+    with Workspace(spark) as work:
+        first, second = work.store(spark.range(5)), work.store(spark.range(0))
+        folders = [Path(table.inputFiles()[0].removeprefix("file://")).parent for table in (first, second)]
+        assert (work.row_count(first), work.row_count(second)) == (5, 0)
+        work.release(first)
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists() and spark.conf.get(staging.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_workspace_broadcasts_only_within_its_bound(spark, monkeypatch, capsys):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", 5)
+    with Workspace(spark) as work:
+        for rows in (5, 6):
+            work.lookup(work.store(spark.range(rows))).explain(extended=True)
+            assert ("broadcast" in capsys.readouterr().out) == (rows == 5)
+
+
+def session_on(master, settings, **gateway):
     folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    return SimpleNamespace(conf=settings, sparkContext=context, **gateway)
 
 
 def test_cluster_uses_its_own_checkpoint_folder_and_never_a_local_one():
@@ -83,10 +103,10 @@ def test_cluster_uses_its_own_checkpoint_folder_and_never_a_local_one():
         shared_folder(session_on("yarn", {}))
 
 
-def test_single_machine_without_a_checkpoint_folder_is_given_one():
-    session = session_on("local[2]", {})
+def test_single_machine_without_a_checkpoint_folder_is_given_one(spark):
+    session = session_on("local[2]", {}, _jvm=spark._jvm, _jsc=spark._jsc)
     folder = shared_folder(session)
-    assert Path(folder).is_dir() and shared_folder(session) == folder
+    assert Path(folder.removeprefix("file://")).is_dir() and shared_folder(session) == folder
 
 
 @pytest.fixture
@@ -128,6 +148,35 @@ def test_compaction_keeps_rows_and_notes(spark, table):
     assert_rows(table.read(), rows)
 
 
+def data_files(table):
+    return set(Path(table.path).glob("data/*/*.parquet"))
+
+
+def test_files_and_versions_follow_the_data_and_not_the_number_of_changes(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_SMALL_FILES", 3)
+    monkeypatch.setattr(stored_tables, "KEPT_VERSIONS", 2)
+    for batch in range(20):
+        table.append(new_rows(spark, 100 + batch), batch=batch)
+        assert len(table.files) <= 3 and len(data_files(table)) <= 6 and len(versions(Path(table.path))) <= 2
+    assert len(list(Path(table.path, "data").iterdir())) <= 5
+    assert_rows(StoredTable(spark, table.path).read().select("id"), zip([*range(40), *range(100, 120)]))
+
+
+def test_what_an_earlier_run_wrote_is_never_removed(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_tables, "KEPT_VERSIONS", 1)
+    earlier, later_run = data_files(table), StoredTable(spark, table.path)
+    for number in range(3):
+        later_run.overwrite(new_rows(spark, number))
+    assert len(data_files(table) - earlier) == 1 and earlier < data_files(table)
+
+
+def test_change_without_rows_writes_no_data(spark, table):
+    files, nothing = data_files(table), new_rows(spark, 1).where("id < 0")
+    table.append(nothing)
+    table.upsert(nothing, batch=3)
+    assert data_files(table) == files and StoredTable(spark, table.path).notes == {"batch": 3}
+
+
 def test_stopped_change_is_invisible(spark, table):
     with stopped_before("numbers", 2):
         table.append(new_rows(spark, 99), step="appended")
