@@ -57,11 +57,11 @@ def stream_monthly_conversion(
     sessions = job.read(SESSIONS).where(in_scope(study.cutoff)).select(SESSION_ID, *month_keys())
     orders = job.read(ORDERS).select(SESSION_ID, F.lit(1).cast("long").alias("orders"))
     updates = [
-        Update(report, increments, summing(report)),
+        Update(report, increments, summing(report), finish=with_conversion_percentage),
         Update(ledger, combine=regrouping(_ledger_entries)),
     ]
     job.run(sessions.unionByName(orders, allowMissingColumns=True), updates)
-    return with_conversion_percentage(report.read())
+    return report.read()
 
 
 def _ledger_entries(parts: DataFrame) -> DataFrame:
@@ -74,15 +74,16 @@ def stream_session_conversions(
     """Each session with the orders placed within an hour of its start.
 
     A session is stored at once with a null order, and that row gives way when a matching order comes.
+    An order waits in the table ``early_orders`` only until its session comes.
     """
     job = StreamJob(spark, source, output, pace)
     conversions, waiting = job.table("session_conversions", SESSION_ID), job.table("early_orders", SESSION_ID)
     sessions = job.read(SESSIONS).withColumnRenamed("created_at", "session_at").select(_SESSION_COLUMNS)
     orders = job.read(ORDERS).withColumnRenamed("created_at", "ordered_at").select(_ORDER_COLUMNS)
-    # A batch's own early orders have no session in it, so the second update cannot meet them again.
+    # The first update adds only the batch's own sessions, which the second counts as known either way.
     updates = [
-        Update(waiting, partial(_early_orders, conversions)),
         Update(conversions, partial(_new_conversions, conversions, waiting), _replacing_placeholders, costly=True),
+        Update(waiting, partial(_waiting_changes, conversions, waiting), _still_waiting, costly=True),
     ]
     job.run(sessions.unionByName(orders, allowMissingColumns=True), updates)
     return conversions.read()
@@ -103,13 +104,24 @@ def _known_sessions(conversions: StoredTable, batch: DataFrame) -> DataFrame:
     return _sessions_in(batch).union(conversions.lookup(_orders_in(batch)).select(_SESSION_COLUMNS).distinct())
 
 
-def _early_orders(conversions: StoredTable, batch: DataFrame) -> DataFrame:
-    return _orders_in(batch).join(_known_sessions(conversions, batch), SESSION_ID, "anti")
+def _awaited_orders(waiting: StoredTable, batch: DataFrame) -> DataFrame:
+    """The waiting orders whose session is in the batch."""
+    return waiting.lookup(_sessions_in(batch)) if waiting.files else _orders_in(batch).limit(0)
+
+
+def _waiting_changes(conversions: StoredTable, waiting: StoredTable, batch: DataFrame) -> DataFrame:
+    """The orders that have to wait, and a row without an order for each session whose orders may stop waiting."""
+    early = _orders_in(batch).join(_known_sessions(conversions, batch), SESSION_ID, "anti")
+    return early.unionByName(_awaited_orders(waiting, batch).select(SESSION_ID).distinct(), allowMissingColumns=True)
+
+
+def _still_waiting(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return _orders_in(arrived).unionByName(_not_among(stored, arrived.where(F.col(ORDER_ID).isNull())))
 
 
 def _new_conversions(conversions: StoredTable, waiting: StoredTable, batch: DataFrame) -> DataFrame:
     """The matches that the batch completes, and a row with a null order for its sessions that have none."""
-    orders = _orders_in(batch).union(waiting.lookup(_sessions_in(batch)))
+    orders = _orders_in(batch).union(_awaited_orders(waiting, batch))
     paired = join_many(_known_sessions(conversions, batch), SESSION_ID, {ORDER_ID: orders}, "inner")
     in_time = F.col("ordered_at").between(F.col("session_at"), F.col("session_at") + ORDER_WINDOW)
     delay = seconds_between("session_at", "ordered_at").alias("seconds_to_order")

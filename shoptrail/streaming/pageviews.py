@@ -34,10 +34,14 @@ def stream_feed_dedup(
     views = job.table("pageviews", VIEW_ID)
     updates = [
         Update(job.table("quarantine"), changes.rejected_deliveries),
-        Update(views, changes.accepted_deliveries, regrouping(changes.first_deliveries)),
+        Update(views, changes.accepted_deliveries, regrouping(changes.first_deliveries), finish=_with_lateness),
     ]
     job.run(job.read(VIEW_FEED), updates)
-    return views.read().withColumn("late", F.col("received_at") > F.col("created_at") + LATE_DELIVERY)
+    return views.read()
+
+
+def _with_lateness(views: DataFrame) -> DataFrame:
+    return views.withColumn("late", F.col("received_at") > F.col("created_at") + LATE_DELIVERY)
 
 
 def stream_funnel_progress(
@@ -46,15 +50,12 @@ def stream_funnel_progress(
     """Every session's landing page, current page, number of views and progress through the funnel."""
     job = StreamJob(spark, source, output, pace)
     progress = job.table("funnel_progress", SESSION_ID)
-    job.run(job.read(VIEWS), [Update(progress, _progress_of_views, regrouping(_merged_progress))])
-    return progress.read().select(
-        SESSION_ID,
-        "landing_page",
-        "current_page",
-        "pageviews",
-        "furthest_step",
-        F.bit_count(F.shiftright("step_bits", 1)).alias("steps_seen"),
-    )
+    job.run(job.read(VIEWS), [Update(progress, _progress_of_views, regrouping(_merged_progress), finish=_with_steps)])
+    return progress.read().drop("landing_id", "current_id", "step_bits")
+
+
+def _with_steps(progress: DataFrame) -> DataFrame:
+    return progress.withColumn("steps_seen", F.bit_count(F.shiftright("step_bits", 1)))
 
 
 def _progress_of_views(views: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.sources.files import read_text
 from shoptrail.sources.schemas import Table
 from shoptrail.sources.shop import Shop, SourceLike
 from shoptrail.sources.staging import materialized, scratch_folder
@@ -20,6 +22,10 @@ STATE_PARTITIONS = 8
 _BEFORE_FIRST_BATCH = -1
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's tables and its checkpoint do not belong together, so going on would lose or repeat rows."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream is consumed.
@@ -41,22 +47,31 @@ class Update:
 
     ``rows`` derives the table's new rows from the batch. They are merged in with ``combine``, or else
     appended. A merge reads them several times, so ``costly`` ones are computed once beforehand.
+    ``finish`` adds to the merged rows the columns that follow from the others, so that readers find them stored.
     """
 
     table: StoredTable
     rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
     combine: Combine | None = None
     costly: bool = False
+    finish: Callable[[DataFrame], DataFrame] = lambda merged: merged
+
+    def is_due(self, stream_id: str, batch_id: int) -> bool:
+        """Whether the table still lacks the batch. One that is replayed after a stop may already be in it."""
+        done = self.table.notes.get("batch", _BEFORE_FIRST_BATCH)
+        if self.table.notes.get("stream", stream_id) != stream_id or not done <= batch_id <= done + 1:
+            raise CheckpointMismatch(f"{self.table.path} was not filled from this checkpoint; use a new output folder")
+        return done < batch_id
+
+    def apply(self, batch: DataFrame, /, **notes: object) -> None:
+        def finished(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return self.finish(self.combine(stored.select(arrived.columns), arrived))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """The batch id is published with the change, so a batch that is replayed after a stop is skipped."""
-        if self.table.exists and self.table.notes.get("batch", _BEFORE_FIRST_BATCH) >= batch_id:
-            return
         with (materialized if self.costly else nullcontext)(self.rows(batch)) as rows:
             if self.combine:
-                self.table.merge(rows, self.combine, batch=batch_id)
+                self.table.merge(rows, finished, **notes)
             else:
-                self.table.append(rows, batch=batch_id)
+                self.table.append(rows, **notes)
 
 
 class StreamJob:
@@ -76,28 +91,35 @@ class StreamJob:
     def run(self, stream: DataFrame, updates: Sequence[Update], *, aggregated: bool = False) -> None:
         """Apply ``updates``, in order, to each micro-batch of ``stream``.
 
+        The ids of the stream and the batch are published with each change, so no batch counts twice, and tables
+        that have outlived their checkpoint, or the reverse, stop the stream.
+
         An update that reads another table must come before that table's own. It then sees the table
         as it was before the batch, whether the batch is new or replayed.
 
         An ``aggregated`` stream delivers the groups that changed. Its batches are computed once and
         whole, because that is what commits the aggregate's state.
         """
+        checkpoint = f"{self.output}/checkpoint"
 
         def apply_updates(batch: DataFrame, batch_id: int) -> None:
+            stream_id = json.loads(read_text(self.spark, f"{checkpoint}/metadata"))["id"]
+            due = [update for update in updates if update.is_due(stream_id, batch_id)]
             with (materialized if aggregated else nullcontext)(batch) as rows:
-                for update in updates:
-                    update.apply(rows, batch_id)
+                for update in due:
+                    update.apply(rows, stream=stream_id, batch=batch_id)
 
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(apply_updates).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
+        writer = writer.option("checkpointLocation", checkpoint)
         query = self._start_with_small_state(writer.outputMode("update")) if aggregated else writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if not all(update.table.exists for update in updates):
-            apply_updates(self.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+        for update in updates:
+            if not update.table.exists:
+                update.apply(self.spark.createDataFrame([], stream.schema))
 
     def _start_with_small_state(self, writer: DataStreamWriter) -> StreamingQuery:
         """A stream keeps a state store for every shuffle partition set at its start; thousands would be waste."""

@@ -77,7 +77,11 @@ def stream_billing_test_monitor(
     def new_sessions(views: DataFrame) -> DataFrame:
         return counted.unseen(exposures(views)).select(counted.key)
 
+    def with_session_value(figures: DataFrame) -> DataFrame:
+        return figures.withColumn("revenue_per_session", ratio("revenue", "sessions"))
+
     page = F.col("pageview_url")
     stream = job.read(VIEWS).where(page.isin(*test.pages)).select(SESSION_ID, page.alias("billing_page_version"))
-    job.run(stream, [Update(scoreboard, increments, summing(scoreboard)), Update(counted, new_sessions)])
-    return scoreboard.read().withColumn("revenue_per_session", ratio("revenue", "sessions"))
+    scoring = Update(scoreboard, increments, summing(scoreboard), finish=with_session_value)
+    job.run(stream, [scoring, Update(counted, new_sessions)])
+    return scoreboard.read()

@@ -1,16 +1,29 @@
 """Streams give their defined result whatever the arrival order, the batching, and where they are stopped."""
 
+import shutil
+
 import pytest
 
+from shoptrail.sources.stored import StoredTable
 from shoptrail.streaming import orders, pageviews, traffic
-from shoptrail.streaming.runner import Pace
+from shoptrail.streaming.runner import CheckpointMismatch, Pace
 from tests.awkward_shop import awkward_rows
-from tests.support import TABLES, assert_as_defined, assert_rows, stopped_before, versions, write_shop
+from tests.support import (
+    TABLES,
+    Order,
+    Session,
+    View,
+    assert_as_defined,
+    assert_rows,
+    stopped_before,
+    versions,
+    write_shop,
+)
 
 # Each stream with the table that it updates last, so that a stop leaves a batch half applied.
 LAST_TABLES = {
     orders.stream_monthly_conversion: "ledger",
-    orders.stream_session_conversions: "session_conversions",
+    orders.stream_session_conversions: "early_orders",
     orders.stream_net_revenue: "orders",
     pageviews.stream_feed_dedup: "pageviews",
     pageviews.stream_funnel_progress: "funnel_progress",
@@ -19,11 +32,17 @@ LAST_TABLES = {
     traffic.stream_hourly_traffic: "counted_visitors",
     traffic.stream_billing_test_monitor: "counted_sessions",
 }
+RESULT_TABLES = {
+    orders.stream_net_revenue: "daily_revenue",
+    pageviews.stream_feed_dedup: "pageviews",
+    traffic.stream_billing_test_monitor: "scoreboard",
+}
 STATIC_INPUTS = {orders.stream_net_revenue: ["orders"], traffic.stream_billing_test_monitor: ["sessions", "orders"]}
 
-pytestmark = pytest.mark.parametrize("stream", LAST_TABLES)
+every_stream = pytest.mark.parametrize("stream", LAST_TABLES)
 
 
+@every_stream
 @pytest.mark.usefixtures("as_if_large")
 def test_three_shuffled_batches_with_a_stop_on_the_way(spark, tmp_path, stream):
     rows, output, file_by_file = awkward_rows(seed=1), str(tmp_path / "output"), Pace(files_per_batch=1)
@@ -36,14 +55,37 @@ def test_three_shuffled_batches_with_a_stop_on_the_way(spark, tmp_path, stream):
     with stopped_before(LAST_TABLES[stream], 2):
         stream(spark, deliver(1), output, file_by_file)
     shop = deliver(2)
-    assert_as_defined(stream(spark, shop, output, file_by_file), stream, shop)
+    result = stream(spark, shop, output, file_by_file)
+    assert_as_defined(result, stream, shop)
+    table = StoredTable(spark, f"{output}/{RESULT_TABLES.get(stream, stream.__name__.removeprefix('stream_'))}")
+    assert_as_defined(table.read().select(result.columns), stream, shop)
 
     published = versions(tmp_path)
     stream(spark, shop, output)
     assert versions(tmp_path) == published
 
 
+@every_stream
 def test_before_any_file_has_arrived(spark, tmp_path, stream):
     for table in TABLES.values():
         (tmp_path / f"{table.name}.parquet").mkdir()
     assert_rows(stream(spark, str(tmp_path)), [])
+
+
+@pytest.mark.parametrize("surviving", ["funnel_progress", "checkpoint"])
+def test_tables_and_checkpoint_that_do_not_belong_together_stop_the_stream(spark, tmp_path, surviving):
+    shop = write_shop(tmp_path / "shop", views=[View(1, 1)])
+    pageviews.stream_funnel_progress(spark, shop, str(tmp_path / "first"))
+    shutil.copytree(tmp_path / "first" / surviving, tmp_path / "second" / surviving)
+    write_shop(tmp_path / "shop", views=[View(2, 2)])
+    with pytest.raises(Exception, match=CheckpointMismatch.__name__):
+        pageviews.stream_funnel_progress(spark, shop, str(tmp_path / "second"))
+
+
+def test_an_order_waits_only_until_its_session_comes(spark, tmp_path):
+    def waiting_after(**rows):
+        orders.stream_session_conversions(spark, write_shop(tmp_path / "shop", **rows), str(tmp_path))
+        return StoredTable(spark, f"{tmp_path}/early_orders").read().select("order_id")
+
+    assert_rows(waiting_after(orders=[Order(11, 1), Order(12, 1), Order(21, 2)]), [(11,), (12,), (21,)])
+    assert_rows(waiting_after(sessions=[Session(1)]), [(21,)])
