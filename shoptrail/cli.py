@@ -7,10 +7,11 @@ import inspect
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from shoptrail.catalog import all_queries, purpose
 from shoptrail.session import start_spark
-from shoptrail.settings import STUDY, SplitTest, Study
+from shoptrail.settings import STUDY, Scorecard, SplitTest, Study
 from shoptrail.sources.shop import Source
 from shoptrail.streaming.runner import CATCH_UP, Pace
 
@@ -29,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
 
     source = parser.add_argument_group("source")
     source.add_argument("--source", metavar="FOLDER", help="where the tables are")
-    source.add_argument("--format", default="parquet", help="their file format")
+    source.add_argument("--format", default="parquet", help="their file format, or 'stored' for the output of a job")
     source.add_argument("--catalog", action="store_true", help="the source is a catalog schema")
     source.add_argument("--fold-case", action="store_true", help="read all text in lower case")
 
@@ -43,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = parser.add_argument_group("jobs and streams")
     jobs.add_argument("--output", metavar="FOLDER", help="where the job keeps its tables; without it, a trial run")
+    jobs.add_argument("--definition", type=Path, metavar="FILE", help="the scorecard's steps and segments, as JSON")
     jobs.add_argument("--revision", help="a new name here makes the board report again")
     jobs.add_argument("--first-month", **day, help="of the backfill")
     jobs.add_argument("--last-month", **day, help="of the backfill")
@@ -68,6 +70,8 @@ def _query_arguments(options: argparse.Namespace) -> dict[str, object]:
     arguments = {name: getattr(options, name) for name in _PLAIN_OPTIONS if getattr(options, name)}
     if (study := _study(options)) != STUDY:
         arguments["study"] = study
+    if options.definition:
+        arguments["definition"] = Scorecard.from_json(options.definition.read_text(encoding="utf-8"))
     if (pace := Pace(options.files_per_batch, options.every)) != CATCH_UP:
         arguments["pace"] = pace
     return arguments

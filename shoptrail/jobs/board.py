@@ -12,10 +12,12 @@ from pyspark.sql.types import NumericType
 
 from shoptrail.functions.labels import in_segment
 from shoptrail.operators import billing_pages, funnels, landing_pages, traffic
-from shoptrail.operators.sessions import in_scope, week_calendar, with_order_totals
+from shoptrail.operators.sessions import first_views, in_scope, week_calendar, with_order_totals
 from shoptrail.session import run_together
-from shoptrail.settings import CAMPAIGNS, DEVICES, LANDING_TEST_FUNNEL, SEARCH_ENGINES, STUDY, Study
+from shoptrail.settings import STUDY, Study
+from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.shop import Shop, SourceLike
+from shoptrail.sources.sizes import in_range_of, is_small
 from shoptrail.sources.staging import scratch_folder
 from shoptrail.sources.stored import StoredTable
 
@@ -45,87 +47,98 @@ class _Run:
 
 
 def board_report_run(
-    spark: SparkSession, source: SourceLike, output: str | None = None, study: Study = STUDY, *, revision: str = ""
+    spark: SparkSession,
+    source: SourceLike,
+    output: str | None = None,
+    study: Study = STUDY,
+    *,
+    revision: str = "",
+    by_year: bool = False,
 ) -> DataFrame:
     """Store the twelve board reports, each as a table in ``output``, and return all their figures.
 
     The result has one row per report, report row and measure. A second run with the same source, study
     and ``revision`` keeps the finished tables and makes only the missing ones. Name a new ``revision``
-    to have everything made again after the source's data has changed.
+    to have everything made again after the source's data has changed. With ``by_year`` the months
+    and weeks of each year stay apart, and the result has a ``year`` column.
     """
     shop = Shop(spark, source, check=True)
     sessions, views, orders = shop.base_tables()
-    run = _Run(spark, output or scratch_folder(spark, "board"), repr((shop.source, study, revision)))
-    shared = run.store(
-        {
-            "staging/daily_tallies": lambda: _daily_tallies(sessions, views, orders, study),
-            "staging/week_calendar": lambda: week_calendar(sessions, "first_day_of_week"),
-            "funnel_step_counts": lambda: _step_counts(sessions, views, orders, study),
-        }
-    )
-    tallies, calendar, step_counts = shared.values()
-    reports = run.store(_report_builders(tallies, calendar, step_counts, study))
-    reports["funnel_step_counts"] = step_counts
-    return reduce(DataFrame.union, (_figures(name, report) for name, report in reports.items()))
+    run = _Run(spark, output or scratch_folder(spark, "board"), repr((shop.source, study, revision, by_year)))
+    [tallies] = run.store({"staging/daily_tallies": partial(daily_tallies, sessions, views, orders, study)}).values()
+    reports = run.store(_report_builders(tallies, study, by_year))
+    figures = reduce(DataFrame.union, (_figures(name, report) for name, report in reports.items()))
+    return figures if by_year else figures.drop("year")
 
 
-def _daily_tallies(sessions: DataFrame, views: DataFrame, orders: DataFrame, study: Study) -> DataFrame:
-    """All that ten of the reports need, summed by day and tags, so that they share one pass over the tables.
+def daily_tallies(sessions: DataFrame, views: DataFrame, orders: DataFrame, study: Study) -> DataFrame:
+    """All that the twelve reports need, summed by day and tags, so that they share one pass over the tables.
 
-    The instant of midnight is kept apart from the rest of its day, as it can belong to another phase.
+    The instant of midnight is kept apart from the rest of its day, as it can belong to another phase. Landing
+    pages and funnel steps are tallied only in the funnel window, each view once per record of its session.
     """
-    totals = with_order_totals(traffic.with_referrer_flags(sessions.where(in_scope(study.cutoff))), orders)
-    shown = billing_pages.billing_views(views, study.cutoff, study.billing_test)
+    funnel, in_window = study.landing_test_funnel, funnels.in_funnel_window(study.landing_test)
+    billed = billing_pages.is_billing_view(study.cutoff, study.billing_test)
+    if not is_small(views):
+        views = views.where(billed | in_range_of(sessions.where(in_window), SESSION_ID))
+    versions = billing_pages.version_counts(F.when(billed, F.col("pageview_url")), study.billing_test)
+    viewed = first_views(views, *funnels.step_tallies(funnel), *versions)
+    totals = with_order_totals(traffic.with_referrer_flags(sessions, study.engines), orders)
+
     day = F.to_date("created_at")
     period = day.alias("day"), (F.col("created_at") == day.cast("timestamp_ntz")).alias("at_midnight")
-    tags = "utm_source", "utm_campaign", "device_type", *(f"{engine}_session1" for engine in SEARCH_ENGINES)
+    tags = "utm_source", "utm_campaign", "device_type", *(f"{engine}_session1" for engine in study.engines)
     amounts = "sessions", "records", "orders", "units", "revenue", "cogs", *billing_pages.TALLIES
+    steps = (f"{step.name}_views" for step in funnel)
     return (
-        billing_pages.with_billing_tallies(totals, shown, study.billing_test)
-        .groupBy(*period, *tags)
-        .agg(F.min("created_at").alias("created_at"), *(F.sum(amount).alias(amount) for amount in amounts))
+        billing_pages.tallied(totals.join(viewed, SESSION_ID, "left"))
+        .groupBy(*period, *tags, F.when(in_window, F.col("first_page_seen")).alias("first_page_seen"))
+        .agg(
+            F.min("created_at").alias("created_at"),
+            *(F.sum(amount).alias(amount) for amount in amounts),
+            *(F.sum(F.when(in_window, F.col(step) * F.col("records"))).alias(step) for step in steps),
+        )
     )
 
 
-def _step_counts(sessions: DataFrame, views: DataFrame, orders: DataFrame, study: Study) -> DataFrame:
-    in_window = sessions.where(funnels.in_funnel_window(study.landing_test))
-    tallied = with_order_totals(funnels.with_step_tallies(in_window, views, LANDING_TEST_FUNNEL), orders)
-    return funnels.step_counts(tallied, LANDING_TEST_FUNNEL)
-
-
-def _report_builders(tallies: DataFrame, calendar: DataFrame, step_counts: DataFrame, study: Study) -> Builders:
+def _report_builders(all_days: DataFrame, study: Study, by_year: bool) -> Builders:
+    tallies, funnel = all_days.where(in_scope(study.cutoff)), study.landing_test_funnel
     main_source = tallies.where(in_segment(study.main_source))
-    main_campaign = tallies.where(in_segment(study.main_campaign))
-    landing_test = study.landing_test
-    by_campaign = traffic.with_value_flags(main_source, "utm_campaign", CAMPAIGNS)
-    by_device = traffic.with_value_flags(main_campaign, "device_type", DEVICES)
-    by_channel = traffic.with_channel_flags(traffic.with_source_flags(tallies))
-    tested = tallies.where(in_segment(landing_test.segment))
+    by_campaign = traffic.with_value_flags(main_source, "utm_campaign", study.campaigns)
+    by_device = traffic.with_value_flags(tallies.where(in_segment(study.main_campaign)), "device_type", study.devices)
+    by_source = traffic.with_source_flags(tallies, study.sources)
+    by_channel = traffic.with_channel_flags(by_source, study.sources, study.engines)
+    tested = tallies.where(in_segment(study.landing_test.segment))
+    window = all_days.where(funnels.in_funnel_window(study.landing_test))
+    step_counts = funnels.step_counts(window.withColumn("records", F.lit(1)), funnel)
+    calendar = week_calendar(all_days, "first_day_of_week", by_year)
     return {
-        "monthly_source_trend": partial(traffic.revenue_trend, main_source),
-        "monthly_campaign_trend": partial(traffic.campaign_trend, main_source),
-        "monthly_campaign_pivot": partial(traffic.campaign_pivot, by_campaign),
-        "monthly_device_pivot": partial(traffic.device_pivot, by_device),
-        "monthly_channel_mix": partial(traffic.channel_pivot, by_channel),
-        "monthly_conversion_rate": partial(traffic.conversion_trend, tallies),
-        "landing_test_phases": partial(landing_pages.phase_summary, tested, landing_test),
-        "funnel_click_through": partial(funnels.click_through, step_counts, LANDING_TEST_FUNNEL),
-        "weekly_billing_revenue": partial(billing_pages.weekly_revenue, tallies, calendar),
+        "monthly_source_trend": partial(traffic.revenue_trend, main_source, by_year),
+        "monthly_campaign_trend": partial(traffic.campaign_trend, main_source, by_year),
+        "monthly_campaign_pivot": partial(traffic.campaign_pivot, by_campaign, study.campaigns, by_year),
+        "monthly_device_pivot": partial(traffic.device_pivot, by_device, study.devices, by_year),
+        "monthly_channel_mix": partial(traffic.channel_pivot, by_channel, study.sources, by_year),
+        "monthly_conversion_rate": partial(traffic.conversion_trend, tallies, by_year),
+        "landing_test_phases": partial(landing_pages.phase_summary, tested, study.landing_test),
+        "funnel_step_counts": lambda: step_counts,
+        "funnel_click_through": partial(funnels.click_through, step_counts, funnel),
+        "weekly_billing_revenue": partial(billing_pages.weekly_revenue, tallies, calendar, by_year),
         "billing_test_phases": partial(billing_pages.phase_revenue, tallies, study.billing_test),
-        "monthly_billing_sessions": partial(billing_pages.monthly_records, tallies),
+        "monthly_billing_sessions": partial(billing_pages.monthly_records, tallies, by_year),
     }
 
 
 def _figures(name: str, report: DataFrame) -> DataFrame:
-    def key(candidates: tuple[str, ...]) -> Column:
+    def key(*candidates: str) -> Column:
         return next((F.col(column) for column in candidates if column in report.columns), F.lit(None))
 
     numeric = (field.name for field in report.schema if isinstance(field.dataType, NumericType))
-    measures = [column for column in numeric if column not in _PERIOD_COLUMNS]
+    measures = [column for column in numeric if column not in ("year", *_PERIOD_COLUMNS)]
     amounts = F.map_from_arrays(F.lit(measures), F.array(*(F.col(column).cast("double") for column in measures)))
     return report.select(
         F.lit(name).alias("report"),
-        key(_PERIOD_COLUMNS).cast("int").alias("period_nr"),
-        key(_LABEL_COLUMNS).cast("string").alias("label"),
+        key("year").cast("int").alias("year"),
+        key(*_PERIOD_COLUMNS).cast("int").alias("period_nr"),
+        key(*_LABEL_COLUMNS).cast("string").alias("label"),
         F.explode(amounts).alias("measure", "amount"),
     )

@@ -1,4 +1,4 @@
-"""Jobs that publish tables divided by month: a snapshot, the session facts and the daily summary."""
+"""Jobs that publish tables: a snapshot, the session facts, a study's scorecard and the daily summary."""
 
 from __future__ import annotations
 
@@ -10,12 +10,14 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.dates import month_start, on_days
+from shoptrail.functions.dates import midnight, month_start, on_days
 from shoptrail.functions.measures import MONEY_TOTAL, money_sum
 from shoptrail.operators.growth import daily_traffic
 from shoptrail.operators.integrity import require_unique_ids
+from shoptrail.operators.scorecard import scorecard
 from shoptrail.operators.sessions import channel_totals, near_sessions, session_facts, with_order_totals
 from shoptrail.session import run_together
+from shoptrail.settings import SCORECARD, Scorecard
 from shoptrail.sources.schemas import BASE_TABLES, ORDERS, SESSION_ID, Table
 from shoptrail.sources.shop import Shop, SourceLike
 from shoptrail.sources.staging import scratch_folder
@@ -33,12 +35,17 @@ def publish_clickstream_snapshot(spark: SparkSession, source: SourceLike, output
 
     def publish(rows: DataFrame, table: Table) -> DataFrame:
         copy = StoredTable(spark, f"{output}/{table.name}", month_of="created_at")
-        copy.overwrite(rows)
+        copy.overwrite(_gathered_by_month(rows))
         return _control_totals(copy.read(), table)
 
     return reduce(DataFrame.union, run_together(spark, (partial(publish, rows, table) for rows, table in inputs)))
 
 
+def _gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Left as they are spread, the rows could make a small file for every task and month."""
+    return rows.withColumn("_month", month_start("created_at")).hint("rebalance", "_month").drop("_month")
+
+
 def _control_totals(rows: DataFrame, table: Table) -> DataFrame:
     revenue = money_sum("price_usd") if table is ORDERS else F.lit(None).cast(MONEY_TOTAL)
     totals = rows.groupBy(month_start("created_at").alias("month_start")).agg(
@@ -55,12 +62,19 @@ def session_fact_table(spark: SparkSession, source: SourceLike, output: str | No
     """Store one wide row per session, with its channel, first and last page, funnel depth and order totals."""
     sessions, views, orders = Shop(spark, source, check=True).base_tables()
     facts = StoredTable(spark, f"{output or scratch_folder(spark, 'facts')}/session_facts", month_of="created_at")
-    rows = session_facts(channel_totals(sessions, orders), views).withColumn("month", month_start("created_at"))
-    # Left as the joins spread them, the rows would make a small file for every task and month.
-    facts.overwrite(rows.hint("rebalance", "month").drop("month"))
+    facts.overwrite(_gathered_by_month(session_facts(channel_totals(sessions, orders), views)))
     return facts.read()
 
 
+def shop_study_scorecard(
+    spark: SparkSession, source: SourceLike, output: str | None = None, definition: Scorecard = SCORECARD
+) -> DataFrame:
+    """Store the monthly funnel and revenue scorecard of the steps and segments that a study's ``definition`` names."""
+    table = StoredTable(spark, f"{output or scratch_folder(spark, 'study')}/scorecard")
+    table.overwrite(scorecard(*Shop(spark, source, check=True).base_tables(), definition))
+    return table.read()
+
+
 def backfill_daily_traffic(
     spark: SparkSession,
     source: SourceLike,
@@ -81,9 +95,13 @@ def backfill_daily_traffic(
     output = output or scratch_folder(spark, "backfill")
     summary = StoredTable(spark, f"{output}/daily_traffic", month_of="session_date")
     complete = {date.fromisoformat(month) for month in summary.notes.get("complete_months", [])}
+    earliest, latest = (first_month or date.min).replace(day=1), last_month or date.max
+    if first_month:
+        sessions = sessions.where(F.col("created_at") >= midnight(earliest))
+    if last_month:
+        sessions = sessions.where(F.col("created_at") < midnight(latest + timedelta(days=31)))
     with_traffic = {row[0] for row in sessions.select(month_start("created_at")).distinct().collect()}
     candidates = with_traffic | complete if redo else with_traffic - complete
-    earliest, latest = (first_month or date.min).replace(day=1), last_month or date.max
 
     for months in batched(sorted(month for month in candidates if earliest <= month <= latest), months_per_step):
         complete.update(months)

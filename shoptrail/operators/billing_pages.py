@@ -25,10 +25,19 @@ TALLIES = ("records_1", "records_2", "viewed_records", "revenue_1", "revenue_2",
 _VERSIONS = (1, 2)
 
 
+def is_billing_view(before: date, test: SplitTest) -> Column:
+    """Whether a view is of either billing page and was made before the day ``before``."""
+    return F.col("pageview_url").isin(*test.pages) & (F.col("created_at") < midnight(before))
+
+
 def billing_views(views: DataFrame, before: date, test: SplitTest) -> DataFrame:
-    """The views of either billing page made before the day ``before``, repeats included."""
-    shown = F.col("pageview_url").isin(*test.pages) & (F.col("created_at") < midnight(before))
-    return views.where(shown).select(VIEW_ID, SESSION_ID, "pageview_url")
+    """The views for which :func:`is_billing_view` holds, repeats included."""
+    return views.where(is_billing_view(before, test)).select(VIEW_ID, SESSION_ID, "pageview_url")
+
+
+def version_counts(url: Column, test: SplitTest) -> list[Column]:
+    """Aggregates that count the views of each page version, as ``views_1`` and ``views_2``."""
+    return [F.count_if(url == page).alias(f"views_{n}") for n, page in zip(_VERSIONS, test.pages)]
 
 
 def phase(test: SplitTest) -> Column:
@@ -62,9 +71,12 @@ def with_billing_tallies(totals: DataFrame, shown: DataFrame, test: SplitTest) -
     ``revenue_1``, ``revenue_2`` and ``record_revenue`` sum the prices of each version's records and
     of all records; they are null where no such record has an order.
     """
-    counts = shown.groupBy(SESSION_ID).agg(
-        *(F.count_if(F.col("pageview_url") == page).alias(f"views_{n}") for n, page in zip(_VERSIONS, test.pages))
-    )
+    counts = shown.groupBy(SESSION_ID).agg(*version_counts(F.col("pageview_url"), test))
+    return tallied(totals.join(counts, SESSION_ID, "left"))
+
+
+def tallied(counted: DataFrame) -> DataFrame:
+    """As :func:`with_billing_tallies`, for session totals that already have their :func:`version_counts`."""
     views = {n: F.coalesce(f"views_{n}", F.lit(0)) for n in _VERSIONS}
     tallies = {
         **{f"records_{n}": views[n] * F.col("records") for n in _VERSIONS},
@@ -72,7 +84,7 @@ def with_billing_tallies(totals: DataFrame, shown: DataFrame, test: SplitTest) -
         "viewed_records": (views[1] + views[2]) * F.col("records"),
         "record_revenue": F.col("revenue") * F.greatest(views[1] + views[2], F.lit(1)),
     }
-    return totals.join(counts, SESSION_ID, "left").withColumns(tallies).drop("views_1", "views_2")
+    return counted.withColumns(tallies).drop("views_1", "views_2")
 
 
 def weekly_revenue(

@@ -6,12 +6,12 @@ from itertools import accumulate, pairwise
 from string import ascii_lowercase
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import midnight
-from shoptrail.functions.labels import first_match
-from shoptrail.functions.measures import flag, ratio, sum_or_zero
+from shoptrail.functions.labels import first_match, step_number
+from shoptrail.functions.measures import flag, money_or_zero, ratio, sum_or_zero
 from shoptrail.operators.sequences import concatenate, stretches
 from shoptrail.operators.sessions import first_views, near_sessions, with_landing_page
 from shoptrail.operators.skew import join_many
@@ -40,11 +40,14 @@ def flagged_records(sessions: DataFrame, views: DataFrame, orders: DataFrame, fu
     return with_step_flags(records.select(*columns), funnel)
 
 
+def step_tallies(funnel: Funnel) -> list[Column]:
+    """Aggregates that count the views of each step, as ``<step>_views``."""
+    return [F.count_if(F.col("pageview_url").isin(*step.pages)).alias(f"{step.name}_views") for step in funnel]
+
+
 def with_step_tallies(sessions: DataFrame, views: DataFrame, funnel: Funnel) -> DataFrame:
-    """Add each session's first view and, as ``<step>_views``, its views of each step; null without views."""
-    flagged = with_step_flags(near_sessions(views, sessions), funnel)
-    tallies = first_views(flagged, *(F.sum(f"{step.name}_view").alias(f"{step.name}_views") for step in funnel))
-    return sessions.join(tallies, SESSION_ID, "left")
+    """Add each session's first view and its :func:`step_tallies`; null without views."""
+    return sessions.join(first_views(near_sessions(views, sessions), *step_tallies(funnel)), SESSION_ID, "left")
 
 
 def step_counts(tallied: DataFrame, funnel: Funnel, unit: Literal["view", "session"] = "view") -> DataFrame:
@@ -82,6 +85,33 @@ def session_funnel(tallied: DataFrame, funnel: Funnel) -> DataFrame:
     )
 
 
+def opportunities(totals: DataFrame, views: DataFrame, steps: Funnel) -> DataFrame:
+    """By channel, device and step: the sessions and revenue gained by passing it as often as the whole shop does.
+
+    A session has entered every step up to the highest that it viewed, and a buyer has passed them all. One more
+    session past a step is worth the shop's revenue per session that passed it.
+    """
+    viewed = views.where(step_number(steps) > 0).groupBy(SESSION_ID).agg(F.max(step_number(steps)).alias("highest"))
+    depth = F.when(F.col("converted"), len(steps) + 1).otherwise(F.col("highest")).alias("depth")
+    sums = F.count("*").alias("sessions"), F.sum("revenue").alias("revenue")
+    depths = totals.join(viewed, SESSION_ID, "left").groupBy("channel", "device_type", depth).agg(*sums)
+    step = F.col("step_nr")
+    every_step = F.explode(F.sequence(F.lit(1), F.lit(len(steps))))
+    entering = depths.withColumn("step_nr", every_step).where(F.col("depth") >= step)
+    cells = entering.groupBy("channel", "device_type", step).agg(
+        F.sum("sessions").alias("entered"),
+        sum_or_zero(F.when(F.col("depth") > step, F.col("sessions"))).alias("passed"),
+        F.sum("revenue").alias("revenue"),
+    )
+    # As decimals, the products of two counts cannot overflow.
+    shop_wide = Window.partitionBy(step)
+    all_entered, all_passed = (F.sum(count).over(shop_wide).cast("decimal(18)") for count in ("entered", "passed"))
+    missed = ratio(F.greatest(F.col("entered") * all_passed - F.col("passed") * all_entered, F.lit(0)), all_entered)
+    worth = F.coalesce(ratio(money_or_zero(F.sum("revenue").over(shop_wide)), all_passed), F.lit(0.0))
+    added = {"shop_rate": ratio(all_passed, all_entered), "missed_sessions": missed, "extra_revenue": missed * worth}
+    return cells.withColumns(added).drop("revenue")
+
+
 def ordered_funnel(sessions: DataFrame, views: DataFrame, funnel: Funnel, by: str = "device_type") -> DataFrame:
     """For each value of ``by`` and step, the sessions that got there in step order, and that stopped there."""
     depth = F.col("depth")

@@ -16,6 +16,7 @@ from shoptrail.operators.sessions import with_order_totals
 
 CUBE_DIMENSIONS = ("month_start", "channel", "utm_campaign", "device_type")
 BASELINE_WEEKS = 4
+SMALLEST_EFFECT = 1e-6
 
 
 def _month() -> Column:
@@ -164,3 +165,38 @@ def top_referrer_hosts(sessions: DataFrame, orders: DataFrame, top: int = 10) ->
     position = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("sessions"), "host"))
     ranked = hosts.select("month_start", "host", position.alias("position"), "sessions", "orders")
     return ranked.where(F.col("position") <= top)
+
+
+def revenue_bridge(totals: DataFrame) -> DataFrame:
+    """Split each channel's and device's change in revenue from one month to the next into five effects.
+
+    Last month's revenue is grown in turn by all traffic, by the group's own sessions and by its orders, and the rest
+    is order value. A group without orders last month has only a ``new_effect``.
+    """
+    sums = F.count("*").alias("sessions"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    cells = totals.groupBy(_month(), "channel", "device_type").agg(*sums)
+    twice = cells.withColumn("age", F.explode(F.lit([0, 1])))
+    sides = twice.withColumn("month_start", F.add_months("month_start", "age"))
+    compared = sides.groupBy("month_start", "channel", "device_type").agg(
+        *(
+            sum_or_zero(F.when(F.col("age") == age, F.col(measure))).alias(f"{measure}_{side}")
+            for measure in ("sessions", "orders", "revenue")
+            for age, side in enumerate(("now", "before"))
+        )
+    )
+    month = Window.partitionBy("month_start")
+    traffic = ratio(F.sum("sessions_now").over(month), F.sum("sessions_before").over(month))
+    volume = F.col("volume")
+    sessions, orders = ratio("sessions_now", "sessions_before"), ratio("orders_now", "orders_before")
+    before, now, sold_before = F.col("revenue_before"), F.col("revenue_now"), F.col("orders_before") > 0
+    effects = {
+        "volume_effect": before * (volume - 1),
+        "mix_effect": before * (sessions - volume),
+        "conversion_effect": before * (orders - sessions),
+        "order_value_effect": now - before * orders,
+        "new_effect": F.when(~sold_before, now.cast("double")),
+    }
+    shown = (F.when(F.abs(size) >= SMALLEST_EFFECT, size).otherwise(0.0).alias(name) for name, size in effects.items())
+    consecutive = compared.withColumn("volume", traffic).where(volume > 0)
+    change = money_or_zero(money_or_zero(now) - money_or_zero(before)).alias("revenue_change")
+    return consecutive.select("month_start", "channel", "device_type", change, *shown)

@@ -16,6 +16,7 @@ from shoptrail.sources.staging import materialize
 
 LONGEST_DWELL_SECONDS = 1800
 BURST_SPAN = timedelta(seconds=60)
+BURST_VIEWS = 20
 
 
 def named_pages(views: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def dwell_times(views: DataFrame, longest_seconds: int = LONGEST_DWELL_SECONDS)
     )
 
 
-def suspect_sessions(views: DataFrame, burst_views: int = 20, longest_seconds: int = 86_400) -> DataFrame:
+def suspect_sessions(views: DataFrame, burst_views: int = BURST_VIEWS, longest_seconds: int = 86_400) -> DataFrame:
     """Sessions with ``burst_views`` in some sixty seconds, or that last over ``longest_seconds``.
 
     The sliding count is made only for sessions whose size or length could qualify them.
@@ -80,14 +81,19 @@ def suspect_sessions(views: DataFrame, burst_views: int = 20, longest_seconds: i
         seconds_between(F.min("created_at"), F.max("created_at")).alias("span_seconds"),
     )
     candidates = materialize(sizes.where((F.col("pageviews") >= burst_views) | too_long))
-    their_views = join_many(candidates.select(SESSION_ID), SESSION_ID, {VIEW_ID: views}, "inner")
+    peaks = peak_rates(views, candidates)
+    suspects = candidates.join(peaks, SESSION_ID).where((F.col("peak_per_minute") >= burst_views) | too_long)
+    view_share = ratio("pageviews", views.agg(F.count("*")).scalar()).alias("view_share")
+    return suspects.select(SESSION_ID, "pageviews", "peak_per_minute", "span_seconds", view_share)
+
 
+def peak_rates(views: DataFrame, sessions: DataFrame) -> DataFrame:
+    """For each of ``sessions``, the most views in any sixty seconds, as ``peak_per_minute``."""
+    their_views = join_many(sessions.select(SESSION_ID), SESSION_ID, {VIEW_ID: views}, "inner")
     edges = F.array(
         F.struct(F.col("created_at").alias("at"), F.lit(1).alias("in_span")),
         F.struct((F.col("created_at") - BURST_SPAN).alias("at"), F.lit(-1).alias("in_span")),
     )
-    spans = fold_ahead(their_views.select(SESSION_ID, F.inline(edges)), SESSION_ID, "at", {"in_span": F.sum})
-    peaks = spans.groupBy(SESSION_ID).agg(F.max("in_span").alias("peak_per_minute"))
-    suspects = candidates.join(peaks, SESSION_ID).where((F.col("peak_per_minute") >= burst_views) | too_long)
-    view_share = ratio("pageviews", views.agg(F.count("*")).scalar()).alias("view_share")
-    return suspects.select(SESSION_ID, "pageviews", "peak_per_minute", "span_seconds", view_share)
+    times = materialize(their_views.select(SESSION_ID, "created_at"))
+    spans = fold_ahead(times.select(SESSION_ID, F.inline(edges)), SESSION_ID, "at", {"in_span": F.sum})
+    return spans.groupBy(SESSION_ID).agg(F.max("in_span").alias("peak_per_minute"))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import funnels, landing_pages
-from shoptrail.operators.sessions import with_landing_page, with_order_totals
-from shoptrail.settings import FUNNEL, LANDING_TEST_FUNNEL, STUDY, Funnel, Study
+from shoptrail.operators.sessions import channel_totals, in_scope, near_sessions, with_landing_page, with_order_totals
+from shoptrail.settings import STUDY, Study
 from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.shop import Shop, SourceLike
 from shoptrail.sources.staging import stage
@@ -24,12 +24,12 @@ def _window_sessions(shop: Shop, study: Study) -> DataFrame:
 
 
 def _staged_flags(shop: Shop, study: Study) -> DataFrame:
-    records = funnels.flagged_records(_window_sessions(shop, study), shop.views, shop.orders, LANDING_TEST_FUNNEL)
+    records = funnels.flagged_records(_window_sessions(shop, study), shop.views, shop.orders, study.landing_test_funnel)
     return stage(records, "funnel_step_flags")
 
 
-def _staged_tallies(shop: Shop, study: Study, funnel: Funnel) -> DataFrame:
-    landed = funnels.with_step_tallies(_window_sessions(shop, study), shop.views, funnel)
+def _staged_tallies(shop: Shop, study: Study) -> DataFrame:
+    landed = funnels.with_step_tallies(_window_sessions(shop, study), shop.views, study.landing_test_funnel)
     return with_order_totals(stage(landed, "funnel_landing_pages"), shop.orders)
 
 
@@ -62,29 +62,39 @@ def funnel_step_counts(
     drill-down it also stages ``funnel_first_views`` and the single views as ``funnel_step_flags``.
     """
     shop = Shop(spark, source)
-    tallied = _staged_tallies(shop, study, LANDING_TEST_FUNNEL)
+    tallied = _staged_tallies(shop, study)
     stage(tallied.select(SESSION_ID, "first_pageview_id"), "funnel_first_views")
     _staged_flags(shop, study)
-    return funnels.step_counts(tallied, LANDING_TEST_FUNNEL, unit)
+    return funnels.step_counts(tallied, study.landing_test_funnel, unit)
 
 
 def funnel_click_through(
     spark: SparkSession, source: SourceLike, study: Study = STUDY, *, unit: Literal["view", "session"] = "view"
 ) -> DataFrame:
     """The click-through rate from each funnel step to the next by landing page, in the funnel window."""
-    tallied = _staged_tallies(Shop(spark, source), study, LANDING_TEST_FUNNEL)
-    return funnels.click_through(funnels.step_counts(tallied, LANDING_TEST_FUNNEL, unit), LANDING_TEST_FUNNEL)
+    tallied, funnel = _staged_tallies(Shop(spark, source), study), study.landing_test_funnel
+    return funnels.click_through(funnels.step_counts(tallied, funnel, unit), funnel)
 
 
 def session_funnel(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """How many sessions of the funnel window get from each tested landing page to each step, and to an order."""
-    return funnels.session_funnel(_staged_tallies(Shop(spark, source), study, FUNNEL), FUNNEL)
+    shop = Shop(spark, source)
+    landed = funnels.with_step_tallies(_window_sessions(shop, study), shop.views, study.funnel)
+    return funnels.session_funnel(with_order_totals(landed, shop.orders), study.funnel)
 
 
-def ordered_funnel(spark: SparkSession, source: SourceLike) -> DataFrame:
+def ordered_funnel(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """By device, how many of all sessions pass the funnel steps in their proper order, and where they stop."""
     shop = Shop(spark, source)
-    return funnels.ordered_funnel(shop.sessions, shop.views, FUNNEL)
+    return funnels.ordered_funnel(shop.sessions, shop.views, study.funnel)
+
+
+def funnel_opportunities(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
+    """The revenue each channel and device would gain by passing a funnel step as often as the whole shop does."""
+    shop = Shop(spark, source)
+    sessions = shop.sessions.where(in_scope(study.cutoff))
+    views = near_sessions(shop.views, sessions)
+    return funnels.opportunities(channel_totals(sessions, shop.orders), views, study.funnel[:-1])
 
 
 def landing_bounce_rates(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -22,6 +22,11 @@ def monthly_growth(spark: SparkSession, source: SourceLike) -> DataFrame:
     return growth.monthly_growth(_totals(spark, source))
 
 
+def revenue_growth_bridge(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each month's change in revenue, split into traffic volume, traffic mix, conversion and order value."""
+    return growth.revenue_bridge(_totals(spark, source))
+
+
 def paid_search_dependence(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """Month by month until the cutoff, how much the shop depends on its main source and on nonbrand ads."""
     return growth.source_dependence(_totals(spark, source).where(in_scope(study.cutoff)), study.main_source.source)

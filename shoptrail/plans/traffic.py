@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import traffic
 from shoptrail.operators.sessions import channel_totals, in_scope, order_records, with_order_totals
-from shoptrail.settings import ALL_TRAFFIC, CAMPAIGNS, DEVICES, SEARCH_ENGINES, SOURCES, STUDY, Segment, Study
+from shoptrail.settings import ALL_TRAFFIC, STUDY, Segment, Study
 from shoptrail.sources.schemas import ORDER_ID, SESSION_ID
 from shoptrail.sources.shop import Shop, SourceLike
 from shoptrail.sources.staging import stage
@@ -73,12 +73,12 @@ def session_order_detail(
 
 def _staged_campaign_flags(shop: Shop, study: Study) -> DataFrame:
     records = _records(shop, study, study.main_source)
-    return stage(traffic.with_value_flags(records, "utm_campaign", CAMPAIGNS), "campaign_flags")
+    return stage(traffic.with_value_flags(records, "utm_campaign", study.campaigns), "campaign_flags")
 
 
 def campaign_flags(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """The main source's sessions and orders, flagged as brand or nonbrand."""
-    flags = _names(CAMPAIGNS, "order", "session")
+    flags = _names(study.campaigns, "order", "session")
     flagged = _staged_campaign_flags(Shop(spark, source), study)
     return flagged.select(SESSION_ID, "month_nr", "utm_campaign", ORDER_ID, *flags)
 
@@ -90,17 +90,17 @@ def monthly_campaign_pivot(
 
     Stages the rows that it sums as ``campaign_flags``.
     """
-    return traffic.campaign_pivot(_staged_campaign_flags(Shop(spark, source), study), by_year=by_year)
+    return traffic.campaign_pivot(_staged_campaign_flags(Shop(spark, source), study), study.campaigns, by_year)
 
 
 def _staged_device_flags(shop: Shop, study: Study) -> DataFrame:
     records = _records(shop, study, study.main_campaign)
-    return stage(traffic.with_value_flags(records, "device_type", DEVICES), "device_flags")
+    return stage(traffic.with_value_flags(records, "device_type", study.devices), "device_flags")
 
 
 def device_flags(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """The main campaign's sessions and orders, flagged as mobile or desktop."""
-    tags, flags = ("utm_source", "utm_campaign", "device_type"), _names(DEVICES, "session", "order")
+    tags, flags = ("utm_source", "utm_campaign", "device_type"), _names(study.devices, "session", "order")
     flagged = _staged_device_flags(Shop(spark, source), study)
     return flagged.select("month_nr", SESSION_ID, "created_at", *tags, ORDER_ID, *flags)
 
@@ -112,38 +112,44 @@ def monthly_device_pivot(
 
     Stages the rows that it sums as ``device_flags``.
     """
-    return traffic.device_pivot(_staged_device_flags(Shop(spark, source), study), by_year=by_year)
+    return traffic.device_pivot(_staged_device_flags(Shop(spark, source), study), study.devices, by_year)
+
+
+def _with_referrers(shop: Shop, study: Study) -> DataFrame:
+    return traffic.with_referrer_flags(shop.sessions.where(in_scope(study.cutoff)), study.engines)
 
 
 def _staged_referrer_flags(shop: Shop, study: Study) -> DataFrame:
-    return stage(traffic.with_referrer_flags(shop.sessions.where(in_scope(study.cutoff))), "referrer_flags")
+    untagged = _with_referrers(shop, study).where(F.col("utm_source").isNull())
+    return stage(untagged.select(SESSION_ID, "http_referer", *_names(study.engines, "session1")), "referrer_flags")
 
 
 def _staged_source_flags(shop: Shop, study: Study) -> DataFrame:
-    records = order_records(_staged_referrer_flags(shop, study), shop.orders)
-    return stage(traffic.with_source_flags(records), "source_flags")
+    _staged_referrer_flags(shop, study)
+    records = order_records(_with_referrers(shop, study), shop.orders)
+    return stage(traffic.with_source_flags(records, study.sources), "source_flags")
 
 
 def _staged_channel_flags(shop: Shop, study: Study) -> DataFrame:
-    return stage(traffic.with_channel_flags(_staged_source_flags(shop, study)), "channel_flags")
+    flagged = traffic.with_channel_flags(_staged_source_flags(shop, study), study.sources, study.engines)
+    return stage(flagged, "channel_flags")
 
 
 def referrer_flags(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """The sessions without a source tag, flagged with the search engines that their referrer names."""
-    untagged = _staged_referrer_flags(Shop(spark, source), study).where(F.col("utm_source").isNull())
-    return untagged.select(SESSION_ID, "http_referer", *_names(SEARCH_ENGINES, "session1"))
+    return _staged_referrer_flags(Shop(spark, source), study)
 
 
 def source_flags(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """All sessions and orders with flags for their source tag and, if untagged, for their referrer."""
-    flags = _names(SOURCES, "session") + _names(SEARCH_ENGINES, "session1")
+    flags = _names(study.sources, "session") + _names(study.engines, "session1")
     flagged = _staged_source_flags(Shop(spark, source), study)
     return flagged.select("month_nr", SESSION_ID, ORDER_ID, "utm_source", *flags)
 
 
 def channel_attribution(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """All sessions and orders, flagged with the channels that their tag or else their referrer names."""
-    flags = _names(SEARCH_ENGINES, "session") + _names(SOURCES, "total", "order")
+    flags = _names(study.engines, "session") + _names(study.sources, "total", "order")
     flagged = _staged_channel_flags(Shop(spark, source), study)
     return flagged.select("month_nr", SESSION_ID, ORDER_ID, "utm_source", *flags)
 
@@ -155,4 +161,4 @@ def monthly_channel_mix(
 
     Stages its steps as ``referrer_flags``, ``source_flags`` and ``channel_flags``.
     """
-    return traffic.channel_pivot(_staged_channel_flags(Shop(spark, source), study), by_year=by_year)
+    return traffic.channel_pivot(_staged_channel_flags(Shop(spark, source), study), study.sources, by_year)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -51,11 +52,6 @@ FUNNEL: Funnel = (
     Step("thank_you", (CONFIRMATION_PAGE,), "total_thank_you_pageviews", "clicked_to_finish_order"),
 )
 
-# The second billing page went live only after the landing-page test.
-LANDING_TEST_FUNNEL: Funnel = tuple(
-    replace(step, pages=("/billing",)) if step.name == "billing" else step for step in FUNNEL
-)
-
 
 @dataclass(frozen=True)
 class SplitTest:
@@ -92,9 +88,42 @@ LANDING_TEST = SplitTest(
 BILLING_TEST = SplitTest("billing", date(2012, 9, 10), date(2012, 11, 10), *BILLING_PAGES)
 
 
+@dataclass(frozen=True)
+class Scorecard:
+    """A study of segments: the pages of each funnel step, and the tag values to compare in each dimension."""
+
+    steps: tuple[tuple[str, ...], ...] = (
+        ("/products", "/the-original-mr-fuzzy"),
+        ("/cart",),
+        BILLING_PAGES,
+        (CONFIRMATION_PAGE,),
+    )
+    campaigns: tuple[str, ...] = ("brand", "pilot", "gift_week")
+    devices: tuple[str, ...] = ("desktop", "mobile", "tablet")
+    sources: tuple[str, ...] = ("gsearch", "newsletter", "partnerlink")
+    engines: tuple[str, ...] = ("gsearch", "bsearch", "dogsearch")
+
+    @classmethod
+    def from_json(cls, text: str) -> Scorecard:
+        """Read an object with ``steps``, a list of lists of pages, and any of the other fields as lists."""
+        given = {"campaigns": [], "devices": [], "sources": [], "engines": []} | json.loads(text)
+        steps = tuple(map(tuple, given.pop("steps", [])))
+        return cls(steps, **{name: tuple(values) for name, values in given.items()})
+
+    def __post_init__(self) -> None:
+        if not self.steps:
+            raise ValueError("a scorecard needs at least one step")
+
+
+SCORECARD = Scorecard()
+
+
 @dataclass(frozen=True)
 class Study:
-    """The scope of a board report. Reports cover the sessions that began before ``cutoff``."""
+    """The scope of a board report. Reports cover the sessions that began before ``cutoff``.
+
+    The ``funnel`` and the tag values give the reports their columns, so another shop can name its own.
+    """
 
     cutoff: date = date(2012, 11, 27)
     opening_day: date = date(2012, 3, 19)
@@ -102,6 +131,17 @@ class Study:
     main_campaign: Segment = GSEARCH_NONBRAND
     landing_test: SplitTest = LANDING_TEST
     billing_test: SplitTest = BILLING_TEST
+    funnel: Funnel = FUNNEL
+    campaigns: tuple[str, ...] = CAMPAIGNS
+    devices: tuple[str, ...] = DEVICES
+    sources: tuple[str, ...] = SOURCES
+    engines: tuple[str, ...] = SEARCH_ENGINES
+
+    @property
+    def landing_test_funnel(self) -> Funnel:
+        """The funnel without the new billing page, which went live only after the landing-page test."""
+        new_page = self.billing_test.variant_page
+        return tuple(replace(step, pages=tuple(url for url in step.pages if url != new_page)) for step in self.funnel)
 
 
 STUDY = Study()

@@ -13,6 +13,9 @@ from shoptrail.functions.labels import lower_case
 from shoptrail.session import run_together
 from shoptrail.sources.files import is_file
 from shoptrail.sources.schemas import BASE_TABLES, ORDERS, SESSIONS, VIEWS, Table
+from shoptrail.sources.stored import StoredTable
+
+STORED = "stored"
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,8 @@ class Source:
     """Where the tables are, and how to read them.
 
     ``location`` is a folder with one file or subfolder ``<table>.<file_format>`` per table or, with
-    ``in_catalog``, the name of a catalog schema. ``fold_case`` puts all text in lower case, for data
+    ``in_catalog``, the name of a catalog schema. The format ``"stored"`` reads the output folder of a job that
+    stores the base tables, for batch queries. ``fold_case`` puts all text in lower case, for data
     from a database that compares text without regard to case; text filters then no longer reach the scan.
     """
 
@@ -66,6 +70,8 @@ class Shop:
         """The declared columns of ``table``."""
         if self.source.in_catalog:
             rows = self.spark.table(f"{self.source.location}.{table.name}")
+        elif self.source.file_format == STORED:
+            rows = StoredTable(self.spark, f"{self.source.location}/{table.name}").read()
         else:
             schema = None if self.check else table.schema
             rows = self.spark.read.load(self.path(table), self.source.file_format, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,12 @@ def is_small(rows: DataFrame, fraction: float = 1) -> bool:
     return estimate <= fraction * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def in_range_of(wanted: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between the lowest and the highest value that it has in ``wanted``."""
+    values = wanted.select(F.col(column).alias("_wanted"))
+    return F.col(column).between(*(values.agg(bound("_wanted")).scalar() for bound in (F.min, F.max)))
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Thin out, without a shuffle, the ``rows`` whose ``column`` cannot match one of ``wanted``. Some may remain.
 
@@ -21,8 +27,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     if is_small(rows):
         return rows
     value, values = F.col(column), wanted.select(F.col(column).alias("_wanted"))
-    lowest, highest = (values.agg(bound("_wanted")).scalar() for bound in (F.min, F.max))
-    in_range = rows.where(value.between(lowest, highest) | value.isNull())
+    in_range = rows.where(in_range_of(wanted, column) | value.isNull())
     if not is_small(values):
         return in_range
     return in_range.join(F.broadcast(values), value.eqNullSafe(F.col("_wanted")), "semi")

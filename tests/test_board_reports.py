@@ -9,7 +9,7 @@ import pytest
 from shoptrail.catalog import all_queries
 from shoptrail.jobs.board import board_report_run
 from shoptrail.plans import billing, funnels, landing, lookups, traffic
-from shoptrail.settings import ALL_TRAFFIC, GSEARCH_NONBRAND, LANDING_TEST, STUDY
+from shoptrail.settings import ALL_TRAFFIC, GSEARCH_NONBRAND, LANDING_TEST, STUDY, Step
 from shoptrail.sources.schemas import InvalidInput
 from shoptrail.sources.stored import StoredTable
 from tests.golden_shop import ANSWERS, golden_rows
@@ -110,7 +110,7 @@ def test_sorted_lookups_are_sorted(spark, awkward_shop):
     [
         ("monthly_campaign_pivot", {"campaign_flags": 10}),
         ("monthly_device_pivot", {"device_flags": 8}),
-        ("monthly_channel_mix", {"referrer_flags": 15, "source_flags": 15, "channel_flags": 15}),
+        ("monthly_channel_mix", {"referrer_flags": 3, "source_flags": 15, "channel_flags": 15}),
         ("funnel_step_counts", {"funnel_first_views": 5, "funnel_landing_pages": 5, "funnel_step_flags": 20}),
         ("funnel_step_flags", {"funnel_step_flags": 20}),
         ("landing_test_sessions", {"landing_test_sessions": 8}),
@@ -152,6 +152,16 @@ def test_run_returns_all_figures_and_is_made_again_only_for_another_study(spark,
     assert ("landing_test_phases", _, "during_test", "sessions_total", 5) in redone
 
 
+def test_run_keeps_years_apart_and_takes_another_shops_tags_and_pages(spark, tmp_path):
+    shop = golden_with(tmp_path, sessions=[Session(17, datetime(2011, 11, 7), device="watch")])
+    study = replace(STUDY, devices=("watch",), funnel=(Step("basket", ("/cart",), "basket_views"), STUDY.funnel[-1]))
+    figures = rows_of(board_report_run(spark, shop, study=study, by_year=True))
+    assert ("monthly_conversion_rate", 2012, 11, _, "number_of_sessions", 3) in figures
+    assert ("monthly_device_pivot", 2011, 11, _, "watch_sessions", 1) in figures
+    assert ("funnel_step_counts", _, _, "/home", "basket_views", 1) in figures
+    assert traffic.monthly_device_pivot(spark, shop, study).columns == ["month_nr", "watch_sessions", "watch_orders"]
+
+
 def test_run_stops_on_a_mistyped_column_before_storing_anything(spark, tmp_path):
     shop = write_shop(tmp_path / "shop")
     mistyped = spark.read.parquet(f"{shop}/web_orders.parquet").schema.toDDL().replace("DECIMAL(12,2)", "DOUBLE")

@@ -5,8 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from shoptrail.jobs import corrections, loading, publishing
+from shoptrail.jobs import cleaning, corrections, loading, publishing
+from shoptrail.settings import Scorecard
 from shoptrail.sources.schemas import InvalidInput
+from shoptrail.sources.shop import Source
 from shoptrail.sources.stored import StoredTable
 from tests.awkward_shop import awkward_rows
 from tests.support import (
@@ -158,3 +160,40 @@ def test_landing_pages_follow_late_views_once(spark, tmp_path, output):
     published = versions(tmp_path)
     assert_rows(job(spark, shop, output), [])
     assert versions(tmp_path) == published
+
+
+def test_changed_landing_pages_are_on_record_before_they_are_applied(spark, tmp_path, output):
+    shop = write_shop(tmp_path / "shop", views=[View(10, 1, url="/a")], feed=[(5, 1, NOON, "/b", NOON)])
+    with stopped_before("landing_pages", 2):
+        corrections.refresh_landing_pages(spark, shop, output)
+    for _ in range(2):
+        corrections.refresh_landing_pages(spark, shop, output)
+    assert_rows(stored_rows(spark, output, "landing_changes"), [(1, "update", 10, "/a", 5, "/b")])
+
+
+@pytest.mark.parametrize(
+    "job", [corrections.merge_order_changes, corrections.merge_pageview_feed, loading.load_session_export]
+)
+def test_replay_writes_nothing(spark, awkward_shop, tmp_path, output, job):
+    job(spark, awkward_shop, output)
+    files = set(tmp_path.rglob("*"))
+    job(spark, awkward_shop, output)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_cleaning_the_clean_tables_removes_nothing(spark, awkward_shop, output):
+    first = cleaning.clean_clickstream(spark, awkward_shop, output)
+    assert_rows(cleaning.clean_clickstream(spark, Source(output, "stored")), rows_of(first.where("outcome = 'kept'")))
+    set_aside = [row[:-1] for row in stored_rows(spark, output, "quarantine/website_pageviews")]
+    assert_rows(stored_rows(spark, output, "website_pageviews") + set_aside, awkward_rows()["views"])
+
+
+def test_scorecard_of_a_study_given_as_json(spark, tmp_path, output):
+    study = Scorecard.from_json('{"steps": [["/a", "/b"]], "engines": ["one", "two"]}')
+    sessions = [Session(1, source=None, referrer="one or two"), Session(2, referrer="one")]
+    views, orders = [View(1, 1, url="/a"), View(2, 1, url="/b")], [Order(1, 1), Order(2, 2)]
+    shop = write_shop(tmp_path / "shop", sessions=sessions, views=views, orders=orders)
+    publishing.shop_study_scorecard(spark, shop, output, study)
+    expected = [(dimension, "other", 1, 2, 1, 2, 50) for dimension in ("campaign", "device", "source")]
+    expected += [("engine", engine, 1, 1, 1, 2, 50) for engine in ("one", "two")] + [("engine", "other", 1, 1, 0, 0, 0)]
+    assert_rows([row[1:] for row in stored_rows(spark, output, "scorecard")], expected)

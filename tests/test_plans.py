@@ -5,7 +5,10 @@ import re
 import pytest
 
 from shoptrail.catalog import all_queries
+from shoptrail.jobs.board import daily_tallies
+from shoptrail.settings import STUDY
 from shoptrail.sources.bucketing import bucket_sessions
+from shoptrail.sources.schemas import BASE_TABLES
 from shoptrail.sources.shop import Shop
 from tests.golden_shop import ANSWERS
 from tests.support import assert_rows
@@ -53,6 +56,26 @@ def test_funnel_sums_views_by_session_before_any_join(plan_of):
     assert shuffle_keys(plan_of("funnel_step_counts")) == ["website_session_id"] * 3 + ["first_page_seen"]
 
 
+def scans(rows):
+    """How often the plan reads sessions, views and orders, besides looking up a range of session ids."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    reads = (leaves.apply(leaf) for leaf in range(leaves.size()) if leaves.apply(leaf).nodeName().startswith("Scan"))
+    tables = [read.relation().location().rootPaths().head().getName() for read in reads]
+    return [tables.count(f"{table.name}.parquet") for table in BASE_TABLES]
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [("split_test_significance", [1, 1, 1]), ("split_test_balance", [1, 1, 0]), ("funnel_step_counts", [1, 1, 1])],
+)
+def test_each_table_is_read_once(spark, golden_shop, name, expected):
+    assert scans(all_queries()[name](spark, golden_shop)) == expected
+
+
+def test_the_board_run_reads_each_table_once(spark, golden_shop):
+    assert scans(daily_tallies(*Shop(spark, golden_shop).base_tables(), STUDY)) == [1, 1, 1]
+
+
 def test_cube_does_not_shuffle_visitors_once_they_are_rolled_up(plan_of):
     assert not [keys for keys in shuffle_keys(plan_of("traffic_cube")) if "user_id" in keys and "rolled_up" in keys]
 
