@@ -42,6 +42,8 @@ def either_size(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -143,13 +143,20 @@ def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[Sequence], *
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def _family(type_name: str) -> str:
+    """A type of Spark or DuckDB, without its width."""
+    name = type_name.lower().partition("(")[0]
+    return "integer" if "int" in name else {"varchar": "string", "timestamp_ntz": "timestamp"}.get(name, name)
+
+
 def assert_as_defined(result: DataFrame, query: Query, source: str) -> None:
-    """``result`` has the columns and rows that the SQL definition of ``query`` gives on ``source``."""
+    """``result`` has the columns, kinds of value and rows that the SQL definition of ``query`` gives on ``source``."""
     with duckdb.connect() as database:
         for table in TABLES.values():
             database.register(table.name, pq.read_table(f"{source}/{table.name}.parquet"))
         answer = database.sql(defining_sql(query))
         assert result.columns == answer.columns
+        assert [_family(kind) for _, kind in result.dtypes] == [_family(str(kind)) for kind in answer.types]
         assert_rows(result, answer.fetchall())
 
 
