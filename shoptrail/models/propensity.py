@@ -6,12 +6,11 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import is_weekend, midnight
-from shoptrail.functions.measures import sum_or_zero
+from shoptrail.functions.measures import constant, sum_or_zero
 from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.staging import materialize, materialized
 
@@ -43,26 +42,29 @@ def score_sessions(landed: DataFrame, cutoff: date) -> DataFrame:
         "recent": F.col("created_at") >= midnight(cutoff - RECENT),
     }
     training = F.col("created_at") < midnight(cutoff)
-    traits = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features))
-    columns = (value.alias(name) for name, value in features.items())
-    described = materialize(landed.select(SESSION_ID, "converted", training.alias("training"), *columns))
+    traits = (F.xxhash64(F.lit(name), value).alias(name) for name, value in features.items())
+    described = materialize(landed.select(SESSION_ID, "converted", training.alias("training"), *traits))
     alike = described.where("training").groupBy(*features, "converted").agg(F.count("*").alias("sessions"))
-    with materialized(alike.select(traits.alias("traits"), "converted", "sessions")) as cells:
-        scored = _with_chance(described.where(~F.col("training")).withColumn("traits", traits), cells)
-    probability = F.least(F.greatest("chance", F.lit(SMALLEST_CHANCE)), F.lit(1 - SMALLEST_CHANCE))
-    return scored.select(SESSION_ID, "converted", probability.alias("probability"))
+    with materialized(alike.select(F.array(*features).alias("traits"), "converted", "sessions")) as cells:
+        chance = _fitted_chance(cells, F.array(*features))
+    probability = F.least(F.greatest(chance, F.lit(SMALLEST_CHANCE)), F.lit(1 - SMALLEST_CHANCE))
+    return described.where(~F.col("training")).select(SESSION_ID, "converted", probability.alias("probability"))
 
 
-def _with_chance(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Score by a ridge logistic regression on sparse ``traits``, fitted to ``cells`` weighted by their ``sessions``."""
+def _fitted_chance(cells: DataFrame, traits: Column) -> Column:
+    """The chance for ``traits`` by a sparse ridge logistic regression, of ``cells`` weighted by their ``sessions``."""
     buying = F.when(F.col("converted"), F.col("sessions"))
     sessions, conversions = cells.agg(sum_or_zero("sessions"), sum_or_zero(buying)).first()
     if conversions in (0, sessions):
-        return rows.withColumn("chance", F.lit((conversions + 1) / (sessions + 2)))
+        return F.lit((conversions + 1) / (sessions + 2))
 
-    hashing = HashingTF(numFeatures=WEIGHTS, inputCol="traits", outputCol="features")
+    examples = HashingTF(numFeatures=WEIGHTS, inputCol="traits", outputCol="features").transform(cells)
     # The solver averages the loss over the sessions, so the prior is scaled to match.
     penalty = 1 / (PRIOR_DEVIATION**2 * sessions)
     regression = LogisticRegression(weightCol="sessions", regParam=penalty, standardization=False, tol=1e-4)
-    fitted = regression.fit(hashing.transform(cells).withColumn("label", F.col("converted").cast("double")))
-    return fitted.transform(hashing.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
+    fitted = regression.fit(examples.withColumn("label", F.col("converted").cast("double")))
+
+    # On 64-bit integers, ``hash`` is the MurmurHash3 by which ``HashingTF`` places them.
+    weights = constant(fitted.coefficients.toArray().tolist(), "array<double>")
+    found = F.transform(traits, lambda trait: weights[F.pmod(F.hash(trait), F.lit(WEIGHTS))])
+    return 1 / (1 + F.exp(-F.aggregate(found, F.lit(fitted.intercept), lambda total, weight: total + weight)))
