@@ -16,15 +16,16 @@ from shoptrail.operators.sessions import channel_totals, in_scope, near_sessions
 from shoptrail.settings import STUDY, Study
 from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.shop import Shop, SourceLike
-from shoptrail.sources.staging import stage
+from shoptrail.sources.sizes import is_small
+from shoptrail.sources.staging import materialize, stage
 
 
 def _window_sessions(shop: Shop, study: Study) -> DataFrame:
     return shop.sessions.where(funnels.in_funnel_window(study.landing_test))
 
 
-def _staged_flags(shop: Shop, study: Study) -> DataFrame:
-    records = funnels.flagged_records(_window_sessions(shop, study), shop.views, shop.orders, study.landing_test_funnel)
+def _staged_flags(shop: Shop, views: DataFrame, study: Study) -> DataFrame:
+    records = funnels.flagged_records(_window_sessions(shop, study), views, shop.orders, study.landing_test_funnel)
     return stage(records, "funnel_step_flags")
 
 
@@ -48,9 +49,14 @@ def first_pageview(spark: SparkSession, source: SourceLike, study: Study = STUDY
 def funnel_step_flags(spark: SparkSession, source: SourceLike, study: Study = STUDY) -> DataFrame:
     """Every session, order and view of the funnel window with its landing page and step flags.
 
-    The result is staged under this query's name.
+    The result is staged under this query's name. It needs the window's views three times, for landing pages, hot
+    sessions and the rows themselves, so they are cut out of a large table once.
     """
-    return _staged_flags(Shop(spark, source), study)
+    shop = Shop(spark, source)
+    views = shop.views.drop("created_at")
+    if not is_small(shop.views):
+        views = materialize(near_sessions(views, _window_sessions(shop, study)))
+    return _staged_flags(shop, views, study)
 
 
 def funnel_step_counts(
@@ -64,7 +70,7 @@ def funnel_step_counts(
     shop = Shop(spark, source)
     tallied = _staged_tallies(shop, study)
     stage(tallied.select(SESSION_ID, "first_pageview_id"), "funnel_first_views")
-    _staged_flags(shop, study)
+    _staged_flags(shop, shop.views, study)
     return funnels.step_counts(tallied, study.landing_test_funnel, unit)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from shoptrail.catalog import all_queries
 from shoptrail.jobs.board import daily_tallies
+from shoptrail.operators import skew
 from shoptrail.settings import STUDY
 from shoptrail.sources.bucketing import bucket_sessions
 from shoptrail.sources.schemas import BASE_TABLES
@@ -66,12 +67,24 @@ def scans(rows):
 
 @pytest.mark.parametrize(
     "name, expected",
-    [("split_test_significance", [1, 1, 1]), ("split_test_balance", [1, 1, 0]), ("funnel_step_counts", [1, 1, 1])],
+    [
+        ("split_test_significance", [1, 1, 1]),
+        ("split_test_balance", [1, 1, 0]),
+        ("funnel_step_counts", [1, 1, 1]),
+        ("funnel_opportunities", [1, 1, 1]),
+        ("page_dwell_times", [0, 1, 0]),
+    ],
 )
-def test_each_table_is_read_once(spark, golden_shop, name, expected):
+def test_each_table_is_read_once_when_no_key_is_hot(spark, golden_shop, monkeypatch, name, expected):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
     assert scans(all_queries()[name](spark, golden_shop)) == expected
 
 
+@pytest.mark.parametrize("name, expected", [("page_dwell_times", 2), ("funnel_step_flags", 0)])
+def test_scans_of_views_that_follow_the_first_when_keys_are_hot(spark, awkward_shop, name, expected):
+    assert scans(all_queries()[name](spark, awkward_shop))[1] == expected
+
+
 def test_the_board_run_reads_each_table_once(spark, golden_shop):
     assert scans(daily_tallies(*Shop(spark, golden_shop).base_tables(), STUDY)) == [1, 1, 1]
 
