@@ -76,18 +76,26 @@ class BytePairTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole text, however long. A null text has none, like an empty one."""
-        return text_function(_TaskEncoder(self), "array<int>")(text)
+        return text_function(BatchEncoder(self), "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids, special tokens included. Null gives null; null and unknown ids are left out."""
-        spellings, separator = self._spellings, self._separator
 
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for start in range(0, len(batch), _DECODING_ROWS):
-                    yield _spell(batch[start : start + _DECODING_ROWS], spellings, separator)
+                    yield self.decode_batch(batch[start : start + _DECODING_ROWS])
 
-        return F.make_valid_utf8(F.arrow_udf(decoded, "binary")(ids).cast("string"))
+        return F.arrow_udf(decoded, "string")(ids)
+
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """As :meth:`decode`, for an Arrow array within a task."""
+        ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0))
+        tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
+        if tokens.null_count:
+            tokens, offsets = tokens.drop_null(), offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        texts = strings(pc.binary_join(as_lists(tokens, offsets), self._separator))
+        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
     def words(self, text: str) -> list[str | int]:
         """The normalised words of a text, with the ids of special tokens in their places."""
@@ -111,8 +119,8 @@ class BytePairTokenizer:
         return [raw[start:stop] for start, stop in pairwise((4 * offsets).tolist())]
 
 
-class _TaskEncoder:
-    """Encodes slices of texts, remembering the words of earlier slices."""
+class BatchEncoder:
+    """Encodes Arrow arrays of texts within a task, remembering the words of earlier ones."""
 
     def __init__(self, tokenizer: BytePairTokenizer) -> None:
         self._tokenizer = tokenizer
@@ -180,11 +188,3 @@ def _spellings(ids: dict[str, int], decoder: dict | None) -> tuple[pa.Array, byt
         as_bytes = decoder is not None and all(character in byte_of for character in token)
         spellings[token_id] = bytes(map(byte_of.get, token)) if as_bytes else token.encode()
     return pa.array(spellings, pa.binary()), b"" if decoder else b" "
-
-
-def _spell(lists: pa.Array, spellings: pa.Array, separator: bytes) -> pa.Array:
-    ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0))
-    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-    if tokens.null_count:
-        tokens, offsets = tokens.drop_null(), offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-    return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(tokens, offsets), separator), None)

@@ -9,14 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import offsets_of
-from shoptrail.llm.bpe import BytePairTokenizer
+from shoptrail.llm.bpe import BatchEncoder, BytePairTokenizer
 from shoptrail.llm.decontamination import with_leaks
 from shoptrail.llm.embeddings import similar_vector_groups
 from shoptrail.llm.language import fit_language_model
@@ -25,6 +23,7 @@ from shoptrail.llm.minhash import near_duplicate_groups
 from shoptrail.llm.quality import fit_quality_model
 from shoptrail.llm.sampling import in_fold
 from shoptrail.llm.sharding import write_shards
+from shoptrail.llm.text import text_function
 from shoptrail.llm.toxicity import fit_lexicon
 from shoptrail.llm.warc import archive_pages, base32, page_captures, read_archive
 from shoptrail.sources.staging import materialize, scratch_folder
@@ -100,19 +99,23 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 
 def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """Encode and decode each row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids``."""
+    """Encode and decode each row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids``.
 
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths()).tolist()
-        return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(offsets)], pa.string())
-
-    return docs.select("doc_id", tokenizer.encode("text").alias("token_ids")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(ids_digest, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    Both directions run in one function, so that a task needs one Python worker and the ids cross over once.
+    """
+    encode = BatchEncoder(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        lists = encode(texts)
+        raw_ids = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        raw_texts = (text.as_buffer() for text in tokenizer.decode_batch(lists))
+        digests = (pa.array([hashlib.sha256(raw).hexdigest() for raw in side]) for side in (raw_ids, raw_texts))
+        columns = [lists.value_lengths().cast(pa.int64()), *digests, lists]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256", "token_ids"])
+
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>"
+    encoded = docs.select("doc_id", text_function(there_and_back, fields)("text").alias("encoded"))
+    return encoded.select("doc_id", "encoded.*")
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
