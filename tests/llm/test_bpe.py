@@ -18,7 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support import rows_of
 
 TRICKY = [
-    *"'s 'LL it's <|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w> ΟΔΟΣ İ ǅ ẞ ﬁ e\u0301 Å 한글 \u1112\u1161 ½ ٣ 2024 ...".split(),
+    *"'s 'LL it's <|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w>".split(),
+    *"ΟΔΟΣ İ ǅ ẞ ﬁ e\u0301 Å 한글 \u1112\u1161 ½ ٣ 2024 ...".split(),
     *" \t\n\x1c\x1f\x85\xa0\u180e\u2028\u200b\u3000\ufeff\0aé漢\U0001f600",
 ]
 
@@ -44,7 +45,8 @@ def test_ids_and_decoding_equal_the_library(spark, name, monkeypatch):
 def test_decoding_odd_ids(spark):
     path = vocabulary("byte_bpe_50k.json")
     rows = table(spark, "ids array<int>", [(None,), ([],), ([64, None, 10**6, -1, 65],), ([127],)])
-    assert rows_of(rows.select(BytePairTokenizer.from_file(path).decode("ids"))) == [(None,), ("",), ("ab",), ("\ufffd",)]
+    decoded = rows.select(BytePairTokenizer.from_file(path).decode("ids"))
+    assert rows_of(decoded) == [(None,), ("",), ("ab",), ("\ufffd",)]
 
 
 def merged_plainly(word, merges):
