@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import seconds_between
-from shoptrail.functions.measures import sum_or_zero
+from shoptrail.functions.measures import constant, sum_or_zero
 from shoptrail.operators.sequences import numbered
 from shoptrail.sources.schemas import SESSION_ID
 from shoptrail.sources.staging import materialized
@@ -54,10 +54,12 @@ def _mean() -> Column:
 
 
 def _distances(centres: np.ndarray) -> Column:
-    def squared(centre: list[float]) -> str:
-        return " + ".join(f"pow(log1p({measure}) - {value:.17e}, 2)" for measure, value in zip(MEASURES, centre))
+    """The squared distances to the centres, which are one literal, so that all passes share their generated code."""
 
-    return F.array(*(F.expr(squared(centre)) for centre in centres.tolist()))
+    def squared(centre: Column) -> Column:
+        return sum((F.log1p(measure) - centre[axis]) ** 2 for axis, measure in enumerate(MEASURES))
+
+    return F.transform(constant(centres.tolist(), "array<array<double>>"), squared)
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -71,24 +73,25 @@ def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     A centre without sessions moves to the point that adds most to the summed squared distance. Every pass but the
     last lowers that sum, so the passes end.
     """
-    weight, point = F.col("weight"), F.array(*map(F.log1p, MEASURES))
-    moved = sum_or_zero(F.when(F.col("segment") != F.col("before"), weight))
-    worst = F.max(F.when(F.col("distance") > _SAME_POINT, F.struct(weight * F.col("distance"), point)))
-    summary = F.sum(weight).alias("sessions"), _mean(), moved.alias("moved"), worst.alias("worst")
+    moved = sum_or_zero(F.when(F.col("segment") != F.col("before"), F.col("weight")))
+    summary = F.sum("weight").alias("sessions"), _mean(), moved.alias("moved")
 
     previous, before = centres, F.lit(-1)
     while True:
         segment = _nearest(centres)
-        assigned = {"segment": segment, "before": before, "distance": F.array_min(_distances(centres))}
-        clusters = points.withColumns(assigned).groupBy("segment").agg(*summary).collect()
+        clusters = points.withColumns({"segment": segment, "before": before}).groupBy("segment").agg(*summary).collect()
         used = sorted(cluster.segment for cluster in clusters)
-        spare = (number for number in range(len(centres)) if number not in used)
-        reseeded = dict(zip(spare, sorted((cluster.worst for cluster in clusters if cluster.worst), reverse=True)))
+        spare = [number for number in range(len(centres)) if number not in used]
+        reseeded = dict(zip(spare, _worst_fitted(points, centres, len(spare)))) if spare else {}
         moves, sessions = (sum(cluster[name] for cluster in clusters) for name in ("moved", "sessions"))
         if moves <= SETTLED_SHARE * sessions and not reseeded and len(previous) == len(used):
             return previous
-        previous, before, centres = centres[used], segment, centres.copy()
-        for cluster in clusters:
-            centres[cluster.segment] = cluster.mean
-        for number, (_, farthest) in reseeded.items():
-            centres[number] = farthest
+        previous, before = centres[used], segment
+        following = reseeded | {cluster.segment: cluster.mean for cluster in clusters}
+        centres = np.array([following.get(number, centre) for number, centre in enumerate(centres)])
+
+
+def _worst_fitted(points: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
+    distance = F.array_min(_distances(centres))
+    apart = points.where(distance > _SAME_POINT).orderBy(F.desc(distance * F.col("weight")), *MEASURES)
+    return np.log1p(apart.select(*MEASURES).take(count))

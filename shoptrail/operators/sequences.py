@@ -120,6 +120,7 @@ def concatenate(
     """
     joined = F.concat_ws("", in_id_order(id_column, column)).alias(column)
     shortened = shorten(F.col(column))
+    parts = materialize(parts)
     cut = parts.where("hot")
     for group in ([key, _coarse_block(id_column)], [key]):
         cut = cut.withColumn(column, shortened).groupBy(*group).agg(F.min(id_column).alias(id_column), joined)

@@ -46,8 +46,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), month_of: str | None = None) -> None:
         self.spark, self.path, self.key, self.month_of = spark, path.rstrip("/"), list(key), month_of
         self._state = {"version": 0, "schema": None, "files": [], "small_files": {}, "notes": {}}
-        if latest := last_match(spark, f"{self.path}/versions/*.json"):
-            self._state |= json.loads(read_text(spark, f"{self.path}/versions/{latest}"))
+        if latest := self._latest_version():
+            self._state |= json.loads(read_text(spark, self._version_path(latest)))
         self._own, self._readable = OwnPaths(spark), deque[dict]()
 
     @property
@@ -179,18 +179,25 @@ class StoredTable:
     def _commit(self, state: dict) -> None:
         if self.exists and state == self._state:
             return
-        state = state | {"version": self._state["version"] + 1}
-        publish_text(self.spark, self._version_path(state), json.dumps(state))
+        if self._latest_version() != self._state["version"]:
+            raise FileExistsError(f"{self.path} was changed by another job")
+        version = self._state["version"] + 1
+        state = state | {"version": version}
+        publish_text(self.spark, self._version_path(version), json.dumps(state))
         self._state = state
-        self._own.add(self._version_path(state))
+        self._own.add(self._version_path(version))
         self._readable.append(state)
         if len(self._readable) > KEPT_VERSIONS:
             expired = self._readable.popleft()
             self._own.remove(*(self._paths_of(expired) - self._paths_of(self._readable[0])))
 
-    def _version_path(self, state: dict) -> str:
-        return f"{self.path}/versions/{state['version']:012}.json"
+    def _latest_version(self) -> int:
+        return int((last_match(self.spark, f"{self.path}/versions/*.json") or "0").removesuffix(".json"))
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:012}.json"
 
     def _paths_of(self, state: dict) -> set[str]:
         folders = ("/".join(file.split("/")[:2]) for file in state["files"])
-        return {self._version_path(state), *(f"{self.path}/{path}" for path in (*state["files"], *folders))}
+        data = {f"{self.path}/{path}" for path in (*state["files"], *folders)}
+        return data | {self._version_path(state["version"])}

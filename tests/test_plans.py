@@ -80,7 +80,7 @@ def test_each_table_is_read_once_when_no_key_is_hot(spark, golden_shop, monkeypa
     assert scans(all_queries()[name](spark, golden_shop)) == expected
 
 
-@pytest.mark.parametrize("name, expected", [("page_dwell_times", 2), ("funnel_step_flags", 0)])
+@pytest.mark.parametrize("name, expected", [("page_dwell_times", 2), ("ordered_funnel", 0), ("funnel_step_flags", 0)])
 def test_scans_of_views_that_follow_the_first_when_keys_are_hot(spark, awkward_shop, name, expected):
     assert scans(all_queries()[name](spark, awkward_shop))[1] == expected
 
