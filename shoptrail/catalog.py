@@ -33,6 +33,5 @@ def purpose(query: Query) -> str:
 
 def defining_sql(query: Query) -> str | None:
     """The DuckDB SQL that states the result of ``query`` with its default arguments, if SQL can."""
-    package = query.__module__.rpartition(".")[0]
-    definition = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    definition = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
