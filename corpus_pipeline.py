@@ -16,6 +16,7 @@ from shoptrail.llm.decontamination import keep_uncontaminated
 from shoptrail.llm.language import fit_language_model, keep_identified
 from shoptrail.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from shoptrail.llm.queries import TOXIC_FROM, production_tokenizer, read_labels, read_table, round_trip
+from shoptrail.llm.text import use_small_batches
 from shoptrail.llm.toxicity import fit_lexicon, keep_civil
 from shoptrail.session import start_spark
 from shoptrail.sources.staging import Workspace, materialize
@@ -23,6 +24,7 @@ from shoptrail.sources.staging import Workspace, materialize
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are far from every language that ``lang`` names in ``docs``."""
+    use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -34,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one row per id. Texts without words all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
@@ -44,6 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their number, and digests of the ids and of their decoding. A null text has no tokens."""
+    use_small_batches(spark)
     return round_trip(docs, production_tokenizer())
 
 

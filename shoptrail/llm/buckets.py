@@ -8,15 +8,16 @@ compared by a matrix product, one pair of blocks at a time, and only links that
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import as_lists, offsets_of
 from shoptrail.llm.components import unite
 from shoptrail.llm.shingles import shingle_sets
-from shoptrail.llm.text import text_function
+from shoptrail.llm.text import slices
 from shoptrail.sources.staging import Workspace
 
 # A block holds about this many shingles, and each document counts for so many more, which bounds their number too.
@@ -66,21 +67,22 @@ def _suspects(work: Workspace, texts: DataFrame, min_percent: int, shingle_words
 
     The others add to a text's size but to no intersection that matters.
     """
+    owners = ["node", "component", "variant", "n_shingles"]
 
-    def listed(batch: pa.Array) -> pa.Array:
-        sets = list(shingle_sets(batch, shingle_words))
-        return as_lists(np.concatenate(sets), offsets_of(list(map(len, sets))))
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            sets = list(shingle_sets(part["text"], shingle_words))
+            sizes = list(map(len, sets))
+            columns = (np.repeat(column, sizes) for column in (*part.drop_columns("text").columns, sizes))
+            yield pa.record_batch([*columns, np.concatenate(sets)], [*owners, "shingle"])
 
-    shingles = text_function(listed, "array<long>")("text").alias("shingles")
-    sets = texts.select("node", "component", F.xxhash64("text").alias("variant"), shingles)
-    sized = sets.withColumn("n_shingles", F.size("shingles"))
-    owners = ["node", "component", "variant", "n_shingles"]
-    occurrences = sized.select(*owners, F.explode_outer("shingles").alias("shingle"))
+    variants = texts.select("node", "component", F.xxhash64("text").alias("variant"), "text")
+    occurrences = variants.mapInArrow(listed, ", ".join(f"{column} long" for column in (*owners, "shingle")))
     spans = (F.min("component") < F.max("component")).alias("spans")
     shared = work.store(occurrences.groupBy("shingle").agg(spans).where("spans"))
     sharing = occurrences.join(work.lookup(shared, "shingle"), "shingle", "semi")
     gathered = sharing.groupBy(*owners).agg(F.array_distinct(F.collect_list("shingle")).alias("shared"))
-    enough = 100 * F.size("shared").cast("long") >= min_percent * F.col("n_shingles").cast("long")
+    enough = 100 * F.size("shared").cast("long") >= min_percent * F.col("n_shingles")
     return work.store(gathered.where(enough).drop("variant"), long_rows=True)
 
 
@@ -118,7 +120,7 @@ def _tiles(placed: DataFrame) -> DataFrame:
 
 def _joining_links(tile: pa.Table, min_percent: int) -> pa.Table:
     """A spanning forest of the links between the components of a tile's two blocks, which may be the same block."""
-    block, sizes = tile["block"].to_numpy(), tile["n_shingles"].to_numpy().astype(np.int64)
+    block, sizes = tile["block"].to_numpy(), tile["n_shingles"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("first", "second"))
     shared = tile["shared"].combine_chunks()
     common = _intersection_sizes(shared.take(left), shared.take(right))

@@ -23,7 +23,7 @@ from shoptrail.llm.minhash import near_duplicate_groups
 from shoptrail.llm.quality import fit_quality_model
 from shoptrail.llm.sampling import in_fold
 from shoptrail.llm.sharding import write_shards
-from shoptrail.llm.text import text_function
+from shoptrail.llm.text import text_function, use_small_batches
 from shoptrail.llm.toxicity import fit_lexicon
 from shoptrail.llm.warc import archive_pages, base32, page_captures, read_archive
 from shoptrail.sources.staging import materialize, scratch_folder
@@ -35,6 +35,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables, on a session that is thereby set up for long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

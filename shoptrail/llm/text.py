@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import GOLDEN, mix, unpacked
@@ -22,6 +22,7 @@ from shoptrail.llm.arrays import GOLDEN, mix, unpacked
 # Texts are worked on in slices of about this size, which keeps temporary arrays small whatever Spark's batch size.
 SLICE_BYTES = 2**19
 _BYTES_PER_ROW = 128
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 
 WHITESPACE = b" \t\n\v\f\r"
 _WORD_BYTES = bytes(byte not in WHITESPACE for byte in range(256))
@@ -36,6 +37,15 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send ``BATCH_BYTES`` of rows to Python at a time, unless it was given a size of its own.
+
+    With Spark's default of 64 MB, every task on texts holds some hundred megabytes outside the heap for no gain.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between rows, into slices of about ``SLICE_BYTES`` plus one text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)
