@@ -37,8 +37,13 @@ def hot_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """
     one_in = max(HOT_KEY_ROWS // _ROWS_TO_NOTICE, 1)
     sizes = rows.where(drawn(one_in, key, row_id)).groupBy(key).agg((F.count("*") * one_in).alias("size"))
-    largest = sizes.where(F.col("size") > HOT_KEY_ROWS).orderBy(F.desc("size"), key).limit(MAX_HOT_KEYS)
-    return largest.select(key, F.least(F.ceil(F.col("size") / HOT_KEY_ROWS), F.lit(MAX_SHARES)).alias("shares"))
+    return shares_by_size(sizes, key, "size")
+
+
+def shares_by_size(sizes: DataFrame, key: str, size: str) -> DataFrame:
+    """As :func:`hot_keys`, from a table that already has the ``size`` of each key."""
+    largest = sizes.where(F.col(size) > HOT_KEY_ROWS).orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
+    return largest.select(key, F.least(F.ceil(F.col(size) / HOT_KEY_ROWS), F.lit(MAX_SHARES)).alias("shares"))
 
 
 def may_have_hot_keys(rows: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources.files import short_lived_folder, temporary_folder
@@ -73,15 +73,14 @@ class Workspace:
         """The number of rows of a table stored here, without a job."""
         return self._row_counts[table]
 
-    def lookup(self, table: DataFrame, *columns: str) -> DataFrame:
-        """Some narrow ``columns`` of a table stored here, by default all, to be joined to rows that may have hot keys.
+    def may_broadcast(self, table: DataFrame) -> bool:
+        """Whether a table stored here has at most ``MAX_BROADCAST_ROWS`` and the session allows broadcasts."""
+        return self._spark._jconf.autoBroadcastJoinThreshold() > 0 and self.row_count(table) <= MAX_BROADCAST_ROWS
 
-        Up to ``MAX_BROADCAST_ROWS`` they are broadcast, unless the session forbids broadcasts. Beyond that both
-        sides of the join are plain shuffles, which is the form whose hot keys adaptive execution splits.
-        """
+    def lookup(self, table: DataFrame, *columns: Column | str) -> DataFrame:
+        """Some narrow ``columns`` of a table stored here, by default all, to be broadcast in a join if they may be."""
         narrow = table.select(*(columns or table.columns))
-        allowed = self._spark._jconf.autoBroadcastJoinThreshold() > 0
-        return F.broadcast(narrow) if allowed and self.row_count(table) <= MAX_BROADCAST_ROWS else narrow
+        return F.broadcast(narrow) if self.may_broadcast(table) else narrow
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables stored here that no later step reads."""
