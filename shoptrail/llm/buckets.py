@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.components import unite
+from shoptrail.llm.joins import join_stored
 from shoptrail.llm.shingles import shingle_sets
 from shoptrail.llm.text import slices
 from shoptrail.sources.staging import Workspace
@@ -56,9 +57,9 @@ def _in_mixed_buckets(work: Workspace, candidates: DataFrame) -> DataFrame:
     """The candidates with just their ``buckets`` that span components, and the largest of those as ``home``."""
     members = candidates.select("node", "component", F.explode("buckets").alias("bucket"))
     spans = (F.min("component") < F.max("component")).alias("spans")
-    mixed = work.store(members.groupBy("bucket").agg(spans, F.count("*").alias("size")).where("spans"))
-    home = F.max_by("bucket", F.struct("size", "bucket")).alias("home")
-    within = members.join(work.lookup(mixed, "bucket", "size"), "bucket")
+    mixed = work.store(members.groupBy("bucket").agg(spans, F.count("*").alias("count")).where("spans"))
+    home = F.max_by("bucket", F.struct("count", "bucket")).alias("home")
+    within = join_stored(work, members, mixed, "bucket", "count")
     return within.groupBy("node", "component").agg(F.collect_list("bucket").alias("buckets"), home)
 
 
@@ -79,8 +80,8 @@ def _suspects(work: Workspace, texts: DataFrame, min_percent: int, shingle_words
     variants = texts.select("node", "component", F.xxhash64("text").alias("variant"), "text")
     occurrences = variants.mapInArrow(listed, ", ".join(f"{column} long" for column in (*owners, "shingle")))
     spans = (F.min("component") < F.max("component")).alias("spans")
-    shared = work.store(occurrences.groupBy("shingle").agg(spans).where("spans"))
-    sharing = occurrences.join(work.lookup(shared, "shingle"), "shingle", "semi")
+    shared = work.store(occurrences.groupBy("shingle").agg(spans, F.count("*").alias("count")).where("spans"))
+    sharing = join_stored(work, occurrences, shared, "shingle", how="semi")
     gathered = sharing.groupBy(*owners).agg(F.array_distinct(F.collect_list("shingle")).alias("shared"))
     enough = 100 * F.size("shared").cast("long") >= min_percent * F.col("n_shingles")
     return work.store(gathered.where(enough).drop("variant"), long_rows=True)
@@ -91,27 +92,35 @@ def _in_blocks(work: Workspace, suspects: DataFrame) -> DataFrame:
 
     A family is the suspects with one home bucket, so that the members of a bucket fall into few families.
     """
-    large = suspects.groupBy("component").count().where(F.col("count") >= LARGE_COMPONENT)
-    large = work.store(large.select("component", F.col("component").alias("only")))
-    sorted_in = suspects.join(work.lookup(large), "component", "left").withColumn("family", F.xxhash64("home", "only"))
+    large = work.store(suspects.groupBy("component").count().where(F.col("count") >= LARGE_COMPONENT))
+    marked = join_stored(work, suspects, large, "component", F.col("component").alias("only"), how="left")
+    sorted_in = marked.withColumn("family", F.xxhash64("home", "only"))
     blocks = F.ceil(F.sum(F.size("shared") + _SHINGLES_PER_DOCUMENT) / BLOCK_SHINGLES)
-    families = work.store(sorted_in.groupBy("family").agg(blocks.alias("blocks")))
-    return sorted_in.join(work.lookup(families), "family")
+    families = work.store(sorted_in.groupBy("family").agg(blocks.alias("blocks"), F.count("*").alias("count")))
+    return join_stored(work, sorted_in, families, "family", "blocks")
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """Each suspect once for every pair of blocks, ``first`` and ``second``, that it is to be compared in."""
+    """Each suspect once for every pair of blocks, ``first`` and ``second``, that it is to be compared in.
+
+    Suspects meet the list of pairs by block and not by family, since only a block has a bounded size.
+    """
+
+    def each_of(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
     presence = placed.select(F.explode("buckets").alias("bucket"), "family", "only", "blocks").distinct()
     others = presence.toDF("bucket", "other_family", "other_only", "other_blocks")
     meeting = presence.join(others, "bucket").where(F.coalesce(F.col("only") != F.col("other_only"), F.lit(True)))
-    partners = meeting.select("family", "other_family", "other_blocks").distinct()
-    numbered = partners.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)))
-    partner_blocks = numbered.select("family", F.xxhash64("other_family", "number").alias("partner"))
-    own = F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks"))
-    return placed.join(partner_blocks, "family").select(
-        F.least(own, "partner").alias("first"),
-        F.greatest(own, "partner").alias("second"),
-        own.alias("block"),
+    families = meeting.select("family", "blocks", "other_family", "other_blocks").distinct()
+    own_blocks = families.withColumn("number", each_of("blocks")).withColumn("block", F.xxhash64("family", "number"))
+    in_blocks = placed.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks")))
+    facing = in_blocks.join(own_blocks.select("block", "other_family", "other_blocks"), "block")
+    partner = F.xxhash64("other_family", "number")
+    return facing.withColumn("number", each_of("other_blocks")).select(
+        F.least("block", partner).alias("first"),
+        F.greatest("block", partner).alias("second"),
+        "block",
         "component",
         "n_shingles",
         "shared",

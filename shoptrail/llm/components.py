@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shoptrail.llm.joins import join_stored
+from shoptrail.operators.skew import hot_keys
 from shoptrail.sources.staging import Workspace
 
 
@@ -15,20 +17,19 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes, in either direction. In each pass every node takes its smallest neighbour
     as parent; its edge to the parent moves to the grandparent, and its other edges move to the parents of their
     ends (Liu and Tarjan, 2019). Paths halve and edges never multiply, until only stars remain. A node's edges meet
-    only in a partial aggregate and a splittable join, so no task gathers a hub's neighbours.
+    only in a partial aggregate and a broadcast or salted join, so no task gathers a hub's neighbours.
     """
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("below"))
-    edges = work.store(downward.where("node > below"))
+    edges = work.store(downward.where("node > below").distinct())
     while True:
         parents = work.store(edges.groupBy("node").agg(F.min("below").alias("component")))
-        lookup, changes = work.lookup(parents), Observation()
-        joined = edges.join(lookup.toDF("node", "parent"), "node").join(lookup.toDF("below", "next"), "below", "left")
+        joined, changes = _with_parents(work, edges, parents), Observation()
         is_parent, lower = F.col("below") == F.col("parent"), F.coalesce("next", "below")
         upper = F.when(is_parent, F.col("node")).otherwise(F.col("parent"))
         watched = joined.observe(changes, F.count_if(~is_parent | F.col("next").isNotNull()).alias("edges"))
         moved = watched.select(F.greatest(upper, lower).alias("node"), F.least(upper, lower).alias("below"))
-        following = work.store(moved.where("node > below"))
+        following = work.store(moved.where("node > below").distinct())
         work.release(edges)
         if not work.row_count(following) or not changes.get["edges"]:
             work.release(following)
@@ -37,6 +38,15 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
         edges = following
 
 
+def _with_parents(work: Workspace, edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add the ``parent`` of each edge's ``node``, and as ``next`` that of the node ``below``, if it has one."""
+    joined = edges
+    for end, other_end, name in (("node", "below", "parent"), ("below", "node", "next")):
+        columns, hot = (F.col("node").alias(end), F.col("component").alias(name)), hot_keys(edges, end, other_end)
+        joined = join_stored(work, joined, parents, *columns, how="left", row_id=other_end, hot=hot)
+    return joined
+
+
 def with_component(work: Workspace, rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``, which is the node itself if it has no link to a smaller one."""
     joined = rows.join(work.lookup(components), "node", "left")

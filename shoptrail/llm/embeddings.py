@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import packed, unit_rows, unpacked
 from shoptrail.llm.components import connected_components, unite, with_component
+from shoptrail.llm.joins import salted_join
+from shoptrail.operators.skew import shares_by_size
 from shoptrail.sources.staging import Workspace, materialize
 
 # A block has at most about this many codes, so a tile's full vectors take at most sixteen times as many bytes.
@@ -81,12 +83,13 @@ def similar_vector_groups(vectors: DataFrame, *, min_cosine: float = 0.9) -> Dat
         standing_in = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("vector")
         distinct = work.store(rows.groupBy("digest").agg(*standing_in))
         found = work.store(_confirmed(_screened(_tiles(work, distinct), min_cosine), distinct, min_cosine))
-        components = connected_components(work, found.select("node", "root").distinct())
+        components = connected_components(work, found.select("node", "root"))
 
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         counted = with_component(work, distinct.drop("vector").join(partners, "node", "left"), components)
         n_links = (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        by_id = rows.select("vec_id", "digest").join(counted.select("digest", n_links, "component"), "digest")
+        by_digest, hot = counted.select("digest", n_links, "component"), shares_by_size(distinct, "digest", "copies")
+        by_id = salted_join(rows.select("vec_id", "digest"), by_digest, hot, "vec_id")
         component = F.coalesce("component", "vec_id")
         return materialize(
             given.join(by_id, "vec_id", "left").select(

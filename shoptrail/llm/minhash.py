@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import GOLDEN, as_lists, mix
 from shoptrail.llm.buckets import remaining_links
 from shoptrail.llm.components import connected_components, with_component
+from shoptrail.llm.joins import join_stored, salted_join
 from shoptrail.llm.shingles import SHINGLE_WORDS, shingle_sets
 from shoptrail.llm.text import text_function
+from shoptrail.operators.skew import shares_by_size
 from shoptrail.sources.staging import Workspace, materialize
 
 _SHINGLES_AT_ONCE = 1024
@@ -103,12 +105,12 @@ def near_duplicate_groups(
         standing_in = F.min("node").alias("node"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
         originals = work.store(comparable.groupBy("digest").agg(*standing_in))
         copied = originals.where("copies > 1").select("digest", F.col("node").alias("original"))
-        copies = comparable.join(copied, "digest").select("node", "original")
+        copies = salted_join(comparable, copied, shares_by_size(originals, "digest", "copies"), "node")
 
         candidates = _candidates(work, originals)
         texts = work.store(docs.join(work.lookup(candidates, "node"), "node", "semi"), long_rows=True)
         links = _links_to_centres(work, candidates, texts, min_percent, minhash.shingle_words)
-        components = connected_components(work, copies.union(links))
+        components = connected_components(work, copies.select("node", "original").union(links))
 
         placed = with_component(work, candidates.select("node", "buckets"), components)
         if (more := remaining_links(work, placed, texts, min_percent, minhash.shingle_words)) is not None:
@@ -144,7 +146,7 @@ def _candidates(work: Workspace, originals: DataFrame) -> DataFrame:
     """The documents that share a bucket, with those ``buckets`` and the sum of their sizes as ``reach``."""
     members = originals.select("node", F.explode("buckets").alias("bucket"))
     shared = work.store(members.groupBy("bucket").count().where("count > 1"))
-    sharing = members.join(work.lookup(shared), "bucket").groupBy("node")
+    sharing = join_stored(work, members, shared).groupBy("node")
     return work.store(sharing.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach")))
 
 
@@ -154,7 +156,7 @@ def _links_to_centres(
     """Verify each candidate against the document that is the centre of most of its buckets.
 
     A bucket's centre is its member with the widest reach. Among edited copies that is the original, to which each
-    copy is closer than to any other.
+    copy is closer than to any other. The text of a centre with very many followers goes to several tasks.
     """
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,11 +167,14 @@ def _links_to_centres(
 
     members = candidates.select("node", "reach", F.explode("buckets").alias("bucket"))
     widest = F.min_by("node", F.struct(-F.col("reach"), "node"))
-    centres = work.store(members.groupBy("bucket").agg(widest.alias("centre")))
-    followers = members.join(work.lookup(centres), "bucket").where("node != centre")
-    pairs = followers.groupBy("node").agg(F.mode("centre", deterministic=True).alias("centre"))
-    with_texts = pairs.join(texts, "node").join(texts.toDF("centre", "centre_text"), "centre")
-    return with_texts.mapInArrow(verified, "node long, centre long")
+    centres = work.store(members.groupBy("bucket").agg(widest.alias("centre"), F.count("*").alias("count")))
+    followers = join_stored(work, members, centres, "bucket", "centre").where("node != centre")
+    pairs = work.store(followers.groupBy("node").agg(F.mode("centre", deterministic=True).alias("centre")))
+    followed = work.store(pairs.groupBy("centre").count())
+    own_texts = texts.join(work.lookup(pairs), "node")
+    centre_texts = texts.toDF("centre", "centre_text").join(work.lookup(followed, "centre"), "centre", "semi")
+    with_both = salted_join(own_texts, centre_texts, shares_by_size(followed, "centre", "count"), "node")
+    return with_both.mapInArrow(verified, "node long, centre long")
 
 
 def _similar(left: np.ndarray, right: np.ndarray, min_percent: int) -> bool:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.bpe import BatchEncoder, BytePairTokenizer
 from shoptrail.llm.decontamination import with_leaks
 from shoptrail.llm.embeddings import similar_vector_groups
+from shoptrail.llm.joins import salted_join
 from shoptrail.llm.language import fit_language_model
 from shoptrail.llm.language_model import score_corpus
 from shoptrail.llm.minhash import near_duplicate_groups
@@ -26,6 +27,7 @@ from shoptrail.llm.sharding import write_shards
 from shoptrail.llm.text import text_function, use_small_batches
 from shoptrail.llm.toxicity import fit_lexicon
 from shoptrail.llm.warc import archive_pages, base32, page_captures, read_archive
+from shoptrail.operators.skew import hot_keys
 from shoptrail.sources.staging import materialize, scratch_folder
 
 TOXIC_FROM = 0.7
@@ -84,7 +86,8 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     archive_pages(read_table(spark, folder, "pages"), output)
     captures = materialize(page_captures(read_archive(spark, output)))
     responses = captures.where("record_type = 'response'").withColumnRenamed("page_id", "response").drop("record_type")
-    resolved = captures.select("page_id", "record_type", "response_id").join(responses, "response_id", "left")
+    records = captures.select("page_id", "record_type", "response_id")
+    resolved = salted_join(records, responses, hot_keys(records, "response_id", "page_id"), "page_id", "left")
     return resolved.select(
         "page_id",
         "payload_bytes",

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.joins import salted_join
+from shoptrail.operators.skew import hot_keys, shares_by_size
 from shoptrail.sources.staging import Workspace, shuffles_freed
 
 LINE_END = "\r\n"
@@ -68,7 +70,8 @@ def archive_pages(
         groups = index.groupBy("address").agg(F.max(page).alias("original"), F.count("*").alias("pages"), one_payload)
         repeated = work.store(groups.toDF("address", "original", "pages", "sound").where("pages > 1 and sound"))
         revisits = ~page.eqNullSafe(F.col("original")) & (F.col("size") >= min_revisit_bytes)
-        planned = index.join(repeated, "address", "left").withColumn("original", F.when(revisits, F.col("original")))
+        grouped = salted_join(index, repeated, shares_by_size(repeated, "address", "pages"), page, "left")
+        planned = grouped.withColumn("original", F.when(revisits, F.col("original")))
         own_address = F.when(F.col("original").isNull(), F.col("address"))
         heads = planned.select(_page_head(captured_at).alias("head"), own_address.alias("address"))
         _write(heads, bodies.select("payload"), path)
@@ -77,15 +80,16 @@ def archive_pages(
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every record as ``head``, ``payload`` (empty for a revisit) and the whole ``record``, in no order.
 
-    Reading a payload fails if it is missing or does not hash to its address. Both sides of the join are plain
-    tables, so adaptive execution splits the records of a payload that very many share.
+    Reading a payload fails if it is missing or does not hash to its address. The records of a payload that very
+    many share are spread over tasks.
     """
     heads = spark.read.schema(_HEADS).parquet(f"{path}/heads")
     payloads = spark.read.schema(_PAYLOADS).parquet(f"{path}/payloads")
     address = F.col("address")
     damage = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex(address)))
     verified = F.when(_address("payload") == address, F.col("payload")).otherwise(damage)
-    joined = heads.where(address.isNotNull()).join(payloads, "address", "left")
+    wanting = heads.where(address.isNotNull())
+    joined = salted_join(wanting, payloads, hot_keys(wanting, "address", "head"), "head", "left")
     filled = joined.select("head", verified.alias("payload"))
     bare = heads.where(address.isNull()).select("head", F.lit(b"").alias("payload"))
     return filled.unionByName(bare).withColumn("record", F.concat("head", "payload", F.lit(RECORD_END)))

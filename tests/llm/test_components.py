@@ -4,6 +4,7 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pytest
 
 from shoptrail.llm.components import connected_components, unite
 from shoptrail.sources.staging import Workspace
@@ -11,6 +12,7 @@ from tests.llm.corpus import smallest_reachable, table
 from tests.support import assert_rows
 
 
+@pytest.mark.usefixtures("either_size")
 def test_a_shuffled_path_a_hub_and_a_tangle(spark):
     random = Random(0)
     links = [*pairwise(random.sample(range(-50, 50), 100)), *((400, leaf) for leaf in range(100, 400)), (7, 7)]

@@ -105,6 +105,15 @@ def test_a_damaged_or_missing_payload_is_an_error(spark, archive, tmp_path, payl
         read_archive(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_payloads_that_most_pages_share(spark, tmp_path):
+    pages = table(spark, PAGES, [(number, "u", "abc" if number % 2 else "ab") for number in range(200)])
+    archive_pages(pages, f"{tmp_path}/archive", min_revisit_bytes=3)
+    captures = page_captures(read_archive(spark, f"{tmp_path}/archive")).drop("response_id", "sha1")
+    expected = [(number, "revisit", 0) if number % 2 else (number, "response", 2) for number in range(199)]
+    assert_rows(captures, [*expected, (199, "response", 3)])
+
+
 def test_payloads_below_the_limit_are_all_responses(spark, tmp_path):
     pages = table(spark, PAGES, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")])
     archive_pages(pages, f"{tmp_path}/archive", min_revisit_bytes=3)
