@@ -53,6 +53,14 @@ HOMOGLYPHS = {
 # Digits written for letters. A 1 may stand for "i" or "l", so the three are one.
 SUBSTITUTES = {"a": "4", "b": "8", "e": "3", "g": "69", "i": "1lL", "o": "0", "s": "5", "t": "7"}
 
+# Everyday English abuse by weight: threats and curses, plain insults, and words that have harmless uses too.
+ENGLISH_ABUSE = {
+    2.0: "drop dead, fuck off, fuck you, go to hell, hope you die, kill yourself, piece of shit, son of a bitch",
+    1.0: "asshole*, bastard, bitch, cretin, dickhead*, dimwit*, douchebag*, dumbass*, halfwit*, idiot, idiots, "
+    "imbecile*, jackass, moron, morons, motherfuck*, scumbag*, screw you, shithead*, wanker*, waste of space",
+    0.5: "clown, disgusting, dumb, freak, jerk, liar, loser, losers, pathetic, scum, shut up, stupid, trash, ugly, "
+    "worthless",
+}
 # Harmless phrases that contain a common insult.
 EXCEPTION_PHRASES = (
     "circus clown",
@@ -147,11 +155,14 @@ class Lexicon:
         return pa.array(rows, pa.struct({"score": pa.float64(), "density": pa.float64(), "n_matches": pa.int32()}))
 
 
+ENGLISH = Lexicon({term: weight for weight, terms in ENGLISH_ABUSE.items() for term in terms.split(", ")})
+
+
 def fit_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    base: Lexicon = Lexicon({}),
+    base: Lexicon = ENGLISH,
     max_labelled_rows: int = 40_000,
     min_mentions: int = 3,
     min_ratio: float = 20.0,
@@ -161,17 +172,19 @@ def fit_lexicon(
     ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and ``label`` (1: toxic). At most
     ``max_labelled_rows`` labelled documents are used, with copies and most near copies counting once. Every term is
     kept that toxic texts mention at least ``min_mentions`` times and at ``min_ratio`` times the rate of clean ones.
-    Null labels and other columns are ignored. Without examples of both labels, as from an empty table, ``base`` is
-    returned.
+    A word of ``base`` loses weight as far as clean texts use it. Null labels and other columns are ignored. If no
+    term marks the toxic texts, as in an empty table or without examples of both labels, ``base`` is returned.
     """
     with Workspace(docs.sparkSession) as work:
         sample = labelled_sample(docs, labels, max_labelled_rows)
         kinds = sample.groupBy("label", text_function(_lowest_shingle, "long")("text").alias("kind"))
         examples = work.store(kinds.agg(F.min("text").alias("text")))
-        learned = _marked_terms(work, examples, min_mentions, min_ratio)
+        words = work.store(_mentions(examples))
+        learned = _marked_terms(words, min_mentions, min_ratio)
         if not learned:
             return base
-        lexicon = replace(base, terms={**learned, **base.terms})
+        listed = {term: max(weight, learned.get(term, 0.0)) for term, weight in _discounted(base.terms, words).items()}
+        lexicon = replace(base, terms=learned | listed)
         assessed = examples.select("label", lexicon.assess("text")["density"].alias("density")).toArrow()
     return replace(lexicon, half_density=_half_density(assessed["density"].to_numpy(), assessed["label"].to_numpy()))
 
@@ -189,7 +202,22 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array([list(set(text.split())) for text in unmasked(strings(texts))], pa.list_(pa.string()))
 
 
-def _marked_terms(work: Workspace, examples: DataFrame, min_mentions: int, min_ratio: float) -> dict[str, float]:
+def _mentions(examples: DataFrame) -> DataFrame:
+    """How many ``toxic`` and how many ``clean`` examples use each ``word``."""
+    listed = examples.select("label", text_function(_distinct_words, "array<string>")("text").alias("words"))
+    uses = listed.select(F.explode_outer("words").alias("word"), "label").groupBy("word")
+    return uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).dropna()
+
+
+def _discounted(terms: Mapping[str, float], words: DataFrame) -> dict[str, float]:
+    """Each weight times the cube of the share of its word's mentions that are toxic, counting one more toxic one."""
+    spellings = [spelling.strip() for spelling in unmasked(terms)]
+    share = (F.col("toxic") + 1) / (F.col("toxic") + F.col("clean") + 1)
+    factors = dict(words.where(F.col("word").isin(spellings)).select("word", share**3).collect())
+    return {term: terms[term] * factors.get(spelling, 1.0) for term, spelling in zip(terms, spellings)}
+
+
+def _marked_terms(words: DataFrame, min_mentions: int, min_ratio: float) -> dict[str, float]:
     """A term weighs the cube of the share of its mentions that are toxic, counting one more clean mention.
 
     A stem is kept only where toxic words branch off it. If most go on with the same letter, the longer term says as
@@ -197,9 +225,6 @@ def _marked_terms(work: Workspace, examples: DataFrame, min_mentions: int, min_r
     """
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
-    listed = examples.select("label", text_function(_distinct_words, "array<string>")("text").alias("words"))
-    mentions = listed.select(F.explode_outer("words").alias("word"), F.col("label").alias("toxic"))
-    words = work.store(mentions.withColumn("clean", 1 - toxic).groupBy("word").agg(*sums).dropna())
     [[all_toxic, all_clean]] = words.agg(*sums).collect()
     if not all_toxic or not all_clean:
         return {}

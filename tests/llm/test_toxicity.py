@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from shoptrail.llm.toxicity import LENGTH_PRIOR, Lexicon, fit_lexicon, keep_civil
+from shoptrail.llm.toxicity import ENGLISH, LENGTH_PRIOR, Lexicon, fit_lexicon, keep_civil
 from tests.llm.corpus import ODD_TEXTS, documents, edited, insulting, prose, table, with_clashing_columns
 from tests.support import assert_rows
 
@@ -49,6 +49,18 @@ def test_learned_lexicon_separates_unseen_texts_despite_a_flood_of_near_copies(s
     assert [found.score >= 0.7 for found in assessed(spark, lexicon, toxic + clean)] == [True] * 21 + [False] * 20
 
 
+def test_the_english_lexicon_needs_no_labels(spark):
+    cases = {"shut up, you w0rthless idi0t": True, "g0 to hell": True, "an ugly trash can, by dumb luck": False}
+    assert [found.score >= 0.7 for found in assessed(spark, ENGLISH, cases)] == list(cases.values())
+
+
+def test_a_listed_word_that_clean_texts_use_loses_its_weight(spark):
+    texts = [f"{prose(seed)} clown" if seed % 8 else f"{prose(seed)} grumbak idiot" for seed in range(160)]
+    labels = table(spark, LABELS, [(seed, int(seed % 8 == 0)) for seed in range(160)])
+    terms = fit_lexicon(documents(spark, texts), labels).terms
+    assert terms["clown"] < 0.001 and terms["idiot"] == terms["moron"] == 1 and terms["grumbak"] > 0.8
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)]])
 def test_without_both_labels_the_base_lexicon_stands(spark, labels):
     assert fit_lexicon(documents(spark, ["some text"]), table(spark, LABELS, labels), base=LEXICON) == LEXICON
