@@ -3,12 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. The filters
 return their input's columns, whatever other columns it has, and an empty table passes through all stages.
 
-Run it as ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
+Run it as ``spark-submit corpus_pipeline.py SOURCE OUTPUT``. Started again, it goes on after the last finished stage.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from shoptrail.llm.text import use_small_batches
 from shoptrail.llm.toxicity import fit_lexicon, keep_civil
 from shoptrail.session import start_spark
 from shoptrail.sources.staging import Workspace, materialize
+from shoptrail.sources.stored import StoredTable
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,12 +75,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
-def main() -> None:
+def store_stages(spark: SparkSession, source: str, output: str) -> dict[str, int]:
+    """Keep each stage's result in ``output`` as a stored table of its name, and count the rows at every step.
+
+    A table appears whole or not at all, and a stage that has one is not run again, so a stopped run can be resumed.
+    An ``output`` that was made from another ``source`` is refused.
+    """
+    docs, source = read_table(spark, source, "documents"), source.rstrip("/")
+    rows = {"documents": docs.count()}
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{output}/{name}")
+        if not table.exists:
+            table.overwrite(stage(spark, docs, source), source=source)
+        elif table.notes["source"] != source:
+            raise ValueError(f"{table.path} was made from {table.notes['source']}; choose another output")
+        docs = table.read()
+        rows[name] = docs.count()
+    return rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
     parser.add_argument("source", help="the folder with the tables documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the encoded documents")
-    options = parser.parse_args()
-    run(start_spark(), options.source).write.parquet(options.output, compression="zstd")
+    parser.add_argument("output", help="the folder for each stage's table; the last holds the token ids")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    options = parser.parse_args(argv)
+    for name, rows in store_stages(start_spark(options.local), options.source, options.output).items():
+        print(f"{name:28}{rows:>16,}")
 
 
 if __name__ == "__main__":
