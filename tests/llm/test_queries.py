@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from itertools import pairwise
 
 import duckdb
 import pyarrow.parquet as pq
@@ -9,9 +10,10 @@ import pytest
 
 import corpus_pipeline
 from shoptrail.catalog import defining_sql
-from shoptrail.llm import queries
+from shoptrail.llm import cli, queries
+from shoptrail.sources.stored import StoredTable
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, edited, insulting, prose, table, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, stopped_before
 
 CLASSIFIED = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 TOKENS = "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string"
@@ -45,6 +47,7 @@ TABLES = {
 }
 ITEM = prose(5000, 30)
 CLEAN = [number for number in range(180) if number % 7]
+ODD_WITH_LETTERS = {183 + place for place, text in enumerate(ODD_TEXTS) if any(map(str.isalpha, text or ""))}
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -123,5 +126,26 @@ def test_labels_of_held_out_documents_change_nothing(spark, small, tmp_path, que
 def test_pipeline_encodes_just_the_clean_documents(spark, small):
     result = corpus_pipeline.run(spark, small)
     assert result.schema.simpleString() == f"struct<{TOKENS},token_ids:array<int>>"
-    with_letters = {183 + place for place, text in enumerate(ODD_TEXTS) if any(map(str.isalpha, text or ""))}
-    assert sorted(row[0] for row in rows_of(result) if row[0] not in with_letters) == CLEAN
+    assert sorted(row[0] for row in rows_of(result) if row[0] not in ODD_WITH_LETTERS) == CLEAN
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, small, empty, tmp_path):
+    with stopped_before("toxicity", 1):
+        corpus_pipeline.store_stages(spark, small, str(tmp_path))
+    finished = StoredTable(spark, f"{tmp_path}/language_id").files
+    rows = corpus_pipeline.store_stages(spark, small, str(tmp_path))
+    assert finished and StoredTable(spark, f"{tmp_path}/language_id").files == finished
+    assert [before - after for before, after in pairwise(rows.values())][1:] == [180 - len(CLEAN), 1, 1, 0]
+    encoded = rows_of(StoredTable(spark, f"{tmp_path}/bpe_encoding").read())
+    assert sorted(row[0] for row in encoded if row[0] not in ODD_WITH_LETTERS) == CLEAN
+    with pytest.raises(ValueError, match="choose another output"):
+        corpus_pipeline.store_stages(spark, empty, str(tmp_path))
+
+
+def test_the_command_line_lists_every_query_and_exports_a_result(spark, small, tmp_path, capsys):
+    cli.main([])
+    assert {line.split()[0] for line in capsys.readouterr().out.splitlines()} == {query.__name__ for query in COLUMNS}
+    cli.main(["document_shards", "--source", small, "--output", f"{tmp_path}/shards", "--export", f"{tmp_path}/list"])
+    assert pq.read_table(tmp_path / "shards").num_rows == pq.read_table(tmp_path / "list").num_rows > 0
+    with pytest.raises(SystemExit):
+        cli.main(["document_tokens", "--source", small, "--output", f"{tmp_path}/tokens"])
