@@ -81,7 +81,7 @@ def fit_language_model(
     sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
         return LanguageModel(np.ones(FEATURES, np.float32), np.zeros((FEATURES, 0), np.float32), [], {})
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
+    idf = _inverse_frequencies(labelled, sizes)
 
     def cluster(sample: pa.Table) -> pa.Table:
         texts = sample.sort_by("draw")["text"].combine_chunks()
@@ -120,24 +120,39 @@ def _weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.nd
     return weights / np.sqrt(weights @ weights)
 
 
-def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
+def _by_language(numbers: dict[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col("lang")]
+
+
+def _inverse_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """The IDF of each feature, with texts weighted so that all languages count about equally.
+
+    Otherwise the n-grams of the commonest language would weigh least, and a foreign passage could outvote them.
+    The weights are integers, so their sums do not depend on the order in which tasks finish.
+    """
+    total = sum(sizes.values())
+    weights = {language: round(total / size) for language, size in sizes.items()}
+
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FEATURES, np.int64)
         for batch in batches:
             for rows in slices(batch["text"]):
                 present = [features for features, _ in _ngram_counts(batch["text"][rows])]
-                counts += np.bincount(np.concatenate(present), minlength=FEATURES)
+                weight = np.repeat(batch["weight"][rows].to_numpy(), list(map(len, present)))
+                counts += np.bincount(np.concatenate(present), weight, FEATURES).astype(np.int64)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
-    partial = labelled.select("text").mapInArrow(count_in_task, "feature long, texts long")
+    weighted = labelled.select("text", _by_language(weights).alias("weight"))
+    partial = weighted.mapInArrow(count_in_task, "feature long, texts long")
     summed = partial.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.bincount(summed["feature"].to_numpy(), summed["texts"].to_numpy(), FEATURES)
-    return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
+    mean_weight = sum(weights[language] * size for language, size in sizes.items()) / total
+    return (1 + np.log((1 + total) / (1 + frequencies / mean_weight))).astype(np.float32)
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """At most ``limit`` distinct texts per language. Only about twice as many are shuffled."""
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    size = _by_language(sizes)
     drawn = labelled.withColumn("draw", F.xxhash64("text")).where(F.pmod("draw", size) < 2 * limit).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return drawn.withColumn("place", place).where(F.col("place") <= limit)

@@ -37,6 +37,13 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     assert predictions(spark, model, [f"{prose(1, 20, 'south')} {prose(2, 5000, 'east')}"])[0].lang == "east"
 
 
+def test_a_foreign_passage_does_not_outvote_the_commonest_language(spark):
+    flood = [(prose(seed, 60), "north") for seed in range(100, 900)]
+    lopsided = fit_language_model(table(spark, "text string, lang string", TRAINING + flood))
+    mixed = [f"{prose(seed, 70)} {prose(seed, 30, 'south')}" for seed in range(2000, 2020)]
+    assert {found.lang for found in predictions(spark, lopsided, mixed)} == {"north"}
+
+
 def test_a_foreign_text_is_rejected_but_still_has_a_nearest_language(spark, model):
     [found] = predictions(spark, model, [FOREIGN])
     assert found.rejected and found.lang in SYLLABLES and found.score < 0.2
