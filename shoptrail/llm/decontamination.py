@@ -1,9 +1,11 @@
 """Finding benchmark items inside documents.
 
-For each length that an item has, every window of that many words in a document gets a SimHash of its word pairs.
-A multi-index over the items' fingerprints yields all items within a Hamming radius of a window. Each such candidate
-is verified by the exact weighted Jaccard similarity of word shingles, in which a shingle weighs less the more items
-have it, so that a template shared by many items is no leak.
+An item is compared with the windows of its own length by the exact weighted Jaccard similarity of word shingles, in
+which a shingle weighs less the more items have it, so that a template shared by many items is no leak. An index of
+the items' shingles rules out only windows that share too little to reach the threshold, so no leak is missed.
+
+On request, candidates come instead from a SimHash of each window's word pairs and a multi-index Hamming search. That
+search is approximate: similar windows are likely to have near fingerprints, but no radius makes it certain.
 
 Case, punctuation and invisible characters are ignored. The index travels to the documents, which are not shuffled.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import as_lists
+from shoptrail.llm.overlap import OverlapIndex
 from shoptrail.llm.shingles import SHINGLE_WORDS
 from shoptrail.llm.simhash import HammingIndex, fingerprint, sliding_fingerprints
 from shoptrail.llm.text import Words, fold_texts, letters_and_digits, ngram_hashes, split_words, strings, text_function
@@ -35,6 +38,7 @@ MAX_INDEX_WORDS = 500_000
 # An edited word changes only two pairs, so fingerprints stay near while shingle similarity is still falling.
 FEATURE_WORDS = 2
 _WINDOWS_AT_ONCE = 2**16
+_ROUNDING = 1e-12
 _LEAK_FIELDS = {"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()}
 _LEAKS = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 
@@ -55,17 +59,71 @@ class Item(NamedTuple):
 
         return weight(own & other) / weight(own | other)
 
+    def weighted_shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """The item's shingles in order, and the weight of each."""
+        shingles = _shingles(self.words)
+        return shingles, np.array([self.weights.get(shingle, 1.0) for shingle in shingles.tolist()])
+
+    def best_window(self, words: np.ndarray) -> int:
+        """Where the most similar item-sized window of ``words`` starts, the earliest among equals."""
+        own, weights = self.weighted_shingles()
+        shingles, lacking = _shingles(words).tolist(), Counter(own.tolist())
+        shared, union, best, best_start = 0.0, float(weights.sum()), 0.0, 0
+        for start, entering in enumerate(shingles, 1 - len(own)):
+            if lacking[entering] > 0:
+                shared += self.weights.get(entering, 1.0)
+            else:
+                union += self.weights.get(entering, 1.0)
+            lacking[entering] -= 1
+            if start < 0:
+                continue
+            if shared / union > best + _ROUNDING:
+                best, best_start = shared / union, start
+            leaving = shingles[start]
+            lacking[leaving] += 1
+            if lacking[leaving] > 0:
+                shared -= self.weights.get(leaving, 1.0)
+            else:
+                union -= self.weights.get(leaving, 1.0)
+        return best_start
+
 
 class LeakFinder:
     """Searches texts for a bounded list of items. Each task builds the index from that list."""
 
-    def __init__(self, items: list[Item], radius: int, min_similarity: float) -> None:
+    def __init__(self, items: list[Item], radius: int | None, min_similarity: float) -> None:
         self._items, self._radius, self._min_similarity = items, radius, min_similarity
 
     def leaks(self, text: Column | str) -> Column:
         """The best window of the text for each item that it contains."""
         return text_function(self._leaks, _LEAKS)(text)
 
+    @cached_property
+    def _overlaps(self) -> OverlapIndex:
+        return OverlapIndex((item.weighted_shingles() for item in self._items), self._min_similarity)
+
+    def _overlapping_windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The text, start, stop and item of the best window in every stretch that may share enough with an item."""
+        offsets, stretches = words.offsets.tolist(), defaultdict(list)
+        for place, number in self._overlaps.search(_shingles(words.hashes)) if self._items else ():
+            text, length = bisect_right(offsets, place) - 1, len(self._items[number].words)
+            if place + SHINGLE_WORDS <= offsets[text + 1]:
+                start, stop = max(place + SHINGLE_WORDS - length, offsets[text]), min(place + length, offsets[text + 1])
+                found = stretches[text, number]
+                if found and start < found[-1][1]:
+                    start, _ = found.pop()
+                found.append((start, stop))
+        for (text, number), found in stretches.items():
+            item = self._items[number]
+            for start, stop in found:
+                first = start + item.best_window(words.hashes[start:stop])
+                yield text, first, min(first + len(item.words), stop), number
+
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        if self._radius is None:
+            return self._overlapping_windows(words)
+        return chain(self._near_windows(words), self._near_short_texts(words))
+
     @cached_property
     def _indexes(self) -> dict[int, tuple[list[int], HammingIndex]]:
         """By rising number of features: the numbers of the items with so many, and the index of their fingerprints."""
@@ -105,22 +163,26 @@ class LeakFinder:
     def _leaks(self, texts: pa.Array) -> pa.Array:
         words = _plain_words(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for text, start, stop, number in chain(self._near_windows(words), self._near_short_texts(words)):
+        for text, start, stop, number in self._candidates(words):
             item = self._items[number]
             so_far = best[text][number][-1] if number in best[text] else 0.0
             similarity = item.similarity(words.hashes[start:stop]) if so_far < 1 else 0.0
-            if similarity >= self._min_similarity and similarity > so_far:
+            if similarity >= self._min_similarity and similarity > so_far + _ROUNDING:
                 best[text][number] = (item.item_id, start - int(words.offsets[text]), stop - start, similarity)
         rows = [[leaks[number] for number in sorted(leaks)] for leaks in best]
         return pa.array(rows, pa.list_(pa.struct(_LEAK_FIELDS)))
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, *, radius: int = 11, min_similarity: float = 0.75) -> DataFrame:
+def with_leaks(
+    docs: DataFrame, benchmark: DataFrame, *, radius: int | None = None, min_similarity: float = 0.75
+) -> DataFrame:
     """Add ``leaks``, replacing any such column: the items of ``benchmark`` (``item_id``, ``text``) in each ``text``.
 
     A leak has the ``item_id``, the ``first_word`` (from 0) and ``n_words`` of the best window, the earliest among
-    equals, and its ``similarity``. A verbatim copy is always found; an edited one if its fingerprint is within
-    ``radius`` bits. A text shorter than an item is one window. Texts of any length are searched whole. Null texts
+    equals, and its ``similarity``. Every item with a window of at least ``min_similarity`` is found, unless a
+    ``radius`` asks for the approximate search, which sees only windows with fingerprints within so many bits.
+
+    A text shorter than an item is one window. Texts of any length are searched whole. Null texts
     and texts or items of fewer words than a shingle match nothing. Every row of ``docs`` is kept and judged on its
     own, repeated items count once, an item may lack an id, and either table may be empty.
     """
@@ -156,7 +218,7 @@ def _hashed_items(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([as_lists(hashes.view(np.int64), offsets), shingles], ["words", "shingles"])
 
 
-def _finders(benchmark: DataFrame, radius: int, min_similarity: float) -> Iterator[LeakFinder]:
+def _finders(benchmark: DataFrame, radius: int | None, min_similarity: float) -> Iterator[LeakFinder]:
     """One finder per part of the benchmark, and at least one. Shingle weights cover all parts."""
     hashed = text_function(_hashed_items, "words array<long>, shingles array<long>")("text")
     parsed = benchmark.select(F.col("item_id").cast("long"), hashed.alias("hashed")).select("item_id", "hashed.*")

@@ -1,5 +1,9 @@
 """Benchmark leaks against examining every window. The benchmark is made up."""
 
+from collections import Counter
+from fractions import Fraction
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -54,10 +58,53 @@ def test_edited_copies_get_their_exact_similarity_and_few_are_missed(spark):
     assert found[-1] and sum(map(bool, found)) >= 0.95 * sum(best >= 0.75 for best in truth)
 
 
+def test_no_trimmed_or_edited_copy_near_the_threshold_is_missed(spark):
+    items, cases = [prose(words, words, "south") for words in range(15, 60)], []
+    for number, item in enumerate(items):
+        words = item.split()
+        copies = [" ".join(words[: len(words) * 9 // 10])]
+        copies += [edited(item, *range(at, at + run)) for at in (0, 2, len(words) // 2) for run in (1, 2)]
+        cases += [(number, f"{prose(1, 20)} {copy} {prose(2, 20)}") for copy in copies]
+        cases += [(number, " ".join(words[: len(words) * 3 // 4 + more])) for more in range(4)]
+    truth = [(number, best_similarity(text, items[number])) for number, text in cases]
+    expected = [[(number, best)] if best >= 0.75 else [] for number, best in truth]
+    found = [[(leak[0], leak[3]) for leak in leaks] for leaks in leaks_in(spark, [text for _, text in cases], items)]
+    assert sum(map(len, found)) == sum(map(len, expected)) > 300
+    assert found == expected
+
+
+def leaks_of_every_window(text, items, threshold):
+    def shingles(words):
+        return Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+
+    def weight(counted, own):
+        return sum(Fraction(count, uses[shingle]) if shingle in own else count for shingle, count in counted.items())
+
+    words, uses = text.split(), Counter(shingle for item in set(items) for shingle in shingles(item.split()))
+    for number, item in enumerate(items):
+        own, size = shingles(item.split()), min(len(item.split()), len(words))
+        windows = (shingles(words[at : at + size]) for at in range(len(words) - size + 1))
+        scores = [weight(own & window, own) / weight(own | window, own) for window in windows]
+        if max(scores) >= threshold:
+            yield number, scores.index(max(scores)), size, pytest.approx(float(max(scores)))
+
+
+@pytest.mark.parametrize("threshold", [0.31, 0.75, 1])
+def test_repeated_and_shared_shingles_give_the_leaks_of_examining_every_window(spark, threshold):
+    random = Random(0)
+    items = [" ".join(random.choices("aab", k=random.randint(5, 30))) for _ in range(12)]
+    noise = [" ".join(random.choices("aabc", k=random.randint(0, 40))) for _ in range(24)]
+    texts = noise + [f"{one} {edited(item, len(one) % 30)} {one}" for one, item in zip(noise, items * 2)]
+    texts += [item[:-4] for item in items]
+    expected = [list(leaks_of_every_window(text, items, threshold)) for text in texts]
+    assert any(expected) and leaks_in(spark, texts, items, min_similarity=threshold) == expected
+
+
 def test_a_template_that_many_items_share_is_no_leak(spark):
     template = prose(7, 60, "south")
     items = [f"{template} {prose(number, 6, 'east')}" for number in range(30)]
     texts = [f"{template} {prose(8, 6)}", items[4]]
+    assert leaks_in(spark, texts, items) == [[], [(4, 0, 66, 1)]]
     assert leaks_in(spark, texts, items, radius=19) == [[], [(4, 0, 66, 1)]]
     assert leaks_in(spark, texts[:1], items[:1], radius=19) == [[(0, 0, 66, pytest.approx(56 / 68))]]
 
