@@ -50,9 +50,14 @@ class Item(NamedTuple):
     words: np.ndarray
     weights: dict[int, float]
 
+    @property
+    def width(self) -> int:
+        """The words in a shingle. An item with fewer than usual has their whole sequence as its one shingle."""
+        return min(len(self.words), SHINGLE_WORDS)
+
     def similarity(self, window: np.ndarray) -> float:
         """The weighted Jaccard similarity of the shingles, as multisets, of the item and of a window of words."""
-        own, other = (Counter(_shingles(words).tolist()) for words in (self.words, window))
+        own, other = (Counter(_shingles(words, self.width).tolist()) for words in (self.words, window))
 
         def weight(shingles: Counter[int]) -> float:
             return sum(self.weights.get(shingle, 1.0) * count for shingle, count in shingles.items())
@@ -61,13 +66,13 @@ class Item(NamedTuple):
 
     def weighted_shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """The item's shingles in order, and the weight of each."""
-        shingles = _shingles(self.words)
+        shingles = _shingles(self.words, self.width)
         return shingles, np.array([self.weights.get(shingle, 1.0) for shingle in shingles.tolist()])
 
     def best_window(self, words: np.ndarray) -> int:
         """Where the most similar item-sized window of ``words`` starts, the earliest among equals."""
         own, weights = self.weighted_shingles()
-        shingles, lacking = _shingles(words).tolist(), Counter(own.tolist())
+        shingles, lacking = _shingles(words, self.width).tolist(), Counter(own.tolist())
         shared, union, best, best_start = 0.0, float(weights.sum()), 0.0, 0
         for start, entering in enumerate(shingles, 1 - len(own)):
             if lacking[entering] > 0:
@@ -99,17 +104,27 @@ class LeakFinder:
         return text_function(self._leaks, _LEAKS)(text)
 
     @cached_property
-    def _overlaps(self) -> OverlapIndex:
-        return OverlapIndex((item.weighted_shingles() for item in self._items), self._min_similarity)
+    def _overlaps(self) -> dict[int, tuple[list[int], OverlapIndex]]:
+        """By shingle width: the numbers of the items that are searched exactly, and the index of their shingles."""
+        by_width = defaultdict(list)
+        for number, item in enumerate(self._items):
+            if self._radius is None or item.width < SHINGLE_WORDS:
+                by_width[item.width].append(number)
+        share = self._min_similarity
+        return {
+            width: (numbers, OverlapIndex((self._items[number].weighted_shingles() for number in numbers), share))
+            for width, numbers in by_width.items()
+        }
 
-    def _overlapping_windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+    def _overlapping_windows(self, words: Words, width: int) -> Iterator[tuple[int, int, int, int]]:
         """The text, start, stop and item of the best window in every stretch that may share enough with an item."""
         offsets, stretches = words.offsets.tolist(), defaultdict(list)
-        for place, number in self._overlaps.search(_shingles(words.hashes)) if self._items else ():
-            text, length = bisect_right(offsets, place) - 1, len(self._items[number].words)
-            if place + SHINGLE_WORDS <= offsets[text + 1]:
-                start, stop = max(place + SHINGLE_WORDS - length, offsets[text]), min(place + length, offsets[text + 1])
-                found = stretches[text, number]
+        numbers, index = self._overlaps[width]
+        for place, owner in index.search(_shingles(words.hashes, width)):
+            text, length = bisect_right(offsets, place) - 1, len(self._items[numbers[owner]].words)
+            if place + width <= offsets[text + 1]:
+                start, stop = max(place + width - length, offsets[text]), min(place + length, offsets[text + 1])
+                found = stretches[text, numbers[owner]]
                 if found and start < found[-1][1]:
                     start, _ = found.pop()
                 found.append((start, stop))
@@ -120,16 +135,18 @@ class LeakFinder:
                 yield text, first, min(first + len(item.words), stop), number
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        if self._radius is None:
-            return self._overlapping_windows(words)
-        return chain(self._near_windows(words), self._near_short_texts(words))
+        for width in self._overlaps:
+            yield from self._overlapping_windows(words, width)
+        if self._radius is not None:
+            yield from chain(self._near_windows(words), self._near_short_texts(words))
 
     @cached_property
     def _indexes(self) -> dict[int, tuple[list[int], HammingIndex]]:
         """By rising number of features: the numbers of the items with so many, and the index of their fingerprints."""
         by_size = defaultdict(list)
         for number, item in enumerate(self._items):
-            by_size[len(item.words) - FEATURE_WORDS + 1].append(number)
+            if item.width == SHINGLE_WORDS:
+                by_size[len(item.words) - FEATURE_WORDS + 1].append(number)
         return {
             size: (numbers, HammingIndex(_fingerprints(self._items[number].words for number in numbers), self._radius))
             for size, numbers in sorted(by_size.items())
@@ -182,9 +199,10 @@ def with_leaks(
     equals, and its ``similarity``. Every item with a window of at least ``min_similarity`` is found, unless a
     ``radius`` asks for the approximate search, which sees only windows with fingerprints within so many bits.
 
-    A text shorter than an item is one window. Texts of any length are searched whole. Null texts
-    and texts or items of fewer words than a shingle match nothing. Every row of ``docs`` is kept and judged on its
-    own, repeated items count once, an item may lack an id, and either table may be empty.
+    A text shorter than an item is one window. Texts of any length are searched whole. An item of fewer words than a
+    shingle is found wherever all its words stand in a row. Texts and items that are null or have no word match
+    nothing. Every row of ``docs`` is kept and judged on its own, repeated items count once, an item may lack an id,
+    and either table may be empty.
     """
     finders = _finders(benchmark, radius, min_similarity)
     docs = docs.withColumn("leaks", next(finders).leaks("text"))
@@ -203,8 +221,8 @@ def _plain_words(texts: pa.Array) -> Words:
     return split_words(pa.array(fold_texts(strings(texts), letters_and_digits), pa.large_string()))
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    return ngram_hashes(words, SHINGLE_WORDS).view(np.int64)
+def _shingles(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
+    return ngram_hashes(words, width).view(np.int64)
 
 
 def _fingerprints(texts: Iterable[np.ndarray]) -> np.ndarray:
@@ -223,7 +241,7 @@ def _finders(benchmark: DataFrame, radius: int | None, min_similarity: float) ->
     hashed = text_function(_hashed_items, "words array<long>, shingles array<long>")("text")
     parsed = benchmark.select(F.col("item_id").cast("long"), hashed.alias("hashed")).select("item_id", "hashed.*")
     with Workspace(benchmark.sparkSession) as work:
-        items = work.store(parsed.distinct().withColumn("key", F.xxhash64("words"))).where(F.size("shingles") > 0)
+        items = work.store(parsed.distinct().withColumn("key", F.xxhash64("words"))).where(F.size("words") > 0)
         uses = items.select("key", F.explode("shingles").alias("shingle")).distinct()
         common = uses.groupBy("shingle").count().where("count > 1")
         weight = F.struct("shingle", 1 / F.col("count"))

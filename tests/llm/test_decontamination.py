@@ -36,7 +36,19 @@ def test_verbatim_copies_are_found_anywhere_and_only_they(spark, monkeypatch):
         *ODD_TEXTS,
     ]
     expected = [[(0, 0, 5, 1)], [(1, 0, 14, 1), (2, 94, 15, 1)], [(5, 50_000, 300, 1)]]
-    assert leaks_in(spark, texts, ITEMS + ODD_TEXTS) == expected + [[]] * (len(texts) - 3)
+    assert leaks_in(spark, texts, ITEMS) == expected + [[]] * (len(texts) - 3)
+    odd_words = enumerate([0, 0, 0, 2, 0, 1, 1, 4, 1], len(ITEMS))
+    themselves = [[(number, 0, words, 1)] if words else [] for number, words in odd_words]
+    assert leaks_in(spark, texts, ITEMS + ODD_TEXTS) == expected + [[]] * 3 + themselves
+
+
+@pytest.mark.parametrize("radius", [None, 11])
+def test_items_shorter_than_a_shingle_are_matched_whole(spark, radius):
+    items = ["zhi", "wo xan", "yu qi shu", "ji po ngo fei", "北方的山上有几棵树，南方的河里有几条鱼？", "?!"]
+    copies = ["Zhi!", f"{prose(1, 9)} WO, xan wo xan", "yu qi shu ji po ngo fei", f"问题：{items[4]}请回答。"]
+    others = ["zhizhi", "xan wo", "xan", "ji po ngo", "fei", "yu qi kar shu", "?!", None]
+    expected = [[(0, 0, 1, 1)], [(1, 9, 2, 1)], [(2, 0, 3, 1), (3, 3, 4, 1)], [(4, 1, 2, 1)]]
+    assert leaks_in(spark, copies + others, items, radius=radius) == expected + [[]] * len(others)
 
 
 def best_similarity(text, item):
