@@ -89,7 +89,7 @@ def fit_language_model(
         cells = packed(centroids.ravel(), np.arange(len(centroids) + 1) * FEATURES)
         return pa.table({"lang": sample["lang"][: len(cells)], "centroid": cells})
 
-    samples = _sample(labelled, sizes, sample_per_language).groupBy("lang")
+    samples = _sample(labelled, sample_per_language).groupBy("lang")
     found = samples.applyInArrow(cluster, "lang string, centroid binary").toArrow().sort_by("lang")
     centroids = unpacked(found["centroid"], np.float32)[0].reshape(-1, FEATURES)
     model = LanguageModel(idf, np.ascontiguousarray(centroids.T), found["lang"].to_pylist(), {})
@@ -150,10 +150,14 @@ def _inverse_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarr
     return (1 + np.log((1 + total) / (1 + frequencies / mean_weight))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """At most ``limit`` distinct texts per language. Only about twice as many are shuffled."""
-    size = _by_language(sizes)
-    drawn = labelled.withColumn("draw", F.xxhash64("text")).where(F.pmod("draw", size) < 2 * limit).distinct()
+def _sample(labelled: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct texts per language. Only about twice as many are shuffled, and the hashes of all.
+
+    The rate follows the number of distinct texts, so that copies of one text do not thin out the others.
+    """
+    hashed = labelled.withColumn("draw", F.xxhash64("text"))
+    size = _by_language(dict(hashed.groupBy("lang").agg(F.count_distinct("draw")).collect()))
+    drawn = hashed.where(F.pmod("draw", size) < 2 * limit).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return drawn.withColumn("place", place).where(F.col("place") <= limit)
 

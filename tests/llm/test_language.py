@@ -44,6 +44,14 @@ def test_a_foreign_passage_does_not_outvote_the_commonest_language(spark):
     assert {found.lang for found in predictions(spark, lopsided, mixed)} == {"north"}
 
 
+def test_a_language_whose_rows_are_nearly_all_copies_is_learned_from_its_distinct_texts(spark):
+    rows = table(spark, "text string, lang string", TRAINING + [(prose(0, 5, "east"), "east")] * 20_000)
+    model = fit_language_model(rows, centroids_per_language=3, sample_per_language=25)
+    assert model.languages.count("east") > 1
+    found = predictions(spark, model, [prose(seed, 40, "east") for seed in range(1000, 1020)])
+    assert [(one.lang, one.rejected) for one in found] == [("east", False)] * 20
+
+
 def test_a_foreign_text_is_rejected_but_still_has_a_nearest_language(spark, model):
     [found] = predictions(spark, model, [FOREIGN])
     assert found.rejected and found.lang in SYLLABLES and found.score < 0.2
