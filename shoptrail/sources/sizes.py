@@ -12,6 +12,14 @@ def is_small(rows: DataFrame, fraction: float = 1) -> bool:
     return estimate <= fraction * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` sort both sides, which can spill, and send neither through the driver.
+
+    Spark picks broadcasts by the size of the compressed files, and ids or URLs take many times that in memory.
+    """
+    return rows.hint("merge")
+
+
 def in_range_of(wanted: DataFrame, column: str) -> Column:
     """Whether ``column`` lies between the lowest and the highest value that it has in ``wanted``."""
     values = wanted.select(F.col(column).alias("_wanted"))

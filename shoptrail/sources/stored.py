@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.dates import month_start
 from shoptrail.sources.files import OwnPaths, data_file_sizes, last_match, publish_text, read_text
-from shoptrail.sources.sizes import is_small, narrowed
+from shoptrail.sources.sizes import is_small, narrowed, never_broadcast
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -73,7 +73,7 @@ class StoredTable:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        return self._key_join(rows, self.lookup(rows), "anti") if self.files else rows
+        return self._key_join(rows, never_broadcast(self.lookup(rows)), "anti") if self.files else rows
 
     def overwrite(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the table's whole content."""

@@ -15,6 +15,7 @@ from shoptrail.operators.sessions import near_sessions, with_order_totals
 from shoptrail.settings import STUDY, Study
 from shoptrail.sources.schemas import SESSION_ID, SESSIONS, VIEWS
 from shoptrail.sources.shop import SourceLike
+from shoptrail.sources.sizes import never_broadcast
 from shoptrail.sources.staging import materialize
 from shoptrail.streaming.runner import CATCH_UP, Pace, StreamJob, Update, summing
 
@@ -56,12 +57,12 @@ def stream_billing_test_monitor(
     scoreboard = job.table("scoreboard", "billing_page_version", "device_type")
     counted = job.table("counted_sessions", SESSION_ID, "billing_page_version")
     tested = job.shop.sessions.where(on_days("created_at", test.first_day, test.last_day) & in_segment(test.segment))
-    totals = with_order_totals(tested, job.shop.orders)
+    totals = with_order_totals(never_broadcast(tested), job.shop.orders)
     totals = materialize(totals.select(SESSION_ID, "device_type", "orders", "revenue"))
 
     def exposures(views: DataFrame) -> DataFrame:
         seen = views.groupBy(counted.key).agg(F.count("*").alias("views"))
-        return seen.join(near_sessions(totals, views), SESSION_ID)
+        return seen.join(never_broadcast(near_sessions(totals, views)), SESSION_ID)
 
     def increments(views: DataFrame) -> DataFrame:
         exposed = exposures(views)

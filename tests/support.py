@@ -17,7 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail.catalog import Query, defining_sql
@@ -174,6 +174,19 @@ def planned_as_large(*sessions: SparkSession) -> Iterator[None]:
             session.conf.unset(name)
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every Parquet table that is written inside, as it is before any stage has run."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 @contextmanager
 def stopped_before(table_name: str, version: int) -> Iterator[None]:
     """Expect the job inside to die with the data of that version of the table written, but not published."""

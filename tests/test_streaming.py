@@ -1,6 +1,8 @@
 """Streams give their defined result whatever the arrival order, the batching, and where they are stopped."""
 
+import re
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -18,6 +20,7 @@ from tests.support import (
     stopped_before,
     versions,
     write_shop,
+    written_plans,
 )
 
 # Each stream with the table that it updates last, so that a stop leaves a batch half applied.
@@ -82,6 +85,17 @@ def test_tables_and_checkpoint_that_do_not_belong_together_stop_the_stream(spark
         pageviews.stream_funnel_progress(spark, shop, str(tmp_path / "second"))
 
 
+def test_the_billing_monitor_broadcasts_neither_the_tested_nor_the_counted_sessions(spark, tmp_path):
+    static = {"sessions": [Session(number, datetime(2012, 10, 1)) for number in (1, 2)], "orders": [Order(11, 1)]}
+    write_shop(tmp_path, views=[View(1, 1, url="/billing")], **static)
+    shop = write_shop(tmp_path, views=[View(2, 1, url="/billing"), View(3, 2, url="/billing")])
+    with written_plans() as plans:
+        scoreboard = traffic.stream_billing_test_monitor(spark, shop, pace=Pace(files_per_batch=1))
+    assert_rows(scoreboard, [("/billing", "desktop", 3, 2, 1, 50, 25.0)])
+    joins = set(re.findall(r"(\w+Join) .*, (Inner|LeftOuter|LeftAnti)", "".join(plans)))
+    assert joins == {("SortMergeJoin", kind) for kind in ("Inner", "LeftOuter", "LeftAnti")}
+
+
 def test_an_order_waits_only_until_its_session_comes(spark, tmp_path):
     def waiting_after(**rows):
         orders.stream_session_conversions(spark, write_shop(tmp_path / "shop", **rows), str(tmp_path))
