@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import constant, sum_or_zero
 from shoptrail.operators.skew import hot_keys
+from shoptrail.sources.sizes import never_broadcast
 from shoptrail.sources.staging import Workspace
 
 # The estimated error of the solution, relative to its length if that is below 1, at which the steps end.
@@ -56,9 +57,9 @@ def _multiplied(
     """Store the basis with the ``image`` of its newest vector; also give the basis's products with those two."""
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
     newest = vectors.select(F.col("source").alias("target"), every_share, F.element_at("basis", -1).alias("newest"))
-    terms = edges.join(newest, ["target", "share"])
+    terms = edges.join(never_broadcast(newest), ["target", "share"])
     sums = terms.groupBy("source").agg(F.sum(F.col("chance") * F.col("newest")).alias("image"))
-    multiplied, products = vectors.join(sums, "source", "left").fillna({"image": 0.0}), Observation()
+    multiplied, products = vectors.join(never_broadcast(sums), "source", "left").fillna({"image": 0.0}), Observation()
     pairs = ((other, place) for other in (f"basis[{size - 1}]", "image") for place in range(size))
     wanted = (sum_or_zero(F.expr(f"basis[{place}] * {other}")).alias(f"{other}{place}") for other, place in pairs)
     table = work.store(multiplied.observe(products, *wanted))

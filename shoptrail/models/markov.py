@@ -13,6 +13,7 @@ from shoptrail.functions.measures import ratio, sum_or_zero
 from shoptrail.models.elimination import visits_back
 from shoptrail.models.krylov import solve
 from shoptrail.operators.skew import join_many
+from shoptrail.sources.sizes import never_broadcast
 from shoptrail.sources.staging import Workspace, materialize
 
 # Channels are free text, so their states carry a prefix that this one lacks.
@@ -25,6 +26,7 @@ def page_values(moves: DataFrame, goal: str) -> DataFrame:
 
     Pages with a single way onward are bypassed first, because a crawler can string any number of them together and
     the solver advances one edge per step. The system of the remaining pages is then solved in Spark.
+    URLs are free text whose number grows with the traffic, so no table of pages or moves is broadcast.
     """
     source, target = F.col("source"), F.col("target")
     with Workspace(moves.sparkSession) as work:
@@ -34,7 +36,7 @@ def page_values(moves: DataFrame, goal: str) -> DataFrame:
         goes_on = leaves & target.isNotNull() & (source != goal)
         counts = F.sum("moves"), F.sum(F.when(leaves, F.col("moves"))), F.count_if(goes_on) == 1
         pages = work.store(moves.groupBy("source").agg(*counts).toDF("source", "views", "departures", "one_way"))
-        onward = join_many(pages, "source", {"target": moves.where(goes_on)}, "inner")
+        onward = join_many(pages, "source", {"target": moves.where(goes_on)}, "inner", broadcast=False)
         edges = onward.select("source", "target", ratio("moves", "departures").alias("chance"), "one_way")
 
         forks = pages.where("not one_way")
@@ -43,17 +45,17 @@ def page_values(moves: DataFrame, goal: str) -> DataFrame:
         constants = forks.select("source", (source == goal).cast("double").alias("constant"))
         solved = solve(work, work.store(between.agg(F.sum("chance").alias("chance"))), constants)
 
-        valued = join_many(solved.toDF("target", "value"), "target", {"source": reached}, "inner")
+        valued = join_many(solved.toDF("target", "value"), "target", {"source": reached}, "inner", broadcast=False)
         probability = F.least(F.greatest(F.col("chance") * F.col("value"), F.lit(0.0)), F.lit(1.0))
         columns = source.alias("pageview_url"), "views", probability.alias("order_probability")
-        return materialize(pages.join(valued, "source", "left").select(*columns))
+        return materialize(pages.join(never_broadcast(valued), "source", "left").select(*columns))
 
 
 def _followed(edges: DataFrame, steps: DataFrame) -> DataFrame:
     """``edges``, each extended by the one of ``steps`` that leaves its target."""
     renamed = steps.withColumnsRenamed({"source": "via", "chance": "then"})
     arriving = edges.select("source", F.col("target").alias("via"), "chance")
-    joined = join_many(renamed, "via", {"source": arriving}, "inner")
+    joined = join_many(renamed, "via", {"source": arriving}, "inner", broadcast=False)
     return joined.withColumn("chance", F.col("chance") * F.col("then")).select(steps.columns)
 
 

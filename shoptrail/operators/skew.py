@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import drawn
-from shoptrail.sources.sizes import is_small
+from shoptrail.sources.sizes import is_small, never_broadcast
 from shoptrail.sources.staging import materialize
 
 HOT_KEY_ROWS = 20_000
@@ -89,7 +89,12 @@ def with_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame |
 
 
 def join_many(
-    parents: DataFrame, key: str, children: Mapping[str, DataFrame], how: Literal["left", "inner"] = "left"
+    parents: DataFrame,
+    key: str,
+    children: Mapping[str, DataFrame],
+    how: Literal["left", "inner"] = "left",
+    *,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``parents``, which are unique in ``key``, with each of ``children`` in turn, salting hot keys.
 
@@ -98,8 +103,10 @@ def join_many(
 
     Each child is listed under a column that tells its rows of one key apart, such as its id. The rows
     of a hot key are dealt out by the hash of that column, and their partners are repeated for each share.
+
+    Without ``broadcast``, only the list of hot keys passes through the driver, however small the tables seem.
     """
-    if how == "inner" and len(children) == 1 and is_small(parents):
+    if broadcast and how == "inner" and len(children) == 1 and is_small(parents):
         [child] = children.values()
         return child.join(F.broadcast(parents), key, "semi" if parents.columns == [key] else "inner")
 
@@ -121,7 +128,7 @@ def join_many(
     joined = salted(parents)
     for row_id, child in children.items():
         dealt = salted(child, row_id).select(*child.columns, *salts, F.lit(True).alias("_matched"))
-        joined = joined.join(dealt, [key, *salts], how)
+        joined = joined.join(dealt if broadcast else never_broadcast(dealt), [key, *salts], how)
         if row_id in hot:
             # A hot key has partners, so a copy of its parent that met none must not add a null row.
             joined = joined.where(F.col("_matched").isNotNull() | F.col(f"_shares_{row_id}").isNull())

@@ -14,7 +14,7 @@ from shoptrail.plans.behaviour import page_order_probability
 from shoptrail.plans.growth import channel_removal_attribution
 from shoptrail.settings import CONFIRMATION_PAGE
 from shoptrail.sources.schemas import SESSION_ID, VIEW_ID
-from tests.support import Order, Session, ShopRows, assert_rows, group, rows_of, walks, write_shop
+from tests.support import Order, Session, ShopRows, assert_rows, group, rows_of, walks, write_shop, written_plans
 
 START, WON, LOST = object(), object(), object()
 
@@ -89,6 +89,14 @@ def test_a_crawler_that_wanders_long_before_it_orders_makes_all_its_pages_certai
     assert [value for url, _, value in values if not url.startswith("/dead")] == pytest.approx([1] * 3001, abs=1e-9)
 
 
+def test_page_values_broadcast_only_the_bounded_lists_of_hot_pages(spark, tmp_path):
+    views = walks(["/home", "/a", "/b", "/c", CONFIRMATION_PAGE], ["/home", "/c", "/home"])
+    shop = write_shop(tmp_path, views=views)
+    with written_plans() as plans:
+        assert_rows(page_order_probability(spark, shop), page_values_by_brute_force(shop))
+    assert plans and all(plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject") for plan in plans)
+
+
 def test_no_views_have_no_page_values(spark, empty_shop):
     assert_rows(page_order_probability(spark, empty_shop), [])
 
