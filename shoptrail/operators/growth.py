@@ -67,36 +67,42 @@ def source_dependence(totals: DataFrame, source: str) -> DataFrame:
 def traffic_cube(totals: DataFrame) -> DataFrame:
     """Sessions, exact visitors, orders and revenue for every subset of ``CUBE_DIMENSIONS``.
 
-    A plain cube with a distinct count would shuffle every visitor sixteen times. But a visitor seen in
-    just one cell adds up like any other measure. Only the others, who *roam*, are rolled up one by
-    one; as they are already partitioned by visitor, their duplicates are removed without a shuffle.
+    A plain cube with a distinct count would hold and shuffle every visitor sixteen times. Here each is shuffled once,
+    with the set of cells in which they were seen, and visitors with the same set are rolled up together. Repeats are
+    dropped within a set's own row, so after the roll-up Spark keeps only one total for each row of the result.
     """
+    visits = totals.withColumn("month_start", _month()).withColumn("cell", F.struct(*CUBE_DIMENSIONS))
     additive = [F.sum(measure).alias(measure) for measure in ("sessions", "orders", "revenue")]
-    visits = totals.groupBy("user_id", _month(), "channel", "utm_campaign", "device_type").agg(*additive)
-    visits = visits.withColumn("roaming", F.count("user_id").over(Window.partitionBy("user_id")) > 1)
-    cell = "roaming", "rolled_up", *CUBE_DIMENSIONS
-    by_visitor = _rolled_up(visits.withColumn("rolled_up", F.lit(0)), F.col("roaming")).groupBy("user_id", *cell)
-    cells = by_visitor.agg(*additive).groupBy(*cell).agg(*additive, F.count("user_id").alias("visitors"))
+    amounts = visits.groupBy(F.array("cell").alias("cells")).agg(*additive)
+    by_visitor = visits.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    seen_in = by_visitor.agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    audiences = seen_in.groupBy("cells").agg(F.count("*").alias("visitors"))
     return (
-        _rolled_up(cells, ~F.col("roaming"))
+        _rolled_up(amounts.unionByName(audiences, allowMissingColumns=True))
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
         .agg(
-            *(F.sum(count).alias(count) for count in ("sessions", "visitors", "orders")),
+            *(sum_or_zero(count).alias(count) for count in ("sessions", "visitors", "orders")),
             money_or_zero(F.sum("revenue")).alias("revenue"),
             ratio(F.sum("orders"), F.sum("sessions")).alias("conversion_rate"),
         )
     )
 
 
-def _rolled_up(cells: DataFrame, chosen: Column) -> DataFrame:
-    """Repeat each ``chosen`` row for every subset of the dimensions; ``rolled_up`` has a bit for each one left out."""
-    every_subset = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
-    subsets = F.when(chosen, every_subset).otherwise(F.array("rolled_up"))
-    kept = {
-        dimension: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(dimension))
-        for bit, dimension in enumerate(reversed(CUBE_DIMENSIONS))
-    }
-    return cells.withColumn("rolled_up", F.explode(subsets)).withColumns(kept)
+def _rolled_up(rows: DataFrame) -> DataFrame:
+    """Repeat each row once for every subtotal over any of its ``cells``.
+
+    ``rolled_up`` has a bit for each dimension left out.
+    """
+
+    def subtotal(cell: Column) -> Column:
+        bits = zip(CUBE_DIMENSIONS, reversed(range(len(CUBE_DIMENSIONS))))
+        return F.struct(*(F.when(F.getbit("rolled_up", F.lit(bit)) == 0, cell[name]).alias(name) for name, bit in bits))
+
+    subsets = rows.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))))
+    ordered = subsets.withColumn("cells", F.sort_array(F.transform("cells", subtotal)))
+    # On structs, ``array_distinct`` compares all pairs, which is too slow for a bot that is seen in very many cells.
+    distinct = F.filter("cells", lambda cell, place: ~cell.eqNullSafe(F.get("cells", place - 1)))
+    return ordered.select("*", F.inline(distinct)).drop("cells")
 
 
 def daily_traffic(totals: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether the reports scale."""
 
 import re
+from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -12,7 +14,7 @@ from shoptrail.sources.bucketing import bucket_sessions
 from shoptrail.sources.schemas import BASE_TABLES
 from shoptrail.sources.shop import Shop
 from tests.golden_shop import ANSWERS
-from tests.support import assert_rows
+from tests.support import Order, Session, assert_as_defined, assert_rows, write_shop
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -93,5 +95,18 @@ def test_cube_does_not_shuffle_visitors_once_they_are_rolled_up(plan_of):
     assert not [keys for keys in shuffle_keys(plan_of("traffic_cube")) if "user_id" in keys and "rolled_up" in keys]
 
 
+def test_cube_counts_roaming_visitors_without_a_total_for_each_visitor_and_subtotal(spark, plan_of, tmp_path):
+    tags = product(("gsearch", "", None), (None, *map(str, range(40))), ("mobile", None))
+    bot = [(*cell, None, 0) for cell in tags]
+    alike = [("gsearch", "brand", device, None, user) for user in (1, 2, None) for device in ("mobile", None, None)]
+    visits = [*bot, *alike, ("bsearch", None, None, None, None)]
+    sessions = [Session(key, datetime(2012, 1 + key % 3, 1), *visit) for key, visit in enumerate(visits)]
+    shop = write_shop(tmp_path, sessions=sessions, orders=[Order(1, 0), Order(2, 0), Order(3, len(bot))])
+    cube = all_queries()["traffic_cube"]
+    assert_as_defined(cube(spark, shop), cube, shop)
+    by_visitor = re.findall(r"Keys \[\d+\]: .*user_id.*", plan_of("traffic_cube", shop))
+    assert by_visitor and not [keys for keys in by_visitor if "rolled_up" in keys]
+
+
 def test_ranking_is_limited_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_referrer_hosts")
