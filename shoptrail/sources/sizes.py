@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A row in a sort has a word for each field, and beside these its null flags, its length and its place in the order.
+_FIELD_BYTES = 8
+_ROW_OVERHEAD_BYTES = 44
+
 
 def is_small(rows: DataFrame, fraction: float = 1) -> bool:
     """Whether ``rows`` are within ``fraction`` of the session's broadcast limit, by Spark's own estimate."""
@@ -12,6 +16,13 @@ def is_small(rows: DataFrame, fraction: float = 1) -> bool:
     return estimate <= fraction * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of ``rows`` takes while it is sorted. Nested values count as plain fields."""
+    texts = (f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if kind in ("string", "binary"))
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join of ``rows`` sort both sides, which can spill, and send neither through the driver.
 

@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.dates import month_start
 from shoptrail.sources.files import OwnPaths, data_file_sizes, last_match, publish_text, read_text
-from shoptrail.sources.sizes import is_small, narrowed, never_broadcast
+from shoptrail.sources.sizes import is_small, narrowed, never_broadcast, row_bytes
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Once more than so many files are smaller than this, they are rewritten as files of about four times the size.
+# Sizes are those of the rows in memory, where one task sorts each new file: Parquet can be tens of times smaller.
 MAX_SMALL_FILES = 16
 SMALL_FILE_BYTES = 2**25
 KEPT_VERSIONS = 10
@@ -161,20 +162,21 @@ class StoredTable:
         self._commit(self._state | changes)
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
-        """Write ``rows`` to a new folder, and return the size of each file. Without rows, nothing is left."""
+        """Write ``rows`` to a new folder, and estimate each file's size in memory. Without rows, nothing is left."""
         folder, seen = f"data/{uuid4().hex}", Observation()
-        location, rows = f"{self.path}/{folder}", rows.observe(seen, F.count("*").alias("rows"))
+        location, rows = f"{self.path}/{folder}", rows.observe(seen, F.sum(row_bytes(rows)).alias("bytes"))
         writer = rows.write
         if self.month_of:
             writer = rows.withColumn(_MONTH_FOLDER, month_start(self.month_of)).write.partitionBy(_MONTH_FOLDER)
         writer.parquet(location)
         self._own.add(location)
-        if not seen.get["rows"]:
+        if not (in_memory := seen.get["bytes"]):
             self._own.remove(location)
             return {}
         sizes = data_file_sizes(self.spark, location)
         self._own.add(*(f"{location}/{file}" for file in sizes))
-        return {f"{folder}/{file}": size for file, size in sizes.items()}
+        expansion = max(in_memory / sum(sizes.values()), 1)
+        return {f"{folder}/{file}": math.ceil(size * expansion) for file, size in sizes.items()}
 
     def _commit(self, state: dict) -> None:
         if self.exists and state == self._state:

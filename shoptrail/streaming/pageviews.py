@@ -60,15 +60,14 @@ def _with_steps(progress: DataFrame) -> DataFrame:
 
 def _progress_of_views(views: DataFrame) -> DataFrame:
     step = step_number()
-    return views.select(
-        SESSION_ID,
-        F.col(VIEW_ID).alias("landing_id"),
-        F.col("pageview_url").alias("landing_page"),
-        F.col(VIEW_ID).alias("current_id"),
-        F.col("pageview_url").alias("current_page"),
-        F.lit(1).cast("long").alias("pageviews"),
-        step.alias("furthest_step"),
-        F.call_function("shiftleft", F.lit(1), step).alias("step_bits"),
+    return views.groupBy(SESSION_ID).agg(
+        F.min(VIEW_ID).alias("landing_id"),
+        F.min_by("pageview_url", VIEW_ID).alias("landing_page"),
+        F.max(VIEW_ID).alias("current_id"),
+        F.max_by("pageview_url", VIEW_ID).alias("current_page"),
+        F.count("*").alias("pageviews"),
+        F.max(step).alias("furthest_step"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1), step)).alias("step_bits"),
     )
 
 

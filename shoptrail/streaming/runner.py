@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from shoptrail.sources.staging import materialized, scratch_folder
 from shoptrail.sources.stored import Combine, StoredTable
 
 STATE_PARTITIONS = 8
+MAX_SCAN_BYTES = 2**24
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -112,15 +113,30 @@ class StreamJob:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(apply_updates).trigger(**trigger)
         writer = writer.option("checkpointLocation", checkpoint)
-        query = self._start_with_small_state(writer.outputMode("update")) if aggregated else writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with self._short_scans():
+            query = self._start_with_small_state(writer.outputMode("update")) if aggregated else writer.start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         for update in updates:
             if not update.table.exists:
                 update.apply(self.spark.createDataFrame([], stream.schema))
 
+    @contextmanager
+    def _short_scans(self) -> Iterator[None]:
+        """A task groups all that it reads, at ten times its size on disk, so a backlog needs more tasks, not larger."""
+        setting = "spark.sql.files.maxPartitionBytes"
+        usual = self.spark.conf.get(setting)
+        if self.spark._jconf.filesMaxPartitionBytes() <= MAX_SCAN_BYTES:
+            yield
+            return
+        self.spark.conf.set(setting, MAX_SCAN_BYTES)
+        try:
+            yield
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def _start_with_small_state(self, writer: DataStreamWriter) -> StreamingQuery:
         """A stream keeps a state store for every shuffle partition set at its start; thousands would be waste."""
         setting = "spark.sql.shuffle.partitions"

@@ -162,6 +162,15 @@ def test_files_and_versions_follow_the_data_and_not_the_number_of_changes(spark,
     assert_rows(StoredTable(spark, table.path).read().select("id"), zip([*range(40), *range(100, 120)]))
 
 
+def test_compaction_sizes_its_tasks_by_the_rows_in_memory_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "SMALL_FILE_BYTES", 2**16)
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    table.append(spark.range(1000, numPartitions=20).withColumn("url", F.lit("/page" * 200)))
+    by_file = table.read().groupBy("_metadata.file_name").agg(F.sum(F.octet_length("url")))
+    assert len(table.files) <= 5 and max(size for _, size in rows_of(by_file)) <= 4 * 2**16
+    assert_rows(table.read().select("id"), zip(range(1000)))
+
+
 def test_what_an_earlier_run_wrote_is_never_removed(spark, table, monkeypatch):
     monkeypatch.setattr(stored_tables, "KEPT_VERSIONS", 1)
     earlier, later_run = data_files(table), StoredTable(spark, table.path)

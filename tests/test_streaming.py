@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from shoptrail.sources.stored import StoredTable
-from shoptrail.streaming import orders, pageviews, traffic
+from shoptrail.streaming import orders, pageviews, runner, traffic
 from shoptrail.streaming.runner import CheckpointMismatch, Pace
 from tests.awkward_shop import awkward_rows
 from tests.support import (
@@ -19,6 +19,7 @@ from tests.support import (
     assert_rows,
     stopped_before,
     versions,
+    walks,
     write_shop,
     written_plans,
 )
@@ -96,6 +97,23 @@ def test_the_billing_monitor_broadcasts_neither_the_tested_nor_the_counted_sessi
     assert joins == {("SortMergeJoin", kind) for kind in ("Inner", "LeftOuter", "LeftAnti")}
 
 
+def test_a_backlog_of_views_is_read_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    shop = write_shop(tmp_path, views=walks(*[["/home", "/products", None]] * 1000))
+    [backlog] = (tmp_path / "website_pageviews.parquet").iterdir()
+    progress_of_views, tasks = pageviews._progress_of_views, []
+
+    def counting_tasks(views):
+        tasks.append(views.rdd.getNumPartitions())
+        return progress_of_views(views)
+
+    monkeypatch.setattr(pageviews, "_progress_of_views", counting_tasks)
+    monkeypatch.setattr(runner, "MAX_SCAN_BYTES", 4096)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert_rows(pageviews.stream_funnel_progress(spark, shop), [(key, "/home", None, 3, 2, 2) for key in range(1000)])
+    assert tasks[0] >= backlog.stat().st_size / 4096 > 1
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def test_an_order_waits_only_until_its_session_comes(spark, tmp_path):
     def waiting_after(**rows):
         orders.stream_session_conversions(spark, write_shop(tmp_path / "shop", **rows), str(tmp_path))
